@@ -28,7 +28,8 @@ def start_session(shared_folder: str) -> SparkSession:
         .appName("tillflow-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", f"{shared_folder}/warehouse")
@@ -76,7 +77,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

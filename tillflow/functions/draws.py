@@ -4,6 +4,8 @@ A draw is a hash of the row it belongs to. Unlike ``rand(seed)``, it does not ch
 partitioning, or when a lost task is run again.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,4 +25,5 @@ def whole_number_between(draw: Column, low: int, high: int) -> Column:
 
 def hundredths_between(draw: Column, low: float, high: float) -> Column:
     """Spread a uniform draw from ``low`` to ``high`` and round it to two decimals."""
-    return (low + draw * (high - low)).cast("decimal(12,2)")
+    hundredths = F.floor((low + draw * (high - low)) * 100 + 0.5)
+    return (hundredths.cast("decimal(12,0)") * Decimal("0.01")).cast("decimal(12,2)")

@@ -59,6 +59,11 @@ def lenient_numbers(nan_quantity: int | None = 0) -> dict[str, Column]:
     }
 
 
+def lenient_amount() -> Column:
+    """The net amount of a raw row under the lenient rules."""
+    return net_amount(**lenient_numbers())
+
+
 def type_strictly(raw: DataFrame) -> DataFrame:
     """Type the checked fields in place, each null where it fails, and append ``order_timestamp``."""
     instant = F.col("order_date")

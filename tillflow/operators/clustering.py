@@ -6,8 +6,11 @@ works on streams, and training can resume from any centres, which MLlib's DataFr
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +28,7 @@ TOLERANCE = 1e-4
 _MIN_PARTITIONS = 8
 _POINTS_PER_PARTITION = 2_000_000
 _SEEDING_STEPS = (2, 8, 32)
+_CONCURRENT_FITS = 4
 # Distances that differ only by floating-point rounding are a tie.
 _TIE = 1 + 1e-14
 _SAVED_MODEL = "cluster int, features array<string>, centre array<double>"
@@ -37,21 +41,25 @@ class ClusterModel:
     features: tuple[str, ...]
     centres: tuple[tuple[float, ...], ...]
 
-    def assign(self, points: DataFrame) -> DataFrame:
-        """Append the nearest ``cluster``, ties to the lower number, and the ``squared_distance`` to it.
+    def assign(self, points: DataFrame, cluster: str = "cluster", squared_distance: str | None = None) -> DataFrame:
+        """Append the nearest centre's number, ties to the lower one, and if named the squared distance to it.
 
         Both are null where a feature is, or if the model has no centres.
         """
-        return points.withColumns(self.nearest())
-
-    def nearest(self) -> dict[str, Column]:
-        """The two columns that ``assign`` appends."""
-        values = [F.col(name).cast("double") for name in self.features]
-        distances = [sum((x - c) * (x - c) for x, c in zip(values, centre)) for centre in self.centres]
-        unknown = F.lit(None).cast("double")
-        smallest = F.least(unknown, unknown, *distances)
-        choices = [F.when(distance <= smallest * _TIE, number) for number, distance in enumerate(distances)]
-        return {"cluster": F.coalesce(*choices, F.lit(None).cast("int")), "squared_distance": smallest}
+        # As SQL text, because training rebuilds this expression in every iteration.
+        distances = ", ".join(
+            " + ".join(f"(`{name}` - {c!r}D) * (`{name}` - {c!r}D)" for name, c in zip(self.features, centre))
+            for centre in self.centres
+        )
+        nearest = (f"if(_distances[{n}] <= _smallest * {_TIE!r}D, {n}, NULL), " for n in range(len(self.centres)))
+        assigned = (
+            points.withColumn("_distances", F.expr(f"CAST(array({distances}) AS array<double>)"))
+            .withColumn("_smallest", F.array_min("_distances"))
+            .withColumn(cluster, F.expr(f"coalesce({''.join(nearest)}CAST(NULL AS int))"))
+        )
+        if squared_distance:
+            assigned = assigned.withColumn(squared_distance, F.col("_smallest"))
+        return assigned.drop("_distances", "_smallest")
 
     def coordinate(self, feature: str) -> Column:
         """That feature of the centre of each row's ``cluster``."""
@@ -81,33 +89,37 @@ def with_feature_vector(points: DataFrame, features: Sequence[str]) -> DataFrame
 def fit_clusters(
     points: DataFrame,
     features: Sequence[str],
+    counts: Sequence[int] = (CLUSTERS,),
     *,
     number_by: str,
     key: str = "customer_id",
-    k: int = CLUSTERS,
     seed: int = SEED,
     max_iterations: int = MAX_ITERATIONS,
-) -> ClusterModel:
-    """Fit K-Means to the points that have all ``features``; ``key`` is unique among them.
+) -> list[ClusterModel]:
+    """Fit K-Means for each of the ``counts`` of clusters to the points that have all ``features``.
 
-    Clusters are numbered by ascending feature ``number_by``. With ``k`` distinct points or fewer, each
-    is a centre. MLlib's seeding depends on the partitioning, so the points are laid out by key in a
-    number of partitions that depends only on their count: the same data gives the same model on any
-    cluster. ``points`` is read more than once and should be materialized.
+    Clusters are numbered by ascending feature ``number_by``. If there are no more distinct points than
+    clusters, each is a centre. MLlib's seeding depends on the partitioning, so the points are laid out by
+    their unique ``key`` in a number of partitions that depends only on their count: the same data gives
+    the same models on any cluster. ``points`` is read more than once and should be materialized.
     """
     usable = points.where(all_present(*features)).select(key, *(F.col(name).cast("double") for name in features))
-    count, roughly_distinct = usable.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*features))).first()
-    centres = None
-    if roughly_distinct <= 2 * k:
-        distinct = usable.select(*features).distinct().take(k + 1)
-        centres = distinct if len(distinct) <= k else None
-    if centres is None:
-        partitions = max(_MIN_PARTITIONS, count // _POINTS_PER_PARTITION)
-        vectors = with_feature_vector(usable.repartition(partitions, key).sortWithinPartitions(key), features)
-        centres = _k_centres(vectors, k, seed, max_iterations)
+    size, roughly_distinct = usable.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*features))).first()
+    few = roughly_distinct <= 2 * max(counts)
+    distinct = usable.select(*features).distinct().take(max(counts) + 1) if few else None
+
+    partitions = max(_MIN_PARTITIONS, size // _POINTS_PER_PARTITION)
+    vectors = with_feature_vector(usable.repartition(partitions, key).sortWithinPartitions(key), features)
     axis = list(features).index(number_by)
-    ordered = sorted((tuple(map(float, centre)) for centre in centres), key=lambda centre: (centre[axis], centre))
-    return ClusterModel(tuple(features), tuple(ordered))
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit(k: int) -> ClusterModel:
+        found = distinct if few and len(distinct) <= k else _k_centres(vectors, k, seed, max_iterations)
+        centres = sorted((tuple(map(float, centre)) for centre in found), key=lambda centre: (centre[axis], centre))
+        return ClusterModel(tuple(features), tuple(centres))
+
+    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+        return list(pool.map(fit, counts))
 
 
 def _k_centres(vectors: DataFrame, k: int, seed: int, max_iterations: int) -> list:
@@ -154,23 +166,21 @@ def move_to_means(model: ClusterModel, totals: Sequence) -> ClusterModel:
 def describe_clusters(points: DataFrame, models: Sequence[ClusterModel], centre_names: Sequence[str]) -> DataFrame:
     """Per model and cluster: ``k``, the centre, the ``customers`` nearest to it and their squared ``cost``.
 
-    All models are judged in one pass. They must differ in their number of centres.
+    The models must differ in their number of centres, ``k``.
     """
-    schema = ", ".join(["k int", "cluster int", *(f"{name} double" for name in centre_names)])
+    spark = points.sparkSession
     centres = literal_frame(
-        points.sparkSession,
+        spark,
         [(len(model.centres), number, *centre) for model in models for number, centre in enumerate(model.centres)],
-        schema,
+        ", ".join(["k int", "cluster int", *(f"{name} double" for name in centre_names)]),
     )
-    if not models:
-        return centres.withColumns({"customers": F.lit(0).cast("bigint"), "cost": F.lit(0.0)})
     verdicts = [
-        F.struct(F.lit(len(model.centres)).alias("k"), *(c.alias(name) for name, c in model.nearest().items()))
+        model.assign(points, squared_distance="cost").select(F.lit(len(model.centres)).alias("k"), "cluster", "cost")
         for model in models
     ]
     sizes = (
-        points.select(F.inline(F.array(*verdicts)))
+        reduce(DataFrame.union, verdicts, literal_frame(spark, [], "k int, cluster int, cost double"))
         .groupBy("k", "cluster")
-        .agg(F.count("*").alias("customers"), F.sum("squared_distance").alias("cost"))
+        .agg(F.count("*").alias("customers"), F.sum("cost").alias("cost"))
     )
     return centres.join(sizes, ["k", "cluster"], "left").fillna(0, ["customers", "cost"])

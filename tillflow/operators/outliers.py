@@ -4,6 +4,7 @@ The input is typed rows with ``total_amount``; those where it is null take no pa
 quartiles are exact, so a rerun flags the same rows on any cluster.
 """
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -13,10 +14,17 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import ratio
 from tillflow.functions.periods import month_start
 from tillflow.operators.products import named_products
-from tillflow.operators.quantiles import MEDIAN, QUARTILES, attach_statistics, exact_quantiles, with_group_median
+from tillflow.operators.quantiles import (
+    MEDIAN,
+    QUARTILES,
+    attach_statistics,
+    exact_quantiles,
+    ranked_values,
+    with_group_median,
+)
 from tillflow.operators.skew import lookup_join
 from tillflow.sources.literals import literal_frame
-from tillflow.sources.scratch import cached, materialize
+from tillflow.sources.scratch import materialize
 
 # A suspect lies above five medians; an outlier lies one and a half interquartile ranges outside the quartiles.
 SUSPECT_MULTIPLIER = 5
@@ -74,24 +82,32 @@ def iqr_outliers(rows: DataFrame, factor: Decimal = FENCE_FACTOR) -> DataFrame:
 def trim_outliers(rows: DataFrame, factor: Decimal = FENCE_FACTOR) -> DataFrame:
     """Remove the amounts outside the quartile fences until none is left; one row per round. Runs the rounds.
 
-    What remains is always one range of amounts. So the transactions are read once, into a count per
-    distinct amount, and each round is a filter on that table: the plan does not grow with the rounds.
+    What remains is always one range of ranks. So the transactions are read once, into a scratch table of
+    ranked amounts, and a round is two lookups in it: the amounts at its quartiles, and the ranks within
+    its fences.
     """
-    amount = F.col("total_amount")
+    ranked = materialize(ranked_values(rows, "total_amount"), "ranked-amounts")
+    amount, first_rank, last_rank = F.col("total_amount"), F.col("first_rank"), F.col("last_rank")
+
+    def ranks_where(condition: Column) -> tuple[int, int]:
+        return ranked.where(condition).agg(F.min(first_rank), F.max(last_rank)).first()
+
+    def holds(rank: int) -> Column:
+        return (first_rank <= rank) & (last_rank >= rank)
+
     steps = []
-    with cached(rows.where(amount.isNotNull()).groupBy(amount).count()) as counts:
-        remaining, kept_range = counts, None
-        while True:
-            summary = exact_quantiles(remaining, "total_amount", QUARTILES, weight="count").first()
-            if summary.value_count == 0:
-                break
-            lower, upper = _fences(summary.q1, summary.q3, factor)
-            removed = remaining.where(~amount.between(lower, upper)).agg(F.sum("count")).first()[0] or 0
-            steps.append((len(steps) + 1, summary.value_count, summary.q1, summary.q3, lower, upper, removed))
-            if removed == 0:
-                break
-            kept_range = (max(lower, kept_range[0]), min(upper, kept_range[1])) if kept_range else (lower, upper)
-            remaining = counts.where(amount.between(*kept_range))
+    low, high = ranks_where(F.lit(True))
+    while low is not None:
+        count = high - low + 1
+        q1_rank, q3_rank = (low - 1 + math.ceil(count * QUARTILES[name]) for name in ("q1", "q3"))
+        quartiles = sorted(row.total_amount for row in ranked.where(holds(q1_rank) | holds(q3_rank)).collect())
+        q1, q3 = quartiles[0], quartiles[-1]
+        lower, upper = _fences(q1, q3, factor)
+        low, high = ranks_where(amount.between(lower, upper) & (first_rank >= low) & (last_rank <= high))
+        removed = count - (high - low + 1)
+        steps.append((len(steps) + 1, count, q1, q3, lower, upper, removed))
+        if removed == 0:
+            break
     return literal_frame(rows.sparkSession, steps, _TRIMMING_STEPS)
 
 

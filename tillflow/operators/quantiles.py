@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.operators.running import running_totals
 from tillflow.operators.skew import hot_key_condition
 
 MEDIAN = {"median": Fraction(1, 2)}
@@ -23,6 +24,11 @@ QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4
 _BINS_PER_E_FOLD = 512
 
 
+def _bin(value: str) -> Column:
+    number = F.col(value).cast("double")
+    return (F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_E_FOLD).cast("int")
+
+
 def exact_quantiles(
     rows: DataFrame,
     value: str,
@@ -38,9 +44,8 @@ def exact_quantiles(
     how many values a row stands for. ``few_groups`` promises that the number of groups does not grow
     with the data, so that one row per group and fraction may be broadcast.
     """
-    number = F.col("_value").cast("double")
     values = rows.select(*by, F.col(value).alias("_value"), (F.col(weight) if weight else F.lit(1)).alias("_weight"))
-    values = values.withColumn("_bin", (F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_E_FOLD).cast("int"))
+    values = values.withColumn("_bin", _bin("_value"))
     size = F.sum(F.when(F.col("_value").isNotNull(), F.col("_weight")).otherwise(0)).alias("_size")
     each_quantile = Window.partitionBy(*by, "_name")
 
@@ -79,6 +84,16 @@ def exact_quantiles(
     )
 
 
+def ranked_values(rows: DataFrame, value: str) -> DataFrame:
+    """Each distinct non-null value with the ``first_rank`` and ``last_rank`` of its rows, counted from 1.
+
+    Worth storing when many quantiles are going to be looked up one after another.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(value).count().withColumn("last_rank", F.col("count"))
+    ranked = running_totals(counts, value, _bin(value), ["last_rank"])
+    return ranked.select(value, (F.col("last_rank") - F.col("count") + 1).alias("first_rank"), "last_rank")
+
+
 def with_group_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Append column ``name``, the exact median of ``value`` over the rows of the same ``key``.
 

@@ -7,9 +7,7 @@ customers to a scratch table so that the transactions are read only once.
 """
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +31,6 @@ FEATURES = ("total_orders", "total_spent")
 # Occasional, regular and heavy buyers: the model in use until one has been fitted.
 STARTING_MODEL = ClusterModel(FEATURES, ((5.0, 2_000.0), (35.0, 14_000.0), (150.0, 60_000.0)))
 
-_CONCURRENT_FITS = 4
 # Scaled points form one cloud, in which the centres need longer to settle.
 _SCALED_ITERATIONS = 50
 
@@ -48,10 +45,6 @@ def _log_scale(name: str) -> Column:
     return F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0)))
 
 
-def _labelled(customers: DataFrame, model: ClusterModel) -> DataFrame:
-    return customers.withColumn("cluster", model.nearest()["cluster"])
-
-
 def customer_features(rows: DataFrame) -> DataFrame:
     """Per customer, null being one: ``total_orders`` and ``total_spent``, which is null without any price."""
     return rows.groupBy("customer_id").agg(*_features())
@@ -59,13 +52,13 @@ def customer_features(rows: DataFrame) -> DataFrame:
 
 def fit_segments(features: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> ClusterModel:
     """Fit a model to materialized ``customer_features``, its clusters numbered by ascending spend."""
-    return fit_clusters(features, FEATURES, number_by="total_spent", k=k, seed=seed)
+    return fit_clusters(features, FEATURES, [k], number_by="total_spent", seed=seed)[0]
 
 
 def customer_segments(rows: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """Each customer's features and ``cluster`` under a newly fitted model; null without any spend."""
     features = materialize(customer_features(rows), "features")
-    return _labelled(features, fit_segments(features, k, seed))
+    return fit_segments(features, k, seed).assign(features)
 
 
 def segment_centres(rows: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
@@ -76,15 +69,14 @@ def segment_centres(rows: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> Dat
 
 def assign_segments(rows: DataFrame, model: ClusterModel) -> DataFrame:
     """Each customer's features, nearest ``cluster`` of an existing model and ``distance`` to its centre."""
-    assigned = model.assign(customer_features(rows))
-    return assigned.withColumn("distance", F.sqrt("squared_distance")).drop("squared_distance")
+    return model.assign(customer_features(rows), squared_distance="distance").withColumn("distance", F.sqrt("distance"))
 
 
 def warm_start_segments(rows: DataFrame, previous: ClusterModel) -> DataFrame:
     """Each customer's cluster and its centre after retraining from ``previous``, whose numbers carry over."""
     features = materialize(customer_features(rows), "features")
     model = refine_clusters(features, previous)
-    return _labelled(features, model).withColumns(
+    return model.assign(features).withColumns(
         {"centre_orders": model.coordinate("total_orders"), "centre_spent": model.coordinate("total_spent")}
     )
 
@@ -105,10 +97,10 @@ def scaled_behavior_segments(rows: DataFrame, k: int = CLUSTERS, seed: int = SEE
             for name, (mean, deviation, varies) in zip(logs, moments)
         }
     )
-    model = fit_clusters(
-        points, list(logs), number_by="scaled_total_spent", k=k, seed=seed, max_iterations=_SCALED_ITERATIONS
+    [model] = fit_clusters(
+        points, list(logs), [k], number_by="scaled_total_spent", seed=seed, max_iterations=_SCALED_ITERATIONS
     )
-    return _labelled(points, model).drop(*logs)
+    return model.assign(points).drop(*logs)
 
 
 def compare_segment_counts(rows: DataFrame, counts: Sequence[int] = range(2, 9), seed: int = SEED) -> DataFrame:
@@ -122,18 +114,13 @@ def compare_segment_counts(rows: DataFrame, counts: Sequence[int] = range(2, 9),
         spenders.select("customer_id", _log_scale("total_orders").alias("x"), _log_scale("total_spent").alias("y")),
         "points",
     )
-
-    @inheritable_thread_target(rows.sparkSession)
-    def fit(k: int) -> ClusterModel:
-        return fit_clusters(points, ("x", "y"), number_by="y", k=k, seed=seed)
-
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        models = [model for k, model in zip(counts, pool.map(fit, counts)) if len(model.centres) == k]
-
+    fitted = fit_clusters(points, ("x", "y"), counts, number_by="y", seed=seed)
+    models = [model for k, model in zip(counts, fitted) if len(model.centres) == k]
     clusters = describe_clusters(points, models, ("centre_x", "centre_y"))
     spread = points.agg(((F.var_pop("x") + F.var_pop("y")) * F.count("*")).alias("spread"))
     model_cost = F.sum("cost").over(Window.partitionBy("k"))
-    return attach_statistics(clusters, spread).withColumn("explained", 1 - ratio(model_cost, F.col("spread"))).drop("spread")
+    explained = 1 - ratio(model_cost, F.col("spread"))
+    return attach_statistics(clusters, spread).withColumn("explained", explained).drop("spread")
 
 
 def yearly_features(rows: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -163,7 +150,7 @@ def segment_profiles(rows: DataFrame, model: ClusterModel) -> DataFrame:
         counts_by_month_number(complete).alias("month_counts"),
     )
     return (
-        _labelled(customers, model)
+        model.assign(customers)
         .withColumn("declining_months", count_declining_months(F.col("month_counts")))
         .groupBy("cluster")
         .agg(

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.periods import MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch_micros
+from tillflow.operators.running import running_totals
 from tillflow.operators.skew import hot_key_condition
 
 _MEASURES = ("trailing_orders", "trailing_spent")
+_BLOCK_MICROS = 10 * MICROS_PER_MINUTE
 
 
 def with_trailing_totals(rows: DataFrame, hours: int = 168) -> DataFrame:
@@ -41,7 +43,7 @@ def _totals_at_each_instant(timed: DataFrame, span: int) -> DataFrame:
     """The trailing totals at every instant at which they change, with no task holding a whole customer.
 
     A row raises the totals at its own time and lowers them ``span`` later, so they are a running sum of
-    changes. That sum is taken within each minute, and started from the sum of all earlier minutes.
+    changes, which is taken in blocks of ten minutes.
     """
 
     def change(delay: int, sign: int):
@@ -51,25 +53,9 @@ def _totals_at_each_instant(timed: DataFrame, span: int) -> DataFrame:
             (F.col("total_amount") * sign).alias("trailing_spent"),
         )
 
-    sums = [F.sum(name).alias(name) for name in _MEASURES]
     changes = (
         timed.select("customer_id", F.inline(F.array(change(0, 1), change(span, -1))))
         .groupBy("customer_id", "_at")
-        .agg(*sums)
-        .withColumn("_minute", F.floor(F.col("_at") / MICROS_PER_MINUTE))
-    )
-    earlier_minutes = (
-        Window.partitionBy("customer_id").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    openings = (
-        changes.groupBy("customer_id", "_minute")
-        .agg(*sums)
-        .withColumns({name: F.sum(name).over(earlier_minutes) for name in _MEASURES})
-    )
-    # A minute's opening balance has no instant, which sorts it before the minute's changes.
-    within_minute = Window.partitionBy("customer_id", "_minute").orderBy(F.asc_nulls_first("_at"))
-    return (
-        changes.unionByName(openings, allowMissingColumns=True)
-        .withColumns({name: F.sum(name).over(within_minute) for name in _MEASURES})
-        .drop("_minute")
+        .agg(*(F.sum(name).alias(name) for name in _MEASURES))
     )
+    return running_totals(changes, "_at", F.floor(F.col("_at") / _BLOCK_MICROS), _MEASURES, by=["customer_id"])

@@ -70,12 +70,13 @@ def segment_migration(rows: DataFrame, model_path: str, training_year: int, scor
     years = (training_year, scoring_year)
     customers = materialize(segments.yearly_features(rows, years), "yearly-features")
     orders, spent = segments.year_columns(training_year)
-    fitted = fit_clusters(customers, (orders, spent), number_by=spent)
+    [fitted] = fit_clusters(customers, (orders, spent), number_by=spent)
     replace(fitted, features=segments.FEATURES).save(spark, model_path)
 
     model = ClusterModel.load(spark, model_path)
     columns = ["customer_id"]
     for year in years:
         features = segments.year_columns(year)
-        columns += [*features, replace(model, features=features).nearest()["cluster"].alias(f"cluster_{year}")]
+        customers = replace(model, features=features).assign(customers, f"cluster_{year}")
+        columns += [*features, f"cluster_{year}"]
     return customers.select(*columns)

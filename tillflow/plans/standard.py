@@ -1,8 +1,8 @@
 """The standard jobs, from a CSV export of transactions to CSV outputs.
 
 The jobs are independent: each types the raw rows by its own rules, and none reads another's output.
-Each parses its input once, writes a subfolder per output, replaces what an earlier run left there,
-and returns the outputs by name, as read back from their files.
+Each writes a subfolder per output, replaces what an earlier run left there, and returns the outputs by
+name, as read back from their files. A job with several outputs still parses its input only once.
 """
 
 import hashlib
@@ -60,9 +60,15 @@ def write_reports(raw: DataFrame, output_path: str) -> Outputs:
 
 
 def write_suspects(raw: DataFrame, output_path: str, multiplier: float = outliers.SUSPECT_MULTIPLIER) -> Outputs:
-    """Write ``suspect_transactions``. All rows with a readable amount take part, whatever else they lack."""
-    with cached(cleaning.with_total_amount(cleaning.type_leniently(raw, keep_time=True))) as rows:
-        return _write_all(output_path, suspect_transactions=outliers.suspect_transactions(rows, multiplier))
+    """Write ``suspect_transactions``. All rows with a readable amount take part, whatever else they lack.
+
+    A first pass keeps nothing but the amounts, for the median. The second types only the suspects in full.
+    """
+    amount = cleaning.lenient_amount()
+    with cached(raw.select(amount.alias("total_amount"))) as amounts:
+        threshold = outliers.suspect_threshold(amounts, multiplier).first().threshold
+    suspects = cleaning.type_leniently(raw.where(amount > F.lit(threshold)), keep_time=True)
+    return _write_all(output_path, suspect_transactions=cleaning.with_total_amount(suspects))
 
 
 def write_segments(raw: DataFrame, output_path: str, k: int = CLUSTERS, seed: int = SEED) -> Outputs:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_DIALECT = {"header": True, "quote": '"', "escape": '"'}
+# Left at its default, the last option makes the reader drop NUL characters from quoted values.
+_DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Spark's defaults trim text and cut times to milliseconds.
 _LOSSLESS_WRITE = {

@@ -9,7 +9,8 @@ from tillflow.functions.draws import hundredths_between, uniform, whole_number_b
 from tillflow.schemas import DISCOUNT_TYPE
 
 # The standard shape of generated data: id formats, value ranges, fault rate and fault tokens.
-TRANSACTION_ID_FORMAT = "TXN_%07d"
+TRANSACTION_ID_PREFIX = "TXN_"
+TRANSACTION_ID_DIGITS = 7
 CUSTOMER_ID_PREFIX = "STD_"
 DAY_RANGE = (0, 730)
 PRICE_RANGE = (10, 1000)
@@ -41,10 +42,12 @@ def synthetic_transactions(
     def draw(stream: str):
         return uniform(seed, stream, F.col("id"))
 
+    digits = F.col("id").cast("string")
+    number = F.lpad(digits, F.greatest(F.length(digits), F.lit(TRANSACTION_ID_DIGITS)), "0")
     customer = whole_number_between(draw("customer"), 0, customers - 1) + customer_id
     days = whole_number_between(draw("day"), *DAY_RANGE).cast("int")
     return spark.range(row_count, numPartitions=partitions).select(
-        F.format_string(TRANSACTION_ID_FORMAT, "id").alias("transaction_id"),
+        F.concat(F.lit(TRANSACTION_ID_PREFIX), number).alias("transaction_id"),
         F.concat(F.lit(CUSTOMER_ID_PREFIX), customer.cast("string")).alias("customer_id"),
         (F.lit(start.isoformat()).cast("timestamp_ntz") + F.make_dt_interval(days)).alias("order_date"),
         hundredths_between(draw("price"), *PRICE_RANGE).alias("price"),

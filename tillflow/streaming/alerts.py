@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.money import net_amount
-from tillflow.operators.cleaning import lenient_numbers, with_columns_once
+from tillflow.operators.cleaning import lenient_amount, with_columns_once
 from tillflow.operators.outliers import SUSPECT_MULTIPLIER, above_threshold, suspect_threshold
 from tillflow.operators.quantiles import attach_statistics
 from tillflow.operators.summaries import estimate_quantile, merge_summaries, summarize
@@ -26,7 +25,7 @@ RUNNING_SUMMARY = Table("running_summary", "amounts string, amount_count bigint,
 
 
 def _amounts(feed: DataFrame) -> DataFrame:
-    priced = with_columns_once(feed, {"total_amount": net_amount(**lenient_numbers())})
+    priced = with_columns_once(feed, {"total_amount": lenient_amount()})
     return priced.where(F.col("total_amount").isNotNull()).select(*_DELIVERY, "total_amount")
 
 
