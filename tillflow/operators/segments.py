@@ -55,12 +55,6 @@ def fit_segments(features: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> Cl
     return fit_clusters(features, FEATURES, [k], number_by="total_spent", seed=seed)[0]
 
 
-def customer_segments(rows: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
-    """Each customer's features and ``cluster`` under a newly fitted model; null without any spend."""
-    features = materialize(customer_features(rows), "features")
-    return fit_segments(features, k, seed).assign(features)
-
-
 def segment_centres(rows: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """A newly fitted model, one row per cluster: its centre, its customers and their squared distances."""
     features = materialize(customer_features(rows), "features")

@@ -17,7 +17,7 @@ from tillflow.operators import behavior, cleaning, declines, outliers, segments,
 from tillflow.operators.clustering import CLUSTERS, SEED
 from tillflow.sources import filesystem
 from tillflow.sources.csv_files import count_exported_rows, read_csv, write_csv
-from tillflow.sources.scratch import cached
+from tillflow.sources.scratch import cached, materialize
 from tillflow.sources.synthetic import DEFAULT_START, FAULT_RATE, inject_faults, synthetic_transactions
 
 Outputs = dict[str, DataFrame]
@@ -72,9 +72,15 @@ def write_suspects(raw: DataFrame, output_path: str, multiplier: float = outlier
 
 
 def write_segments(raw: DataFrame, output_path: str, k: int = CLUSTERS, seed: int = SEED) -> Outputs:
-    """Write ``customer_segments``. No row is dropped first; unreadable prices are skipped."""
+    """Write ``customer_segments``, and save the fitted model beside it in ``model``.
+
+    No row is dropped first; unreadable prices are skipped.
+    """
     priced = raw.withColumn("price", cleaning.lenient_numbers()["price"])
-    return _write_all(output_path, customer_segments=segments.customer_segments(priced, k, seed))
+    features = materialize(segments.customer_features(priced), "features")
+    model = segments.fit_segments(features, k, seed)
+    model.save(raw.sparkSession, f"{output_path}/model")
+    return _write_all(output_path, customer_segments=model.assign(features))
 
 
 def clean_transactions(spark: SparkSession, input_path: str, output_path: str, *, multiline: bool = False) -> Outputs:

@@ -49,12 +49,16 @@ STREAM_CUSTOMER_BEHAVIOR = customers_sql.CUSTOMER_BEHAVIOR
 STREAM_DECLINING_CUSTOMERS = f"""
 SELECT customer_id, count(*)::INT AS declining_months FROM ({customers_sql.DECLINING_MONTHS}) GROUP BY ALL"""
 
+_EXACT_AMOUNTS = f"""(
+    SELECT delivery_id, arrived_at, transaction_id, customer_id, {AMOUNT} AS amount
+    FROM (
+        SELECT * REPLACE ({lenient("price")} AS price, {lenient("quantity")} AS quantity, {lenient("discount")} AS discount)
+        FROM {DELIVERIES}))"""
+
+DELIVERED_AMOUNTS = f"SELECT * EXCLUDE (amount), amount::DOUBLE AS total_amount FROM {_EXACT_AMOUNTS} WHERE amount IS NOT NULL"
+
 STREAM_SUSPECT_ALERTS = f"""
-SELECT delivery_id, arrived_at, transaction_id, customer_id, {AMOUNT}::DOUBLE AS total_amount,
-       (5 * {MEDIAN_AMOUNT})::DOUBLE AS threshold
-FROM (
-    SELECT * REPLACE ({lenient("price")} AS price, {lenient("quantity")} AS quantity, {lenient("discount")} AS discount)
-    FROM {DELIVERIES})
-WHERE {AMOUNT} > 5 * {MEDIAN_AMOUNT}"""
+SELECT * EXCLUDE (amount), amount::DOUBLE AS total_amount, (5 * {MEDIAN_AMOUNT})::DOUBLE AS threshold
+FROM {_EXACT_AMOUNTS} WHERE amount > 5 * {MEDIAN_AMOUNT}"""
 
 STREAM_SEGMENT_ASSIGNMENT = f"SELECT * EXCLUDE (distance) FROM ({segments_sql.KMEANS_ASSIGN})"

@@ -28,9 +28,10 @@ def read_csv(spark: SparkSession, path: str, *, multiline: bool = False, infer_t
     """Read a CSV file or folder, with the header's column names. An empty field is null.
 
     Every column is text, so that no row's meaning depends on the other rows; ``infer_types`` spends
-    an extra pass on guessing types instead. Large files are split between tasks unless ``multiline``
-    says that quoted values hold line breaks. A file with a different header is an error rather than
-    a silent shift of columns; ``tillflow.sources.delivered_files`` reads such folders.
+    an extra pass on guessing types instead. Large files are split between tasks at line ends, where a
+    byte order mark that opens a split is dropped, unless ``multiline`` says that quoted values hold line
+    breaks. A file with a different header is an error rather than a silent shift of columns;
+    ``tillflow.sources.delivered_files`` reads such folders.
     """
     return spark.read.options(**_DIALECT, multiLine=multiline, inferSchema=infer_types, enforceSchema=False).csv(path)
 

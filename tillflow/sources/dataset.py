@@ -1,6 +1,7 @@
 """A dataset is a folder with one Parquet file or folder per table, named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillflow.schemas import DATASET_TABLES
 
@@ -12,18 +13,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DATASET_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_folder(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files in a folder, present and future, as a stream.
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog of files in micro-batches of a few tasks per core."""
+    return spark.readStream.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
 
-    A backlog is worked off in micro-batches of ``files_per_batch`` files or, by default, of a size
-    that keeps every core busy for a few tasks.
-    """
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is None:
-        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
-    else:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+
+def stream_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files in a folder, present and future, as a stream."""
+    return stream_reader(spark).schema(schema).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.csv_text import non_empty_lines, split_fields, unquote
 from tillflow.functions.parsing import blank_to_null
 from tillflow.schemas import TRANSACTION_COLUMNS
+from tillflow.sources.dataset import stream_reader
 
 LARGE_FILE_BYTES = 4 * 1024 * 1024
 LINES_PER_BLOCK = 5_000
@@ -17,12 +18,12 @@ LINES_PER_BLOCK = 5_000
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files in a folder, one row each. ``file_id`` is a hash of the file's path."""
-    return _as_files(spark.read.option("wholetext", True).text(path))
+    return _as_files(spark.read.text(path, wholetext=True))
 
 
 def watch_folder(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_folder``, as a stream that opens each file once."""
-    return _as_files(spark.readStream.option("wholetext", True).text(path))
+    return _as_files(stream_reader(spark).text(path, wholetext=True))
 
 
 def _as_files(texts: DataFrame) -> DataFrame:

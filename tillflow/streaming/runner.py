@@ -19,6 +19,17 @@ _STATE_SETTINGS = {
 }
 
 
+def start_batches(
+    stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None], interval: str | None = None
+) -> StreamingQuery:
+    """Call ``on_batch(batch, number)`` at least once for each micro-batch, with the checkpoint in ``folder``."""
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode("update")
+    writer = writer.option("checkpointLocation", f"{folder}/_checkpoint")
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+        return writer.start()
+
+
 def start_job(
     stream: DataFrame, folder: str, apply: Callable[[DataFrame, Store, Write], None], interval: str | None = None
 ) -> StreamingQuery:
@@ -37,11 +48,7 @@ def start_job(
         with store.commit(number) as write:
             apply(batch, store, write)
 
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode("update")
-    writer = writer.option("checkpointLocation", f"{folder}/_checkpoint")
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
-        return writer.start()
+    return start_batches(stream, folder, on_batch, interval)
 
 
 def start_table(stream: DataFrame, folder: str, table: Table, interval: str | None = None) -> StreamingQuery:

@@ -32,9 +32,9 @@ def start_segment_assignment(
 
 
 def start_online_segments(
-    transactions: DataFrame, start: ClusterModel, folder: str, interval: str | None = None
+    transactions: DataFrame, model: ClusterModel, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Maintain ``SEGMENTS`` together with ``CENTRES``, which begin as those of ``start`` and adapt.
+    """Maintain ``SEGMENTS`` together with ``CENTRES``, which begin as those of ``model`` and adapt.
 
     This is sequential K-Means for points that move. A customer whose totals change is taken out of
     their cluster's sums and added, with the new totals, to those of the nearest centre. Every centre is
@@ -42,8 +42,8 @@ def start_online_segments(
     """
 
     def apply(batch: DataFrame, store: Store, write: Write) -> None:
-        model = current_model(store, start)
-        new = write(SEGMENTS, model.assign(batch))
+        current = current_model(store, model)
+        new = write(SEGMENTS, current.assign(batch))
         old = store.read(SEGMENTS, among=new.select("customer_id"))
         measures = ("points", *FEATURES)
         leaving = cluster_totals(old, FEATURES).withColumns({name: -F.col(name) for name in measures})
@@ -58,7 +58,7 @@ def start_online_segments(
         sums = {row.cluster: [row[name] for name in measures] for row in totals}
         rows = [
             (cluster, *centre, *sums.get(cluster, (0, 0, 0)))
-            for cluster, centre in enumerate(move_to_means(model, totals).centres)
+            for cluster, centre in enumerate(move_to_means(current, totals).centres)
         ]
         write(CENTRES, literal_frame(store.spark, rows, CENTRES.schema))
 
