@@ -73,3 +73,21 @@ def test_misplaced_quotes_and_long_fields_cost_no_line(spark):
     found = rows_of(transaction_lines(frame(spark, [(1, "a.csv", content)], TRANSACTION_FILES)).select("price", "product_name"))
     assert [price for price, _ in found] == ["1", "2", "3", "4", "5"]
     assert found[-1][1] == long_name.replace('""', '"')
+
+
+@pytest.mark.parametrize("stranger", ["notes.txt", "cleaned_data/part-00000.csv"])
+def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path, stranger):
+    write_csv(spark.range(3), str(tmp_path))
+    (tmp_path / stranger).parent.mkdir(exist_ok=True)
+    (tmp_path / stranger).write_text("keep me")
+    for path in (tmp_path, tmp_path / stranger):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / stranger).read_text() == "keep me"
+
+
+def test_a_single_multiline_file_is_dealt_out_to_several_tasks(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("price,product_name\n" + '1,"Two\nLines"\n' * 200_000)
+    rows = read_csv(spark, str(tmp_path), multiline=True)
+    assert rows.rdd.getNumPartitions() == min(5, spark.sparkContext.defaultParallelism)
+    assert rows.groupBy("product_name").count().collect() == [("Two\nLines", 200_000)]

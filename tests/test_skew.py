@@ -9,6 +9,7 @@ from tests.support import executed_plan, rows_of, settings
 from tillflow.operators import skew
 from tillflow.operators.quantiles import with_group_median
 from tillflow.operators.trailing import with_trailing_totals
+from tillflow.streaming.deduplication import first_sightings
 
 ROWS = 300_000
 
@@ -72,3 +73,14 @@ def test_a_lookup_too_large_to_broadcast_is_shuffled_without_the_hot_key(spark,
     assert "SortMergeJoin" in executed_plan(joined)
     assert largest_partition(joined, "total_amount") < ROWS / 8
     assert joined.count() == ROWS and joined.exceptAll(rows.join(lookup, "customer_id", "left")).isEmpty()
+
+
+@pytest.mark.parametrize("hot_key", ["giant", None])
+def test_a_stream_drops_most_copies_before_its_shuffle(spark, tmp_path, hot_key):
+    skewed(spark, hot_key).write.parquet(str(tmp_path / "inbox"))
+    stream = spark.readStream.schema("customer_id string").parquet(str(tmp_path / "inbox"))
+    query = first_sightings(stream, ["customer_id"]).writeStream.format("noop").trigger(availableNow=True).start()
+    query.awaitTermination()
+    state = query.lastProgress.stateOperators[0]
+    assert state.numRowsTotal == 9_002
+    assert state.numRowsTotal + state.customMetrics["numDroppedDuplicateRows"] < ROWS * 2 / 3 + 100

@@ -28,7 +28,7 @@ def test_appends_replacements_and_deletions(spark, tmp_path, compact_after):
         expected |= dict(load)
         assert set(rows_of(store.read(CURRENT))) == {(key, value) for key, value in expected.items() if value > 0}
     assert store.read(LOG).count() == sum(map(len, loads))
-    assert rows_of(store.read(CURRENT, among=frame(spark, [("b",), ("c",), (None,)], "key string"))) == [("b", 4), (None, 3)]
+    assert rows_of(store.read(CURRENT, keys=frame(spark, [("b",), ("c",), (None,)], "key string"))) == [("b", 4), (None, 3)]
     assert (tmp_path / "current_snapshots").exists() == (compact_after == 2)
 
 

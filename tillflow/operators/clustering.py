@@ -6,18 +6,18 @@ works on streams, and training can resume from any centres, which MLlib's DataFr
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.cleaning import all_present
+from tillflow.sources.filesystem import check_replaceable
 from tillflow.sources.literals import literal_frame
+from tillflow.sources.parallelism import concurrently
 
 # The standard segmentation: three clusters, seed 1, at most 20 iterations, settled below a move of 0.0001.
 CLUSTERS = 3
@@ -28,7 +28,6 @@ TOLERANCE = 1e-4
 _MIN_PARTITIONS = 8
 _POINTS_PER_PARTITION = 2_000_000
 _SEEDING_STEPS = (2, 8, 32)
-_CONCURRENT_FITS = 4
 # Distances that differ only by floating-point rounding are a tie.
 _TIE = 1 + 1e-14
 _SAVED_MODEL = "cluster int, features array<string>, centre array<double>"
@@ -71,6 +70,7 @@ class ClusterModel:
         rows = [(number, list(self.features), list(map(float, centre))) for number, centre in enumerate(self.centres)]
         # A model without centres still records its features.
         rows = rows or [(None, list(self.features), None)]
+        check_replaceable(spark, path)
         literal_frame(spark, rows, _SAVED_MODEL).write.mode("overwrite").json(path)
 
     @classmethod
@@ -112,14 +112,12 @@ def fit_clusters(
     vectors = with_feature_vector(usable.repartition(partitions, key).sortWithinPartitions(key), features)
     axis = list(features).index(number_by)
 
-    @inheritable_thread_target(points.sparkSession)
     def fit(k: int) -> ClusterModel:
         found = distinct if few and len(distinct) <= k else _k_centres(vectors, k, seed, max_iterations)
         centres = sorted((tuple(map(float, centre)) for centre in found), key=lambda centre: (centre[axis], centre))
         return ClusterModel(tuple(features), tuple(centres))
 
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        return list(pool.map(fit, counts))
+    return concurrently(points.sparkSession, fit, counts)
 
 
 def _k_centres(vectors: DataFrame, k: int, seed: int, max_iterations: int) -> list:

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.csv_text import unquote
 from tillflow.functions.parsing import SIGNED_INTEGER, SIGNED_NUMBER, blank_to_null, utc_timestamp
+from tillflow.operators.skew import lookup_join
 from tillflow.schemas import REQUIRED_COLUMNS
 from tillflow.sources.delivered_files import content_digest, file_lines
+from tillflow.sources.scratch import materialize
 
 _NON_FINITE = r"\A\s*(?:NaN|Infinity)\s*\z"
 
@@ -50,7 +52,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     """Per file: whether it can be loaded, how many of its lines are broken, and which file it repeats.
 
     ``status`` is ``empty``, ``missing_columns`` or ``ok``. ``copy_of`` is the smallest id with the same
-    content. Only digests and counts are shuffled.
+    content, found by digests that are first written to a scratch table.
     """
     surplus = F.size("fields") - F.size("header")
     is_header = F.col("line_no") == 0
@@ -66,11 +68,11 @@ def audit_files(files: DataFrame) -> DataFrame:
             F.count_if(surplus > 0).alias("long_lines"),
         )
     )
-    digests = files.select("file_id", content_digest().alias("digest"))
-    originals = digests.groupBy("digest").agg(F.min("file_id").alias("original"))
+    digests = materialize(files.select("file_id", content_digest().alias("digest")), "digests")
+    repeated = digests.groupBy("digest").agg(F.min("file_id").alias("original"), F.count("*").alias("files"))
     status = F.when(F.col("has_required"), "ok").when(~F.col("has_required"), "missing_columns").otherwise("empty")
     return (
-        digests.join(originals, "digest")
+        lookup_join(digests, repeated.where(F.col("files") > 1), "digest", "left")
         .join(shapes, "file_id", "left")
         .select(
             "file_id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import behavior, cleaning, feed, outliers, segments, summaries
 from tillflow.operators.clustering import ClusterModel, fit_clusters
+from tillflow.operators.skew import lookup_join
 from tillflow.sources.scratch import materialize, write_parquet
 
 
@@ -23,10 +24,8 @@ def reprocess_quarantine(quarantined: DataFrame, deliveries: DataFrame, output_p
     whole, so a rerun repairs nothing twice.
     """
     repaired = write_parquet(feed.find_repairs(quarantined, deliveries), f"{output_path}/repaired")
-    # Rows without an id cannot match, and would all meet in one partition of the join.
-    has_id = F.col("transaction_id").isNotNull()
-    still_open = quarantined.where(has_id).join(repaired, "transaction_id", "left_anti")
-    remaining = write_parquet(quarantined.where(~has_id).unionByName(still_open), f"{output_path}/remaining")
+    still_open = lookup_join(quarantined, repaired.select("transaction_id"), "transaction_id", "left_anti")
+    remaining = write_parquet(still_open, f"{output_path}/remaining")
     return {"repaired": repaired, "remaining": remaining}
 
 

@@ -32,6 +32,8 @@ WEEKLY_REPORT = Table(
     key=("customer_id", "week"),
     live="order_count > 0",
 )
+# What each load added to, or took from, the groups of the report.
+REPORT_CHANGES = Table("weekly_spending_changes", WEEKLY_REPORT.schema)
 
 
 def start_transactions(raw: DataFrame, folder: str) -> None:
@@ -57,7 +59,8 @@ def start_weekly_report(raw: DataFrame, folder: str) -> None:
     if not store.commits():
         with store.commit() as write:
             contributions = write(CONTRIBUTIONS, _contributions(_undelivered(raw)))
-            write(WEEKLY_REPORT, _report(contributions.withColumn("order_count", F.lit(1))))
+            report = write(WEEKLY_REPORT, _report(contributions.withColumn("order_count", F.lit(1))))
+            write(REPORT_CHANGES, report.limit(0))
 
 
 def update_weekly_report(load: DataFrame, folder: str) -> None:
@@ -65,15 +68,15 @@ def update_weekly_report(load: DataFrame, folder: str) -> None:
     store = _started(load.sparkSession, folder)
     with store.commit() as write:
         new = write(CONTRIBUTIONS, _winners(_contributions(load), store, CONTRIBUTIONS))
-        old = store.read(CONTRIBUTIONS, among=new.select("transaction_id"))
+        old = store.read(CONTRIBUTIONS, keys=new)
         withdrawn = old.withColumns({"order_count": F.lit(-1), "weekly_spending": -F.col("weekly_spending")})
-        changes = _report(new.withColumn("order_count", F.lit(1)).unionByName(withdrawn))
+        changes = write(REPORT_CHANGES, _report(new.withColumn("order_count", F.lit(1)).unionByName(withdrawn)))
         write(WEEKLY_REPORT, add_to_stored(store, WEEKLY_REPORT, changes))
 
 
 def add_to_stored(store: Store, table: Table, changes: DataFrame) -> DataFrame:
     """The new rows of a table of sums: for each key in ``changes``, the stored sums plus the changes."""
-    before = store.read(table, among=changes.select(*table.key))
+    before = store.read(table, keys=changes)
     return _sums(changes.unionByName(before), table.key, [name for name in table.columns if name not in table.key])
 
 

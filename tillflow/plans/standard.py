@@ -17,6 +17,7 @@ from tillflow.operators import behavior, cleaning, declines, outliers, segments,
 from tillflow.operators.clustering import CLUSTERS, SEED
 from tillflow.sources import filesystem
 from tillflow.sources.csv_files import count_exported_rows, read_csv, write_csv
+from tillflow.sources.parallelism import concurrently
 from tillflow.sources.scratch import cached, materialize
 from tillflow.sources.synthetic import DEFAULT_START, FAULT_RATE, inject_faults, synthetic_transactions
 
@@ -136,17 +137,16 @@ def run_all_jobs(spark: SparkSession, input_path: str, output_path: str, *, mult
     raw = read_csv(spark, input_path, multiline=multiline)
     marker = f"_input_{_fingerprint(spark, input_path, multiline)}"
     counts = []
-    with cached(raw):
-        for job, (write, outputs) in _JOBS.items():
-            folders = {output: f"{output_path}/{job}/{output}" for output in outputs}
-            if not all(filesystem.exists(spark, f"{folder}/{marker}") for folder in folders.values()):
-                write(raw, f"{output_path}/{job}")
-                for folder in folders.values():
-                    filesystem.create_marker(spark, f"{folder}/{marker}")
-            counts += [
-                count_exported_rows(spark, folder).select(F.lit(job).alias("job"), F.lit(output).alias("output"), "*")
-                for output, folder in folders.items()
-            ]
+    for job, (write, outputs) in _JOBS.items():
+        folders = {output: f"{output_path}/{job}/{output}" for output in outputs}
+        if not all(filesystem.exists(spark, f"{folder}/{marker}") for folder in folders.values()):
+            write(raw, f"{output_path}/{job}")
+            for folder in folders.values():
+                filesystem.create_marker(spark, f"{folder}/{marker}")
+        counts += [
+            count_exported_rows(spark, folder).select(F.lit(job).alias("job"), F.lit(output).alias("output"), "*")
+            for output, folder in folders.items()
+        ]
     return reduce(DataFrame.union, counts)
 
 
@@ -158,4 +158,9 @@ def _fingerprint(spark: SparkSession, input_path: str, multiline: bool) -> str:
 
 
 def _write_all(output_path: str, **outputs: DataFrame) -> Outputs:
-    return {name: write_csv(rows, f"{output_path}/{name}") for name, rows in outputs.items()}
+    def write(name: str) -> DataFrame:
+        return write_csv(outputs[name], f"{output_path}/{name}")
+
+    # The first write fills the cache that the others then share.
+    first, *others = outputs
+    return dict(zip(outputs, [write(first), *concurrently(outputs[first].sparkSession, write, others)]))

@@ -8,11 +8,13 @@ from tillflow.plans import file_loads
 from tillflow.queries.common import as_doubles
 from tillflow.sources.dataset import read_table
 from tillflow.sources.delivered_files import transaction_lines
+from tillflow.sources.parallelism import spread
 from tillflow.sources.scratch import scratch_folder
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "transaction_files")
+    # A row is a whole file, so even a sizeable table may be a single Parquet row group.
+    return spread(read_table(spark, data_dir, "transaction_files"), tasks_per_core=2)
 
 
 def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,13 @@ from tillflow.plans import derived, standard
 from tillflow.queries.common import as_doubles, raw_rows, typed_rows
 from tillflow.sources import synthetic
 from tillflow.sources.csv_files import write_csv
+from tillflow.sources.parallelism import spread
 from tillflow.sources.scratch import scratch_folder
 
 
 def _run_on_export(job, spark: SparkSession, data_dir: str):
     folder = scratch_folder(spark, job.__name__)
-    write_csv(raw_rows(spark, data_dir), f"{folder}/input")
+    write_csv(spread(raw_rows(spark, data_dir)), f"{folder}/input")
     return job(spark, f"{folder}/input", f"{folder}/output", multiline=True)
 
 

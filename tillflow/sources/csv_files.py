@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.sources.filesystem import check_replaceable
+from tillflow.sources.parallelism import spread
+
 # Left at its default, the last option makes the reader drop NUL characters from quoted values.
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -33,11 +36,13 @@ def read_csv(spark: SparkSession, path: str, *, multiline: bool = False, infer_t
     breaks. A file with a different header is an error rather than a silent shift of columns;
     ``tillflow.sources.delivered_files`` reads such folders.
     """
-    return spark.read.options(**_DIALECT, multiLine=multiline, inferSchema=infer_types, enforceSchema=False).csv(path)
+    rows = spark.read.options(**_DIALECT, multiLine=multiline, inferSchema=infer_types, enforceSchema=False).csv(path)
+    return spread(rows) if multiline else rows
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the folder at ``path`` with ``rows``, and return them as read back from there."""
+    """Write ``rows`` to the folder at ``path``, in place of an earlier export, and return them as read back."""
+    check_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").options(**_DIALECT, **_LOSSLESS_WRITE, maxRecordsPerFile=_ROWS_PER_FILE)
     writer.csv(path)
     return read_export(rows.sparkSession, path, rows.schema, keep_empty_text=True)

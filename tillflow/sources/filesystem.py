@@ -21,6 +21,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail unless the folder is missing or holds only an earlier output: part files and Spark's own markers.
+
+    Overwriting empties a folder, so a mistyped path must not get that far.
+    """
+    filesystem, location = _locate(spark, folder)
+    if filesystem.exists(location):
+        output_files = filesystem.globStatus(location.suffix("/{part-*,.part-*,_*,._*}")) or ()
+        if len(output_files) != len(filesystem.listStatus(location)):
+            raise FileExistsError(f"{folder} holds something other than an earlier output and is not replaced.")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it. Fails if the file is already there."""
     filesystem, location = _locate(spark, path)

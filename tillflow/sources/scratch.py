@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.sources.filesystem import create_temporary_folder
+from tillflow.sources.filesystem import check_replaceable, create_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,6 +36,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return its rows as read from there."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

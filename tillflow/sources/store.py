@@ -79,26 +79,27 @@ class Store:
             if table.key and len(finished) >= self.compact_after:
                 self._compact_if_due(table, [*finished, number])
 
-    def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
-        """The table's current rows; with ``among``, only those that equal one of its rows in its columns."""
-
-        def scan(folder: str, numbers: list[int]) -> DataFrame:
-            rows = self._scan(table, folder, numbers)
-            return rows if among is None else _match(rows, among, "left_semi")
+    def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """The table's current rows or, for a keyed table, just those of the given ``keys``.
 
+        The base, which is the first commit or the last snapshot, takes part in a single join that only
+        filters it. The later commits alone are sorted, and they hold one row per key each.
+        """
         commits = self.commits()
         if not table.key or not commits:
-            return scan(table.name, commits).drop("commit")
+            return self._scan(table, table.name, commits).drop("commit")
         base_folder, base_number = self._base(table, commits)
-        rows = scan(base_folder, [base_number])
         later = [number for number in commits if number > base_number]
-        if later:
-            changes = scan(table.name, later)
-            # The large base is only filtered; the changes alone are sorted, at most one row per commit and key.
-            rows = _match(rows, changes.select(*table.key), "left_anti").unionByName(
-                changes if len(later) == 1 else _newest(changes, table.key)
-            )
-        return rows.where(table.live).drop("commit")
+        base, changes = self._scan(table, base_folder, [base_number]), self._scan(table, table.name, later)
+        changed_keys = changes.select(*table.key)
+        if keys is None:
+            base = _match(base, changed_keys, "left_anti")
+        else:
+            keys = keys.select(*table.key)
+            base = _match(base, keys.subtract(changed_keys) if later else keys, "left_semi")
+            changes = _match(changes, keys, "left_semi")
+        newest = _newest(changes, table.key) if len(later) > 1 else changes
+        return base.unionByName(newest).where(table.live).drop("commit")
 
     def _base(self, table: Table, commits: list[int]) -> tuple[str, int]:
         snapshots = self._markers(f"_snapshots/{table.name}")

@@ -10,7 +10,7 @@ from tillflow.operators.quantiles import attach_statistics
 from tillflow.operators.summaries import estimate_quantile, merge_summaries, summarize
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Store, Table
-from tillflow.streaming.deliveries import once_each
+from tillflow.streaming.deduplication import without_redeliveries
 from tillflow.streaming.runner import Write, start_job, start_table
 
 _DELIVERY = ("delivery_id", "arrived_at", "transaction_id", "customer_id")
@@ -47,7 +47,7 @@ def start_suspect_alerts(
         with baseline.commit() as write:
             write(BASELINE, suspect_threshold(history, multiplier))
     threshold = F.lit(baseline.read(BASELINE).first().threshold).cast("decimal(38,8)")
-    alerts = once_each(above_threshold(_amounts(feed), threshold)).withColumn("threshold", threshold)
+    alerts = without_redeliveries(above_threshold(_amounts(feed), threshold)).withColumn("threshold", threshold)
     return start_table(alerts, folder, ALERTS, interval)
 
 
@@ -75,4 +75,4 @@ def start_running_median_alerts(
             threshold = seen.select((median * multiplier).cast("decimal(38,8)").alias("threshold"))
             write(ALERTS, above_threshold(attach_statistics(batch, threshold), F.col("threshold")))
 
-    return start_job(once_each(_amounts(feed)), folder, apply, interval)
+    return start_job(without_redeliveries(_amounts(feed)), folder, apply, interval)

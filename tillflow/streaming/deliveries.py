@@ -12,6 +12,7 @@ from tillflow.plans.feed_loads import add_to_stored
 from tillflow.schemas import TRANSACTION_FEED
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Store, Table
+from tillflow.streaming.deduplication import without_redeliveries
 from tillflow.streaming.runner import Write, start_job, start_table
 
 CLEAN_DELIVERIES = Table(
@@ -47,11 +48,6 @@ DAILY_TOTALS = Table(
 )
 
 
-def once_each(feed: DataFrame) -> DataFrame:
-    """Drop redeliveries, however late they come. The state is one id per delivery."""
-    return feed.dropDuplicates(["delivery_id"])
-
-
 def start_cleaning(feed: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append each delivery, once, to ``CLEAN_DELIVERIES`` or to ``REJECTED_DELIVERIES`` by the strict rules."""
 
@@ -60,13 +56,13 @@ def start_cleaning(feed: DataFrame, folder: str, interval: str | None = None) ->
             write(CLEAN_DELIVERIES, cleaning.clean_rows(cleaning.type_strictly(batch)))
             write(REJECTED_DELIVERIES, cleaning.quarantine(batch))
 
-    return start_job(once_each(feed), folder, apply, interval)
+    return start_job(without_redeliveries(feed), folder, apply, interval)
 
 
 def start_latest_transactions(feed: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Maintain ``LATEST_TRANSACTIONS``: each transaction's last delivery, in whatever order they are read."""
     latest = (
-        once_each(feed.where(F.col("transaction_id").isNotNull()))
+        without_redeliveries(feed.where(F.col("transaction_id").isNotNull()))
         .groupBy("transaction_id")
         .agg(
             F.max(delivery_record(feed)).alias("delivery"),
@@ -88,7 +84,7 @@ def start_reject_rates(feed: DataFrame, folder: str, interval: str | None = None
         *(values[field].isNull().alias(name) for name, field in counters.items()),
     )
     hours = (
-        once_each(verdicts)
+        without_redeliveries(verdicts)
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("deliveries"),
@@ -117,7 +113,7 @@ def start_on_time_daily_spending(
         stored = store.read(FIRST_DELIVERIES).select("transaction_id", F.struct(*DELIVERY_ORDER).alias("stored_order"))
         earlier = F.col("stored_order").isNull() | (F.struct(*DELIVERY_ORDER) < F.col("stored_order"))
         new = write(FIRST_DELIVERIES, first_deliveries(batch).join(stored, "transaction_id", "left").where(earlier))
-        old = store.read(FIRST_DELIVERIES, among=new.select("transaction_id"))
+        old = store.read(FIRST_DELIVERIES, keys=new)
 
         no_longer_late = new.where(~F.col("is_late")).join(old.where("is_late"), "transaction_id", "left_semi")
         write(LATE_TRANSACTIONS, new.where("is_late").unionByName(no_longer_late))

@@ -12,6 +12,7 @@ from tillflow.operators.cleaning import drop_incomplete, reportable_rows
 from tillflow.operators.declines import count_declining_months, counts_by_month_number
 from tillflow.operators.spending import weekly_spending
 from tillflow.sources.store import Table
+from tillflow.streaming.deduplication import first_sightings
 from tillflow.streaming.runner import start_table
 
 WEEKLY_SPENDING = Table(
@@ -44,9 +45,9 @@ def start_customer_behavior(transactions: DataFrame, folder: str, interval: str
         F.struct(F.col("transaction_id"), F.lit(None).cast(rows.schema["price"].dataType).alias("price")),
         F.struct(F.lit(None).cast("string").alias("transaction_id"), F.col("price")),
     )
-    first_sightings = rows.select("customer_id", F.inline(sightings)).dropDuplicates()
+    news = first_sightings(rows.select("customer_id", F.inline(sightings)), ["customer_id", "transaction_id", "price"])
     behavior = (
-        first_sightings.unionByName(rows.select("customer_id", "total_amount"), allowMissingColumns=True)
+        news.unionByName(rows.select("customer_id", "total_amount"), allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(
             F.count("transaction_id").alias("total_orders"),

@@ -44,7 +44,7 @@ def start_online_segments(
     def apply(batch: DataFrame, store: Store, write: Write) -> None:
         current = current_model(store, model)
         new = write(SEGMENTS, current.assign(batch))
-        old = store.read(SEGMENTS, among=new.select("customer_id"))
+        old = store.read(SEGMENTS, keys=new)
         measures = ("points", *FEATURES)
         leaving = cluster_totals(old, FEATURES).withColumns({name: -F.col(name) for name in measures})
         totals = (
