@@ -41,10 +41,10 @@ def test_merging_deliveries(spark, raw, loads, awkward, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="store the raw transactions first"):
         feed_loads.merge_deliveries(loads[0], folder)
     feed_loads.start_transactions(raw, folder)
-    apply_badly(feed_loads.merge_deliveries, loads, folder, lambda: store.read(feed_loads.TRANSACTIONS))
+    apply_badly(feed_loads.merge_deliveries, loads, folder, lambda: feed_loads.read_transactions(spark, folder))
     feed_loads.start_transactions(raw, folder)
 
-    merged = store.read(feed_loads.TRANSACTIONS).select(*TRANSACTION_COLUMNS, "delivery_id")
+    merged = feed_loads.read_transactions(spark, folder).select(*TRANSACTION_COLUMNS, "delivery_id")
     assert_matches_sql(merged, feed_sql.UPSERT_TRANSACTIONS, awkward_dir)
     without_id = {row for row in awkward["transaction_feed"] if row[2] is None}
     assert without_id
@@ -54,7 +54,7 @@ def test_merging_deliveries(spark, raw, loads, awkward, awkward_dir, tmp_path):
 def test_an_export_without_product_names_can_be_merged_into(spark, raw, loads, tmp_path):
     feed_loads.start_transactions(raw.drop("product_name"), str(tmp_path))
     feed_loads.merge_deliveries(loads[0], str(tmp_path))
-    named = Store(spark, str(tmp_path)).read(feed_loads.TRANSACTIONS).where(F.col("product_name").isNotNull())
+    named = feed_loads.read_transactions(spark, str(tmp_path)).where(F.col("product_name").isNotNull())
     assert named.count() == named.where(F.col("delivery_id").isNotNull()).count() > 0
 
 

@@ -43,7 +43,7 @@ def test_only_the_hot_key_is_found(spark, hot_key):
 
 def test_even_keys_are_not_hot(spark):
     rows = spark.range(ROWS).select((F.col("id") % 100).alias("key"))
-    assert rows.where(skew.hot_key_condition(rows, "key")).isEmpty()
+    assert skew.hot_key_condition(rows, "key") is None
 
 
 def test_group_medians_spread_the_hot_key(spark, plain_shuffles):

@@ -90,7 +90,7 @@ def _merge_feed(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Merge a load of the feed into the stored transactions, which start as the CSV export."""
     feed_loads.start_transactions(_export(spark, args), args.output)
     feed_loads.merge_deliveries(_load(spark, args), args.output)
-    return {"transactions": Store(spark, args.output).read(feed_loads.TRANSACTIONS)}
+    return {"transactions": feed_loads.read_transactions(spark, args.output)}
 
 
 def _update_weekly(spark: SparkSession, args: argparse.Namespace) -> Outputs:

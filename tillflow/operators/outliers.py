@@ -15,7 +15,7 @@ from tillflow.functions.money import ratio
 from tillflow.functions.periods import month_start
 from tillflow.operators.products import named_products
 from tillflow.operators.quantiles import (
-    MEDIAN,
+    HALF,
     QUARTILES,
     attach_statistics,
     exact_quantiles,
@@ -48,7 +48,7 @@ def with_spread(quartiles: DataFrame, multiplier: float = SUSPECT_MULTIPLIER) ->
 
 def suspect_threshold(rows: DataFrame, multiplier: float = SUSPECT_MULTIPLIER) -> DataFrame:
     """One row: ``threshold``, that multiple of the median amount; null without any amount."""
-    return exact_quantiles(rows, "total_amount", MEDIAN).select(_times(multiplier, "median").alias("threshold"))
+    return exact_quantiles(rows, "total_amount", {"median": HALF}).select(_times(multiplier, "median").alias("threshold"))
 
 
 def above_threshold(rows: DataFrame, threshold: Column | Decimal | float) -> DataFrame:
@@ -129,7 +129,7 @@ def product_price_outliers(rows: DataFrame, multiplier: float = SUSPECT_MULTIPLI
     medians = exact_quantiles(
         price_counts.agg(F.sum("count").alias("count")),
         "price",
-        {"median_price": MEDIAN["median"]},
+        {"median_price": HALF},
         by=[product],
         weight="count",
         few_groups=False,
@@ -145,7 +145,7 @@ def monthly_suspect_rates(rows: DataFrame, multiplier: float = SUSPECT_MULTIPLIE
     amount = F.col("total_amount")
     amounts = rows.select(month_start("order_date").alias("month"), amount)
     # The calendar limits the number of months, so their medians can be broadcast.
-    medians = exact_quantiles(amounts, "total_amount", {"month_median": MEDIAN["median"]}, by=["month"])
+    medians = exact_quantiles(amounts, "total_amount", {"month_median": HALF}, by=["month"])
     judged = attach_statistics(amounts.join(F.broadcast(medians), "month"), suspect_threshold(amounts, multiplier))
     months = judged.groupBy("month").agg(
         F.count(amount).alias("amount_count"),
@@ -162,7 +162,7 @@ def suspect_multiplier_sweep(rows: DataFrame, multipliers: Sequence[int] = range
     Finds the median first. All multipliers then share one pass over the rows above the lowest threshold.
     """
     amount = F.col("total_amount")
-    median = F.lit(exact_quantiles(rows, "total_amount", MEDIAN).first().median).cast(rows.schema["total_amount"].dataType)
+    median = F.lit(exact_quantiles(rows, "total_amount", {"median": HALF}).first().median).cast(rows.schema["total_amount"].dataType)
     thresholds = {multiplier: median * multiplier for multiplier in multipliers}
     customers = (
         above_threshold(rows, F.array_min(F.array(*thresholds.values())))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tillflow.operators.running import running_totals
 from tillflow.operators.skew import hot_key_condition
 
-MEDIAN = {"median": Fraction(1, 2)}
-QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4)}
+HALF = Fraction(1, 2)
+QUARTILES = {"q1": Fraction(1, 4), "median": HALF, "q3": Fraction(3, 4)}
 
 # Bins are 0.2% wide. Any 38-digit decimal falls into one of 90,000, and the number of distinct values in
 # a bin is limited by the decimal's scale: about 30,000 around an amount of 1,500, however many rows there are.
@@ -103,21 +103,24 @@ def with_group_median(rows: DataFrame, key: str, value: str, name: str) -> DataF
     """
     rows = rows.where(F.col(key).isNotNull() & F.col(value).isNotNull())
     is_hot = hot_key_condition(rows, key)
+    if is_hot is None:
+        return _with_window_median(rows, key, value, name)
+    hot = rows.where(is_hot)
+    hot_medians = exact_quantiles(hot, value, {name: HALF}, by=[key]).select(key, name)
+    ordinary = _with_window_median(rows.where(~is_hot), key, value, name)
+    return ordinary.unionByName(hot.join(F.broadcast(hot_medians), key))
+
 
+def _with_window_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     group = Window.partitionBy(key)
     ordered = group.orderBy(value)
     whole_group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordinary = (
-        rows.where(~is_hot)
-        .withColumn("_in_upper_half", F.row_number().over(ordered) * 2 >= F.count("*").over(whole_group))
+    return (
+        rows.withColumn("_in_upper_half", F.row_number().over(ordered) * 2 >= F.count("*").over(whole_group))
         .withColumn(name, F.min(F.when(F.col("_in_upper_half"), F.col(value))).over(group))
         .drop("_in_upper_half")
     )
 
-    hot = rows.where(is_hot)
-    hot_medians = exact_quantiles(hot, value, {name: MEDIAN["median"]}, by=[key]).select(key, name)
-    return ordinary.unionByName(hot.join(F.broadcast(hot_medians), key))
-
 
 def attach_statistics(rows: DataFrame, statistics: DataFrame) -> DataFrame:
     """Append the columns of a one-row frame to every row, as a scalar subquery that runs once."""

@@ -13,7 +13,7 @@ def running_totals(
 
     Positions are not null. ``block`` cuts them into stretches, and must not fall as they rise. The sum
     is taken within each block, and started from the total of the earlier blocks, so a task sorts either
-    the rows of one block or one row per block. ``rows`` is read twice.
+    the rows of one block or one row per block. Other columns pass through. ``rows`` is read twice.
     """
     blocked = rows.withColumn("_block", block)
     earlier_blocks = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,14 +16,14 @@ _SAMPLE_SEED = 1
 _FIXED_FIELD_BYTES = 16
 
 
-def hot_key_condition(rows: DataFrame, key: str) -> Column:
-    """A condition that is true on the rows of the hot values of ``key``, null included. Runs a small job.
+def hot_key_condition(rows: DataFrame, *key: str) -> Column | None:
+    """A condition that is true on the rows of the hot values of ``key``, null included; none if no value is hot.
 
     A key is hot if it has at least ``MIN_HOT_ROWS`` rows and more than a quarter of an average shuffle
-    partition, so there are never more than ``MAX_HOT_KEYS``. Sizes are estimated from a sample: the
-    condition only chooses between two exact routes, and a misjudged key still gets the right result.
+    partition; there are never more than ``MAX_HOT_KEYS``. A small job estimates the sizes from a sample:
+    the condition only chooses between two exact routes, and a misjudged key still gets the right result.
     """
-    key_hash = F.xxhash64(key)
+    key_hash = F.xxhash64(*key)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most_keys = min(4 * partitions, MAX_HOT_KEYS)
     counts = rows.sample(fraction=SAMPLE_FRACTION, seed=_SAMPLE_SEED).groupBy(key_hash.alias("key_hash")).count()
@@ -31,7 +31,7 @@ def hot_key_condition(rows: DataFrame, key: str) -> Column:
     hot = counts.where(
         (size >= MIN_HOT_ROWS * SAMPLE_FRACTION) & (size * most_keys > counts.agg(F.sum(size)).scalar())
     ).collect()
-    return key_hash.isin([row.key_hash for row in hot]) if hot else F.lit(False)
+    return key_hash.isin([row.key_hash for row in hot]) if hot else None
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -41,15 +41,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per ``key``, however large it is and however skewed they are.
 
     A lookup that is measured to be small is broadcast. Otherwise only its rows for the hot keys are,
-    and the remaining keys meet in a shuffle. ``lookup`` is read several times, so a costly one should
-    be materialized first.
+    and the remaining keys meet in a shuffle. Adaptive execution is no substitute: it judges partitions
+    by their compressed size, and a flood of copies compresses to almost nothing. ``lookup`` is read
+    several times, so a costly one should be materialized first.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    is_hot = hot_key_condition(rows, key)
+    is_hot = hot_key_condition(rows, *([key] if isinstance(key, str) else key))
+    if is_hot is None:
+        return rows.join(lookup, key, how)
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
     return hot.unionByName(rows.where(~is_hot).join(lookup, key, how))

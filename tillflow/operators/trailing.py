@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.periods import MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch_micros
 from tillflow.operators.running import running_totals
-from tillflow.operators.skew import hot_key_condition
+from tillflow.operators.skew import hot_key_condition, lookup_join
+from tillflow.sources.scratch import materialize
 
 _MEASURES = ("trailing_orders", "trailing_spent")
 _BLOCK_MICROS = 10 * MICROS_PER_MINUTE
@@ -15,14 +16,18 @@ def with_trailing_totals(rows: DataFrame, hours: int = 168) -> DataFrame:
     """Append the customer's row count and spend in the ``hours`` that end with each row's ``order_date``.
 
     The period includes its end, and so all rows of the same instant, but not its beginning. The input
-    is reportable rows. A small job first finds the customers who are too large for one task.
+    is reportable rows. A small job first finds the customers who are too large for one task; their totals
+    are computed per instant, into a scratch table, and looked up.
     """
     span = hours * MICROS_PER_HOUR
-    is_hot = hot_key_condition(rows, "customer_id")
     timed = rows.withColumn("_at", epoch_micros(F.col("order_date")))
+    is_hot = hot_key_condition(rows, "customer_id")
+    if is_hot is None:
+        return _by_window(timed, span).drop("_at")
     hot = timed.where(is_hot)
-    hot = hot.join(_totals_at_each_instant(hot, span), ["customer_id", "_at"])
-    return _by_window(timed.where(~is_hot), span).unionByName(hot).drop("_at")
+    totals = materialize(_totals_at_each_instant(hot, span), "trailing-totals")
+    ordinary = _by_window(timed.where(~is_hot), span)
+    return ordinary.unionByName(lookup_join(hot, totals, ["customer_id", "_at"])).drop("_at")
 
 
 def _by_window(timed: DataFrame, span: int) -> DataFrame:
@@ -40,7 +45,7 @@ def _by_window(timed: DataFrame, span: int) -> DataFrame:
 
 
 def _totals_at_each_instant(timed: DataFrame, span: int) -> DataFrame:
-    """The trailing totals at every instant at which they change, with no task holding a whole customer.
+    """The trailing totals at every instant that has rows, with no task holding a whole customer.
 
     A row raises the totals at its own time and lowers them ``span`` later, so they are a running sum of
     changes, which is taken in blocks of ten minutes.
@@ -56,6 +61,7 @@ def _totals_at_each_instant(timed: DataFrame, span: int) -> DataFrame:
     changes = (
         timed.select("customer_id", F.inline(F.array(change(0, 1), change(span, -1))))
         .groupBy("customer_id", "_at")
-        .agg(*(F.sum(name).alias(name) for name in _MEASURES))
+        .agg(*(F.sum(name).alias(name) for name in _MEASURES), (F.max("trailing_orders") > 0).alias("_has_rows"))
     )
-    return running_totals(changes, "_at", F.floor(F.col("_at") / _BLOCK_MICROS), _MEASURES, by=["customer_id"])
+    totals = running_totals(changes, "_at", F.floor(F.col("_at") / _BLOCK_MICROS), _MEASURES, by=["customer_id"])
+    return totals.where("_has_rows").drop("_has_rows")

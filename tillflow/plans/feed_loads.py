@@ -1,29 +1,31 @@
 """Keep stored tables current from loads of the transaction feed.
 
-A delivery only takes effect if it comes later, by arrival time and then by id, than the one that is
-stored for its transaction. So loads may be cut anywhere, come in any order and be applied twice. Each
-load is one commit of changed rows: stopped midway, it leaves the earlier table as it was.
+The exported rows are stored once and never rewritten. Beside them lies each transaction's latest
+delivery, which overrides all exported rows with its id. A delivery only takes effect if it comes later,
+by arrival time and then by id, than the stored one, so loads may be cut anywhere, come in any order and
+be applied twice. Each load is one commit of changed rows: stopped midway, it changes nothing.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import net_amount
 from tillflow.operators import cleaning
 from tillflow.operators.feed import DELIVERY_ORDER, latest_deliveries
-from tillflow.schemas import TRANSACTION_FEED
+from tillflow.operators.skew import lookup_join
+from tillflow.schemas import RAW_TRANSACTIONS, TRANSACTION_FEED
 from tillflow.sources.store import Store, Table
 
-TRANSACTIONS = Table("transactions", TRANSACTION_FEED, key=("transaction_id",))
+EXPORTED = Table("exported", RAW_TRANSACTIONS)
+DELIVERED = Table("delivered", TRANSACTION_FEED, key=("transaction_id",))
 UNIDENTIFIED = Table("unidentified_deliveries", TRANSACTION_FEED, key=("delivery_id",))
 
-# What each current transaction adds to the report; a null customer and week mean that it adds nothing.
-CONTRIBUTIONS = Table(
-    "contributions",
-    "delivery_id bigint, arrived_at timestamp_ntz, transaction_id string, "
-    "customer_id string, week int, weekly_spending decimal(30,4)",
+# What a row adds to the weekly report. For an invalid delivery that is nothing, and its customer is null.
+_CONTRIBUTION = "transaction_id string, customer_id string, week int, weekly_spending decimal(30,4)"
+EXPORTED_CONTRIBUTIONS = Table("exported_contributions", _CONTRIBUTION)
+DELIVERED_CONTRIBUTIONS = Table(
+    "delivered_contributions",
+    f"{_CONTRIBUTION}, arrived_at timestamp_ntz, delivery_id bigint, is_first boolean",
     key=("transaction_id",),
 )
 WEEKLY_REPORT = Table(
@@ -41,47 +43,44 @@ def start_transactions(raw: DataFrame, folder: str) -> None:
     store = Store(raw.sparkSession, folder)
     if not store.commits():
         with store.commit() as write:
-            rows = write(TRANSACTIONS, _undelivered(raw))
-            write(UNIDENTIFIED, rows.limit(0))
+            write(EXPORTED, raw)
 
 
 def merge_deliveries(load: DataFrame, folder: str) -> None:
     """Let each transaction's latest delivery replace all its stored rows; those without an id are set aside."""
     store = _started(load.sparkSession, folder)
     with store.commit() as write:
-        write(TRANSACTIONS, _winners(load, store, TRANSACTIONS))
+        write(DELIVERED, _winners(load, store.read(DELIVERED)))
         write(UNIDENTIFIED, load.where(F.col("transaction_id").isNull()).distinct())
 
 
+def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The current transactions; ``delivery_id`` and ``arrived_at`` are null on the rows that are still as exported."""
+    store = Store(spark, folder)
+    delivered = store.read(DELIVERED)
+    untouched = lookup_join(store.read(EXPORTED), delivered.select("transaction_id"), "transaction_id", "left_anti")
+    return untouched.unionByName(delivered, allowMissingColumns=True)
+
+
 def start_weekly_report(raw: DataFrame, folder: str) -> None:
     """Store the weekly spending of the valid raw rows, unless there already is a report."""
     store = Store(raw.sparkSession, folder)
     if not store.commits():
         with store.commit() as write:
-            contributions = write(CONTRIBUTIONS, _contributions(_undelivered(raw)))
-            report = write(WEEKLY_REPORT, _report(contributions.withColumn("order_count", F.lit(1))))
-            write(REPORT_CHANGES, report.limit(0))
+            exported = write(EXPORTED_CONTRIBUTIONS, _contributions(raw))
+            write(WEEKLY_REPORT, _report_changes(added=exported, withdrawn=exported.limit(0)))
 
 
 def update_weekly_report(load: DataFrame, folder: str) -> None:
     """Withdraw what the load's transactions added so far and add what they add now; other groups are untouched."""
     store = _started(load.sparkSession, folder)
     with store.commit() as write:
-        new = write(CONTRIBUTIONS, _winners(_contributions(load), store, CONTRIBUTIONS))
-        old = store.read(CONTRIBUTIONS, keys=new)
-        withdrawn = old.withColumns({"order_count": F.lit(-1), "weekly_spending": -F.col("weekly_spending")})
-        changes = write(REPORT_CHANGES, _report(new.withColumn("order_count", F.lit(1)).unionByName(withdrawn)))
-        write(WEEKLY_REPORT, add_to_stored(store, WEEKLY_REPORT, changes))
-
-
-def add_to_stored(store: Store, table: Table, changes: DataFrame) -> DataFrame:
-    """The new rows of a table of sums: for each key in ``changes``, the stored sums plus the changes."""
-    before = store.read(table, keys=changes)
-    return _sums(changes.unionByName(before), table.key, [name for name in table.columns if name not in table.key])
-
-
-def _sums(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in measures))
+        new = write(DELIVERED_CONTRIBUTIONS, _winners(_contributions(load), store.read(DELIVERED_CONTRIBUTIONS)))
+        first_delivered = new.where("is_first").select("transaction_id")
+        exported = lookup_join(store.read(EXPORTED_CONTRIBUTIONS), first_delivered, "transaction_id", "left_semi")
+        old = exported.unionByName(store.read(DELIVERED_CONTRIBUTIONS, keys=new), allowMissingColumns=True)
+        changes = write(REPORT_CHANGES, _report_changes(added=new, withdrawn=old))
+        write(WEEKLY_REPORT, store.add_to(WEEKLY_REPORT, changes))
 
 
 def _started(spark: SparkSession, folder: str) -> Store:
@@ -91,32 +90,36 @@ def _started(spark: SparkSession, folder: str) -> Store:
     return store
 
 
-def _undelivered(raw: DataFrame) -> DataFrame:
-    return raw.withColumns(
-        {"delivery_id": F.lit(None).cast("bigint"), "arrived_at": F.lit(None).cast("timestamp_ntz")}
-    )
-
-
-def _winners(load: DataFrame, store: Store, table: Table) -> DataFrame:
-    """The load's latest deliveries, less those that are no later than the stored one."""
-    stored = store.read(table).where(F.col("delivery_id").isNotNull())
-    stored = stored.select("transaction_id", F.struct(*DELIVERY_ORDER).alias("stored_order"))
+def _winners(load: DataFrame, stored: DataFrame) -> DataFrame:
+    """The load's latest deliveries that are later than the stored one; ``is_first`` says that there is none."""
     return (
         latest_deliveries(load)
-        .join(stored, "transaction_id", "left")
-        .where(F.col("stored_order").isNull() | (F.struct(*DELIVERY_ORDER) > F.col("stored_order")))
-        .drop("stored_order")
+        .join(stored.select("transaction_id", F.struct(*DELIVERY_ORDER).alias("stored")), "transaction_id", "left")
+        .withColumn("is_first", F.col("stored").isNull())
+        .where(F.col("is_first") | (F.struct(*DELIVERY_ORDER) > F.col("stored")))
+        .drop("stored")
     )
 
 
 def _contributions(rows: DataFrame) -> DataFrame:
-    counts = cleaning.all_present("customer_id", *cleaning.CHECKED_FIELDS)
-    values = {"customer_id": F.col("customer_id"), "week": F.weekofyear("order_date"), "weekly_spending": net_amount()}
+    is_valid = cleaning.all_present(*cleaning.CHECKED_FIELDS)
     return cleaning.type_strictly(rows).select(
-        *DELIVERY_ORDER, "transaction_id", *(F.when(counts, value).alias(name) for name, value in values.items())
+        "transaction_id",
+        F.when(is_valid, F.col("customer_id")).alias("customer_id"),
+        F.weekofyear("order_date").alias("week"),
+        net_amount().alias("weekly_spending"),
+        *(name for name in DELIVERY_ORDER if name in rows.columns),
     )
 
 
-def _report(contributions: DataFrame) -> DataFrame:
-    counted = contributions.where(F.col("customer_id").isNotNull())
-    return _sums(counted, WEEKLY_REPORT.key, ("order_count", "weekly_spending"))
+def _report_changes(added: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        counted = rows.where(F.col("customer_id").isNotNull())
+        return counted.select(*WEEKLY_REPORT.key, F.lit(sign).alias("rows"), (F.col("weekly_spending") * sign).alias("spent"))
+
+    return (
+        signed(added, 1)
+        .union(signed(withdrawn, -1))
+        .groupBy(*WEEKLY_REPORT.key)
+        .agg(F.sum("rows").alias("order_count"), F.sum("spent").alias("weekly_spending"))
+    )

@@ -25,7 +25,7 @@ def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     feed_loads.start_transactions(raw_rows(spark, data_dir), folder)
     for load in _loads(spark, data_dir):
         feed_loads.merge_deliveries(load, folder)
-    return Store(spark, folder).read(feed_loads.TRANSACTIONS).select(*TRANSACTION_COLUMNS, "delivery_id")
+    return feed_loads.read_transactions(spark, folder).select(*TRANSACTION_COLUMNS, "delivery_id")
 
 
 def incremental_weekly_spending(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ from tillflow.sources.literals import literal_frame
 class Table:
     """The layout of a stored table.
 
-    Without a ``key``, commits append. With one, a commit's row replaces all earlier rows of its key,
-    and a row that fails the SQL condition ``live`` deletes them.
+    Without a ``key``, commits append. With one, a commit holds each key at most once: its row replaces
+    the earlier one or, if it fails the SQL condition ``live``, deletes it.
     """
 
     name: str
@@ -40,7 +40,7 @@ class Table:
 
 @dataclass(frozen=True)
 class Store:
-    """A folder of tables that change together; every commit writes to all of them.
+    """A folder of tables that change together. Every attempt at a commit must write the same tables.
 
     After ``compact_after`` commits a keyed table is rewritten as a snapshot, so that reading it stays
     cheap. Nothing is ever deleted: commits older than a table's last snapshot are no longer read and
@@ -59,7 +59,8 @@ class Store:
     def commit(self, number: int | None = None) -> Iterator[Callable[[Table, DataFrame], DataFrame]]:
         """Yield ``write(table, rows)``; what it wrote becomes visible at once when the block ends.
 
-        ``write`` returns the rows as read from their new files, for later writes to build on.
+        ``write`` returns the rows as read from their new files, for later writes to build on. A nullable
+        column that the rows lack is null.
         """
         finished = self.commits()
         if number is None:
@@ -77,35 +78,46 @@ class Store:
         create_marker(self.spark, f"{self.folder}/_commits/{number}")
         for table in written:
             if table.key and len(finished) >= self.compact_after:
-                self._compact_if_due(table, [*finished, number])
+                self._compact_if_due(table)
 
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
-        """The table's current rows or, for a keyed table, just those of the given ``keys``.
+        """The table's current rows or, for a keyed table, just those with the key of a row of ``keys``.
 
-        The base, which is the first commit or the last snapshot, takes part in a single join that only
-        filters it. The later commits alone are sorted, and they hold one row per key each.
+        The base, which is the table's first commit or its last snapshot, is only filtered. The later
+        commits alone are sorted, and each holds a key at most once.
         """
-        commits = self.commits()
+
+        def scan(folder: str, numbers: list[int]) -> DataFrame:
+            rows = self._scan(table, folder, numbers)
+            return rows if keys is None else _match(rows, keys.select(*table.key), "left_semi")
+
+        commits = self._commits_of(table)
         if not table.key or not commits:
-            return self._scan(table, table.name, commits).drop("commit")
+            return scan(table.name, commits).drop("commit")
         base_folder, base_number = self._base(table, commits)
-        later = [number for number in commits if number > base_number]
-        base, changes = self._scan(table, base_folder, [base_number]), self._scan(table, table.name, later)
-        changed_keys = changes.select(*table.key)
-        if keys is None:
-            base = _match(base, changed_keys, "left_anti")
-        else:
-            keys = keys.select(*table.key)
-            base = _match(base, keys.subtract(changed_keys) if later else keys, "left_semi")
-            changes = _match(changes, keys, "left_semi")
-        newest = _newest(changes, table.key) if len(later) > 1 else changes
-        return base.unionByName(newest).where(table.live).drop("commit")
+        rows = scan(base_folder, [base_number])
+        if later := [number for number in commits if number > base_number]:
+            changes = scan(table.name, later)
+            newest = _newest(changes, table.key) if len(later) > 1 else changes
+            rows = _match(rows, changes.select(*table.key), "left_anti").unionByName(newest)
+        return rows.where(table.live).drop("commit")
+
+    def add_to(self, table: Table, changes: DataFrame) -> DataFrame:
+        """The rows to write to a keyed table of sums: for each key in ``changes``, the stored sums plus the changes."""
+        sums = (F.sum(name).alias(name) for name in table.columns if name not in table.key)
+        return changes.unionByName(self.read(table, keys=changes)).groupBy(*table.key).agg(*sums)
+
+    def _commits_of(self, table: Table) -> list[int]:
+        finished = self.commits()
+        folders = set(list_names(self.spark, f"{self.folder}/{table.name}"))
+        return [number for number in finished if f"commit={number}" in folders]
 
     def _base(self, table: Table, commits: list[int]) -> tuple[str, int]:
         snapshots = self._markers(f"_snapshots/{table.name}")
         return (f"{table.name}_snapshots", snapshots[-1]) if snapshots else (table.name, commits[0])
 
-    def _compact_if_due(self, table: Table, commits: list[int]) -> None:
+    def _compact_if_due(self, table: Table) -> None:
+        commits = self._commits_of(table)
         _, base_number = self._base(table, commits)
         if sum(number > base_number for number in commits) >= self.compact_after:
             self._write(table, self.read(table), f"{table.name}_snapshots/commit={commits[-1]}")

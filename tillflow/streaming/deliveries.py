@@ -8,7 +8,6 @@ from tillflow.functions.money import ratio
 from tillflow.functions.periods import MICROS_PER_HOUR, hour_start
 from tillflow.operators import cleaning
 from tillflow.operators.feed import DELIVERY_ORDER, WEEK_HOURS, delay_micros, delivery_record, first_deliveries
-from tillflow.plans.feed_loads import add_to_stored
 from tillflow.schemas import TRANSACTION_FEED
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Store, Table
@@ -117,7 +116,7 @@ def start_on_time_daily_spending(
 
         no_longer_late = new.where(~F.col("is_late")).join(old.where("is_late"), "transaction_id", "left_semi")
         write(LATE_TRANSACTIONS, new.where("is_late").unionByName(no_longer_late))
-        write(DAILY_TOTALS, add_to_stored(store, DAILY_TOTALS, _daily_changes(new, old)))
+        write(DAILY_TOTALS, store.add_to(DAILY_TOTALS, _daily_changes(new, old)))
 
     return start_job(judged.select(*FIRST_DELIVERIES.columns), folder, apply, interval)
 
