@@ -29,7 +29,10 @@ ODD_DATES = [
     *("2024-03-05 10:11:12.5", "2024-03-05 10:11:12.1234567", "2024-03-05 10:11", "2024-03-05Z"),
 ]
 NAMES = ["Desk Lamp", "desk lamp!!", "\tDESK LAMP\u2003", "Desk  Lamp", "Cà phê sữa", 'Arm, 12"', "back\\slash", "Mug"]
-ODD_NAMES = ["", "  ", "***", "чайник", "\x1fTwo\nLines\x85\u2028", "Mug\r\n", '"\x00', "🎁 Mug", "\uffee", "x," * 3_000, None]
+ODD_NAMES = [
+    *("", "  ", "***", "чайник", "\x1fTwo\nLines\x85\u2028", "Mug\r\n"),
+    *('"\x00', "🎁 Mug", "\uffee", "x," * 3_000, None),
+]
 CUSTOMERS = [f"STD_{number}" for number in range(2, 26)] + ["std_2", "STD_2 ", "STD_é", "STD_🎁", "STD_\uffee", "", None]
 ODD_TIMES = [
     *(datetime(1970, 1, 1), datetime(2024, 12, 30), datetime(2025, 12, 31, 23, 59, 59, 999_999)),

@@ -76,5 +76,6 @@ def test_lenient_fates_agree_with_the_filters(raw):
 
 
 def test_nan_and_nulls_in_extra_columns_make_a_row_incomplete(spark):
-    rows = frame(spark, [(1, 0.5, "a"), (2, float("nan"), "a"), (3, 0.5, None)], "case int, weight double, `till.no` string")
+    values = [(1, 0.5, "a"), (2, float("nan"), "a"), (3, 0.5, None)]
+    rows = frame(spark, values, "case int, weight double, `till.no` string")
     assert cases(cleaning.drop_incomplete(rows)) == {1}

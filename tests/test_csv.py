@@ -45,7 +45,8 @@ def test_an_export_replaces_the_earlier_one_and_keeps_every_type(spark, awkward,
 
 
 def test_one_junk_value_turns_an_inferred_column_into_text(spark, tmp_path):
-    (tmp_path / "export.csv").write_text("order_date,price,quantity,till\n2024-03-05 10:11:12,INVALID,NaN,1\n,2.5,3,2\n")
+    export = "order_date,price,quantity,till\n2024-03-05 10:11:12,INVALID,NaN,1\n,2.5,3,2\n"
+    (tmp_path / "export.csv").write_text(export)
     assert {kind for _, kind in read_csv(spark, str(tmp_path)).dtypes} == {"string"}
     inferred = read_csv(spark, str(tmp_path), infer_types=True).dtypes
     assert [kind for _, kind in inferred] == ["timestamp", "string", "double", "int"]
@@ -59,7 +60,8 @@ def test_files_with_different_headers_are_refused(spark, tmp_path):
 
 
 def test_each_delivered_file_is_read_by_its_own_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbfprice,till,"product_name"\r\n\r\n1,7,"Arm, 12"""\r\n2\r\n"",7, \\n ,surplus')
+    from_a_spreadsheet = b'\xef\xbb\xbfprice,till,"product_name"\r\n\r\n1,7,"Arm, 12"""\r\n2\r\n"",7, \\n ,surplus'
+    (tmp_path / "a.csv").write_bytes(from_a_spreadsheet)
     (tmp_path / "b.csv").write_text("\nproduct_name,price,price\nMug,3,4\nproduct_name,price,price\n")
     (tmp_path / "c.csv").write_text("")
     lines = transaction_lines(read_folder(spark, str(tmp_path))).select("line_no", "price", "product_name", "discount")
@@ -70,7 +72,8 @@ def test_each_delivered_file_is_read_by_its_own_header(spark, tmp_path):
 def test_misplaced_quotes_and_long_fields_cost_no_line(spark):
     long_name = 'a""b,' * 50_000
     content = f'price,product_name\n1,"open\n2,in"side\n3,"closed"late\n4,"\n5,"{long_name}"\n'
-    found = rows_of(transaction_lines(frame(spark, [(1, "a.csv", content)], TRANSACTION_FILES)).select("price", "product_name"))
+    files = frame(spark, [(1, "a.csv", content)], TRANSACTION_FILES)
+    found = rows_of(transaction_lines(files).select("price", "product_name"))
     assert [price for price, _ in found] == ["1", "2", "3", "4", "5"]
     assert found[-1][1] == long_name.replace('""', '"')
 

@@ -8,7 +8,13 @@ from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of,
 from tillflow.plans import derived, feed_loads, file_loads
 from tillflow.queries import feed_sql, files_sql
 from tillflow.queries.common import as_doubles, in_time_order
-from tillflow.schemas import RAW_TRANSACTIONS, TRANSACTION_COLUMNS, TRANSACTION_FEED, TRANSACTION_FILES, TYPED_TRANSACTIONS
+from tillflow.schemas import (
+    RAW_TRANSACTIONS,
+    TRANSACTION_COLUMNS,
+    TRANSACTION_FEED,
+    TRANSACTION_FILES,
+    TYPED_TRANSACTIONS,
+)
 from tillflow.sources.store import Store
 from tillflow.streaming.files import start_file_loads
 
@@ -81,7 +87,7 @@ def test_loading_files(spark, awkward, awkward_dir, tmp_path):
         file_id for file_id, *_ in awkward["transaction_files"]
     ]
     originals = "SELECT min(file_id) FROM transaction_files GROUP BY content"
-    [(lines,)] = rows_of(run_sql(f"SELECT count(*) FROM ({files_sql.CSV_SCAN_RAW}) WHERE file_id IN ({originals})", awkward_dir))
+    lines = run_sql(f"SELECT * FROM ({files_sql.CSV_SCAN_RAW}) WHERE file_id IN ({originals})", awkward_dir).num_rows
     assert store.read(file_loads.CLEAN_LINES).count() + store.read(file_loads.REJECTED_LINES).count() == lines
 
 
@@ -101,7 +107,8 @@ def test_loading_a_folder_as_files_arrive(spark, awkward, awkward_dir, tmp_path)
 def test_a_rerun_repairs_nothing_twice_and_loses_no_quarantined_row(spark, raw, awkward, tmp_path):
     quarantined = derived.write_quarantine(raw, str(tmp_path / "quarantine"))
     deliveries = frame(spark, awkward["transaction_feed"], TRANSACTION_FEED)
-    first = {name: rows_of(rows) for name, rows in derived.reprocess_quarantine(quarantined, deliveries, str(tmp_path)).items()}
+    outputs = derived.reprocess_quarantine(quarantined, deliveries, str(tmp_path))
+    first = {name: rows_of(rows) for name, rows in outputs.items()}
     outputs = derived.reprocess_quarantine(quarantined, deliveries, str(tmp_path))
     assert {name: rows_of(rows) for name, rows in outputs.items()} == first
 

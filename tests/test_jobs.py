@@ -1,6 +1,7 @@
 """The standard jobs on folders, through their entry points and the command line."""
 
 import csv
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -57,7 +58,7 @@ def test_reports_count_a_nan_quantity_as_an_order_worth_nothing(spark, export, t
 
 def test_one_customer_is_one_segment(spark, export, tmp_path):
     outputs = standard.customer_segments(spark, export, str(tmp_path))
-    assert [(row[0], row[1], float(row[2]), row[3]) for row in rows_of(outputs["customer_segments"])] == [("STD_1", 4, 1649.99, 0)]
+    assert rows_of(outputs["customer_segments"]) == [("STD_1", 4, Decimal("1649.99"), 0)]
     assert ClusterModel.load(spark, str(tmp_path / "model")).centres == ((4, 1649.99),)
 
 
@@ -76,7 +77,8 @@ def test_a_stopped_run_resumes_and_changed_input_starts_afresh(spark, export, tm
         standard.run_all_jobs(spark, export, str(output))
     finished = set((output / "clean_transactions").rglob("*.csv"))
 
-    assert [count for *_, count in standard.run_all_jobs(spark, export, str(output)).collect()] == [2, 2, 1, 2, 1, 0, 1, 1]
+    listing = standard.run_all_jobs(spark, export, str(output)).collect()
+    assert [count for *_, count in listing] == [2, 2, 1, 2, 1, 0, 1, 1]
     assert set((output / "clean_transactions").rglob("*.csv")) == finished
 
     Path(export).write_text(EXPORT.splitlines()[0])

@@ -32,7 +32,9 @@ def rows():
         "ties": lambda: draw.choice([-5, 0, 0, 5]),
         None: lambda: draw.randrange(10**7),
     }
-    values = [(key, Decimal(shape()).scaleb(-4)) for key, shape in shapes.items() for _ in range(draw.randrange(500, 900))]
+    values = [
+        (key, Decimal(shape()).scaleb(-4)) for key, shape in shapes.items() for _ in range(draw.randrange(500, 900))
+    ]
     small = [(f"of {size}", Decimal(value)) for size in range(1, 6) for value in range(size)]
     return values + small + [("wide", None), ("only null", None)]
 

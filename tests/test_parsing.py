@@ -29,7 +29,8 @@ DECIMALS = {
     "0e99": (None, "0.00"),
     "1e-999999999": (None, "0.00"),
     "1e999999999": (None, None),
-    **dict.fromkeys(["", ".", "INVALID", "NaN", "Infinity", "12,5", "12f", "0x10", "１２", "\xa05", "\x005"], (None, None)),
+    **dict.fromkeys(["", ".", "INVALID", "NaN", "Infinity"], (None, None)),
+    **dict.fromkeys(["12,5", "12f", "0x10", "１２", "\xa05", "\x005"], (None, None)),
 }
 INTEGERS = {
     "2": (2, 2),
@@ -74,7 +75,8 @@ def evaluate(spark, texts, *expressions) -> dict:
 
 def test_decimals(spark, either_mode):
     text = F.col("text")
-    found = evaluate(spark, DECIMALS, parsing.strict_decimal(text, PRICE_TYPE), parsing.lenient_decimal(text, PRICE_TYPE))
+    strict, lenient = parsing.strict_decimal(text, PRICE_TYPE), parsing.lenient_decimal(text, PRICE_TYPE)
+    found = evaluate(spark, DECIMALS, strict, lenient)
     expected = {text: tuple(value and Decimal(value) for value in values) for text, values in DECIMALS.items()}
     assert found == {**expected, None: (None, None)}
 

@@ -59,7 +59,8 @@ def data_dir(request, awkward_dir):
 
 def test_planted_groups_are_found_and_numbered_by_spend(spark):
     groups = [(50, 90_000), (1, 10), (10, 5_000)]
-    points = customers(spark, [(orders + n, spent + 10 * n) for orders, spent in groups for n in range(3)] + [(4, None)])
+    members = [(orders + n, spent + 10 * n) for orders, spent in groups for n in range(3)]
+    points = customers(spark, [*members, (4, None)])
     model = fit_segments(points)
     assert model.centres == ((2, 20), (11, 5_010), (51, 90_010))
     assert labels(model, points) == [2, 2, 2, 0, 0, 0, 1, 1, 1, None]
@@ -129,7 +130,8 @@ def assert_described(points: np.ndarray, clusters: np.ndarray) -> None:
     nearest, k = distances.argmin(axis=1), len(clusters)
     assert list(clusters[:, 0]) == list(range(k)) and list(clusters[:, 2]) == sorted(clusters[:, 2])
     assert list(clusters[:, 3]) == list(np.bincount(nearest, minlength=k))
-    assert clusters[:, 4] == pytest.approx(np.bincount(nearest, distances.min(axis=1), minlength=k), rel=1e-12, abs=1e-9)
+    costs = np.bincount(nearest, distances.min(axis=1), minlength=k)
+    assert clusters[:, 4] == pytest.approx(costs, rel=1e-12, abs=1e-9)
     around_means = sum(points[nearest == n].var(axis=0).sum() * (nearest == n).sum() for n in np.unique(nearest))
     assert clusters[:, 4].sum() <= min(1.05 * around_means, 2 * best_cost(points, k))
 

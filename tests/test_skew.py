@@ -1,7 +1,5 @@
 """A key with a third of the rows must neither change a result nor end up in one task."""
 
-from datetime import datetime
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,9 +14,10 @@ ROWS = 300_000
 
 def skewed(spark, hot_key):
     row = F.col("id")
+    customer = F.when(row % 3 == 0, F.lit(hot_key).cast("string")).otherwise((row % 9_001).cast("string"))
     return spark.range(ROWS, numPartitions=8).select(
-        F.when(row % 3 == 0, F.lit(hot_key).cast("string")).otherwise((row % 9_001).cast("string")).alias("customer_id"),
-        (F.lit(datetime(2024, 1, 1).isoformat()).cast("timestamp_ntz") + F.make_dt_interval(secs=row * 7)).alias("order_date"),
+        customer.alias("customer_id"),
+        (F.lit("2024-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=row * 7)).alias("order_date"),
         (row % 1_013).cast("decimal(30,4)").alias("total_amount"),
     )
 

@@ -21,14 +21,15 @@ def commit(store: Store, rows: list[tuple]) -> None:
 def test_appends_replacements_and_deletions(spark, tmp_path, compact_after):
     store = Store(spark, str(tmp_path), compact_after)
     assert rows_of(store.read(CURRENT)) == rows_of(store.read(LOG)) == []
-    loads = [[("a", 1), ("b", 1), (None, 1)], [("a", 2), ("b", 0)], [], [(None, 3), ("c", 3)], [("b", 4), ("c", 0)], [("a", 5)]]
+    loads = [{"a": 1, "b": 1, None: 1}, {"a": 2, "b": 0}, {}, {None: 3, "c": 3}, {"b": 4, "c": 0}, {"a": 5}]
     expected = {}
     for load in loads:
-        commit(store, load)
-        expected |= dict(load)
+        commit(store, list(load.items()))
+        expected |= load
         assert set(rows_of(store.read(CURRENT))) == {(key, value) for key, value in expected.items() if value > 0}
     assert store.read(LOG).count() == sum(map(len, loads))
-    assert rows_of(store.read(CURRENT, keys=frame(spark, [("b",), ("c",), (None,)], "key string"))) == [("b", 4), (None, 3)]
+    keys = frame(spark, [("b",), ("c",), (None,)], "key string")
+    assert rows_of(store.read(CURRENT, keys)) == [("b", 4), (None, 3)]
     assert (tmp_path / "current_snapshots").exists() == (compact_after == 2)
 
 

@@ -82,9 +82,19 @@ def delivery(number: int, arrived: datetime, transaction="TXN_1", ordered="2026-
             segments.SEGMENTS,
             streams_sql.STREAM_SEGMENT_ASSIGNMENT,
         ),
-        (FEED, deliveries.start_latest_transactions, deliveries.LATEST_TRANSACTIONS, streams_sql.STREAM_LATEST_TRANSACTIONS),
+        (
+            FEED,
+            deliveries.start_latest_transactions,
+            deliveries.LATEST_TRANSACTIONS,
+            streams_sql.STREAM_LATEST_TRANSACTIONS,
+        ),
         (FEED, deliveries.start_reject_rates, deliveries.REJECT_RATES, streams_sql.STREAM_REJECT_RATES),
-        (FEED, deliveries.start_on_time_daily_spending, deliveries.DAILY_TOTALS, streams_sql.STREAM_ON_TIME_DAILY_SPENDING),
+        (
+            FEED,
+            deliveries.start_on_time_daily_spending,
+            deliveries.DAILY_TOTALS,
+            streams_sql.STREAM_ON_TIME_DAILY_SPENDING,
+        ),
     ],
     ids=lambda value: getattr(value, "name", ""),
 )
@@ -139,7 +149,7 @@ def test_the_running_median_follows_a_drift_in_prices(stream):
     job.deliver([delivery(0, start, price="INVALID")])
     cheap = [delivery(n, start, price=price) for n, price in enumerate(["10"] * 5 + ["60"], start=1)]
     job.deliver(cheap)
-    dear = [delivery(n, start + timedelta(days=1), price=price) for n, price in enumerate(["100"] * 9 + ["600"], start=7)]
+    dear = [delivery(n, start + timedelta(1), price=price) for n, price in enumerate(["100"] * 9 + ["600"], start=7)]
     job.drop(dear + cheap * 5)
     with stopped("before"):
         job.run()
@@ -177,20 +187,23 @@ def test_online_centres_count_each_customer_once(stream, awkward, awkward_dir):
     members = rows_of(job.store.read(segments.SEGMENTS))
     centres = job.store.read(segments.CENTRES).where("points > 0").collect()
     assert sum(row.points for row in centres) == sum(cluster is not None for *_, cluster in members)
-    assert_centres_are_their_members_means(members, {row.cluster: (row.centre_orders, row.centre_spent) for row in centres})
+    coordinates = {row.cluster: (row.centre_orders, row.centre_spent) for row in centres}
+    assert_centres_are_their_members_means(members, coordinates)
     assert segments.current_model(job.store, STARTING_MODEL) != STARTING_MODEL
 
 
 def test_online_segments_on_the_whole_table(spark, awkward_dir):
     found = rows_of(streams.stream_online_segments(spark, awkward_dir))
     assert_same_rows([row[:3] for row in found], rows_of(run_sql(segments_sql.CUSTOMER_TOTALS, awkward_dir)))
-    assert_centres_are_their_members_means([row[:4] for row in found], {row[3]: row[4:] for row in found if row[3] is not None})
+    coordinates = {row[3]: row[4:] for row in found if row[3] is not None}
+    assert_centres_are_their_members_means([row[:4] for row in found], coordinates)
 
 
 def test_a_job_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, stream, awkward):
     job = stream(TYPED, None)
     before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    query = reports.start_weekly_spending(stream_folder(spark, str(job.inbox), job.schema), job.store.folder, "1 second")
+    arrivals = stream_folder(spark, str(job.inbox), job.schema)
+    query = reports.start_weekly_spending(arrivals, job.store.folder, "1 second")
     try:
         assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
         staged = job.inbox.parent / "staged.parquet"
@@ -199,5 +212,7 @@ def test_a_job_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(s
         while not job.store.commits():
             query.processAllAvailable()
         assert query.isActive and not job.store.read(reports.WEEKLY_SPENDING).isEmpty()
+        query.processAllAvailable()
+        assert "rocksdbCommitFlushLatency" in query.lastProgress.stateOperators[0].customMetrics
     finally:
         query.stop()

@@ -44,7 +44,7 @@ def test_values_are_uniform_and_independent(generated):
     sound = generated[(generated.price != "INVALID") & (generated.quantity != "NaN")]
     assert sound.price.str.fullmatch(r"\d+\.\d\d").all() and sound.discount.str.fullmatch(r"0\.\d\d").all()
     days = (sound.order_date.astype("datetime64[s]") - datetime(2024, 1, 1)).dt.days
-    values = np.column_stack([sound.price.astype(float), sound.quantity.astype(int), sound.discount.astype(float), days])
+    values = np.column_stack([sound[["price", "quantity", "discount"]].astype(float), days])
     for column, (low, high) in zip(values.T, [(10, 1000), (1, 10), (0, 0.5), (0, 730)]):
         assert (column.min(), column.max()) == pytest.approx((low, high), abs=(high - low) / 1000)
         assert low <= column.min() and column.max() <= high

@@ -114,7 +114,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> Outputs:
         extra["history"] = with_total_amount(spark.read.schema(TYPED_TRANSACTIONS).parquet(args.history))
     elif args.job.endswith("segments"):
         extra["model"] = ClusterModel.load(spark, args.model) if args.model else STARTING_MODEL
-    start(stream_folder(spark, args.input, schema), folder=args.output, interval=args.interval, **extra).awaitTermination()
+    arrivals = stream_folder(spark, args.input, schema)
+    start(arrivals, folder=args.output, interval=args.interval, **extra).awaitTermination()
     return {table.name: Store(spark, args.output).read(table)}
 
 

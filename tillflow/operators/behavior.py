@@ -7,7 +7,6 @@ spread over all tasks.
 
 from datetime import date
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,65 +72,6 @@ def approx_active_customers(rows: DataFrame, span_weeks: int = 4) -> DataFrame:
     )
 
 
-def spending_rollup(rows: DataFrame) -> DataFrame:
-    """The behaviour measures per customer and overall, each by month, by year and for all time.
-
-    Distinct counts over six grouping sets would shuffle every row twelve times. Here each id and price
-    is credited to the months in which it occurs, to its first month of each year and to its first month
-    ever. Those credits add up like the spend, so only a table of months has to be rolled up.
-    """
-    scoped = rows.select(
-        F.explode(F.array("customer_id", F.lit(None))).alias("customer_id"),
-        month_index("order_date").alias("month"),
-        "transaction_id",
-        "price",
-        "total_amount",
-    )
-    counted = {"total_orders": "transaction_id", "unique_products": "price"}
-    credits = [_distinct_credits(scoped, column, name) for name, column in counted.items()]
-    credits.append(scoped.select("customer_id", "month", F.col("total_amount").alias("total_spent")))
-    stacked = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), credits)
-    months = stacked.groupBy("customer_id", "month").agg(*(F.sum(name).alias(name) for name in stacked.columns[2:]))
-
-    year, month = F.floor(F.col("month") / 12).cast("int"), F.pmod("month", 12) + 1
-    nothing = F.lit(None).cast("int")
-    periods = {"month": (year, month), "year": (year, nothing), "total": (nothing, nothing)}
-    shares = (
-        F.struct(
-            F.when(F.col("customer_id").isNull(), period)
-            .otherwise("customer" if period == "total" else f"customer_{period}")
-            .alias("level"),
-            F.col("customer_id"),
-            keys[0].alias("year"),
-            keys[1].alias("month"),
-            F.col(f"total_orders_{period}").alias("total_orders"),
-            F.col("total_spent"),
-            F.col(f"unique_products_{period}").alias("unique_products"),
-        )
-        for period, keys in periods.items()
-    )
-    return (
-        months.select(F.inline(F.array(*shares)))
-        .groupBy("level", "customer_id", "year", "month")
-        .agg(*(F.sum(name).alias(name) for name in ("total_orders", "total_spent", "unique_products")))
-    )
-
-
-def _distinct_credits(scoped: DataFrame, column: str, name: str) -> DataFrame:
-    """Per customer, value of ``column`` and month: 1 or 0 for whether it is new in the month, year and total."""
-    # The calendar limits a set of months, however many rows share the value.
-    occurrences = scoped.groupBy("customer_id", column).agg(F.sort_array(F.collect_set("month")).alias("months"))
-    previous = F.get("months", F.col("position") - 1)
-    same_year = F.floor(previous / 12).eqNullSafe(F.floor(F.col("month") / 12))
-    return occurrences.select("customer_id", "months", F.posexplode("months").alias("position", "month")).select(
-        "customer_id",
-        "month",
-        F.lit(1).alias(f"{name}_month"),
-        (~same_year).cast("int").alias(f"{name}_year"),
-        previous.isNull().cast("int").alias(f"{name}_total"),
-    )
-
-
 def cohort_retention(rows: DataFrame) -> DataFrame:
     """For the customers who first bought in the same month, what they did in each month since."""
     months = rows.groupBy("customer_id", month_start("order_date").alias("month")).agg(
@@ -191,10 +131,9 @@ def customer_scorecard(clean: DataFrame, threshold: DataFrame) -> DataFrame:
     """
     rows = attach_statistics(clean.where(F.col("customer_id").isNotNull()), threshold.select("threshold"))
     is_suspect = F.col("total_amount") > F.col("threshold")
-    card = rows.groupBy("customer_id").agg(
+    return rows.groupBy("customer_id").agg(
         *_behavior_measures(),
-        counts_by_month_number().alias("is_declining"),
+        (count_declining_months(counts_by_month_number()) > 0).alias("is_declining"),
         F.count_if(is_suspect).alias("suspect_count"),
         F.sum(F.when(is_suspect, F.col("total_amount")).otherwise(0)).alias("suspect_amount"),
     )
-    return card.withColumn("is_declining", count_declining_months(F.col("is_declining")) > 0)

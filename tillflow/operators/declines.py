@@ -3,7 +3,6 @@
 Rows are counted per month first, so no window here sees more than one row per customer and month.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -92,7 +91,7 @@ def recent_month_decline(rows: DataFrame, reporting_month: date) -> DataFrame:
     last = F.lit(reporting_month.replace(day=1))
     order_date = F.col("order_date")
     months_back = month_index(last) - month_index(order_date)
-    names: Sequence[str] = ("prev_prev_order_count", "prev_order_count", "order_count")
+    names = ("prev_prev_order_count", "prev_order_count", "order_count")
     return (
         rows.where((order_date >= F.add_months(last, -2)) & (order_date < F.add_months(last, 1)))
         .groupBy("customer_id")

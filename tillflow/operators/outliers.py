@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import ratio
 from tillflow.functions.periods import month_start
-from tillflow.operators.products import named_products
+from tillflow.operators.products import PRODUCT, named_products
 from tillflow.operators.quantiles import (
     HALF,
     QUARTILES,
@@ -48,7 +48,7 @@ def with_spread(quartiles: DataFrame, multiplier: float = SUSPECT_MULTIPLIER) ->
 
 def suspect_threshold(rows: DataFrame, multiplier: float = SUSPECT_MULTIPLIER) -> DataFrame:
     """One row: ``threshold``, that multiple of the median amount; null without any amount."""
-    return exact_quantiles(rows, "total_amount", {"median": HALF}).select(_times(multiplier, "median").alias("threshold"))
+    return _median_amount(rows).select(_times(multiplier, "median").alias("threshold"))
 
 
 def above_threshold(rows: DataFrame, threshold: Column | Decimal | float) -> DataFrame:
@@ -123,21 +123,13 @@ def product_price_outliers(rows: DataFrame, multiplier: float = SUSPECT_MULTIPLI
     A product sells at few prices, so the medians come from a count per product and price, and the
     transactions themselves are not shuffled as long as the medians fit a broadcast.
     """
-    product = "normalized_product_name"
-    priced = rows.where(F.col("price").isNotNull())
-    price_counts = named_products(priced.groupBy("product_name", "price").count()).groupBy(product, "price")
+    priced = named_products(rows.where(F.col("price").isNotNull()))
+    price_counts = priced.groupBy(PRODUCT, "price").count()
     medians = exact_quantiles(
-        price_counts.agg(F.sum("count").alias("count")),
-        "price",
-        {"median_price": HALF},
-        by=[product],
-        weight="count",
-        few_groups=False,
-    )
-    medians = materialize(medians.select(product, "median_price"), "median-prices")
-    return lookup_join(named_products(priced), medians, product).where(
-        F.col("price") > _times(multiplier, "median_price")
+        price_counts, "price", {"median_price": HALF}, by=[PRODUCT], weight="count", few_groups=False
     )
+    medians = materialize(medians.select(PRODUCT, "median_price"), "median-prices")
+    return lookup_join(priced, medians, PRODUCT).where(F.col("price") > _times(multiplier, "median_price"))
 
 
 def monthly_suspect_rates(rows: DataFrame, multiplier: float = SUSPECT_MULTIPLIER) -> DataFrame:
@@ -162,7 +154,7 @@ def suspect_multiplier_sweep(rows: DataFrame, multipliers: Sequence[int] = range
     Finds the median first. All multipliers then share one pass over the rows above the lowest threshold.
     """
     amount = F.col("total_amount")
-    median = F.lit(exact_quantiles(rows, "total_amount", {"median": HALF}).first().median).cast(rows.schema["total_amount"].dataType)
+    median = F.lit(_median_amount(rows).first().median).cast(rows.schema["total_amount"].dataType)
     thresholds = {multiplier: median * multiplier for multiplier in multipliers}
     customers = (
         above_threshold(rows, F.array_min(F.array(*thresholds.values())))
@@ -185,6 +177,10 @@ def suspect_multiplier_sweep(rows: DataFrame, multipliers: Sequence[int] = range
     return customers.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
+def _median_amount(rows: DataFrame) -> DataFrame:
+    return exact_quantiles(rows, "total_amount", {"median": HALF})
+
+
 def _times(multiplier: float, name: str) -> Column:
     return F.col(name) * F.lit(Decimal(str(multiplier)))
 

@@ -46,36 +46,15 @@ def exact_quantiles(
     """
     values = rows.select(*by, F.col(value).alias("_value"), (F.col(weight) if weight else F.lit(1)).alias("_weight"))
     values = values.withColumn("_bin", _bin("_value"))
-    size = F.sum(F.when(F.col("_value").isNotNull(), F.col("_weight")).otherwise(0)).alias("_size")
-    each_quantile = Window.partitionBy(*by, "_name")
-
-    wanted = F.array(
-        *(
-            F.struct(F.lit(name).alias("_name"), F.lit(p.numerator).alias("_over"), F.lit(p.denominator).alias("_under"))
-            for name, p in fractions.items()
-        )
-    )
-    target_bins = (
-        values.groupBy(*by, "_bin")
-        .agg(size)
-        .select("*", F.inline(wanted))
-        .withColumns(
-            {
-                "_count": F.sum("_size").over(each_quantile),
-                "_before": F.sum("_size").over(each_quantile.orderBy("_bin")) - F.col("_size"),
-            }
-        )
-        .withColumn("_rank", F.expr("(_count * _over + _under - 1) div _under - _before"))
-        .where(F.col("_rank").between(1, F.col("_size")))
-        .select(*(F.col(name).alias(f"_target_{name}") for name in (*by, "_bin")), "_name", "_count", "_rank")
-    )
+    targets = _target_bins(values, fractions, by)
 
+    # Null is equal to null here, so that a null key is a group like any other.
     in_target = reduce(Column.__and__, (F.col(name).eqNullSafe(F.col(f"_target_{name}")) for name in (*by, "_bin")))
     at_or_above_rank = (
-        values.join(F.broadcast(target_bins) if few_groups else target_bins, in_target)
+        values.join(F.broadcast(targets) if few_groups else targets, in_target)
         .groupBy(*by, "_name", "_count", "_rank", "_value")
-        .agg(size)
-        .withColumn("_reached", F.sum("_size").over(each_quantile.orderBy("_value")))
+        .agg(_size())
+        .withColumn("_reached", F.sum("_size").over(Window.partitionBy(*by, "_name").orderBy("_value")))
         .where(F.col("_reached") >= F.col("_rank"))
     )
     return at_or_above_rank.groupBy(*by).agg(
@@ -84,6 +63,30 @@ def exact_quantiles(
     )
 
 
+def _target_bins(values: DataFrame, fractions: Mapping[str, Fraction], by: Sequence[str]) -> DataFrame:
+    """Per group and quantile ``_name``: the bin that holds it, its ``_rank`` there, and the group's ``_count``."""
+    wanted = (
+        F.struct(F.lit(name).alias("_name"), F.lit(p.numerator).alias("_p"), F.lit(p.denominator).alias("_q"))
+        for name, p in fractions.items()
+    )
+    each_quantile = Window.partitionBy(*by, "_name")
+    return (
+        values.groupBy(*by, "_bin")
+        .agg(_size())
+        .select("*", F.inline(F.array(*wanted)))
+        .withColumn("_count", F.sum("_size").over(each_quantile))
+        .withColumn("_before", F.sum("_size").over(each_quantile.orderBy("_bin")) - F.col("_size"))
+        # The ceiling of count * p / q, in whole numbers so that no rounding can shift it.
+        .withColumn("_rank", F.expr("(_count * _p + _q - 1) div _q - _before"))
+        .where(F.col("_rank").between(1, F.col("_size")))
+        .select(*(F.col(name).alias(f"_target_{name}") for name in (*by, "_bin")), "_name", "_count", "_rank")
+    )
+
+
+def _size() -> Column:
+    return F.sum(F.when(F.col("_value").isNotNull(), F.col("_weight")).otherwise(0)).alias("_size")
+
+
 def ranked_values(rows: DataFrame, value: str) -> DataFrame:
     """Each distinct non-null value with the ``first_rank`` and ``last_rank`` of its rows, counted from 1.
 

@@ -169,7 +169,8 @@ def plot_grid(segments: DataFrame) -> DataFrame:
 
     return (
         segments.where(F.col("cluster").isNotNull())
-        .groupBy("cluster", doubling_bin("total_orders").alias("orders_bin"), doubling_bin("total_spent").alias("spent_bin"))
+        .withColumns({"orders_bin": doubling_bin("total_orders"), "spent_bin": doubling_bin("total_spent")})
+        .groupBy("cluster", "orders_bin", "spent_bin")
         .agg(
             F.count("*").alias("customers"),
             F.avg("total_orders").alias("mean_orders"),

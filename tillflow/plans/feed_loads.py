@@ -114,8 +114,9 @@ def _contributions(rows: DataFrame) -> DataFrame:
 
 def _report_changes(added: DataFrame, withdrawn: DataFrame) -> DataFrame:
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        counted = rows.where(F.col("customer_id").isNotNull())
-        return counted.select(*WEEKLY_REPORT.key, F.lit(sign).alias("rows"), (F.col("weekly_spending") * sign).alias("spent"))
+        return rows.where(F.col("customer_id").isNotNull()).select(
+            *WEEKLY_REPORT.key, F.lit(sign).alias("rows"), (F.col("weekly_spending") * sign).alias("spent")
+        )
 
     return (
         signed(added, 1)

@@ -36,7 +36,9 @@ def generate_dataset(
     fault_rate: float = FAULT_RATE,
 ) -> DataFrame:
     """Write ``row_count`` made-up transactions, some with a fault, as CSV files directly into ``output_path``."""
-    sound = synthetic_transactions(spark, row_count, customer_id=customer_id, customers=customers, seed=seed, start=start)
+    sound = synthetic_transactions(
+        spark, row_count, customer_id=customer_id, customers=customers, seed=seed, start=start
+    )
     dirty = inject_faults(sound, rate=fault_rate, seed=seed)
     return write_csv(dirty.select(*(F.col(name).cast("string") for name in sound.columns)), output_path)
 

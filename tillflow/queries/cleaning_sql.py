@@ -9,8 +9,8 @@ from tillflow.queries.common_sql import (
     STRICT_ROWS,
     TRANSACTION,
     instant,
-    leniently_typed,
     lenient,
+    leniently_typed,
     normalized,
     strict,
 )
@@ -42,7 +42,8 @@ ORDER_DATE = f"""
 SELECT transaction_id, order_text, ({instant("order_text")})::DATE AS order_date
 FROM (SELECT transaction_id, order_date AS order_text FROM raw_transactions)"""
 
-TOTAL_AMOUNT = f"SELECT transaction_id, quantity, price, discount, total_amount::DOUBLE AS total_amount FROM {AMOUNT_ROWS}"
+TOTAL_AMOUNT = f"""
+SELECT transaction_id, quantity, price, discount, total_amount::DOUBLE AS total_amount FROM {AMOUNT_ROWS}"""
 
 STRICT_VALID = f"SELECT {TRANSACTION}, order_timestamp FROM {STRICT_ROWS} WHERE {IS_VALID}"
 

@@ -1,9 +1,6 @@
 """What the queries share: their usual inputs, and the form in which they present amounts."""
 
-from collections import Counter
-from itertools import accumulate
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.cleaning import reportable_rows, with_total_amount
@@ -36,12 +33,15 @@ def as_doubles(rows: DataFrame, *names: str) -> DataFrame:
 def in_time_order(rows: DataFrame, time_column: str, parts: int) -> list[DataFrame]:
     """Cut rows between days into ``parts`` successive loads of similar size; undated rows go into the first."""
     time = F.col(time_column)
-    per_day = Counter(dict(rows.where(time.isNotNull()).groupBy(F.to_date(time)).count().collect()))
-    days = sorted(per_day)
-    rows_before = dict(zip(days, accumulate((per_day[day] for day in days), initial=0)))
-    cuts = [
-        next((day for day in days if rows_before[day] * parts >= part * per_day.total()), None)
-        for part in range(1, parts)
-    ]
-    reached = [F.lit(True), *(time.isNotNull() & (time >= cut) if cut else F.lit(False) for cut in cuts), F.lit(False)]
-    return [rows.where(start & ~end) for start, end in zip(reached, reached[1:])]
+    days = sorted(rows.where(time.isNotNull()).groupBy(F.to_date(time)).count().collect())
+    total = sum(count for _, count in days)
+    first_days, rows_before = {}, 0
+    for day, count in days:
+        first_days.setdefault(rows_before * parts // total, day)
+        rows_before += count
+
+    def reaches(part: int) -> Column:
+        later = [day for number, day in first_days.items() if number >= part]
+        return time.isNotNull() & (time >= later[0]) if later else F.lit(False)
+
+    return [rows.where((reaches(part) if part else F.lit(True)) & ~reaches(part + 1)) for part in range(parts)]

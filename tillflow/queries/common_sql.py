@@ -27,9 +27,11 @@ def instant(text: str) -> str:
     text = trimmed(text)
     form = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?)?"
     local = rf"try_cast(regexp_replace({text}, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)"
-    hours, minutes = (rf"regexp_replace(regexp_extract({text}, '[+-]\d\d:\d\d$'), '{p}', '\1')" for p in (r"(...):..", r"(.)..:"))
-    offset = f"coalesce(try_cast({hours} AS INT) * 60 + try_cast({minutes} AS INT), 0)"
-    return f"CASE WHEN regexp_full_match({text}, '{form}') AND {text} NOT LIKE '0000%' THEN {local} - to_minutes({offset}) END"
+    offset = rf"regexp_extract({text}, '[+-]\d\d:\d\d$')"
+    minutes = f"try_cast(({offset})[1:3] AS INT) * 60 + try_cast(({offset})[1] || ({offset})[5:6] AS INT)"
+    return f"""
+        CASE WHEN regexp_full_match({text}, '{form}') AND {text} NOT LIKE '0000%'
+             THEN {local} - to_minutes(coalesce({minutes}, 0)) END"""
 
 
 def _number(text: str, pattern: str, column: str) -> str:
@@ -70,7 +72,8 @@ def leniently_typed(source: str) -> str:
             SELECT * REPLACE (
                        nullif(transaction_id, '') AS transaction_id, nullif(customer_id, '') AS customer_id,
                        nullif(product_name, '') AS product_name, ({instant("order_date")})::DATE AS order_date,
-                       {lenient("price")} AS price, {lenient("quantity")} AS quantity, {lenient("discount")} AS discount),
+                       {lenient("price")} AS price, {lenient("quantity")} AS quantity,
+                       {lenient("discount")} AS discount),
                    {instant("order_date")} AS order_timestamp
             FROM {source}))"""
 
@@ -83,7 +86,8 @@ def monthly_lags(source: str) -> str:
         FROM (
             SELECT *, lag(order_count, 1) OVER months AS prev_order_count,
                       lag(order_count, 2) OVER months AS prev_prev_order_count
-            FROM (SELECT customer_id, month(order_date)::INT AS month, count(*) AS order_count FROM {source} GROUP BY ALL)
+            FROM (SELECT customer_id, month(order_date)::INT AS month, count(*) AS order_count
+                  FROM {source} GROUP BY ALL)
             WINDOW months AS (PARTITION BY customer_id ORDER BY month)))"""
 
 

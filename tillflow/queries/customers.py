@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import behavior, declines, spending, trailing
+from tillflow.operators import behavior, declines, rollup, spending, trailing
 from tillflow.queries.common import as_doubles, complete_rows
 
 REPORTING_MONTH = date(2025, 12, 1)
@@ -54,7 +54,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spending_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The behaviour measures per customer and overall, by month, by year and for all time."""
-    return as_doubles(behavior.spending_rollup(complete_rows(spark, data_dir)), "total_spent")
+    return as_doubles(rollup.spending_rollup(complete_rows(spark, data_dir)), "total_spent")
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ series AS (
     SELECT customer_id, unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
     FROM weeks GROUP BY customer_id),
 filled AS (
-    SELECT customer_id, week_start, coalesce(spent, 0) AS spent FROM series LEFT JOIN weeks USING (customer_id, week_start))
+    SELECT customer_id, week_start, coalesce(spent, 0) AS spent
+    FROM series LEFT JOIN weeks USING (customer_id, week_start))
 SELECT customer_id, week_start, spent::DOUBLE AS weekly_spending, (spent - lag(spent) OVER recent)::DOUBLE AS change,
        (sum(spent) OVER recent)::DOUBLE / count(*) OVER recent AS average_4_weeks
 FROM filled
@@ -53,7 +54,8 @@ CUSTOMER_BEHAVIOR = f"SELECT customer_id, {_BEHAVIOR} FROM {COMPLETE_ROWS} GROUP
 
 SPENDING_ROLLUP = " UNION ALL ".join(
     f"""
-    SELECT '{level}' AS level, {customer}::VARCHAR AS customer_id, {year}::INT AS year, {month}::INT AS month, {_BEHAVIOR}
+    SELECT '{level}' AS level, {customer}::VARCHAR AS customer_id, {year}::INT AS year, {month}::INT AS month,
+           {_BEHAVIOR}
     FROM {COMPLETE_ROWS} GROUP BY 2, 3, 4"""
     for level, customer, year, month in (
         ("customer_month", "customer_id", "year(order_date)", "month(order_date)"),

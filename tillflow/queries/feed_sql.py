@@ -10,7 +10,8 @@ UNION ALL
 SELECT {TRANSACTION}, NULL FROM raw_transactions ANTI JOIN transaction_feed USING (transaction_id)"""
 
 INCREMENTAL_WEEKLY_SPENDING = f"""
-SELECT customer_id, weekofyear(order_date)::INT AS week, count(*) AS order_count, sum(total_amount)::DOUBLE AS weekly_spending
+SELECT customer_id, weekofyear(order_date)::INT AS week, count(*) AS order_count,
+       sum(total_amount)::DOUBLE AS weekly_spending
 FROM {strictly_typed(f"({UPSERT_TRANSACTIONS})")}
 WHERE {IS_VALID} AND customer_id IS NOT NULL
 GROUP BY ALL"""
@@ -21,7 +22,8 @@ SELECT transaction_id, rejected_rows, CASE WHEN delivery_id IS NULL THEN 'open'
 FROM (
     SELECT transaction_id, count(*) AS rejected_rows FROM {STRICT_ROWS}
     WHERE NOT {IS_VALID} AND transaction_id IS NOT NULL GROUP BY ALL)
-LEFT JOIN (SELECT * FROM {strictly_typed("transaction_feed")} WHERE {IS_VALID} QUALIFY {IS_LATEST}) USING (transaction_id)"""
+LEFT JOIN (SELECT * FROM {strictly_typed("transaction_feed")} WHERE {IS_VALID} QUALIFY {IS_LATEST})
+USING (transaction_id)"""
 
 LATE_ARRIVAL_REPORT = f"""
 SELECT arrived_at::DATE AS arrival_date, count(*) AS deliveries, count(*) FILTER (ordered_at IS NULL) AS undated,
@@ -31,5 +33,6 @@ SELECT arrived_at::DATE AS arrival_date, count(*) AS deliveries, count(*) FILTER
            AS within_week,
        count(*) FILTER (arrived_at > ordered_at + INTERVAL 168 HOUR) AS later,
        sum(copies - 1)::BIGINT AS redeliveries, min(ordered_at)::DATE AS oldest_order_date
-FROM (SELECT delivery_id, arrived_at, {instant("order_date")} AS ordered_at, count(*) AS copies FROM transaction_feed GROUP BY ALL)
+FROM (SELECT delivery_id, arrived_at, {instant("order_date")} AS ordered_at, count(*) AS copies
+      FROM transaction_feed GROUP BY ALL)
 GROUP BY 1"""

@@ -14,20 +14,24 @@ _DATA_LINES = f"""(
     SELECT file_id, lines[1] AS header, unnest(lines[2:]) AS fields, generate_subscripts(lines[2:], 1) AS line_no
     FROM {_PARSED_FILES})"""
 
-_COLUMNS = ", ".join(f"nullif(fields[list_position(header, '{name}')], '') AS {name}" for name in TRANSACTION.split(", "))
+_COLUMNS = ", ".join(
+    f"nullif(fields[list_position(header, '{name}')], '') AS {name}" for name in TRANSACTION.split(", ")
+)
 
 CSV_SCAN_RAW = f"SELECT file_id, line_no, {_COLUMNS} FROM {_DATA_LINES}"
 
 CSV_SCAN_INFERRED = f"""
 WITH header_fields AS (
-    SELECT file_id, generate_subscripts(lines[1], 1)::INT AS position, unnest(lines[1]) AS column_name FROM {_PARSED_FILES}),
+    SELECT file_id, generate_subscripts(lines[1], 1)::INT AS position, unnest(lines[1]) AS column_name
+    FROM {_PARSED_FILES}),
 cells AS (
     SELECT file_id, position, {trimmed("field")} AS value
     FROM (SELECT file_id, generate_subscripts(fields, 1) AS position, unnest(fields) AS field FROM {_DATA_LINES})
     WHERE field <> '')
 SELECT file_id, position, column_name, count(value) AS value_count,
        CASE WHEN count(value) = 0 THEN 'string'
-            WHEN bool_and(regexp_full_match(value, '[+-]?[0-9]+') AND try_cast(value AS BIGINT) IS NOT NULL) THEN 'integer'
+            WHEN bool_and(regexp_full_match(value, '[+-]?[0-9]+') AND try_cast(value AS BIGINT) IS NOT NULL)
+            THEN 'integer'
             WHEN bool_and(regexp_full_match(value, {ANY_NUMBER}) OR value IN ('NaN', 'Infinity')) THEN 'double'
             WHEN bool_and({instant("value")} IS NOT NULL) THEN 'timestamp'
             ELSE 'string' END AS inferred_type
@@ -37,7 +41,8 @@ GROUP BY file_id, position, column_name"""
 CSV_FILE_AUDIT = f"""
 SELECT file_id,
        CASE WHEN len(lines) = 0 THEN 'empty'
-            WHEN list_has_all(lines[1], ['transaction_id', 'customer_id', 'order_date', 'price', 'quantity', 'discount'])
+            WHEN list_has_all(
+                lines[1], ['transaction_id', 'customer_id', 'order_date', 'price', 'quantity', 'discount'])
             THEN 'ok' ELSE 'missing_columns' END AS status,
        coalesce(list_contains(lines[1], 'product_name'), false) AS has_product_name,
        len(lines[2:]) AS data_lines,

@@ -47,15 +47,18 @@ UNION ALL SELECT 'customer_reports', 'weekly_spending', count(*) FROM reports WH
 UNION ALL SELECT 'customer_reports', 'customer_behavior', count(*) FROM reports WHERE report = 'customer_behavior'
 UNION ALL SELECT 'customer_reports', 'decreasing_orders', count(*) FROM reports WHERE report = 'decreasing_orders'
 UNION ALL SELECT 'suspect_transactions', 'suspect_transactions', count(*) FROM ({SUSPECT_TRANSACTIONS})
-UNION ALL SELECT 'customer_segments', 'customer_segments', count(*) FROM (SELECT DISTINCT customer_id FROM {_EXPORTED_ROWS})"""
+UNION ALL SELECT 'customer_segments', 'customer_segments', count(*)
+FROM (SELECT DISTINCT customer_id FROM {_EXPORTED_ROWS})"""
 
 CUSTOMER_SCORECARD = f"""
 WITH clean AS MATERIALIZED (
-    SELECT *, total_amount > 5 * quantile_disc(total_amount, 0.5) OVER () AS is_suspect FROM {STRICT_ROWS} WHERE {IS_VALID})
+    SELECT *, total_amount > 5 * quantile_disc(total_amount, 0.5) OVER () AS is_suspect
+    FROM {STRICT_ROWS} WHERE {IS_VALID})
 SELECT customer_id, count(DISTINCT transaction_id) AS total_orders, sum(total_amount)::DOUBLE AS total_spent,
        count(DISTINCT price) AS unique_products, bool_or(declines) AS is_declining,
        count(*) FILTER (is_suspect) AS suspect_count,
        coalesce(sum(total_amount) FILTER (is_suspect), 0)::DOUBLE AS suspect_amount
 FROM clean
-JOIN (SELECT customer_id, bool_or(is_declining) AS declines FROM {monthly_lags("clean")} GROUP BY ALL) USING (customer_id)
+JOIN (SELECT customer_id, bool_or(is_declining) AS declines FROM {monthly_lags("clean")} GROUP BY ALL)
+USING (customer_id)
 GROUP BY customer_id"""

@@ -22,7 +22,8 @@ SELECT {_IDENTITY}, (quantile_disc(t.total_amount, 0.25) OVER ())::DOUBLE AS q1,
 FROM {AMOUNT_ROWS} t"""
 
 ABOVE_THRESHOLD = f"""
-SELECT {TRANSACTION}, total_amount::DOUBLE AS total_amount FROM {AMOUNT_ROWS} t WHERE t.total_amount > 5 * {MEDIAN_AMOUNT}"""
+SELECT {TRANSACTION}, total_amount::DOUBLE AS total_amount
+FROM {AMOUNT_ROWS} t WHERE t.total_amount > 5 * {MEDIAN_AMOUNT}"""
 
 PREVIEW_LARGEST_TRANSACTIONS = f"""
 SELECT row_number() OVER (ORDER BY t.total_amount DESC, {TRANSACTION})::INT AS position,
@@ -38,7 +39,8 @@ JOIN {_QUARTILES} ON t.total_amount NOT BETWEEN lower - 1.5 * (upper - lower) AN
 
 ITERATIVE_OUTLIER_TRIMMING = f"""
 WITH RECURSIVE remaining AS (
-    SELECT 1 AS round, list(total_amount) AS amounts FROM {AMOUNT_ROWS} WHERE total_amount IS NOT NULL HAVING count(*) > 0
+    SELECT 1 AS round, list(total_amount) AS amounts
+    FROM {AMOUNT_ROWS} WHERE total_amount IS NOT NULL HAVING count(*) > 0
     UNION ALL
     SELECT round + 1, kept FROM (
         SELECT *, list_filter(amounts, lambda a: a BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) AS kept
@@ -54,7 +56,8 @@ FROM (SELECT *, list_aggregate(amounts, 'quantile_disc', 0.25) AS lower,
 CUSTOMER_RELATIVE_SUSPECTS = f"""
 SELECT {_IDENTITY}, middle::DOUBLE AS customer_median
 FROM {AMOUNT_ROWS} t
-JOIN (SELECT customer_id, quantile_disc(total_amount, 0.5) AS middle FROM {AMOUNT_ROWS} GROUP BY ALL) USING (customer_id)
+JOIN (SELECT customer_id, quantile_disc(total_amount, 0.5) AS middle FROM {AMOUNT_ROWS} GROUP BY ALL)
+USING (customer_id)
 WHERE t.total_amount > 5 * middle"""
 
 PRODUCT_PRICE_OUTLIERS = f"""

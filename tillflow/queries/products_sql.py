@@ -20,7 +20,8 @@ GROUP BY ALL"""
 
 PRODUCT_SALES = f"""
 SELECT {_PRODUCT}, count(*) AS order_count, sum(quantity)::BIGINT AS units, sum(total_amount)::DOUBLE AS revenue,
-       sum(quantity::DECIMAL(38,0) * price * discount)::DOUBLE AS discount_given, count(DISTINCT customer_id) AS customers
+       sum(quantity::DECIMAL(38,0) * price * discount)::DOUBLE AS discount_given,
+       count(DISTINCT customer_id) AS customers
 FROM {COMPLETE_ROWS} GROUP BY ALL"""
 
 CUSTOMER_PRODUCT_PROFILE = f"""

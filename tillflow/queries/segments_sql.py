@@ -45,10 +45,12 @@ WARM_START_SEGMENTS = f"""
 WITH RECURSIVE training AS (
     SELECT 0 AS iteration, {_STARTING_CENTRES} AS centres, false AS settled
     UNION ALL
-    SELECT iteration + 1, moved, list_max(list_transform([1, 2, 3], lambda i: list_distance(moved[i], centres[i]))) <= 0.0001
+    SELECT iteration + 1, moved,
+           list_max(list_transform([1, 2, 3], lambda i: list_distance(moved[i], centres[i]))) <= 0.0001
     FROM (
         SELECT iteration, centres, [{_MOVED_CENTRES}] AS moved
-        FROM (SELECT *, {_nearest("centres")} AS cluster FROM training JOIN {_FEATURES} ON NOT settled AND iteration < 20)
+        FROM (SELECT *, {_nearest("centres")} AS cluster
+              FROM training JOIN {_FEATURES} ON NOT settled AND iteration < 20)
         GROUP BY iteration, centres))
 SELECT customer_id, total_orders, spent::DOUBLE AS total_spent, {_nearest("centres")} AS cluster,
        centres[cluster + 1][1] AS centre_orders, centres[cluster + 1][2] AS centre_spent
@@ -62,7 +64,8 @@ LEFT JOIN (
     SELECT customer_id, sum(total_amount) AS revenue, sum(discount) AS discounts, count(*) AS complete_rows
     FROM {COMPLETE_ROWS} GROUP BY ALL) USING (customer_id)
 LEFT JOIN (
-    SELECT customer_id, bool_or(is_declining) AS declines FROM {monthly_lags(COMPLETE_ROWS)} GROUP BY ALL) USING (customer_id)
+    SELECT customer_id, bool_or(is_declining) AS declines
+    FROM {monthly_lags(COMPLETE_ROWS)} GROUP BY ALL) USING (customer_id)
 GROUP BY cluster"""
 
 SEGMENT_PLOT_GRID = f"""

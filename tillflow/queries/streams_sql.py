@@ -27,7 +27,8 @@ FROM {DELIVERIES} WHERE transaction_id IS NOT NULL
 QUALIFY {IS_LATEST}"""
 
 STREAM_REJECT_RATES = f"""
-SELECT date_trunc('hour', arrived_at) AS hour_start, count(*) AS deliveries, count(*) FILTER (NOT {IS_VALID}) AS rejected,
+SELECT date_trunc('hour', arrived_at) AS hour_start, count(*) AS deliveries,
+       count(*) FILTER (NOT {IS_VALID}) AS rejected,
        count(*) - count(price) AS bad_price, count(*) - count(quantity) AS bad_quantity,
        count(*) - count(discount) AS bad_discount, count(*) - count(order_date) AS bad_date,
        rejected / deliveries AS reject_rate
@@ -35,7 +36,8 @@ FROM {_TYPED_DELIVERIES} GROUP BY 1"""
 
 STREAM_ON_TIME_DAILY_SPENDING = f"""
 SELECT order_date, count(*) FILTER (NOT is_late) AS order_count,
-       coalesce(sum(total_amount) FILTER (NOT is_late), 0)::DOUBLE AS total_amount, count(*) FILTER (is_late) AS late_count
+       coalesce(sum(total_amount) FILTER (NOT is_late), 0)::DOUBLE AS total_amount,
+       count(*) FILTER (is_late) AS late_count
 FROM (
     SELECT *, arrived_at > order_timestamp + INTERVAL 168 HOUR AS is_late
     FROM {_TYPED_DELIVERIES} WHERE {IS_VALID} AND transaction_id IS NOT NULL
@@ -52,10 +54,12 @@ SELECT customer_id, count(*)::INT AS declining_months FROM ({customers_sql.DECLI
 _EXACT_AMOUNTS = f"""(
     SELECT delivery_id, arrived_at, transaction_id, customer_id, {AMOUNT} AS amount
     FROM (
-        SELECT * REPLACE ({lenient("price")} AS price, {lenient("quantity")} AS quantity, {lenient("discount")} AS discount)
+        SELECT * REPLACE (
+            {lenient("price")} AS price, {lenient("quantity")} AS quantity, {lenient("discount")} AS discount)
         FROM {DELIVERIES}))"""
 
-DELIVERED_AMOUNTS = f"SELECT * EXCLUDE (amount), amount::DOUBLE AS total_amount FROM {_EXACT_AMOUNTS} WHERE amount IS NOT NULL"
+DELIVERED_AMOUNTS = f"""
+SELECT * EXCLUDE (amount), amount::DOUBLE AS total_amount FROM {_EXACT_AMOUNTS} WHERE amount IS NOT NULL"""
 
 STREAM_SUSPECT_ALERTS = f"""
 SELECT * EXCLUDE (amount), amount::DOUBLE AS total_amount, (5 * {MEDIAN_AMOUNT})::DOUBLE AS threshold

@@ -46,47 +46,46 @@ def file_lines(files: DataFrame) -> DataFrame:
     still quoted. The lines of a large file are dealt out to many tasks before they are parsed; all
     other files are parsed where they are read, without a shuffle.
     """
-    lines = F.col("lines")
-    block_start = F.col("block_start")
     is_large = F.octet_length("content") > LARGE_FILE_BYTES
-
-    def with_header(some_files: DataFrame) -> DataFrame:
-        split = some_files.select("file_id", non_empty_lines(F.col("content")).alias("lines"))
-        return split.withColumn("header", F.transform(split_fields(F.get(lines, 0)), unquote))
-
-    small = with_header(files.where(~is_large)).withColumn("block_start", F.lit(0))
-    block_starts = F.sequence(F.lit(0), F.size(lines), F.lit(LINES_PER_BLOCK))
-    blocks = F.transform(
-        block_starts, lambda start: F.struct(start.alias("block_start"), F.slice(lines, start + 1, LINES_PER_BLOCK).alias("lines"))
-    )
-    large = (
-        with_header(files.where(is_large))
-        .select("file_id", "header", F.inline(blocks))
-        .repartition("file_id", "block_start")
-    )
+    small = _split(files.where(~is_large)).withColumn("first_line", F.lit(0))
+    large = _blocks(_split(files.where(is_large))).repartition("file_id", "first_line")
     return (
         small.unionByName(large)
-        .select("file_id", "header", "block_start", F.posexplode_outer(lines).alias("offset", "line"))
+        # For a plain explode, the optimizer would add a test for emptiness that splits every file twice.
+        .select("file_id", "header", "first_line", F.posexplode_outer("lines").alias("offset", "line"))
         .where(F.col("line").isNotNull())
         .select(
             "file_id",
             "header",
-            (block_start + F.col("offset")).cast("bigint").alias("line_no"),
+            (F.col("first_line") + F.col("offset")).cast("bigint").alias("line_no"),
             split_fields(F.col("line")).alias("fields"),
         )
     )
 
 
+def _split(files: DataFrame) -> DataFrame:
+    split = files.select("file_id", non_empty_lines(F.col("content")).alias("lines"))
+    return split.withColumn("header", F.transform(split_fields(F.get("lines", 0)), unquote))
+
+
+def _blocks(split: DataFrame) -> DataFrame:
+    def block(first: Column) -> Column:
+        return F.struct(first.alias("first_line"), F.slice("lines", first + 1, LINES_PER_BLOCK).alias("lines"))
+
+    first_lines = F.sequence(F.lit(0), F.size("lines"), F.lit(LINES_PER_BLOCK))
+    return split.select("file_id", "header", F.inline(F.transform(first_lines, block)))
+
+
 def transaction_lines(files: DataFrame) -> DataFrame:
     """One row per data line: ``file_id, line_no`` and the seven transaction columns as text.
 
     A column that the header lacks, a field that the line lacks and an empty field are null. Unknown
     columns and surplus fields are ignored.
     """
+
+    def field(name: str) -> Column:
+        return F.get("fields", (F.array_position("header", name) - 1).cast("int")).alias(name)
+
     data_lines = file_lines(files).where(F.col("line_no") > 0)
-    picked = data_lines.select(
-        "file_id",
-        "line_no",
-        *(F.get("fields", (F.array_position("header", name) - 1).cast("int")).alias(name) for name in TRANSACTION_COLUMNS),
-    )
+    picked = data_lines.select("file_id", "line_no", *map(field, TRANSACTION_COLUMNS))
     return picked.withColumns({name: blank_to_null(unquote(F.col(name))) for name in TRANSACTION_COLUMNS})
