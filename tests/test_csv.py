@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_same_rows, frame, rows_of, settings
 from tillflow.schemas import TRANSACTION_FILES, TYPED_TRANSACTIONS
-from tillflow.sources.csv_files import count_exported_rows, read_csv, read_export, write_csv
+from tillflow.sources.csv_files import read_csv, read_export, write_csv
 from tillflow.sources.delivered_files import read_folder, transaction_lines
 
 TRICKY = ["a", '"', ",", "\\", "\n", "\r", " ", "\t", "\x00", "#", "\ufeff", "🎁"]
@@ -17,9 +17,9 @@ TEXTS = ["".join(characters) for length in range(4) for characters in product(TR
 def test_any_text_survives_the_round_trip(spark, tmp_path):
     rows = frame(spark, [(text, n, text) for n, text in enumerate(TEXTS)], "first string, n int, last string")
     assert rows_of(write_csv(rows, str(tmp_path))) == rows_of(rows)
-    assert count_exported_rows(spark, str(tmp_path)).first().row_count == len(TEXTS)
     as_text = [(text or None, str(n), text or None) for n, text in enumerate(TEXTS)]
     assert_same_rows(rows_of(read_csv(spark, str(tmp_path), multiline=True)), as_text)
+    assert_same_rows(rows_of(read_export(spark, str(tmp_path))), as_text)
 
 
 def test_splitting_a_file_costs_at_most_a_byte_order_mark_per_split(spark, tmp_path):

@@ -21,14 +21,6 @@ from tillflow.sources.scratch import materialize
 _SKETCH_BITS = 14
 
 
-def _behavior_measures(product_column: str = "price") -> list[Column]:
-    return [
-        F.count_distinct("transaction_id").alias("total_orders"),
-        F.sum("total_amount").alias("total_spent"),
-        F.count_distinct(product_column).alias("unique_products"),
-    ]
-
-
 def _sketch(name: str) -> Column:
     # Hashed first, because a sketch takes no decimals and ignores empty text.
     return F.hll_sketch_agg(F.xxhash64(name), _SKETCH_BITS)
@@ -39,7 +31,11 @@ def customer_behavior(rows: DataFrame, product_column: str = "price") -> DataFra
 
     Exports need not name the product, so by default each distinct price stands for one.
     """
-    return rows.groupBy("customer_id").agg(*_behavior_measures(product_column))
+    return rows.groupBy("customer_id").agg(
+        F.count_distinct("transaction_id").alias("total_orders"),
+        F.sum("total_amount").alias("total_spent"),
+        F.count_distinct(product_column).alias("unique_products"),
+    )
 
 
 def approx_customer_behavior(rows: DataFrame, product_column: str = "price") -> DataFrame:
@@ -127,13 +123,19 @@ def rfm_scores(rows: DataFrame, scoring_date: date, grades: int = 5) -> DataFram
 def customer_scorecard(clean: DataFrame, threshold: DataFrame) -> DataFrame:
     """Per known customer of a clean table: behaviour, the falling-orders flag and suspect transactions.
 
-    ``threshold`` is a one-row frame whose ``threshold`` is the amount above which a row is suspect.
+    ``threshold`` is a one-row frame whose ``threshold`` is the amount above which a row is suspect. The
+    flags are aggregated apart from the distinct counts, which would carry them along with every id and
+    price; both results are partitioned by customer, so joining them takes no further shuffle.
     """
-    rows = attach_statistics(clean.where(F.col("customer_id").isNotNull()), threshold.select("threshold"))
+    rows = clean.where(F.col("customer_id").isNotNull())
     is_suspect = F.col("total_amount") > F.col("threshold")
-    return rows.groupBy("customer_id").agg(
-        *_behavior_measures(),
-        (count_declining_months(counts_by_month_number()) > 0).alias("is_declining"),
-        F.count_if(is_suspect).alias("suspect_count"),
-        F.sum(F.when(is_suspect, F.col("total_amount")).otherwise(0)).alias("suspect_amount"),
+    flags = (
+        attach_statistics(rows, threshold.select("threshold"))
+        .groupBy("customer_id")
+        .agg(
+            (count_declining_months(counts_by_month_number()) > 0).alias("is_declining"),
+            F.count_if(is_suspect).alias("suspect_count"),
+            F.sum(F.when(is_suspect, F.col("total_amount")).otherwise(0)).alias("suspect_amount"),
+        )
     )
+    return customer_behavior(rows).join(flags, "customer_id")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillflow.operators import behavior, cleaning, declines, outliers, segments, spending
 from tillflow.operators.clustering import CLUSTERS, SEED
 from tillflow.sources import filesystem
-from tillflow.sources.csv_files import count_exported_rows, read_csv, write_csv
+from tillflow.sources.csv_files import read_csv, read_export, write_csv
 from tillflow.sources.parallelism import concurrently
 from tillflow.sources.scratch import cached, materialize
 from tillflow.sources.synthetic import DEFAULT_START, FAULT_RATE, inject_faults, synthetic_transactions
@@ -139,15 +139,17 @@ def run_all_jobs(spark: SparkSession, input_path: str, output_path: str, *, mult
     raw = read_csv(spark, input_path, multiline=multiline)
     marker = f"_input_{_fingerprint(spark, input_path, multiline)}"
     counts = []
-    for job, (write, outputs) in _JOBS.items():
-        folders = {output: f"{output_path}/{job}/{output}" for output in outputs}
-        if not all(filesystem.exists(spark, f"{folder}/{marker}") for folder in folders.values()):
-            write(raw, f"{output_path}/{job}")
+    for job, (write, names) in _JOBS.items():
+        folders = {name: f"{output_path}/{job}/{name}" for name in names}
+        if all(filesystem.exists(spark, f"{folder}/{marker}") for folder in folders.values()):
+            outputs = {name: read_export(spark, folder) for name, folder in folders.items()}
+        else:
+            outputs = write(raw, f"{output_path}/{job}")
             for folder in folders.values():
                 filesystem.create_marker(spark, f"{folder}/{marker}")
         counts += [
-            count_exported_rows(spark, folder).select(F.lit(job).alias("job"), F.lit(output).alias("output"), "*")
-            for output, folder in folders.items()
+            rows.agg(F.lit(job).alias("job"), F.lit(name).alias("output"), F.count("*").alias("row_count"))
+            for name, rows in outputs.items()
         ]
     return reduce(DataFrame.union, counts)
 

@@ -1,7 +1,6 @@
 """CSV folders whose files share one header. Quotes inside a field are doubled, as in RFC 4180."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.sources.filesystem import check_replaceable
@@ -49,19 +48,11 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_export(
-    spark: SparkSession, path: str, schema: StructType | str, *, keep_empty_text: bool = False
+    spark: SparkSession, path: str, schema: StructType | str | None = None, *, keep_empty_text: bool = False
 ) -> DataFrame:
-    """Read a folder that ``write_csv`` wrote. A value that does not fit ``schema`` is an error.
+    """Read a folder that ``write_csv`` wrote, as text or by ``schema``; a value that does not fit it is an error.
 
     Every value comes back unchanged, except that empty text is null unless ``keep_empty_text`` is set.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, lineSep="\n", mode="FAILFAST")
-    if keep_empty_text:
-        reader = reader.option("nullValue", _NEVER_A_VALUE)
-    return reader.csv(path)
-
-
-def count_exported_rows(spark: SparkSession, path: str) -> DataFrame:
-    """One row: the ``row_count`` of a folder that ``write_csv`` wrote, whatever its columns are."""
-    rows = spark.read.schema("first_field string").options(**_DIALECT, multiLine=True, lineSep="\n").csv(path)
-    return rows.agg(F.count("*").alias("row_count"))
+    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", mode="FAILFAST")
+    return reader.csv(path, schema=schema, nullValue=_NEVER_A_VALUE if keep_empty_text else None)

@@ -9,9 +9,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.sources.filesystem import check_replaceable, create_temporary_folder
+from tillflow.sources.settings import defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Looking for dictionaries in mostly unique text costs more than parsing it did, and saves little.
+_SHORT_LIVED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -52,8 +56,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions use them. Lost blocks are recomputed."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with defaults(rows.sparkSession, _SHORT_LIVED_CACHE):
+        rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield rows
+        finally:
+            rows.unpersist()

@@ -1,11 +1,11 @@
 """Run a stream into a store, one commit per micro-batch."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.sources.settings import defaults
 from tillflow.sources.store import Store, Table
 
 Write = Callable[[Table, DataFrame], DataFrame]
@@ -26,7 +26,8 @@ def start_batches(
     writer = stream.writeStream.foreachBatch(on_batch).outputMode("update")
     writer = writer.option("checkpointLocation", f"{folder}/_checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    # A query copies the session's settings when it starts.
+    with defaults(stream.sparkSession, _STATE_SETTINGS):
         return writer.start()
 
 
@@ -54,16 +55,3 @@ def start_job(
 def start_table(stream: DataFrame, folder: str, table: Table, interval: str | None = None) -> StreamingQuery:
     """Write the rows of every micro-batch to ``table``: an upsert if it has a key, an append if not."""
     return start_job(stream, folder, lambda batch, _, write: write(table, batch), interval)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
