@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 from tillflow.schemas import DATASET_TABLES
 
+# Thousands of tiny jobs: a small young heap and the quick compiler serve them best.
+_SMALL_JOBS_JVM = "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 def sample_dataset(name: str) -> str:
     """One of the datasets in the folder that ``TEST_DATA_DIR`` names."""
@@ -29,7 +32,7 @@ def start_session(shared_folder: str) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn512m")
+        .config("spark.driver.extraJavaOptions", _SMALL_JOBS_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", f"{shared_folder}/warehouse")

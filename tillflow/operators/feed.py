@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillflow.functions.parsing import utc_date, utc_timestamp
 from tillflow.functions.periods import MICROS_PER_HOUR, epoch_micros
 from tillflow.operators.cleaning import strict_valid, type_strictly, with_total_amount
+from tillflow.operators.skew import lookup_join
+from tillflow.sources.scratch import materialize
 
 DELIVERY_ORDER = ("arrived_at", "delivery_id")
 WEEK_HOURS = 168
@@ -71,3 +73,26 @@ def find_repairs(quarantined: DataFrame, feed: DataFrame) -> DataFrame:
     rejected = quarantined.groupBy("transaction_id").agg(F.count("*").alias("rejected_rows"))
     corrections = latest_deliveries(strict_valid(type_strictly(feed)))
     return with_total_amount(corrections.join(rejected, "transaction_id"))
+
+
+def corrected_fields(raw: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per ``field``, what the latest deliveries do to the raw rows that they replace, comparing text exactly.
+
+    Of the ``replaced_rows``, a field is ``filled`` where it was null, ``cleared`` where it becomes null and
+    ``changed`` where one text takes another's place. The deliveries are first written to a scratch table.
+    """
+    fields = [name for name in raw.columns if name != "transaction_id"]
+    latest = latest_deliveries(feed).select("transaction_id", *(F.col(name).alias(f"new_{name}") for name in fields))
+    replaced = lookup_join(raw, materialize(latest, "latest-deliveries"), "transaction_id")
+
+    def line(name: str) -> Column:
+        old, new = F.col(name), F.col(f"new_{name}")
+        return F.struct(
+            F.lit(name).alias("field"),
+            F.count("*").alias("replaced_rows"),
+            F.count_if(old.isNull() & new.isNotNull()).alias("filled"),
+            F.count_if(old.isNotNull() & new.isNull()).alias("cleared"),
+            F.count_if(old != new).alias("changed"),
+        )
+
+    return replaced.agg(F.array(*map(line, fields)).alias("lines")).select(F.inline("lines"))

@@ -1,4 +1,6 @@
-"""What is wrong with raw transactions, and how often, before anything is cleaned."""
+"""What is wrong with raw transactions, and how often, including what the cleaning rules let through."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,3 +78,49 @@ def repeated_transaction_ids(raw: DataFrame) -> DataFrame:
     )
     kind = F.when(F.col("distinct_rows") == 1, "copy").when(F.col("customers") > 1, "clash").otherwise("variant")
     return ids.withColumn("kind", kind)
+
+
+def implausible_values(clean: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Per plausibility ``rule``: the clean rows that break it, their share of all rows and their net amount.
+
+    Cleaning checks that values can be read, not that they make sense. A row may break several rules,
+    and a rule that no row breaks is still listed.
+    """
+    rules = {
+        "zero_price": F.col("price") == 0,
+        "zero_quantity": F.col("quantity") == 0,
+        "full_discount": F.col("discount") == 1,
+        "discount_above_price": F.col("discount") > 1,
+        "date_outside_period": ~F.col("order_date").between(first_day, last_day),
+        "no_customer": F.col("customer_id").isNull(),
+        "no_transaction_id": F.col("transaction_id").isNull(),
+    }
+    lines = (
+        F.struct(
+            F.lit(name).alias("rule"),
+            F.count_if(broken).alias("row_count"),
+            ratio(F.count_if(broken), F.count("*")).alias("share"),
+            F.coalesce(F.sum(F.when(broken, F.col("total_amount"))), F.lit(0)).alias("total_amount"),
+        )
+        for name, broken in rules.items()
+    )
+    return clean.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+
+def customer_id_variants(raw: DataFrame) -> DataFrame:
+    """The customers whose id is spelled in several ways, which every report counts as different customers.
+
+    Ids are taken to be the same if they differ only in case or outer spaces. ``usual_id`` is the commonest
+    spelling, ties to the smallest, and ``stray_rows`` counts the rows under any other.
+    """
+    spellings = raw.where(F.col("customer_id").isNotNull()).groupBy("customer_id").count()
+    return (
+        spellings.groupBy(F.upper(F.trim("customer_id")).alias("customer_key"))
+        .agg(
+            F.min(F.struct(-F.col("count"), "customer_id"))["customer_id"].alias("usual_id"),
+            F.count("*").alias("spellings"),
+            F.sum("count").alias("row_count"),
+            (F.sum("count") - F.max("count")).alias("stray_rows"),
+        )
+        .where(F.col("spellings") > 1)
+    )

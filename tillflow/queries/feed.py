@@ -1,4 +1,4 @@
-"""The transaction feed applied in loads: the earlier half of its deliveries, then the later half."""
+"""The transaction feed: reports on it, and stored tables that take it in two loads, the earlier half first."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,3 +48,8 @@ def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's deliveries came, which tells how far back reports must be refreshed."""
     return feed.late_arrival_report(_deliveries(spark, data_dir))
+
+
+def corrected_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the feed's corrections fill in, clear or change in the raw transactions."""
+    return feed.corrected_fields(raw_rows(spark, data_dir), _deliveries(spark, data_dir))

@@ -36,3 +36,14 @@ SELECT arrived_at::DATE AS arrival_date, count(*) AS deliveries, count(*) FILTER
 FROM (SELECT delivery_id, arrived_at, {instant("order_date")} AS ordered_at, count(*) AS copies
       FROM transaction_feed GROUP BY ALL)
 GROUP BY 1"""
+
+CORRECTED_FIELDS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS field, count(*) AS replaced_rows,
+           count(*) FILTER (stored.{name} IS NULL AND latest.{name} IS NOT NULL) AS filled,
+           count(*) FILTER (stored.{name} IS NOT NULL AND latest.{name} IS NULL) AS cleared,
+           count(*) FILTER (stored.{name} <> latest.{name}) AS changed
+    FROM raw_transactions stored
+    JOIN (SELECT * FROM transaction_feed QUALIFY {IS_LATEST}) latest USING (transaction_id)"""
+    for name in TRANSACTION.split(", ")[1:]
+)

@@ -1,9 +1,13 @@
 """Profiles of the raw transactions, to see what needs fixing at the source."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import quality
-from tillflow.queries.common import raw_rows
+from tillflow.operators import cleaning, quality
+from tillflow.queries.common import as_doubles, raw_rows
+
+EXPORT_PERIOD = (date(2024, 1, 1), date(2025, 12, 31))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +23,14 @@ def top_junk_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction ids that occur more than once, and how their rows differ."""
     return quality.repeated_transaction_ids(raw_rows(spark, data_dir))
+
+
+def implausible_values(spark: SparkSession, data_dir: str, period: tuple[date, date] = EXPORT_PERIOD) -> DataFrame:
+    """How many valid rows still make no sense, such as a discount above the price, and the money in them."""
+    clean = cleaning.clean_rows(cleaning.type_strictly(raw_rows(spark, data_dir)))
+    return as_doubles(quality.implausible_values(clean, *period), "total_amount")
+
+
+def customer_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whom the reports split in two because their id varies in case or padding."""
+    return quality.customer_id_variants(raw_rows(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the queries in ``quality`` return, in DuckDB's SQL."""
 
-from tillflow.queries.common_sql import TRANSACTION, strict
+from tillflow.queries.common_sql import IS_VALID, STRICT_ROWS, TRANSACTION, strict
 
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""
@@ -34,3 +34,26 @@ SELECT transaction_id, sum(copies)::BIGINT AS row_count, count(*) AS distinct_ro
 FROM (SELECT *, count(*) AS copies FROM raw_transactions WHERE transaction_id IS NOT NULL GROUP BY ALL)
 GROUP BY transaction_id
 HAVING sum(copies) > 1"""
+
+IMPLAUSIBLE_VALUES = f"WITH clean AS MATERIALIZED (SELECT * FROM {STRICT_ROWS} WHERE {IS_VALID})" + " UNION ALL ".join(
+    f"""
+    SELECT '{rule}' AS rule, count(*) AS row_count, count(*) / nullif((SELECT count(*) FROM clean), 0) AS share,
+           coalesce(sum(total_amount), 0)::DOUBLE AS total_amount
+    FROM clean WHERE {broken}"""
+    for rule, broken in (
+        ("zero_price", "price = 0"),
+        ("zero_quantity", "quantity = 0"),
+        ("full_discount", "discount = 1"),
+        ("discount_above_price", "discount > 1"),
+        ("date_outside_period", "year(order_date) NOT IN (2024, 2025)"),
+        ("no_customer", "customer_id IS NULL"),
+        ("no_transaction_id", "transaction_id IS NULL"),
+    )
+)
+
+CUSTOMER_ID_VARIANTS = """
+SELECT upper(trim(customer_id, ' ')) AS customer_key, first(customer_id ORDER BY n DESC, customer_id) AS usual_id,
+       count(*) AS spellings, sum(n)::BIGINT AS row_count, (sum(n) - max(n))::BIGINT AS stray_rows
+FROM (SELECT customer_id, count(*) AS n FROM raw_transactions WHERE customer_id IS NOT NULL GROUP BY ALL)
+GROUP BY 1
+HAVING count(*) > 1"""
