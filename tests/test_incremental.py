@@ -71,7 +71,7 @@ def test_updating_the_weekly_report(spark, raw, loads, awkward_dir, tmp_path):
 
     report = as_doubles(store.read(feed_loads.WEEKLY_REPORT), "weekly_spending")
     assert_matches_sql(report, feed_sql.INCREMENTAL_WEEKLY_SPENDING, awkward_dir)
-    repeated_load = spark.read.parquet(f"{folder}/weekly_spending/commit={store.commits()[-1]}")
+    repeated_load = spark.read.parquet(f"{folder}/weekly_spending/commit={store.commits()[-1]:010d}-*")
     assert repeated_load.isEmpty()
 
 

@@ -3,7 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of
+from tillflow.sources.filesystem import list_names
 from tillflow.sources.scratch import materialize, shared_folder
 from tillflow.sources.store import Store, Table
 
@@ -33,16 +34,19 @@ def test_appends_replacements_and_deletions(spark, tmp_path, compact_after):
     assert (tmp_path / "current_snapshots").exists() == (compact_after == 2)
 
 
-def test_an_unfinished_commit_is_invisible_and_is_overwritten(spark, tmp_path):
+def test_an_unfinished_commit_stays_invisible(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     commit(store, [("a", 1)])
-    with settings(spark, spark_sql_sources_partitionOverwriteMode="dynamic"):
-        with pytest.raises(InterruptedError), store.commit() as write:
-            write(CURRENT, write(LOG, frame(spark, [("a", 7), ("x", 7)], SCHEMA)))
-            raise InterruptedError
-        assert rows_of(store.read(CURRENT)) == rows_of(store.read(LOG)) == [("a", 1)]
-        commit(store, [("b", 2)])
-    assert rows_of(store.read(CURRENT)) == rows_of(store.read(LOG)) == [("a", 1), ("b", 2)]
+    with pytest.raises(InterruptedError), store.commit() as write:
+        write(CURRENT, write(LOG, frame(spark, [("a", 7), ("x", 7)], SCHEMA)))
+        raise InterruptedError
+    assert rows_of(store.read(CURRENT)) == rows_of(store.read(LOG)) == [("a", 1)]
+
+    files = set(tmp_path.rglob("*.parquet"))
+    with store.commit() as write:
+        write(LOG, frame(spark, [("b", 2)], SCHEMA))
+    assert store.commits() == [0, 1] and files < set(tmp_path.rglob("*.parquet"))
+    assert rows_of(store.read(LOG)) == [("a", 1), ("b", 2)] and rows_of(store.read(CURRENT)) == [("a", 1)]
 
 
 def test_a_finished_commit_cannot_be_rewritten(spark, tmp_path):
@@ -52,6 +56,16 @@ def test_a_finished_commit_cannot_be_rewritten(spark, tmp_path):
         pass
 
 
+def test_listing_a_folder(spark, tmp_path):
+    folder = tmp_path / "a, b"
+    assert list_names(spark, str(folder)) == []
+    folder.mkdir()
+    assert list_names(spark, str(folder)) == []
+    for name in ("1,2", "x y}", "z"):
+        (folder / name).touch()
+    assert sorted(list_names(spark, str(folder))) == ["1,2", "x y}", "z"]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

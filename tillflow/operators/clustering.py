@@ -47,10 +47,10 @@ class ClusterModel:
         """
         # As SQL text, because training rebuilds this expression in every iteration.
         distances = ", ".join(
-            " + ".join(f"(`{name}` - {c!r}D) * (`{name}` - {c!r}D)" for name, c in zip(self.features, centre))
+            " + ".join(f"(`{name}` - {c}D) * (`{name}` - {c}D)" for name, c in zip(self.features, centre))
             for centre in self.centres
         )
-        nearest = (f"if(_distances[{n}] <= _smallest * {_TIE!r}D, {n}, NULL), " for n in range(len(self.centres)))
+        nearest = (f"if(_distances[{n}] <= _smallest * {_TIE}D, {n}, NULL), " for n in range(len(self.centres)))
         assigned = (
             points.withColumn("_distances", F.expr(f"CAST(array({distances}) AS array<double>)"))
             .withColumn("_smallest", F.array_min("_distances"))

@@ -19,9 +19,9 @@ _FIXED_FIELD_BYTES = 16
 def hot_key_condition(rows: DataFrame, *key: str) -> Column | None:
     """A condition that is true on the rows of the hot values of ``key``, null included; none if no value is hot.
 
-    A key is hot if it has at least ``MIN_HOT_ROWS`` rows and more than a quarter of an average shuffle
-    partition; there are never more than ``MAX_HOT_KEYS``. A small job estimates the sizes from a sample:
-    the condition only chooses between two exact routes, and a misjudged key still gets the right result.
+    A key is hot if it has at least ``MIN_HOT_ROWS`` rows, more than a quarter of an average shuffle partition
+    and more than one in ``MAX_HOT_KEYS`` of all rows, which bounds their number. A small job estimates the
+    sizes from a sample: the condition only chooses between two exact routes, so a miss changes no result.
     """
     key_hash = F.xxhash64(*key)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

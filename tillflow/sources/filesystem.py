@@ -18,7 +18,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    return [status.getPath().getName() for status in filesystem.listStatus(location)]
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    if len(paths) == 0:
+        return []
+    # Fetched as one text, "{path,path}": a stream adds an entry per batch, and each would take its own call.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
 
 
 def check_replaceable(spark: SparkSession, folder: str) -> None:

@@ -1,11 +1,12 @@
 """Parquet tables that incremental and streaming jobs change one numbered commit at a time.
 
-A commit writes ``<folder>/<table>/commit=<n>`` for each of its tables and then creates the marker
-``<folder>/_commits/<n>``. Readers only open commits that have a marker, so a job that stops midway
-changes nothing, and its next attempt simply overwrites the unfinished files. A commit holds changed
-rows only; its cost does not grow with the table. One job writes to a folder at a time.
+An attempt at a commit has a name of its own, ``<number>-<token>``. It writes ``<table>/commit=<name>`` for
+each table that it changes and then creates the marker ``_commits/<name>``. Readers only open what has a
+marker, so a job that stops midway changes nothing. A commit holds changed rows only, and no file is ever
+rewritten. One job writes to a folder at a time.
 """
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -38,13 +39,16 @@ class Table:
         return StructType.fromDDL(self.schema).fieldNames()
 
 
+Write = Callable[[Table, DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class Store:
-    """A folder of tables that change together. Every attempt at a commit must write the same tables.
+    """A folder of tables that change together.
 
-    After ``compact_after`` commits a keyed table is rewritten as a snapshot, so that reading it stays
-    cheap. Nothing is ever deleted: commits older than a table's last snapshot are no longer read and
-    can be left to the storage's retention rules.
+    After ``compact_after`` commits a keyed table is written out as a snapshot, so that reading it stays
+    cheap. Nothing is ever deleted: unfinished attempts, and commits older than a table's last snapshot,
+    are no longer read and can be left to the storage's retention rules.
     """
 
     spark: SparkSession
@@ -53,32 +57,31 @@ class Store:
 
     def commits(self) -> list[int]:
         """The numbers of the finished commits, ascending."""
-        return self._markers("_commits")
+        return [_number(name) for name in self._markers("_commits")]
 
     @contextmanager
-    def commit(self, number: int | None = None) -> Iterator[Callable[[Table, DataFrame], DataFrame]]:
+    def commit(self, number: int | None = None) -> Iterator[Write]:
         """Yield ``write(table, rows)``; what it wrote becomes visible at once when the block ends.
 
-        ``write`` returns the rows as read from their new files, for later writes to build on. A nullable
-        column that the rows lack is null.
+        ``write`` returns the rows as read from their new files, for later writes to build on. A column
+        that the rows lack is null.
         """
-        finished = self.commits()
-        if number is None:
-            number = finished[-1] + 1 if finished else 0
-        if finished and number <= finished[-1]:
+        last = max(self.commits(), default=-1)
+        if number is not None and number <= last:
             raise ValueError(f"Commit {number} does not follow the last commit in {self.folder}.")
+        name = _new_name(last + 1 if number is None else number)
         written = []
 
         def write(table: Table, rows: DataFrame) -> DataFrame:
-            self._write(table, rows, f"{table.name}/commit={number}")
+            self._write(table, rows, table.name, name)
             written.append(table)
-            return self._scan(table, table.name, [number]).drop("commit")
+            return self._scan(table, table.name, [name]).drop("commit")
 
         yield write
-        create_marker(self.spark, f"{self.folder}/_commits/{number}")
+        create_marker(self.spark, f"{self.folder}/_commits/{name}")
         for table in written:
-            if table.key and len(finished) >= self.compact_after:
-                self._compact_if_due(table)
+            if table.key and len(self._versions(table)[2]) >= self.compact_after:
+                self._write_snapshot(table, _new_name(_number(name)))
 
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """The table's current rows or, for a keyed table, just those with the key of a row of ``keys``.
@@ -87,16 +90,15 @@ class Store:
         commits alone are sorted, and each holds a key at most once.
         """
 
-        def scan(folder: str, numbers: list[int]) -> DataFrame:
-            rows = self._scan(table, folder, numbers)
+        def scan(folder: str, names: list[str]) -> DataFrame:
+            rows = self._scan(table, folder, names)
             return rows if keys is None else _match(rows, keys.select(*table.key), "left_semi")
 
-        commits = self._commits_of(table)
-        if not table.key or not commits:
-            return scan(table.name, commits).drop("commit")
-        base_folder, base_number = self._base(table, commits)
-        rows = scan(base_folder, [base_number])
-        if later := [number for number in commits if number > base_number]:
+        base_folder, base, later = self._versions(table)
+        if not table.key:
+            return scan(table.name, base + later).drop("commit")
+        rows = scan(base_folder, base)
+        if later:
             changes = scan(table.name, later)
             newest = _newest(changes, table.key) if len(later) > 1 else changes
             rows = _match(rows, changes.select(*table.key), "left_anti").unionByName(newest)
@@ -107,37 +109,43 @@ class Store:
         sums = (F.sum(name).alias(name) for name in table.columns if name not in table.key)
         return changes.unionByName(self.read(table, keys=changes)).groupBy(*table.key).agg(*sums)
 
-    def _commits_of(self, table: Table) -> list[int]:
-        finished = self.commits()
-        folders = set(list_names(self.spark, f"{self.folder}/{table.name}"))
-        return [number for number in finished if f"commit={number}" in folders]
-
-    def _base(self, table: Table, commits: list[int]) -> tuple[str, int]:
-        snapshots = self._markers(f"_snapshots/{table.name}")
-        return (f"{table.name}_snapshots", snapshots[-1]) if snapshots else (table.name, commits[0])
-
-    def _compact_if_due(self, table: Table) -> None:
-        commits = self._commits_of(table)
-        _, base_number = self._base(table, commits)
-        if sum(number > base_number for number in commits) >= self.compact_after:
-            self._write(table, self.read(table), f"{table.name}_snapshots/commit={commits[-1]}")
-            create_marker(self.spark, f"{self.folder}/_snapshots/{table.name}/{commits[-1]}")
-
-    def _markers(self, folder: str) -> list[int]:
-        return sorted(int(name) for name in list_names(self.spark, f"{self.folder}/{folder}") if name.isdigit())
-
-    def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
-        writer = rows.to(StructType.fromDDL(table.schema)).write.mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*table.partition_by)
-        writer.parquet(f"{self.folder}/{folder}")
-
-    def _scan(self, table: Table, folder: str, numbers: list[int]) -> DataFrame:
-        schema = f"{table.schema}, commit bigint"
-        if not numbers:
+    def _versions(self, table: Table) -> tuple[str, list[str], list[str]]:
+        """The folder and the name, if any, of the table's base, and the names of its later commits."""
+        finished = self._markers("_commits")
+        present = set(list_names(self.spark, f"{self.folder}/{table.name}"))
+        names = [name for name in finished if f"commit={name}" in present]
+        if snapshots := self._markers(f"_snapshots/{table.name}"):
+            later = [name for name in names if _number(name) > _number(snapshots[-1])]
+            return f"{table.name}_snapshots", snapshots[-1:], later
+        return table.name, names[:1], names[1:]
+
+    def _write_snapshot(self, table: Table, name: str) -> None:
+        self._write(table, self.read(table), f"{table.name}_snapshots", name)
+        create_marker(self.spark, f"{self.folder}/_snapshots/{table.name}/{name}")
+
+    def _markers(self, folder: str) -> list[str]:
+        return sorted(name for name in list_names(self.spark, f"{self.folder}/{folder}") if name[0].isdigit())
+
+    def _write(self, table: Table, rows: DataFrame, folder: str, name: str) -> None:
+        writer = rows.to(StructType.fromDDL(table.schema)).write.partitionBy(*table.partition_by)
+        writer.parquet(f"{self.folder}/{folder}/commit={name}")
+
+    def _scan(self, table: Table, folder: str, names: list[str]) -> DataFrame:
+        schema = f"{table.schema}, commit string"
+        if not names:
             return literal_frame(self.spark, [], schema)
         root = f"{self.folder}/{folder}"
         reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/commit={number}" for number in numbers)).select(*table.columns, "commit")
+        return reader.parquet(*(f"{root}/commit={name}" for name in names)).select(*table.columns, "commit")
+
+
+def _new_name(number: int) -> str:
+    """Padded, so that names sort like their numbers."""
+    return f"{number:010d}-{uuid.uuid4().hex[:12]}"
+
+
+def _number(name: str) -> int:
+    return int(name.partition("-")[0])
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

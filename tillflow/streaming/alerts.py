@@ -9,9 +9,9 @@ from tillflow.operators.outliers import SUSPECT_MULTIPLIER, above_threshold, sus
 from tillflow.operators.quantiles import attach_statistics
 from tillflow.operators.summaries import estimate_quantile, merge_summaries, summarize
 from tillflow.sources.scratch import cached
-from tillflow.sources.store import Store, Table
+from tillflow.sources.store import Store, Table, Write
 from tillflow.streaming.deduplication import without_redeliveries
-from tillflow.streaming.runner import Write, start_job, start_table
+from tillflow.streaming.runner import start_job, start_table
 
 _DELIVERY = ("delivery_id", "arrived_at", "transaction_id", "customer_id")
 

@@ -10,9 +10,9 @@ from tillflow.operators import cleaning
 from tillflow.operators.feed import DELIVERY_ORDER, WEEK_HOURS, delay_micros, delivery_record, first_deliveries
 from tillflow.schemas import TRANSACTION_FEED
 from tillflow.sources.scratch import cached
-from tillflow.sources.store import Store, Table
+from tillflow.sources.store import Store, Table, Write
 from tillflow.streaming.deduplication import without_redeliveries
-from tillflow.streaming.runner import Write, start_job, start_table
+from tillflow.streaming.runner import start_job, start_table
 
 CLEAN_DELIVERIES = Table(
     "clean",

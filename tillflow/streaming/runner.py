@@ -2,21 +2,29 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.sources.settings import defaults
-from tillflow.sources.store import Store, Table
+from tillflow.sources.settings import defaults, is_single_machine
+from tillflow.sources.store import Store, Table, Write
 
-Write = Callable[[Table, DataFrame], DataFrame]
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_MIN_CLUSTER_PARTITIONS = 200
 
-# State grows with the keys ever seen, so it is kept on disk, and only its changes are checkpointed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State grows with the keys ever seen, so it is kept on disk and only its changes are checkpointed.
+
+    Its partitions are fixed at the first start: one per core, but not few on a cluster that is still growing.
+    """
+    partitions = spark.sparkContext.defaultParallelism
+    if not is_single_machine(spark):
+        partitions = max(partitions, _MIN_CLUSTER_PARTITIONS)
+    return {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
 
 
 def start_batches(
@@ -27,7 +35,7 @@ def start_batches(
     writer = writer.option("checkpointLocation", f"{folder}/_checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts.
-    with defaults(stream.sparkSession, _STATE_SETTINGS):
+    with defaults(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.start()
 
 

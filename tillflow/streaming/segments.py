@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.operators.clustering import ClusterModel, cluster_totals, move_to_means
 from tillflow.operators.segments import FEATURES, customer_features
 from tillflow.sources.literals import literal_frame
-from tillflow.sources.store import Store, Table
-from tillflow.streaming.runner import Write, start_job, start_table
+from tillflow.sources.store import Store, Table, Write
+from tillflow.streaming.runner import start_job, start_table
 
 SEGMENTS = Table(
     "segments", "customer_id string, total_orders bigint, total_spent decimal(22,2), cluster int", key=("customer_id",)
