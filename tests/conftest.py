@@ -1,9 +1,7 @@
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import start_session, write_dataset
-from tillflow.operators import skew
-from tillflow.sources import delivered_files
+from tests.support import low_thresholds, start_session, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -28,10 +26,6 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def large_data_routes(monkeypatch):
-    """Send even tiny inputs down the routes meant for hot keys, oversized lookups and large files."""
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 20)
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(delivered_files, "LARGE_FILE_BYTES", 1_500)
-    monkeypatch.setattr(delivered_files, "LINES_PER_BLOCK", 7)
+def large_data_routes():
+    with low_thresholds():
+        yield

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillflow.operators import skew
 from tillflow.schemas import DATASET_TABLES
+from tillflow.sources import delivered_files
 
 # Thousands of tiny jobs: a small young heap and the quick compiler serve them best.
 _SMALL_JOBS_JVM = "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
@@ -57,6 +60,16 @@ def settings(spark: SparkSession, **values: str) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def low_thresholds() -> Iterator[None]:
+    """Send even tiny inputs down the routes meant for hot keys, oversized lookups and large files."""
+    with (
+        patch.multiple(skew, SAMPLE_FRACTION=1.0, MIN_HOT_ROWS=20, BROADCAST_BYTES=0),
+        patch.multiple(delivered_files, LARGE_FILE_BYTES=1_500, LINES_PER_BLOCK=7),
+    ):
+        yield
+
+
 def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)

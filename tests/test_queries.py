@@ -1,10 +1,11 @@
 """Every query that SQL can state is compared with DuckDB, and every query's plan is checked."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, executed_plan, sample_dataset, settings
+from tests.support import assert_matches_sql, executed_plan, low_thresholds, sample_dataset, settings
 from tillflow.queries.catalog import all_queries, sql_for
 
 QUERIES = all_queries()
@@ -13,27 +14,51 @@ WITH_SQL = [name for name, query in QUERIES.items() if sql_for(query)]
 UNWANTED_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow|ExistingRDD")
 
 
+def check_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Check the queries of the selected tests that use the calling fixture, a few at a time to save waiting."""
+
+    def check(name: str) -> None:
+        result, sql = QUERIES[name](spark, data_dir), sql_for(QUERIES[name])
+        assert not UNWANTED_STEPS.search(executed_plan(result))
+        if sql:
+            assert_matches_sql(result, sql, data_dir)
+        else:
+            assert result.collect() == []
+
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, name) for name in (item.callspec.params["name"] for item in selected)}
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark):
+    return check_selected(request, spark, sample_dataset("sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_dir):
+    with low_thresholds(), settings(spark, spark_sql_session_timeZone="America/New_York"):
+        return check_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return check_selected(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_data(spark, name):
-    data_dir = sample_dataset("sf0.001")
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_for(QUERIES[name]), data_dir)
+def test_sample_data(on_sample_data, name):
+    on_sample_data[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_rows_on_the_large_data_routes_in_another_time_zone(spark, awkward_dir, large_data_routes, name):
-    with settings(spark, spark_sql_session_timeZone="America/New_York"):
-        result = QUERIES[name](spark, awkward_dir)
-        assert not UNWANTED_STEPS.search(executed_plan(result))
-        assert_matches_sql(result, sql_for(QUERIES[name]), awkward_dir)
+def test_awkward_rows_on_the_large_data_routes_in_another_time_zone(on_awkward_rows, name):
+    on_awkward_rows[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result, sql = QUERIES[name](spark, empty_dir), sql_for(QUERIES[name])
-    if sql:
-        assert_matches_sql(result, sql, empty_dir)
-    else:
-        assert result.collect() == []
+def test_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
 
 
 def test_every_query_says_what_it_returns():
@@ -55,3 +80,10 @@ def test_leaders_are_picked_before_the_shuffle(spark, awkward_dir, name):
 
 def test_a_filter_does_not_parse_fields_a_second_time(spark, awkward_dir):
     assert executed_plan(QUERIES["strict_valid"](spark, awkward_dir)).count("as decimal(12,2)") == 1
+
+
+@pytest.mark.parametrize("spoiled", ["SELECT * FROM ({}) OFFSET 1", "SELECT * REPLACE (week + 1 AS week) FROM ({})"])
+def test_the_comparison_notices_a_wrong_result(spark, awkward_dir, spoiled):
+    query = QUERIES["weekly_spending"]
+    with pytest.raises(AssertionError):
+        assert_matches_sql(query(spark, awkward_dir), spoiled.format(sql_for(query)), awkward_dir)
