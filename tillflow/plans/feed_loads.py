@@ -6,7 +6,10 @@ by arrival time and then by id, than the stored one, so loads may be cut anywher
 be applied twice. Each load is one commit of changed rows: stopped midway, it changes nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from operator import gt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import net_amount
@@ -14,7 +17,8 @@ from tillflow.operators import cleaning
 from tillflow.operators.feed import DELIVERY_ORDER, latest_deliveries
 from tillflow.operators.skew import lookup_join
 from tillflow.schemas import RAW_TRANSACTIONS, TRANSACTION_FEED
-from tillflow.sources.store import Store, Table
+from tillflow.sources.scratch import cached
+from tillflow.sources.store import Store, Table, Write
 
 EXPORTED = Table("exported", RAW_TRANSACTIONS)
 DELIVERED = Table("delivered", TRANSACTION_FEED, key=("transaction_id",))
@@ -50,7 +54,7 @@ def merge_deliveries(load: DataFrame, folder: str) -> None:
     """Let each transaction's latest delivery replace all its stored rows; those without an id are set aside."""
     store = _started(load.sparkSession, folder)
     with store.commit() as write:
-        write(DELIVERED, _winners(load, store.read(DELIVERED)))
+        write_winners(latest_deliveries(load), store, DELIVERED, write)
         write(UNIDENTIFIED, load.where(F.col("transaction_id").isNull()).distinct())
 
 
@@ -75,7 +79,7 @@ def update_weekly_report(load: DataFrame, folder: str) -> None:
     """Withdraw what the load's transactions added so far and add what they add now; other groups are untouched."""
     store = _started(load.sparkSession, folder)
     with store.commit() as write:
-        new = write(DELIVERED_CONTRIBUTIONS, _winners(_contributions(load), store.read(DELIVERED_CONTRIBUTIONS)))
+        new = write_winners(latest_deliveries(_contributions(load)), store, DELIVERED_CONTRIBUTIONS, write)
         first_delivered = new.where("is_first").select("transaction_id")
         exported = lookup_join(store.read(EXPORTED_CONTRIBUTIONS), first_delivered, "transaction_id", "left_semi")
         old = exported.unionByName(store.read(DELIVERED_CONTRIBUTIONS, keys=new), allowMissingColumns=True)
@@ -83,6 +87,22 @@ def update_weekly_report(load: DataFrame, folder: str) -> None:
         write(WEEKLY_REPORT, store.add_to(WEEKLY_REPORT, changes))
 
 
+def write_winners(
+    candidates: DataFrame, store: Store, table: Table, write: Write, beats: Callable[[Column, Column], Column] = gt
+) -> DataFrame:
+    """Write the candidates, one per transaction, whose place in the delivery order ``beats`` the stored one's.
+
+    A table with a column ``is_first`` also records which of them had no stored delivery.
+    """
+    order = F.struct(*DELIVERY_ORDER)
+    with cached(candidates):
+        # Counting shows the planner their size. If they are few, the stored table is filtered, not shuffled.
+        candidates.count()
+        stored = store.read(table, keys=candidates).select("transaction_id", order.alias("stored"))
+        compared = candidates.join(stored, "transaction_id", "left").withColumn("is_first", F.col("stored").isNull())
+        return write(table, compared.where(F.col("is_first") | beats(order, F.col("stored"))))
+
+
 def _started(spark: SparkSession, folder: str) -> Store:
     store = Store(spark, folder)
     if not store.commits():
@@ -90,17 +110,6 @@ def _started(spark: SparkSession, folder: str) -> Store:
     return store
 
 
-def _winners(load: DataFrame, stored: DataFrame) -> DataFrame:
-    """The load's latest deliveries that are later than the stored one; ``is_first`` says that there is none."""
-    return (
-        latest_deliveries(load)
-        .join(stored.select("transaction_id", F.struct(*DELIVERY_ORDER).alias("stored")), "transaction_id", "left")
-        .withColumn("is_first", F.col("stored").isNull())
-        .where(F.col("is_first") | (F.struct(*DELIVERY_ORDER) > F.col("stored")))
-        .drop("stored")
-    )
-
-
 def _contributions(rows: DataFrame) -> DataFrame:
     is_valid = cleaning.all_present(*cleaning.CHECKED_FIELDS)
     return cleaning.type_strictly(rows).select(

@@ -1,5 +1,7 @@
 """Continuous jobs on the transaction feed: validation, current versions, quality and daily totals."""
 
+from operator import lt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.functions.money import ratio
 from tillflow.functions.periods import MICROS_PER_HOUR, hour_start
 from tillflow.operators import cleaning
-from tillflow.operators.feed import DELIVERY_ORDER, WEEK_HOURS, delay_micros, delivery_record, first_deliveries
+from tillflow.operators.feed import WEEK_HOURS, delay_micros, delivery_record, first_deliveries
+from tillflow.plans.feed_loads import write_winners
 from tillflow.schemas import TRANSACTION_FEED
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Store, Table, Write
@@ -109,9 +112,7 @@ def start_on_time_daily_spending(
     judged = valid.withColumn("is_late", delay_micros() > late_after_hours * MICROS_PER_HOUR)
 
     def apply(batch: DataFrame, store: Store, write: Write) -> None:
-        stored = store.read(FIRST_DELIVERIES).select("transaction_id", F.struct(*DELIVERY_ORDER).alias("stored_order"))
-        earlier = F.col("stored_order").isNull() | (F.struct(*DELIVERY_ORDER) < F.col("stored_order"))
-        new = write(FIRST_DELIVERIES, first_deliveries(batch).join(stored, "transaction_id", "left").where(earlier))
+        new = write_winners(first_deliveries(batch), store, FIRST_DELIVERIES, write, beats=lt)
         old = store.read(FIRST_DELIVERIES, keys=new)
 
         no_longer_late = new.where(~F.col("is_late")).join(old.where("is_late"), "transaction_id", "left_semi")
