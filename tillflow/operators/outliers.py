@@ -133,12 +133,18 @@ def product_price_outliers(rows: DataFrame, multiplier: float = SUSPECT_MULTIPLI
 
 
 def monthly_suspect_rates(rows: DataFrame, multiplier: float = SUSPECT_MULTIPLIER) -> DataFrame:
-    """Per calendar month: its median, and its suspects under that median and under the all-time one."""
-    amount = F.col("total_amount")
+    """Per calendar month: its median, and its suspects under that median and under the all-time one.
+
+    All the medians share their two passes, and are written to a scratch table before the rows are counted.
+    """
+    month, amount = F.col("month"), F.col("total_amount")
     amounts = rows.select(month_start("order_date").alias("month"), amount)
+    # Each amount counts for its month, if it has one, and for the null month, which stands for all time.
+    scoped = amounts.withColumn("month", F.explode(F.array_distinct(F.array(month, F.lit(None)))))
+    medians = materialize(exact_quantiles(scoped, "total_amount", {"month_median": HALF}, by=["month"]), "medians")
+    overall = medians.where(month.isNull()).select(_times(multiplier, "month_median").alias("threshold"))
     # The calendar limits the number of months, so their medians can be broadcast.
-    medians = exact_quantiles(amounts, "total_amount", {"month_median": HALF}, by=["month"])
-    judged = attach_statistics(amounts.join(F.broadcast(medians), "month"), suspect_threshold(amounts, multiplier))
+    judged = attach_statistics(amounts.join(F.broadcast(medians), "month"), overall)
     months = judged.groupBy("month").agg(
         F.count(amount).alias("amount_count"),
         F.max("month_median").alias("month_median"),
