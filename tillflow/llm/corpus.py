@@ -1,22 +1,33 @@
 """The tables of a corpus, and the expressions that all operators build on."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.sources.scratch import materialize
+from tillflow.sources.settings import defaults
+
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
 }
 
+_DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of a corpus's tables, stored as ``<name>.parquet``, with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """``materialize`` one step of a long job, and free the disk of its shuffles, which nothing needs afterwards."""
+    with defaults(rows.sparkSession, _DISCARD_SHUFFLES):
+        return materialize(rows, label)
+
+
 def text() -> Column:
     """The document's text; empty for null."""
     return F.coalesce(F.col("text"), F.lit(""))
@@ -52,6 +63,20 @@ def attach(rows: DataFrame, key: Column, lookup: DataFrame) -> DataFrame:
     return joined.withColumns({name: F.col(found)[name] for name in added}).drop(on, found)
 
 
+def update_rows(docs: DataFrame, step: Callable[[DataFrame], DataFrame], changing: Sequence[str] = ()) -> DataFrame:
+    """Let ``step`` drop rows and alter the ``changing`` columns, and return exactly the columns of ``docs``.
+
+    The step sees ``doc_id``, ``text`` and those columns. The others ride along in a struct, where no column that
+    an operator adds can replace them.
+    """
+    names = [name for name in changing if name in docs.columns]
+    exposed = [name if name in docs.columns else F.lit(None).alias(name) for name in {"doc_id", "text", *changing}]
+    hidden = [name for name in docs.columns if name not in ("doc_id", "text", *names)]
+    others = F.struct(F.lit(True), *(F.col("`{}`".format(name.replace("`", "``"))) for name in hidden))
+    result = step(docs.select(*exposed, others.alias("other_columns")))
+    return result.select(*(F.col("other_columns")[name].alias(name) if name in hidden else name for name in docs.columns))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, even if ``body`` uses it for every array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -5,18 +5,57 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.corpus import read_table, text_bytes
 from tillflow.llm.decontamination import find_contamination
+from tillflow.llm.line_quality import fit_line_quality, score_quality
+from tillflow.llm.near_duplicates import near_duplicate_groups
 from tillflow.llm.packing import pack_documents
 from tillflow.llm.quality_rules import judge_documents
+from tillflow.llm.repeats import remove_repeats
 from tillflow.llm.secret_scan import BASE_RULES, find_secrets
 from tillflow.llm.sharding import assign_shards
 from tillflow.llm.token_files import read_token_files, write_token_files
 from tillflow.llm.tokenization import SharedTokenizer, tokenizer_path
+from tillflow.llm.toxicity import fit_toxicity, score_toxicity
+from tillflow.llm.training import Holdout
 from tillflow.sources.scratch import scratch_folder
 
 STORAGE_TOKENIZER, STORAGE_END_ID = "word_bpe_49k.json", 2
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 SEQUENCE_TOKENS = 1024
 SHARDS = 40
+TOXICITY_HOLDOUT = Holdout(folds=5, remainder=0)
+QUALITY_HOLDOUT = Holdout(folds=3, remainder=1)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the ``held_out`` fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, TOXICITY_HOLDOUT.training_labels(read_table(spark, data_dir, "labels"), "toxic"))
+    held_out = TOXICITY_HOLDOUT.is_held_out().alias("held_out")
+    return score_toxicity(docs, model).select("doc_id", held_out, "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of the ``held_out`` third."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_line_quality(docs, QUALITY_HOLDOUT.training_labels(read_table(spark, data_dir, "labels"), "quality"))
+    held_out, bad_lines = QUALITY_HOLDOUT.is_held_out().alias("held_out"), F.size("bad_lines").alias("n_bad_lines")
+    return score_quality(docs, model).select("doc_id", held_out, "score", "predicted", "good_share", bad_lines)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much lies in 400 bytes that occur twice in the corpus, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
