@@ -71,7 +71,7 @@ def describe_lines(texts: pa.Array) -> Lines:
         columns.append(first_value + np.searchsorted(edges, measures[name][kept], "right"))
         first_value += len(edges) + 1
     chains = Chains(np.stack(columns, axis=1).astype(np.uint8), np.searchsorted(kept, first_lines), N_VALUES)
-    return Lines(chains, kept - first_lines[owners[kept]], np.maximum(lengths[kept], 1))
+    return Lines(chains, kept - first_lines[owners[kept]], np.where(measures["words"] > 0, lengths, 1)[kept])
 
 
 def _measures(data: np.ndarray, line_ends: np.ndarray, owners: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
