@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support import frame, rows_of
-from tillflow.operators import cleaning
+from tillflow.operators import cleaning, quality
 from tillflow.schemas import RAW_TRANSACTIONS
 
 SOUND = {
@@ -79,3 +79,9 @@ def test_nan_and_nulls_in_extra_columns_make_a_row_incomplete(spark):
     values = [(1, 0.5, "a"), (2, float("nan"), "a"), (3, 0.5, None)]
     rows = frame(spark, values, "case int, weight double, `till.no` string")
     assert cases(cleaning.drop_incomplete(rows)) == {1}
+
+
+def test_customer_ids_that_differ_in_any_padding_are_variants(spark):
+    ids = ["STD_1", "STD_1", "STD_1\t", "\r\nstd_1 ", "\x0bSTD_1\x0c", "STD_1\xa0", "STD_2"]
+    variants = quality.customer_id_variants(frame(spark, [(value,) for value in ids], "customer_id string"))
+    assert rows_of(variants) == [("STD_1", "STD_1", 4, 5, 3)]

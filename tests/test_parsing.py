@@ -44,6 +44,14 @@ INTEGERS = {
     " 4 ": (None, 4),
     "25e-1": (None, 2),
     "1e10": (None, None),
+    "2." + "9" * 29: (2, 2),
+    "-0.0" + "9" * 40 + "E+3": (None, -99),
+    "0.0002147483647999e13": (None, 2147483647),
+    "-21474836.489e2": (None, -2147483648),
+    "12e2": (None, 1200),
+    "0e99999999999": (None, 0),
+    "5e-99999999999": (None, 0),
+    "5e99999999999": (None, None),
     "NaN": (None, 0),
     " NaN\t": (None, 0),
     **dict.fromkeys(["", "nan", "two", "2 pcs"], (None, None)),

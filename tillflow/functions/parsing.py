@@ -14,12 +14,13 @@ UNSIGNED_NUMBER = r"\A\d+(?:\.\d*)?\z"
 SIGNED_INTEGER = r"\A\s*[+-]?\d+\s*\z"
 SIGNED_NUMBER = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 NOT_A_NUMBER = r"\A\s*NaN\s*\z"
+_NUMBER_PARTS = r"\A\s*[+-]?(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
 _SECONDS_PER_DAY = 86_400
-_WIDEST_INTEGER = DecimalType(38, 28)
+_INTEGER_DIGITS = 10
 _NEGLIGIBLE = 1e-38
 
 
@@ -50,10 +51,20 @@ def lenient_integer(text: Column, nan_value: int | None = 0) -> Column:
     return (
         F.when(text.rlike(SIGNED_INTEGER), text.try_cast("int"))
         .when(text.rlike(NOT_A_NUMBER), F.lit(nan_value).cast("int"))
-        .otherwise(lenient_decimal(text, _WIDEST_INTEGER).try_cast("int"))
+        .when(text.rlike(SIGNED_NUMBER), _whole_part(text).try_cast("int"))
     )
 
 
+def _whole_part(number: Column) -> Column:
+    """The sign and the digits before the point, allowing for an exponent; null if they are too many for an int."""
+    whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, group) for group in (1, 2, 3))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    places = F.length(digits) - F.length(fraction) + F.when(exponent == "", 0).otherwise(exponent.try_cast("double"))
+    sign = F.when(F.regexp_like(number, F.lit(r"\A\s*-")), "-").otherwise("")
+    too_small = (digits == "") | (places <= 0)
+    return F.when(too_small, "0").when(places <= _INTEGER_DIGITS, F.concat(sign, F.rpad(digits, places.cast("int"), "0")))
+
+
 def utc_timestamp(text: Column) -> Column:
     """The instant of a ``yyyy-MM-dd`` date with an optional time and offset.
 

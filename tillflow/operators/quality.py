@@ -1,5 +1,6 @@
 """What is wrong with raw transactions, and how often, including what the cleaning rules let through."""
 
+import string
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -110,12 +111,12 @@ def implausible_values(clean: DataFrame, first_day: date, last_day: date) -> Dat
 def customer_id_variants(raw: DataFrame) -> DataFrame:
     """The customers whose id is spelled in several ways, which every report counts as different customers.
 
-    Ids are taken to be the same if they differ only in case or outer spaces. ``usual_id`` is the commonest
-    spelling, ties to the smallest, and ``stray_rows`` counts the rows under any other.
+    Ids are taken to be the same if they differ only in case or outer ASCII white space. ``usual_id`` is the
+    commonest spelling, ties to the smallest, and ``stray_rows`` counts the rows under any other.
     """
     spellings = raw.where(F.col("customer_id").isNotNull()).groupBy("customer_id").count()
     return (
-        spellings.groupBy(F.upper(F.trim("customer_id")).alias("customer_key"))
+        spellings.groupBy(F.upper(F.btrim("customer_id", F.lit(string.whitespace))).alias("customer_key"))
         .agg(
             F.min(F.struct(-F.col("count"), "customer_id"))["customer_id"].alias("usual_id"),
             F.count("*").alias("spellings"),

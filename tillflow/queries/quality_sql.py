@@ -52,7 +52,8 @@ IMPLAUSIBLE_VALUES = f"WITH clean AS MATERIALIZED (SELECT * FROM {STRICT_ROWS} W
 )
 
 CUSTOMER_ID_VARIANTS = """
-SELECT upper(trim(customer_id, ' ')) AS customer_key, first(customer_id ORDER BY n DESC, customer_id) AS usual_id,
+SELECT upper(trim(customer_id, E' \\t\\n\\r\\f' || chr(11))) AS customer_key,
+       first(customer_id ORDER BY n DESC, customer_id) AS usual_id,
        count(*) AS spellings, sum(n)::BIGINT AS row_count, (sum(n) - max(n))::BIGINT AS stray_rows
 FROM (SELECT customer_id, count(*) AS n FROM raw_transactions WHERE customer_id IS NOT NULL GROUP BY ALL)
 GROUP BY 1
