@@ -4,8 +4,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import frame, rows_of
-from tillflow.sources.filesystem import list_names
-from tillflow.sources.scratch import materialize, shared_folder
+from tillflow.sources.filesystem import exists, list_names
+from tillflow.sources.scratch import materialize, scratch_scope, shared_folder
 from tillflow.sources.store import Store, Table
 
 SCHEMA = "key string, value int"
@@ -13,6 +13,10 @@ LOG = Table("log", SCHEMA, partition_by=("value",))
 CURRENT = Table("current", SCHEMA, key=("key",), live="value > 0")
 
 
+def runs_read(rows) -> set[str]:
+    return {file.split("commit=")[1].split("/")[0] for file in rows.inputFiles()}
+
+
 def commit(store: Store, rows: list[tuple]) -> None:
     with store.commit() as write:
         write(CURRENT, write(LOG, frame(store.spark, rows, SCHEMA)))
@@ -31,7 +35,27 @@ def test_appends_replacements_and_deletions(spark, tmp_path, compact_after):
     assert store.read(LOG).count() == sum(map(len, loads))
     keys = frame(spark, [("b",), ("c",), (None,)], "key string")
     assert rows_of(store.read(CURRENT, keys)) == [("b", 4), (None, 3)]
-    assert (tmp_path / "current_snapshots").exists() == (compact_after == 2)
+    assert len(runs_read(store.read(CURRENT))) == (2 if compact_after == 2 else len(loads))
+
+
+def test_the_runs_to_read_stay_few_and_old_rows_are_seldom_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillflow.sources.store._COMMITS_PER_FOLDER", 30)
+    store, log = Store(spark, str(tmp_path)), Table("log", "id bigint")
+    for number in range(100):
+        with store.commit() as write:
+            write(log, spark.range(number, number + 1, numPartitions=1))
+    assert len(runs_read(store.read(log))) == 1 + 4 + 4
+    assert sorted(row.id for row in store.read(log).collect()) == store.commits() == list(range(100))
+    assert store.last_commit() == 99 and spark.read.parquet(str(tmp_path / "log")).count() < 3 * 100
+
+
+def test_a_bucketed_table_leaves_nothing_in_the_catalog(spark, tmp_path):
+    store, table = Store(spark, str(tmp_path / "it's here")), Table("once", SCHEMA, bucket_by="key")
+    with store.commit() as write:
+        write(table, frame(spark, [("a", 1), (None, 2)], SCHEMA))
+    assert rows_of(store.read(table)) == [("a", 1), (None, 2)] and spark.sql("SHOW TABLES").isEmpty()
+    with pytest.raises(ValueError, match="written already"), store.commit() as write:
+        write(table, store.read(table))
 
 
 def test_an_unfinished_commit_stays_invisible(spark, tmp_path):
@@ -71,6 +95,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_releases_only_its_own_scratch_tables(spark):
+    before = materialize(spark.range(3), "before")
+    with scratch_scope(spark):
+        inside = materialize(spark.range(3), "inside")
+        assert inside.count() == 3
+    after = materialize(spark.range(3), "after")
+    assert not any(exists(spark, file) for file in inside.inputFiles())
+    assert before.count() == after.count() == 3
+
+
 def session_without_shared_folder(master: str):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={}, sparkContext=context)

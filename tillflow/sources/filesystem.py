@@ -1,5 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -8,10 +11,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path as a URI that names its file system."""
+def qualified(spark: SparkSession, path: str, escaped: bool = True) -> str:
+    """The absolute path with the name of its file system: as a URI, or as Spark spells paths."""
     filesystem, location = _locate(spark, path)
-    return filesystem.makeQualified(location).toUri().toASCIIString()
+    location = filesystem.makeQualified(location)
+    return location.toUri().toASCIIString() if escaped else location.toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -50,6 +54,32 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, and the folders above it. Fails if the file is already there."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[None]:
+    """Create a new folder that is removed when the block ends."""
+    create_temporary_folder(spark, path)
+    try:
+        yield
+    finally:
+        filesystem, location = _locate(spark, path)
+        filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)
+
+
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed when the application ends."""
     filesystem, location = _locate(spark, path)

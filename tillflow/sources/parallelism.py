@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 _CONCURRENT_JOBS = 4
 _BYTES_WORTH_A_TASK = 500_000
+_UNKNOWN_BYTES = 1 << 56
+
+
+def estimated_bytes(rows: DataFrame) -> int | None:
+    """The planner's idea of the rows' size, which for a plain scan is that of its files; none if it has no idea."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size if size < _UNKNOWN_BYTES else None
 
 
 def spread(scan: DataFrame, tasks_per_core: int = 1) -> DataFrame:
     """Deal out the rows of a plain file scan that has too few partitions; a large one is left as it is."""
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = estimated_bytes(scan) or 0
     wanted = min(scan.sparkSession.sparkContext.defaultParallelism * tasks_per_core, size // _BYTES_WORTH_A_TASK)
     return scan.repartition(wanted) if scan.rdd.getNumPartitions() < wanted else scan
 

@@ -4,17 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.sources.filesystem import check_replaceable, create_temporary_folder
-from tillflow.sources.settings import defaults, is_single_machine
+from tillflow.sources.filesystem import check_replaceable, create_temporary_folder, temporary_folder
+from tillflow.sources.settings import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Looking for dictionaries in mostly unique text costs more than parsing it did, and saves little.
-_SHORT_LIVED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,12 +32,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder. It is removed when the application ends."""
-    path = f"{shared_folder(spark)}/tillflow-{label}-{uuid.uuid4().hex}"
-    create_temporary_folder(spark, path)
+    """A new, empty folder in the shared folder. It is removed with its ``scratch_scope``, or else the application."""
+    path = _new_path(spark, label)
+    if _scope.get() is None:
+        create_temporary_folder(spark, path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch tables that this thread made in it. Write results elsewhere first."""
+    path = _new_path(spark, "scope")
+    with temporary_folder(spark, path):
+        outer = _scope.set(path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def _new_path(spark: SparkSession, label: str) -> str:
+    return f"{_scope.get() or shared_folder(spark)}/tillflow-{label}-{uuid.uuid4().hex}"
+
+
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return its rows as read from there."""
     check_replaceable(rows.sparkSession, path)
@@ -55,10 +72,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several actions use them. Lost blocks are recomputed."""
-    with defaults(rows.sparkSession, _SHORT_LIVED_CACHE):
-        rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            yield rows
-        finally:
-            rows.unpersist()
+    """Keep a load or a micro-batch on the executors while several actions use it. Lost blocks are recomputed."""
+    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,11 +1,12 @@
 """Parquet tables that incremental and streaming jobs change one numbered commit at a time.
 
-An attempt at a commit has a name of its own, ``<number>-<token>``. It writes ``<table>/commit=<name>`` for
-each table that it changes and then creates the marker ``_commits/<name>``. Readers only open what has a
-marker, so a job that stops midway changes nothing. A commit holds changed rows only, and no file is ever
-rewritten. One job writes to a folder at a time.
+An attempt at a commit has a name of its own, ``<number>-<token>``. It writes a *run*, ``<table>/commit=<name>``,
+for each table that it changes, then a list of every table's current runs, and last an empty marker. Readers follow
+the newest marker, so a job that stops midway changes nothing. A commit holds changed rows only, and no file is
+ever rewritten. One job writes to a folder at a time.
 """
 
+import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -16,8 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.sources.filesystem import create_marker, list_names
+from tillflow.sources.buckets import read_bucketed, write_bucketed
+from tillflow.sources.filesystem import create_marker, list_names, read_text, write_text
 from tillflow.sources.literals import literal_frame
+from tillflow.sources.pruning import may_match
+
+_COMMITS_PER_FOLDER = 1_000
 
 
 @dataclass(frozen=True)
@@ -25,7 +30,9 @@ class Table:
     """The layout of a stored table.
 
     Without a ``key``, commits append. With one, a commit holds each key at most once: its row replaces
-    the earlier one or, if it fails the SQL condition ``live``, deletes it.
+    the earlier one or, if it fails the SQL condition ``live``, deletes it. Files are sorted by the key, or
+    else by ``sort_by``, so that a lookup skips most of them. A table with ``bucket_by`` is written once, and
+    joins on that column do not shuffle it.
     """
 
     name: str
@@ -33,6 +40,8 @@ class Table:
     key: tuple[str, ...] = ()
     live: str = "true"
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -46,95 +55,130 @@ Write = Callable[[Table, DataFrame], DataFrame]
 class Store:
     """A folder of tables that change together.
 
-    After ``compact_after`` commits a keyed table is written out as a snapshot, so that reading it stays
-    cheap. Nothing is ever deleted: unfinished attempts, and commits older than a table's last snapshot,
-    are no longer read and can be left to the storage's retention rules.
+    When a table ends in ``compact_after`` runs of one level, they are merged into one run of the next. So the
+    runs to read, and the times that a row is rewritten, both grow with the logarithm of the commits. Nothing is
+    ever deleted: unfinished attempts and merged runs are no longer read and can be left to retention rules.
     """
 
     spark: SparkSession
     folder: str
-    compact_after: int = 16
+    compact_after: int = 8
 
     def commits(self) -> list[int]:
-        """The numbers of the finished commits, ascending."""
-        return [_number(name) for name in self._markers("_commits")]
+        """The numbers of all finished commits, ascending."""
+        return [_number(name) for folder in self._marker_folders() for name in self._markers(folder)]
+
+    def last_commit(self) -> int | None:
+        """The number of the newest finished commit, found without listing the others."""
+        return self._state()["number"]
+
+    def owner(self) -> str | None:
+        """The ``owner`` that the newest commit named."""
+        return self._state()["owner"]
 
     @contextmanager
-    def commit(self, number: int | None = None) -> Iterator[Write]:
+    def commit(self, number: int | None = None, owner: str | None = None) -> Iterator[Write]:
         """Yield ``write(table, rows)``; what it wrote becomes visible at once when the block ends.
 
         ``write`` returns the rows as read from their new files, for later writes to build on. A column
         that the rows lack is null.
         """
-        last = max(self.commits(), default=-1)
+        state = self._state()
+        last = -1 if state["number"] is None else state["number"]
         if number is not None and number <= last:
             raise ValueError(f"Commit {number} does not follow the last commit in {self.folder}.")
         name = _new_name(last + 1 if number is None else number)
-        written = []
+        runs, written = state["runs"], []
 
         def write(table: Table, rows: DataFrame) -> DataFrame:
-            self._write(table, rows, table.name, name)
+            if table.bucket_by and table.name in runs:
+                raise ValueError(f"The bucketed table {table.name} has been written already.")
+            self._write(table, rows, name)
             written.append(table)
-            return self._scan(table, table.name, [name]).drop("commit")
+            return self._scan(table, [name]).drop("commit")
 
         yield write
-        create_marker(self.spark, f"{self.folder}/_commits/{name}")
         for table in written:
-            if table.key and len(self._versions(table)[2]) >= self.compact_after:
-                self._write_snapshot(table, _new_name(_number(name)))
+            runs[table.name] = self._compacted(table, [*runs.get(table.name, []), (name, 0)])
+        write_text(self.spark, f"{self.folder}/_runs/{name}.json", json.dumps({"owner": owner, "runs": runs}))
+        create_marker(self.spark, f"{self.folder}/_commits/{_number(name) // _COMMITS_PER_FOLDER:07d}/{name}")
 
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """The table's current rows or, for a keyed table, just those with the key of a row of ``keys``.
 
-        The base, which is the table's first commit or its last snapshot, is only filtered. The later
-        commits alone are sorted, and each holds a key at most once.
+        ``keys`` is read twice: a small job first derives a filter from it that reaches the files.
         """
+        names = self._run_names(table)
+        return self._merged(table, names, keys if names else None).where(table.live).drop("commit")
 
-        def scan(folder: str, names: list[str]) -> DataFrame:
-            rows = self._scan(table, folder, names)
-            return rows if keys is None else _match(rows, keys.select(*table.key), "left_semi")
-
-        base_folder, base, later = self._versions(table)
-        if not table.key:
-            return scan(table.name, base + later).drop("commit")
-        rows = scan(base_folder, base)
-        if later:
-            changes = scan(table.name, later)
-            newest = _newest(changes, table.key) if len(later) > 1 else changes
-            rows = _match(rows, changes.select(*table.key), "left_anti").unionByName(newest)
-        return rows.where(table.live).drop("commit")
+    def written_keys(self, table: Table) -> DataFrame:
+        """Every key that a keyed table holds or has held, some of them several times. This takes no shuffle."""
+        return self._scan(table, self._run_names(table)).select(*table.key)
 
     def add_to(self, table: Table, changes: DataFrame) -> DataFrame:
         """The rows to write to a keyed table of sums: for each key in ``changes``, the stored sums plus the changes."""
         sums = (F.sum(name).alias(name) for name in table.columns if name not in table.key)
         return changes.unionByName(self.read(table, keys=changes)).groupBy(*table.key).agg(*sums)
 
-    def _versions(self, table: Table) -> tuple[str, list[str], list[str]]:
-        """The folder and the name, if any, of the table's base, and the names of its later commits."""
-        finished = self._markers("_commits")
-        present = set(list_names(self.spark, f"{self.folder}/{table.name}"))
-        names = [name for name in finished if f"commit={name}" in present]
-        if snapshots := self._markers(f"_snapshots/{table.name}"):
-            later = [name for name in names if _number(name) > _number(snapshots[-1])]
-            return f"{table.name}_snapshots", snapshots[-1:], later
-        return table.name, names[:1], names[1:]
+    def _merged(self, table: Table, names: list[str], keys: DataFrame | None = None) -> DataFrame:
+        """The rows of some runs; of a keyed table, each key's newest. The oldest and largest run is only filtered."""
+        wanted = F.lit(True) if keys is None else may_match(keys, table.key[0])
 
-    def _write_snapshot(self, table: Table, name: str) -> None:
-        self._write(table, self.read(table), f"{table.name}_snapshots", name)
-        create_marker(self.spark, f"{self.folder}/_snapshots/{table.name}/{name}")
-
-    def _markers(self, folder: str) -> list[str]:
-        return sorted(name for name in list_names(self.spark, f"{self.folder}/{folder}") if name[0].isdigit())
+        def scan(chosen: list[str]) -> DataFrame:
+            rows = self._scan(table, chosen).where(wanted)
+            return rows if keys is None else _match(rows, keys.select(*table.key), "left_semi")
 
-    def _write(self, table: Table, rows: DataFrame, folder: str, name: str) -> None:
-        writer = rows.to(StructType.fromDDL(table.schema)).write.partitionBy(*table.partition_by)
-        writer.parquet(f"{self.folder}/{folder}/commit={name}")
+        if not table.key or len(names) < 2:
+            return scan(names)
+        changes = scan(names[1:])
+        newest = _newest(changes, table.key) if len(names) > 2 else changes
+        return _match(scan(names[:1]), changes.select(*table.key), "left_anti").unionByName(newest)
+
+    def _compacted(self, table: Table, runs: list[tuple[str, int]]) -> list[tuple[str, int]]:
+        while len(runs) >= self.compact_after and runs[-self.compact_after][1] == runs[-1][1]:
+            older, newer = runs[: -self.compact_after], runs[-self.compact_after :]
+            rows, name = self._merged(table, [name for name, _ in newer]), _new_name(_number(newer[-1][0]))
+            # A deletion must be kept while an older run may still hold the row.
+            self._write(table, rows if older else rows.where(table.live), name, is_large=True)
+            runs = [*older, (name, newer[-1][1] + 1)]
+        return runs
+
+    def _run_names(self, table: Table) -> list[str]:
+        return [name for name, _ in self._state()["runs"].get(table.name, [])]
+
+    def _state(self) -> dict:
+        for folder in reversed(self._marker_folders()):
+            if markers := self._markers(folder):
+                state = json.loads(read_text(self.spark, f"{self.folder}/_runs/{markers[-1]}.json"))
+                return {"number": _number(markers[-1]), **state}
+        return {"number": None, "owner": None, "runs": {}}
+
+    def _marker_folders(self) -> list[str]:
+        return self._markers("")
 
-    def _scan(self, table: Table, folder: str, names: list[str]) -> DataFrame:
-        schema = f"{table.schema}, commit string"
+    def _markers(self, folder: str) -> list[str]:
+        return sorted(name for name in list_names(self.spark, f"{self.folder}/_commits/{folder}") if name[0].isdigit())
+
+    def _write(self, table: Table, rows: DataFrame, name: str, is_large: bool = False) -> None:
+        rows, path = rows.to(StructType.fromDDL(table.schema)), f"{self.folder}/{table.name}/commit={name}"
+        if table.bucket_by:
+            write_bucketed(rows, path, table.bucket_by)
+            return
+        order = table.key or table.sort_by
+        if table.partition_by or (is_large and not order):
+            rows = rows.hint("rebalance", *table.partition_by)
+        elif is_large:
+            rows = rows.repartitionByRange(*order)
+        if order:
+            rows = rows.sortWithinPartitions(*table.partition_by, *order)
+        rows.write.partitionBy(*table.partition_by).parquet(path)
+
+    def _scan(self, table: Table, names: list[str]) -> DataFrame:
+        schema, root = f"{table.schema}, commit string", f"{self.folder}/{table.name}"
         if not names:
             return literal_frame(self.spark, [], schema)
-        root = f"{self.folder}/{folder}"
+        if table.bucket_by:
+            return read_bucketed(self.spark, f"{root}/commit={names[0]}", table.schema, table.bucket_by)
         reader = self.spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*(f"{root}/commit={name}" for name in names)).select(*table.columns, "commit")
 
