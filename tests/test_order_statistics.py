@@ -10,7 +10,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows_of
+from tests.plans import recorded
+from tests.support import assert_same_rows, executed_plan, frame, rows_of, settings
 from tillflow.operators import outliers
 from tillflow.operators.quantiles import exact_quantiles, ranked_values, with_group_median
 from tillflow.operators.running import running_totals
@@ -110,3 +111,19 @@ def test_trimming_goes_on_until_nothing_is_removed(spark):
         remaining = kept
     assert len(expected) > 3
     assert rows_of(outliers.trim_outliers(amounts(spark, values))) == expected
+
+
+def test_groups_are_only_broadcast_on_request(spark):
+    rows = spark.range(100).select((F.col("id") % 10).alias("key"), F.col("id").alias("value"))
+    with settings(spark, spark_sql_autoBroadcastJoinThreshold="-1"):
+        assert "Broadcast" not in executed_plan(exact_quantiles(rows, "value", FRACTIONS, by=["key"]))
+        assert "Broadcast" in executed_plan(exact_quantiles(rows, "value", FRACTIONS, by=["key"], few_groups=True))
+
+
+def test_approximate_quartiles_take_one_pass(spark):
+    rows = spark.range(1, 100_001, numPartitions=4).select(F.col("id").cast("decimal(30,4)").alias("total_amount"))
+    with recorded(spark) as recording:
+        [(count, *quartiles)] = outliers.amount_quartiles(rows, relative_error=0.001).collect()
+    assert count == 100_000 and len(recording.nodes("Range")) == 1
+    assert all(abs(found - exact) <= 100 for found, exact in zip(quartiles, (25_000, 50_000, 75_000), strict=True))
+    assert rows_of(outliers.amount_quartiles(rows.limit(0), relative_error=0.001)) == [(0, None, None, None)]

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.plans import recorded
 from tests.support import executed_plan, rows_of, settings
 from tillflow.operators import skew
 from tillflow.operators.quantiles import with_group_median
@@ -45,6 +46,26 @@ def test_even_keys_are_not_hot(spark):
     assert skew.hot_key_condition(rows, "key") is None
 
 
+def test_the_hot_threshold_follows_the_partition_count(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
+    rows = spark.range(ROWS).select(F.greatest("id", F.lit(49)).alias("key"))
+    assert skew.hot_key_condition(rows, "key") is None
+    with settings(spark, spark_sql_shuffle_partitions="2000"):
+        assert rows.where(skew.hot_key_condition(rows, "key")).count() == 50
+
+
+@pytest.mark.parametrize(
+    "operator", [with_trailing_totals, lambda rows: with_group_median(rows, "customer_id", "total_amount", "median")]
+)
+def test_a_hot_key_costs_three_scans_at_most_and_reaches_them(spark, tmp_path, operator):
+    skewed(spark, "giant").write.parquet(str(tmp_path / "source"))
+    with recorded(spark) as recording:
+        operator(spark.read.parquet(str(tmp_path / "source"))).write.format("noop").mode("overwrite").save()
+    assert recording.scans_of(str(tmp_path / "source")) == 3
+    assert any("EqualTo(customer_id,giant)" in node["metadata"].get("PushedFilters", "") for node in recording.nodes())
+
+
 def test_group_medians_spread_the_hot_key(spark, plain_shuffles):
     rows = with_group_median(skewed(spark, "giant"), "customer_id", "total_amount", "median")
     assert rows.count() == ROWS

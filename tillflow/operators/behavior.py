@@ -110,7 +110,7 @@ def rfm_scores(rows: DataFrame, scoring_date: date, grades: int = 5) -> DataFram
     }
     steps = {f"step_{step}": Fraction(step, grades) for step in range(1, grades)}
     stacked = customers.withColumns(merits).unpivot([], list(merits), "score", "merit")
-    cut_points = exact_quantiles(stacked, "merit", steps, by=["score"]).agg(
+    cut_points = exact_quantiles(stacked, "merit", steps, by=["score"], few_groups=True).agg(
         *(F.max(F.when(F.col("score") == score, F.array(*steps))).alias(f"{score}_cuts") for score in merits)
     )
     scores = [

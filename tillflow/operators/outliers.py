@@ -1,7 +1,8 @@
 """Transactions that are unusually large, or small, for their table, customer, product or month.
 
 The input is typed rows with ``total_amount``; those where it is null take no part. Medians and
-quartiles are exact, so a rerun flags the same rows on any cluster.
+quartiles are exact, so a rerun flags the same rows on any cluster. Where a function takes a
+``relative_error``, giving one saves a pass, and lets them be off by that share of the ranks.
 """
 
 import math
@@ -17,6 +18,7 @@ from tillflow.operators.products import PRODUCT, named_products
 from tillflow.operators.quantiles import (
     HALF,
     QUARTILES,
+    approximate_quantiles,
     attach_statistics,
     exact_quantiles,
     ranked_values,
@@ -36,9 +38,9 @@ _TRIMMING_STEPS = (
 )
 
 
-def amount_quartiles(rows: DataFrame) -> DataFrame:
+def amount_quartiles(rows: DataFrame, relative_error: float | None = None) -> DataFrame:
     """One row: ``amount_count, q1, median, q3``. Without any amount the quartiles are null."""
-    return exact_quantiles(rows, "total_amount", QUARTILES).withColumnRenamed("value_count", "amount_count")
+    return _amount_quantiles(rows, QUARTILES, relative_error).withColumnRenamed("value_count", "amount_count")
 
 
 def with_spread(quartiles: DataFrame, multiplier: float = SUSPECT_MULTIPLIER) -> DataFrame:
@@ -46,9 +48,11 @@ def with_spread(quartiles: DataFrame, multiplier: float = SUSPECT_MULTIPLIER) ->
     return quartiles.withColumns({"iqr": F.col("q3") - F.col("q1"), "threshold": _times(multiplier, "median")})
 
 
-def suspect_threshold(rows: DataFrame, multiplier: float = SUSPECT_MULTIPLIER) -> DataFrame:
+def suspect_threshold(
+    rows: DataFrame, multiplier: float = SUSPECT_MULTIPLIER, relative_error: float | None = None
+) -> DataFrame:
     """One row: ``threshold``, that multiple of the median amount; null without any amount."""
-    return _median_amount(rows).select(_times(multiplier, "median").alias("threshold"))
+    return _median_amount(rows, relative_error).select(_times(multiplier, "median").alias("threshold"))
 
 
 def above_threshold(rows: DataFrame, threshold: Column | Decimal | float) -> DataFrame:
@@ -69,11 +73,11 @@ def largest_transactions(rows: DataFrame, count: int = 20) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
-def iqr_outliers(rows: DataFrame, factor: Decimal = FENCE_FACTOR) -> DataFrame:
+def iqr_outliers(rows: DataFrame, factor: Decimal = FENCE_FACTOR, relative_error: float | None = None) -> DataFrame:
     """The rows outside the quartile fences, with their ``side`` (``low`` or ``high``), ``q1`` and ``q3``."""
     amount = F.col("total_amount")
     lower, upper = _fences(F.col("q1"), F.col("q3"), factor)
-    judged = attach_statistics(rows, amount_quartiles(rows).select("q1", "q3"))
+    judged = attach_statistics(rows, amount_quartiles(rows, relative_error).select("q1", "q3"))
     return judged.where((amount < lower) | (amount > upper)).select(
         *rows.columns, F.when(amount < lower, "low").otherwise("high").alias("side"), "q1", "q3"
     )
@@ -125,9 +129,7 @@ def product_price_outliers(rows: DataFrame, multiplier: float = SUSPECT_MULTIPLI
     """
     priced = named_products(rows.where(F.col("price").isNotNull()))
     price_counts = priced.groupBy(PRODUCT, "price").count()
-    medians = exact_quantiles(
-        price_counts, "price", {"median_price": HALF}, by=[PRODUCT], weight="count", few_groups=False
-    )
+    medians = exact_quantiles(price_counts, "price", {"median_price": HALF}, by=[PRODUCT], weight="count")
     medians = materialize(medians.select(PRODUCT, "median_price"), "median-prices")
     return lookup_join(priced, medians, PRODUCT).where(F.col("price") > _times(multiplier, "median_price"))
 
@@ -141,7 +143,8 @@ def monthly_suspect_rates(rows: DataFrame, multiplier: float = SUSPECT_MULTIPLIE
     amounts = rows.select(month_start("order_date").alias("month"), amount)
     # Each amount counts for its month, if it has one, and for the null month, which stands for all time.
     scoped = amounts.withColumn("month", F.explode(F.array_distinct(F.array(month, F.lit(None)))))
-    medians = materialize(exact_quantiles(scoped, "total_amount", {"month_median": HALF}, by=["month"]), "medians")
+    medians = exact_quantiles(scoped, "total_amount", {"month_median": HALF}, by=["month"], few_groups=True)
+    medians = materialize(medians, "medians")
     overall = medians.where(month.isNull()).select(_times(multiplier, "month_median").alias("threshold"))
     # The calendar limits the number of months, so their medians can be broadcast.
     judged = attach_statistics(amounts.join(F.broadcast(medians), "month"), overall)
@@ -183,8 +186,14 @@ def suspect_multiplier_sweep(rows: DataFrame, multipliers: Sequence[int] = range
     return customers.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
-def _median_amount(rows: DataFrame) -> DataFrame:
-    return exact_quantiles(rows, "total_amount", {"median": HALF})
+def _median_amount(rows: DataFrame, relative_error: float | None = None) -> DataFrame:
+    return _amount_quantiles(rows, {"median": HALF}, relative_error)
+
+
+def _amount_quantiles(rows: DataFrame, fractions: dict, relative_error: float | None) -> DataFrame:
+    if relative_error is None:
+        return exact_quantiles(rows, "total_amount", fractions)
+    return approximate_quantiles(rows, "total_amount", fractions, relative_error)
 
 
 def _times(multiplier: float, name: str) -> Column:

@@ -6,6 +6,7 @@ each wanted rank. A second pass counts the distinct values in those bins alone.
 their rows before the shuffle, and the result is the same under any partitioning.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
@@ -15,16 +16,18 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.running import running_totals
 from tillflow.operators.skew import hot_key_condition
+from tillflow.sources.scratch import materialize
 
 HALF = Fraction(1, 2)
 QUARTILES = {"q1": Fraction(1, 4), "median": HALF, "q3": Fraction(3, 4)}
 
-# Bins are 0.2% wide. Any 38-digit decimal falls into one of 90,000, and the number of distinct values in
-# a bin is limited by the decimal's scale: about 30,000 around an amount of 1,500, however many rows there are.
+# Bins are 0.2% wide. Any 38-digit decimal falls into one of 90,000. The distinct values in a bin are limited by
+# the decimal's scale, however many rows there are: at four places, to twenty times the value itself.
 _BINS_PER_E_FOLD = 512
 
 
-def _bin(value: str) -> Column:
+def value_bin(value: str) -> Column:
+    """The number of the logarithmic bin that a value falls into; it never falls as the value rises."""
     number = F.col(value).cast("double")
     return (F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_E_FOLD).cast("int")
 
@@ -36,22 +39,22 @@ def exact_quantiles(
     *,
     by: Sequence[str] = (),
     weight: str | None = None,
-    few_groups: bool = True,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Per group: ``value_count``, and one column per entry of ``fractions`` (each above 0, at most 1).
 
     Null values are ignored. Without ``by`` there is always one row. ``weight`` names a column that says
     how many values a row stands for. ``few_groups`` promises that the number of groups does not grow
-    with the data, so that one row per group and fraction may be broadcast.
+    with the data, so that one row per group and fraction may be broadcast, as it is without ``by``.
     """
     values = rows.select(*by, F.col(value).alias("_value"), (F.col(weight) if weight else F.lit(1)).alias("_weight"))
-    values = values.withColumn("_bin", _bin("_value"))
+    values = values.withColumn("_bin", value_bin("_value"))
     targets = _target_bins(values, fractions, by)
 
     # Null is equal to null here, so that a null key is a group like any other.
     in_target = reduce(Column.__and__, (F.col(name).eqNullSafe(F.col(f"_target_{name}")) for name in (*by, "_bin")))
     at_or_above_rank = (
-        values.join(F.broadcast(targets) if few_groups else targets, in_target)
+        values.join(F.broadcast(targets) if few_groups or not by else targets, in_target)
         .groupBy(*by, "_name", "_count", "_rank", "_value")
         .agg(_size())
         .withColumn("_reached", F.sum("_size").over(Window.partitionBy(*by, "_name").orderBy("_value")))
@@ -63,6 +66,17 @@ def exact_quantiles(
     )
 
 
+def approximate_quantiles(
+    rows: DataFrame, value: str, fractions: Mapping[str, Fraction], relative_error: float
+) -> DataFrame:
+    """``exact_quantiles`` of all rows in one pass, each off by at most ``relative_error`` of the ranks."""
+    if not 0 < relative_error < 1:
+        raise ValueError("The relative error must lie between 0 and 1.")
+    wanted = [float(fraction) for fraction in fractions.values()]
+    found = F.percentile_approx(value, wanted, math.ceil(1 / relative_error))
+    return rows.agg(F.count(value).alias("value_count"), *(found[at].alias(name) for at, name in enumerate(fractions)))
+
+
 def _target_bins(values: DataFrame, fractions: Mapping[str, Fraction], by: Sequence[str]) -> DataFrame:
     """Per group and quantile ``_name``: the bin that holds it, its ``_rank`` there, and the group's ``_count``."""
     wanted = (
@@ -93,7 +107,7 @@ def ranked_values(rows: DataFrame, value: str) -> DataFrame:
     Worth storing when many quantiles are going to be looked up one after another.
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(value).count().withColumn("last_rank", F.col("count"))
-    ranked = running_totals(counts, value, _bin(value), ["last_rank"])
+    ranked = running_totals(counts, value, value_bin(value), ["last_rank"])
     return ranked.select(value, (F.col("last_rank") - F.col("count") + 1).alias("first_rank"), "last_rank")
 
 
@@ -101,15 +115,15 @@ def with_group_median(rows: DataFrame, key: str, value: str, name: str) -> DataF
     """Append column ``name``, the exact median of ``value`` over the rows of the same ``key``.
 
     Rows without a key or a value are left out. Ordinary keys take one shuffle and a window. Hot keys,
-    which a small job finds first, are not shuffled at all: their medians are computed from bins and
-    broadcast.
+    which a small job finds first, are not shuffled at all: they are read once, into a scratch table,
+    where their medians are computed from bins. So the input is read three times at most.
     """
     rows = rows.where(F.col(key).isNotNull() & F.col(value).isNotNull())
     is_hot = hot_key_condition(rows, key)
     if is_hot is None:
         return _with_window_median(rows, key, value, name)
-    hot = rows.where(is_hot)
-    hot_medians = exact_quantiles(hot, value, {name: HALF}, by=[key]).select(key, name)
+    hot = materialize(rows.where(is_hot), "hot-rows")
+    hot_medians = exact_quantiles(hot, value, {name: HALF}, by=[key], few_groups=True).select(key, name)
     ordinary = _with_window_median(rows.where(~is_hot), key, value, name)
     return ordinary.unionByName(hot.join(F.broadcast(hot_medians), key))
 

@@ -7,9 +7,10 @@ send all rows of a key to one task, so the few keys that are too large for that
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.sources.pruning import PLAIN_TYPES, is_one_of
+
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 50_000
-MAX_HOT_KEYS = 4_096
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 _SAMPLE_SEED = 1
@@ -19,19 +20,23 @@ _FIXED_FIELD_BYTES = 16
 def hot_key_condition(rows: DataFrame, *key: str) -> Column | None:
     """A condition that is true on the rows of the hot values of ``key``, null included; none if no value is hot.
 
-    A key is hot if it has at least ``MIN_HOT_ROWS`` rows, more than a quarter of an average shuffle partition
-    and more than one in ``MAX_HOT_KEYS`` of all rows, which bounds their number. A small job estimates the
-    sizes from a sample: the condition only chooses between two exact routes, so a miss changes no result.
+    A key is hot if it has at least ``MIN_HOT_ROWS`` rows and more than a quarter of an average shuffle partition,
+    so there are at most four per partition. A job over the key columns estimates the sizes from a sample: the
+    condition only chooses between two exact routes, so a miss changes no result. For a single column of a plain
+    type it names the values themselves, and reaches a Parquet scan.
     """
-    key_hash = F.xxhash64(*key)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most_keys = min(4 * partitions, MAX_HOT_KEYS)
-    counts = rows.sample(fraction=SAMPLE_FRACTION, seed=_SAMPLE_SEED).groupBy(key_hash.alias("key_hash")).count()
+    by_value = len(key) == 1 and dict(rows.dtypes)[key[0]] in PLAIN_TYPES
+    value = F.col(key[0]) if by_value else F.xxhash64(*key)
+    most_keys = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.sample(fraction=SAMPLE_FRACTION, seed=_SAMPLE_SEED).groupBy(value.alias("value")).count()
     size = F.col("count")
     hot = counts.where(
         (size >= MIN_HOT_ROWS * SAMPLE_FRACTION) & (size * most_keys > counts.agg(F.sum(size)).scalar())
     ).collect()
-    return key_hash.isin([row.key_hash for row in hot]) if hot else None
+    if not hot:
+        return None
+    values = [row.value for row in hot]
+    return is_one_of(key[0], values) if by_value else value.isin(values)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -16,15 +16,15 @@ def with_trailing_totals(rows: DataFrame, hours: int = 168) -> DataFrame:
     """Append the customer's row count and spend in the ``hours`` that end with each row's ``order_date``.
 
     The period includes its end, and so all rows of the same instant, but not its beginning. The input
-    is reportable rows. A small job first finds the customers who are too large for one task; their totals
-    are computed per instant, into a scratch table, and looked up.
+    is reportable rows. A small job first finds the customers who are too large for one task. Their rows
+    are read once, into a scratch table, where their totals are computed per instant and looked up.
     """
     span = hours * MICROS_PER_HOUR
     timed = rows.withColumn("_at", epoch_micros(F.col("order_date")))
     is_hot = hot_key_condition(rows, "customer_id")
     if is_hot is None:
         return _by_window(timed, span).drop("_at")
-    hot = timed.where(is_hot)
+    hot = materialize(timed.where(is_hot), "hot-rows")
     totals = materialize(_totals_at_each_instant(hot, span), "trailing-totals")
     ordinary = _by_window(timed.where(~is_hot), span)
     return ordinary.unionByName(lookup_join(hot, totals, ["customer_id", "_at"])).drop("_at")
