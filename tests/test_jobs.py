@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pytest
 
+from tests.plans import recorded
 from tests.support import frame, rows_of
 from tillflow.cli import main
 from tillflow.operators.clustering import ClusterModel
 from tillflow.plans import standard
-from tillflow.schemas import REQUIRED_COLUMNS, TRANSACTION_FEED
+from tillflow.schemas import REQUIRED_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_FEED
 from tillflow.sources.store import Store
 from tillflow.streaming import deliveries
 
@@ -56,6 +57,41 @@ def test_reports_count_a_nan_quantity_as_an_order_worth_nothing(spark, export, t
     assert written(tmp_path / "decreasing_orders") == []
 
 
+@pytest.mark.parametrize(
+    ("job", "passes"),
+    [
+        (standard.clean_transactions, 2),
+        (standard.customer_reports, 1),
+        (standard.suspect_transactions, 2),
+        (standard.customer_segments, 1),
+    ],
+)
+def test_a_job_parses_its_input_at_most_twice_and_never_caches_it(spark, export, tmp_path, job, passes):
+    with recorded(spark) as recording:
+        job(spark, export, str(tmp_path / "output"))
+    parses = [node for node in recording.nodes("Scan csv") if export in node["metadata"]["Location"]]
+    assert len(parses) == passes and recording.nodes("InMemoryTableScan") == []
+
+
+def test_the_options_reach_the_jobs_from_the_command_line(spark, tmp_path):
+    lines = ["T1,C,2024-01-01,1.999,2,0.125,Mug", "T2,C,2024-01-01,1.999,NaN,0,Cup", "T3,C,2024-01-01,1.999,2,0.125,Pot"]
+    export = tmp_path / "export.csv"
+    export.write_text("\n".join([",".join(TRANSACTION_COLUMNS), *lines, "T4,C,2024-01-01,100,1,0,Pot"]))
+    money = ["--price-type", "12,3", "--discount-type", "5,3", "--preview", "0"]
+    choices = ["--nan-quantity", "reject", "--product-column", "product_name", "--relative-error", "0.001"]
+    main(["run-all", str(export), str(tmp_path), *money, *choices, "--clusters", "2"])
+
+    assert written(tmp_path / "clean_transactions/cleaned_data")[0]["total_amount"] == "3.498250"
+    assert [row["transaction_id"] for row in written(tmp_path / "customer_reports/bad_rows")] == ["T2"]
+    [behavior] = written(tmp_path / "customer_reports/customer_behavior")
+    assert (behavior["total_spent"], behavior["unique_products"]) == ("106.996500", "2")
+    assert [row["price"] for row in written(tmp_path / "suspect_transactions/suspect_transactions")] == ["100.000"]
+    assert written(tmp_path / "customer_segments/customer_segments")[0]["total_spent"] == "105.997"
+
+    main(["run-all", str(export), str(tmp_path), "--product-column", "product_name", "--preview", "0"])
+    assert written(tmp_path / "customer_reports/customer_behavior")[0]["unique_products"] == "3"
+
+
 def test_one_customer_is_one_segment(spark, export, tmp_path):
     outputs = standard.customer_segments(spark, export, str(tmp_path))
     assert rows_of(outputs["customer_segments"]) == [("STD_1", 4, Decimal("1649.99"), 0)]

@@ -2,9 +2,11 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType
 
 from tillflow.operators.cleaning import with_total_amount
 from tillflow.operators.clustering import CLUSTERS, SEED, ClusterModel
@@ -13,7 +15,7 @@ from tillflow.operators.segments import STARTING_MODEL
 from tillflow.plans import derived, feed_loads, file_loads, standard
 from tillflow.plans.standard import Outputs
 from tillflow.queries.catalog import all_queries
-from tillflow.schemas import TRANSACTION_FEED, TYPED_TRANSACTIONS
+from tillflow.schemas import CENTS, TRANSACTION_FEED, TYPED_TRANSACTIONS, MoneyTypes
 from tillflow.sources.csv_files import read_csv
 from tillflow.sources.dataset import stream_folder
 from tillflow.sources.delivered_files import read_folder
@@ -48,36 +50,32 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> Outputs:
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Validate a CSV export strictly; write the clean table and the bad rows."""
-    return standard.clean_transactions(spark, args.input, args.output, multiline=args.multiline)
+    return standard.clean_transactions(spark, args.input, args.output, _options(args))
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Write weekly spending, customer behaviour and the customers whose order counts fall."""
-    return standard.customer_reports(spark, args.input, args.output, multiline=args.multiline)
+    return standard.customer_reports(spark, args.input, args.output, _options(args))
 
 
 def _suspects(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Write the transactions whose amount is above a multiple of the median."""
-    return standard.suspect_transactions(
-        spark, args.input, args.output, multiline=args.multiline, multiplier=args.multiplier
-    )
+    return standard.suspect_transactions(spark, args.input, args.output, _options(args))
 
 
 def _segments(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Cluster the customers by order count and spend; write their segments and the model."""
-    return standard.customer_segments(
-        spark, args.input, args.output, multiline=args.multiline, k=args.clusters, seed=args.seed
-    )
+    return standard.customer_segments(spark, args.input, args.output, _options(args))
 
 
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Run clean, reports, suspects and segments; a stopped run resumes where it was."""
-    return {"outputs": standard.run_all_jobs(spark, args.input, args.output, multiline=args.multiline)}
+    return {"outputs": standard.run_all_jobs(spark, args.input, args.output, _options(args))}
 
 
 def _clean_files(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Run the cleaning job on a folder of CSV files whose headers differ."""
-    return file_loads.clean_files(read_folder(spark, args.input), args.output)
+    return file_loads.clean_files(read_folder(spark, args.input), args.output, _options(args))
 
 
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> Outputs:
@@ -125,6 +123,20 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     return {args.name: write_parquet(result, args.output) if args.output else result}
 
 
+def _options(args: argparse.Namespace) -> standard.Options:
+    given = {field.name: getattr(args, field.name) for field in fields(standard.Options) if field.name in args}
+    return standard.Options(money=MoneyTypes(args.price_type, args.discount_type), **given)
+
+
+def _decimal_type(text: str) -> DecimalType:
+    precision, scale = map(int, text.split(","))
+    return DecimalType(precision, scale)
+
+
+def _quantity(text: str) -> int | None:
+    return None if text == "reject" else int(text)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_csv(spark, args.input, multiline=args.multiline)
 
@@ -160,18 +172,25 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--start", type=datetime.fromisoformat, default=DEFAULT_START, help="earliest order time")
     generate.add_argument("--fault-rate", type=float, default=FAULT_RATE)
 
-    export_command(_clean)
-    export_command(_reports)
-    export_command(_suspects).add_argument("--multiplier", type=float, default=SUSPECT_MULTIPLIER)
-    clustering = export_command(_segments)
-    clustering.add_argument("--clusters", type=int, default=CLUSTERS)
-    clustering.add_argument("--seed", type=int, default=SEED)
-    export_command(_run_all)
+    standard_jobs = [export_command(run) for run in (_clean, _reports, _suspects, _segments, _run_all)]
+    _, reporting, suspects, clustering, run_all = standard_jobs
+    for job in (*standard_jobs, command(_clean_files, "input", "output")):
+        job.add_argument("--price-type", type=_decimal_type, default=CENTS.price, metavar="DIGITS,PLACES")
+        job.add_argument("--discount-type", type=_decimal_type, default=CENTS.discount, metavar="DIGITS,PLACES")
+    for job in (reporting, suspects, run_all):
+        job.add_argument("--nan-quantity", type=_quantity, default=0, help='what NaN counts as, or "reject"')
+    for job in (reporting, run_all):
+        job.add_argument("--product-column", default="price", help="its distinct values count as products")
+    for job in (suspects, run_all):
+        job.add_argument("--multiplier", type=float, default=SUSPECT_MULTIPLIER)
+        job.add_argument("--relative-error", type=float, help="estimate the median, to this share of the ranks")
+    for job in (clustering, run_all):
+        job.add_argument("--clusters", type=int, default=CLUSTERS)
+        job.add_argument("--seed", type=int, default=SEED)
     for run in (_merge_feed, _update_weekly, _repair):
         export_command(run, "feed")
 
     keep_running = {"help": 'keep running, with a micro-batch this often, e.g. "1 minute"'}
-    command(_clean_files, "input", "output")
     command(_load_files, "input", "output").add_argument("--interval", **keep_running)
     stream = command(_stream)
     stream.add_argument("job", choices=_STREAMS)

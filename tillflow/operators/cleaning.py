@@ -24,7 +24,7 @@ from tillflow.functions.parsing import (
     utc_timestamp,
 )
 from tillflow.functions.text import normalize_product_name
-from tillflow.schemas import DISCOUNT_TYPE, PRICE_TYPE
+from tillflow.schemas import CENTS, MoneyTypes
 
 NUMERIC_FIELDS = ("price", "quantity", "discount")
 CHECKED_FIELDS = ("order_date", *NUMERIC_FIELDS)
@@ -40,44 +40,47 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return once.withColumns({name: F.col("_once")[name] for name in columns}).drop("_once")
 
 
-def strict_values() -> dict[str, Column]:
+def strict_values(money: MoneyTypes = CENTS) -> dict[str, Column]:
     """The checked fields of a raw row under the strict rules; ``order_date`` is an instant."""
     return {
         "order_date": utc_timestamp(F.col("order_date")),
-        "price": strict_decimal(F.col("price"), PRICE_TYPE),
+        "price": strict_decimal(F.col("price"), money.price),
         "quantity": strict_integer(F.col("quantity")),
-        "discount": strict_decimal(F.col("discount"), DISCOUNT_TYPE),
+        "discount": strict_decimal(F.col("discount"), money.discount),
     }
 
 
-def lenient_numbers(nan_quantity: int | None = 0) -> dict[str, Column]:
+def lenient_numbers(nan_quantity: int | None = 0, money: MoneyTypes = CENTS) -> dict[str, Column]:
     """The numeric fields of a raw row under the lenient rules."""
     return {
-        "price": lenient_decimal(F.col("price"), PRICE_TYPE),
+        "price": lenient_decimal(F.col("price"), money.price),
         "quantity": lenient_integer(F.col("quantity"), nan_quantity),
-        "discount": lenient_decimal(F.col("discount"), DISCOUNT_TYPE),
+        "discount": lenient_decimal(F.col("discount"), money.discount),
     }
 
 
-def lenient_amount() -> Column:
+def lenient_amount(nan_quantity: int | None = 0, money: MoneyTypes = CENTS) -> Column:
     """The net amount of a raw row under the lenient rules."""
-    return net_amount(**lenient_numbers())
+    return net_amount(**lenient_numbers(nan_quantity, money))
 
 
-def type_strictly(raw: DataFrame) -> DataFrame:
+def type_strictly(raw: DataFrame, money: MoneyTypes = CENTS) -> DataFrame:
     """Type the checked fields in place, each null where it fails, and append ``order_timestamp``."""
     instant = F.col("order_date")
-    return with_columns_once(raw, strict_values()).withColumns(
+    return with_columns_once(raw, strict_values(money)).withColumns(
         {"order_date": utc_date(instant), "order_timestamp": instant}
     )
 
 
-def type_leniently(raw: DataFrame, *, nan_quantity: int | None = 0, keep_time: bool = False) -> DataFrame:
+def type_leniently(
+    raw: DataFrame, *, nan_quantity: int | None = 0, money: MoneyTypes = CENTS, keep_time: bool = False
+) -> DataFrame:
     """Type the checked fields in place; empty text in any other column becomes null.
 
     ``order_date`` is cut to its date unless ``keep_time`` is set.
     """
-    typed = with_columns_once(raw, {"order_date": utc_timestamp(F.col("order_date")), **lenient_numbers(nan_quantity)})
+    numbers = lenient_numbers(nan_quantity, money)
+    typed = with_columns_once(raw, {"order_date": utc_timestamp(F.col("order_date")), **numbers})
     texts = {name: blank_to_null(typed[f"`{name}`"]) for name, kind in typed.dtypes if kind == "string"}
     return typed.withColumns(texts if keep_time else {**texts, "order_date": utc_date(F.col("order_date"))})
 

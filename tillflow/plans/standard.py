@@ -2,11 +2,12 @@
 
 The jobs are independent: each types the raw rows by its own rules, and none reads another's output.
 Each writes a subfolder per output, replaces what an earlier run left there, and returns the outputs by
-name, as read back from their files. A job with several outputs still parses its input only once.
+name, as read back from their files. No job parses its input more than twice, and none caches it.
 """
 
 import hashlib
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
@@ -15,15 +16,38 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import behavior, cleaning, declines, outliers, segments, spending
 from tillflow.operators.clustering import CLUSTERS, SEED
+from tillflow.schemas import CENTS, MoneyTypes
 from tillflow.sources import filesystem
 from tillflow.sources.csv_files import read_csv, read_export, write_csv
 from tillflow.sources.parallelism import concurrently
-from tillflow.sources.scratch import cached, materialize
+from tillflow.sources.scratch import materialize, scratch_scope
 from tillflow.sources.synthetic import DEFAULT_START, FAULT_RATE, inject_faults, synthetic_transactions
 
 Outputs = dict[str, DataFrame]
 
 
+@dataclass(frozen=True)
+class Options:
+    """What can be set for the jobs; each reads the options that concern it.
+
+    ``multiline`` says that quoted values of the input hold line breaks. ``nan_quantity`` is what the lenient rules
+    make of a quantity of ``NaN``; none rejects the row. The reports count the distinct values of ``product_column``
+    as products. With a ``relative_error``, the suspects' median is estimated to that share of the ranks.
+    """
+
+    multiline: bool = False
+    money: MoneyTypes = CENTS
+    nan_quantity: int | None = 0
+    product_column: str = "price"
+    multiplier: float = outliers.SUSPECT_MULTIPLIER
+    relative_error: float | None = None
+    clusters: int = CLUSTERS
+    seed: int = SEED
+
+
+DEFAULTS = Options()
+
+
 def generate_dataset(
     spark: SparkSession,
     output_path: str,
@@ -43,85 +67,94 @@ def generate_dataset(
     return write_csv(dirty.select(*(F.col(name).cast("string") for name in sound.columns)), output_path)
 
 
-def write_cleaning(raw: DataFrame, output_path: str) -> Outputs:
-    """Apply the strict rules: every row goes either to ``cleaned_data`` or to ``bad_rows``."""
-    with cached(cleaning.type_strictly(raw)) as typed:
-        return _write_all(output_path, cleaned_data=cleaning.clean_rows(typed), bad_rows=cleaning.strict_rejects(typed))
+def write_cleaning(raw: DataFrame, output_path: str, options: Options = DEFAULTS) -> Outputs:
+    """Apply the strict rules: every row goes either to ``cleaned_data`` or to ``bad_rows``.
+
+    Each output is a pass of its own. Parsing twice costs less than keeping a full copy of the input.
+    """
+    typed = cleaning.type_strictly(raw, options.money)
+    return _write_all(output_path, cleaned_data=cleaning.clean_rows(typed), bad_rows=cleaning.strict_rejects(typed))
+
 
+def write_reports(raw: DataFrame, output_path: str, options: Options = DEFAULTS) -> Outputs:
+    """Apply the lenient rules, and write ``bad_rows`` and the three customer reports.
 
-def write_reports(raw: DataFrame, output_path: str) -> Outputs:
-    """Apply the lenient rules, and write ``bad_rows`` and the three customer reports."""
-    with cached(cleaning.type_leniently(raw)) as typed:
-        rows = cleaning.reportable_rows(typed)
+    One pass writes a narrow scratch table: the few columns that the reports need of each complete row, and each
+    rejected row as a whole.
+    """
+    typed = cleaning.type_leniently(raw, nan_quantity=options.nan_quantity, money=options.money)
+    needed = dict.fromkeys(("transaction_id", "customer_id", "order_date", "total_amount", options.product_column))
+    fate = F.col("fate")
+    judged = cleaning.with_lenient_fate(typed).select(
+        F.when(fate == "kept", F.struct(*(f"`{name}`" for name in needed))).alias("kept"),
+        F.when(fate == "rejected", F.struct(*(f"`{name}`" for name in typed.columns))).alias("rejected"),
+    )
+    with scratch_scope(raw.sparkSession):
+        stored = materialize(judged, "reportable")
+        rows, rejects = (stored.where(F.col(name).isNotNull()).select(f"{name}.*") for name in ("kept", "rejected"))
         return _write_all(
             output_path,
-            bad_rows=cleaning.lenient_rejects(typed),
+            bad_rows=rejects,
             weekly_spending=spending.weekly_spending(rows),
-            customer_behavior=behavior.customer_behavior(rows),
+            customer_behavior=behavior.customer_behavior(rows, options.product_column),
             decreasing_orders=declines.declining_customers(rows),
         )
 
 
-def write_suspects(raw: DataFrame, output_path: str, multiplier: float = outliers.SUSPECT_MULTIPLIER) -> Outputs:
+def write_suspects(raw: DataFrame, output_path: str, options: Options = DEFAULTS) -> Outputs:
     """Write ``suspect_transactions``. All rows with a readable amount take part, whatever else they lack.
 
-    A first pass keeps nothing but the amounts, for the median. The second types only the suspects in full.
+    A first pass finds the median; for an exact one, it writes the amounts alone to a scratch table. The second
+    types only the suspects in full.
     """
-    amount = cleaning.lenient_amount()
-    with cached(raw.select(amount.alias("total_amount"))) as amounts:
-        threshold = outliers.suspect_threshold(amounts, multiplier).first().threshold
-    suspects = cleaning.type_leniently(raw.where(amount > F.lit(threshold)), keep_time=True)
+    amount = cleaning.lenient_amount(options.nan_quantity, options.money)
+    with scratch_scope(raw.sparkSession):
+        amounts = raw.select(amount.alias("total_amount"))
+        if options.relative_error is None:
+            amounts = materialize(amounts, "amounts")
+        threshold = outliers.suspect_threshold(amounts, options.multiplier, options.relative_error).first().threshold
+    suspects = cleaning.type_leniently(
+        raw.where(amount > F.lit(threshold)), nan_quantity=options.nan_quantity, money=options.money, keep_time=True
+    )
     return _write_all(output_path, suspect_transactions=cleaning.with_total_amount(suspects))
 
 
-def write_segments(raw: DataFrame, output_path: str, k: int = CLUSTERS, seed: int = SEED) -> Outputs:
+def write_segments(raw: DataFrame, output_path: str, options: Options = DEFAULTS) -> Outputs:
     """Write ``customer_segments``, and save the fitted model beside it in ``model``.
 
     No row is dropped first; unreadable prices are skipped.
     """
-    priced = raw.withColumn("price", cleaning.lenient_numbers()["price"])
-    features = materialize(segments.customer_features(priced), "features")
-    model = segments.fit_segments(features, k, seed)
-    model.save(raw.sparkSession, f"{output_path}/model")
-    return _write_all(output_path, customer_segments=model.assign(features))
+    priced = raw.withColumn("price", cleaning.lenient_numbers(money=options.money)["price"])
+    with scratch_scope(raw.sparkSession):
+        features = materialize(segments.customer_features(priced), "features")
+        model = segments.fit_segments(features, options.clusters, options.seed)
+        model.save(raw.sparkSession, f"{output_path}/model")
+        return _write_all(output_path, customer_segments=model.assign(features))
 
 
-def clean_transactions(spark: SparkSession, input_path: str, output_path: str, *, multiline: bool = False) -> Outputs:
+def clean_transactions(spark: SparkSession, input_path: str, output_path: str, options: Options = DEFAULTS) -> Outputs:
     """The cleaning job: ``write_cleaning`` on the CSV file or folder at ``input_path``."""
-    return write_cleaning(read_csv(spark, input_path, multiline=multiline), output_path)
+    return write_cleaning(read_csv(spark, input_path, multiline=options.multiline), output_path, options)
 
 
-def customer_reports(spark: SparkSession, input_path: str, output_path: str, *, multiline: bool = False) -> Outputs:
+def customer_reports(spark: SparkSession, input_path: str, output_path: str, options: Options = DEFAULTS) -> Outputs:
     """The reporting job: ``write_reports`` on the CSV file or folder at ``input_path``."""
-    return write_reports(read_csv(spark, input_path, multiline=multiline), output_path)
+    return write_reports(read_csv(spark, input_path, multiline=options.multiline), output_path, options)
 
 
 def suspect_transactions(
-    spark: SparkSession,
-    input_path: str,
-    output_path: str,
-    *,
-    multiline: bool = False,
-    multiplier: float = outliers.SUSPECT_MULTIPLIER,
+    spark: SparkSession, input_path: str, output_path: str, options: Options = DEFAULTS
 ) -> Outputs:
     """The anomaly job: ``write_suspects`` on the CSV file or folder at ``input_path``."""
-    return write_suspects(read_csv(spark, input_path, multiline=multiline), output_path, multiplier)
+    return write_suspects(read_csv(spark, input_path, multiline=options.multiline), output_path, options)
 
 
-def customer_segments(
-    spark: SparkSession,
-    input_path: str,
-    output_path: str,
-    *,
-    multiline: bool = False,
-    k: int = CLUSTERS,
-    seed: int = SEED,
-) -> Outputs:
+def customer_segments(spark: SparkSession, input_path: str, output_path: str, options: Options = DEFAULTS) -> Outputs:
     """The segmentation job: ``write_segments`` on the CSV file or folder at ``input_path``."""
-    return write_segments(read_csv(spark, input_path, multiline=multiline), output_path, k, seed)
+    return write_segments(read_csv(spark, input_path, multiline=options.multiline), output_path, options)
 
 
-_JOBS: dict[str, tuple[Callable[[DataFrame, str], Outputs], tuple[str, ...]]] = {
+_JOBS: dict[str, tuple[Callable[[DataFrame, str, Options], Outputs], tuple[str, ...]]] = {
     "clean_transactions": (write_cleaning, ("cleaned_data", "bad_rows")),
     "customer_reports": (write_reports, ("bad_rows", "weekly_spending", "customer_behavior", "decreasing_orders")),
     "suspect_transactions": (write_suspects, ("suspect_transactions",)),
@@ -129,22 +162,22 @@ _JOBS: dict[str, tuple[Callable[[DataFrame, str], Outputs], tuple[str, ...]]] =
 }
 
 
-def run_all_jobs(spark: SparkSession, input_path: str, output_path: str, *, multiline: bool = False) -> DataFrame:
+def run_all_jobs(spark: SparkSession, input_path: str, output_path: str, options: Options = DEFAULTS) -> DataFrame:
     """Run the four jobs into ``<output_path>/<job>``; returns ``job, output, row_count`` as found in the files.
 
-    A finished output is marked with a fingerprint of the input files. A run that was stopped therefore
-    resumes with the first unfinished job, while a run on changed input redoes them all. The marker
+    A finished output is marked with a fingerprint of the input files and options. A run that was stopped
+    therefore resumes with the first unfinished job, while a run with any change redoes them all. The marker
     lies among the output's own files, so it goes whenever they are replaced.
     """
-    raw = read_csv(spark, input_path, multiline=multiline)
-    marker = f"_input_{_fingerprint(spark, input_path, multiline)}"
+    raw = read_csv(spark, input_path, multiline=options.multiline)
+    marker = f"_input_{_fingerprint(spark, input_path, options)}"
     counts = []
     for job, (write, names) in _JOBS.items():
         folders = {name: f"{output_path}/{job}/{name}" for name in names}
         if all(filesystem.exists(spark, f"{folder}/{marker}") for folder in folders.values()):
             outputs = {name: read_export(spark, folder) for name, folder in folders.items()}
         else:
-            outputs = write(raw, f"{output_path}/{job}")
+            outputs = write(raw, f"{output_path}/{job}", options)
             for folder in folders.values():
                 filesystem.create_marker(spark, f"{folder}/{marker}")
         counts += [
@@ -154,17 +187,16 @@ def run_all_jobs(spark: SparkSession, input_path: str, output_path: str, *, mult
     return reduce(DataFrame.union, counts)
 
 
-def _fingerprint(spark: SparkSession, input_path: str, multiline: bool) -> str:
+def _fingerprint(spark: SparkSession, input_path: str, options: Options) -> str:
     """Changes when an input file is added, removed or rewritten. The files are listed, not opened."""
     files = spark.read.format("binaryFile").load(input_path)
     listing = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return hashlib.sha256(repr((*listing, multiline)).encode()).hexdigest()[:16]
+    return hashlib.sha256(repr((*listing, options)).encode()).hexdigest()[:16]
 
 
 def _write_all(output_path: str, **outputs: DataFrame) -> Outputs:
     def write(name: str) -> DataFrame:
         return write_csv(outputs[name], f"{output_path}/{name}")
 
-    # The first write fills the cache that the others then share.
-    first, *others = outputs
-    return dict(zip(outputs, [write(first), *concurrently(outputs[first].sparkSession, write, others)]))
+    spark = next(iter(outputs.values())).sparkSession
+    return dict(zip(outputs, concurrently(spark, write, outputs)))

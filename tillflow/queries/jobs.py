@@ -19,13 +19,7 @@ from tillflow.sources.scratch import scratch_folder
 def _run_on_export(job, spark: SparkSession, data_dir: str):
     folder = scratch_folder(spark, job.__name__)
     write_csv(spread(raw_rows(spark, data_dir)), f"{folder}/input")
-    return job(spark, f"{folder}/input", f"{folder}/output", multiline=True)
-
-
-def synthetic_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Made-up, faultless transactions: as many as there are raw ones, for about as many customers."""
-    rows, customers = raw_rows(spark, data_dir).agg(F.count("*"), F.approx_count_distinct("customer_id")).first()
-    return synthetic.synthetic_transactions(spark, rows, customers=max(customers, 1))
+    return job(spark, f"{folder}/input", f"{folder}/output", standard.Options(multiline=True))
 
 
 def inject_faults(spark: SparkSession, data_dir: str) -> DataFrame:

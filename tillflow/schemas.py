@@ -1,10 +1,23 @@
 """Column names, types and table layouts shared by the whole package."""
 
+from dataclasses import dataclass
+
 from pyspark.sql.types import DecimalType
 
 PRICE_TYPE = DecimalType(12, 2)
 DISCOUNT_TYPE = DecimalType(5, 2)
 
+
+@dataclass(frozen=True)
+class MoneyTypes:
+    """The decimals that prices and discounts are rounded to. A value that is too large for its type is unreadable."""
+
+    price: DecimalType = PRICE_TYPE
+    discount: DecimalType = DISCOUNT_TYPE
+
+
+CENTS = MoneyTypes()
+
 REQUIRED_COLUMNS = ("transaction_id", "customer_id", "order_date", "price", "quantity", "discount")
 TRANSACTION_COLUMNS = (*REQUIRED_COLUMNS, "product_name")
 
