@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 from tillflow.operators import behavior
 from tillflow.operators.cleaning import reportable_rows, with_total_amount
-from tillflow.plans.derived import read_period_quartiles, write_monthly_summaries
+from tillflow.plans.derived import MONTHLY_SUMMARIES, add_to_monthly_summaries, read_period_quartiles
 from tillflow.queries import customers, customers_sql
 from tillflow.schemas import TYPED_TRANSACTIONS
+from tillflow.sources.store import Store
 from tillflow.sources.synthetic import synthetic_transactions
 
 
@@ -62,8 +63,10 @@ def test_active_customers(rows):
 
 def test_quartiles_from_summaries_that_were_stored_in_two_runs(spark, rows, tmp_path):
     amounts = with_total_amount(rows)
-    write_monthly_summaries(amounts.where(F.year("order_date") <= 2024), str(tmp_path))
-    write_monthly_summaries(amounts.where(F.col("order_date") >= "2024-12-01"), str(tmp_path))
+    is_late = (F.xxhash64("transaction_id") % 30 == 0) | (F.year("order_date") > 2024)
+    add_to_monthly_summaries(amounts.where(~is_late), str(tmp_path), "first")
+    for _ in range(2):
+        add_to_monthly_summaries(amounts.where(is_late), str(tmp_path), "second")
 
     periods = defaultdict(list)
     for time, amount in amounts.select("order_date", "total_amount").dropna().collect():
@@ -77,4 +80,15 @@ def test_quartiles_from_summaries_that_were_stored_in_two_runs(spark, rows, tmp_
         for fraction, estimate in zip((0.25, 0.5, 0.75), quartiles):
             assert bisect_right(values, estimate) >= math.floor((fraction - 0.005) * count)
             assert bisect_left(values, estimate) <= math.ceil((fraction + 0.005) * count)
-    assert spark.read.parquet(str(tmp_path)).agg(F.max(F.length("summary"))).first()[0] < 60_000
+    assert Store(spark, str(tmp_path)).read(MONTHLY_SUMMARIES).agg(F.max(F.length("summary"))).first()[0] < 60_000
+
+
+def test_one_late_row_adds_to_its_month_once(spark, tmp_path):
+    def orders(day: str, count: int):
+        return spark.range(count).select(F.lit(day).cast("date").alias("order_date"), F.col("id").alias("total_amount"))
+
+    add_to_monthly_summaries(orders("2024-01-05", 100), str(tmp_path), "january")
+    for _ in range(2):
+        add_to_monthly_summaries(orders("2024-02-05", 100).union(orders("2024-01-31", 1)), str(tmp_path), "february")
+    counts = {row.period: row.amount_count for row in read_period_quartiles(spark, str(tmp_path)).collect()}
+    assert counts == {"2024-01": 101, "2024-02": 100, "2024": 201, "all": 201}

@@ -1,10 +1,14 @@
 """Loads that come in any order, twice, or are stopped midway end like one clean run."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests.plans import below, recorded
 from tests.stops import stopped
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql, settings
+from tillflow.operators import skew
 from tillflow.plans import derived, feed_loads, file_loads
 from tillflow.queries import feed_sql, files_sql
 from tillflow.queries.common import as_doubles, in_time_order
@@ -75,6 +79,65 @@ def test_updating_the_weekly_report(spark, raw, loads, awkward_dir, tmp_path):
     assert repeated_load.isEmpty()
 
 
+def large_export(spark, rows: int):
+    """A third of the rows share one id."""
+    number = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))
+    texts = {"order_date": "2024-03-05", "price": "10", "quantity": "1", "discount": "0", "product_name": "Mug"}
+    return spark.range(rows, numPartitions=2).select(
+        F.format_string("TXN_%07d", number).alias("transaction_id"),
+        F.format_string("STD_%d", F.floor(number / 2)).alias("customer_id"),
+        *(F.lit(text).alias(name) for name, text in texts.items()),
+    )
+
+
+def correction(spark, *numbers: int):
+    rows = [(n, datetime(2026, 1, 1), f"TXN_{n:07d}", "STD_1", "2024-03-05", "99", "1", "0", "Mug") for n in numbers]
+    return frame(spark, rows, TRANSACTION_FEED)
+
+
+def test_a_small_load_reads_a_small_part_of_a_large_store(spark, tmp_path):
+    with settings(spark, spark_sql_shuffle_partitions="2", parquet_page_row_count_limit="1000"):
+        feed_loads.start_weekly_report(large_export(spark, 300_000), str(tmp_path))
+    with recorded(spark) as recording:
+        feed_loads.update_weekly_report(correction(spark, 7, 200_000, 999_999), str(tmp_path))
+    assert recording.rows_read < 300_000 / 20
+    report = Store(spark, str(tmp_path)).read(feed_loads.WEEKLY_REPORT)
+    assert tuple(report.agg(F.sum("order_count"), F.sum("weekly_spending")).first()) == (200_001, 199_998 * 10 + 3 * 99)
+
+
+def test_reading_the_merged_table_does_not_shuffle_the_export(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5_000)
+    feed_loads.start_transactions(large_export(spark, 30_000), str(tmp_path))
+    assert Store(spark, str(tmp_path)).read(feed_loads.EXPORTED_FLOODS).count() == 10_001
+    for number in (7, 8):
+        feed_loads.merge_deliveries(correction(spark, number), str(tmp_path))
+    with settings(spark, spark_sql_autoBroadcastJoinThreshold="-1"), recorded(spark) as recording:
+        assert len(feed_loads.read_transactions(spark, str(tmp_path)).toArrow()) == 20_000
+    shuffled = [node["metadata"].get("Location", "") for shuffle in recording.nodes("Exchange") for node in below(shuffle)]
+    assert recording.scans_of("/exported/") == 1 and not any("/exported" in location for location in shuffled)
+
+
+def test_only_new_files_are_opened_and_their_contents_are_not_shuffled(spark, awkward, tmp_path, monkeypatch):
+    header, line = "transaction_id,customer_id,order_date,price,quantity,discount\n", "T{0},C,2024-0{1}-05,1,1,0\n"
+    rows = [(n, "export.csv", header + line.format(n, 1) + line.format(n, 2)) for n in range(40)]
+    frame(spark, rows, TRANSACTION_FILES).repartition(8).write.parquet(str(tmp_path / "files"))
+    files, folder = spark.read.parquet(str(tmp_path / "files")), str(tmp_path / "store")
+    monkeypatch.setattr(file_loads, "FILES_PER_COMMIT", 15)
+    file_loads.load_new_files(files.where("file_id % 3 = 1"), folder)
+
+    digest = file_loads.content_digest()
+    only_new = F.when(F.col("file_id") % 3 == 1, F.raise_error("opened again")).otherwise(digest)
+    monkeypatch.setattr(file_loads, "content_digest", lambda: only_new)
+    with settings(spark, spark_sql_autoBroadcastJoinThreshold="-1"), recorded(spark) as recording:
+        file_loads.load_new_files(files, folder)
+    store = Store(spark, folder)
+    assert store.commits() == [0, 1, 2] and store.read(file_loads.CLEAN_LINES).count() == 80
+    assert len(store.read(file_loads.CLEAN_LINES).inputFiles()) == 3 * 2
+    reads = [node["metadata"] for node in recording.nodes("Scan") if "content" in node["metadata"].get("ReadSchema", "")]
+    assert sum(read["Location"].endswith("/files]") for read in reads) == 2
+    assert not any("content" in join["simpleString"] for join in recording.nodes("SortMergeJoin"))
+
+
 def test_loading_files(spark, awkward, awkward_dir, tmp_path):
     folder, store = str(tmp_path), Store(spark, str(tmp_path))
     runs = [frame(spark, awkward["transaction_files"][part::3], TRANSACTION_FILES) for part in range(3)]

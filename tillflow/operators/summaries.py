@@ -36,13 +36,16 @@ def monthly_summaries(rows: DataFrame) -> DataFrame:
     )
 
 
+def merged_by(summaries: DataFrame, *by: str) -> DataFrame:
+    """One ``amount_count`` and ``summary`` for all the rows of each group."""
+    return summaries.groupBy(*by).agg(
+        F.sum("amount_count").alias("amount_count"), merge_summaries("summary").alias("summary")
+    )
+
+
 def period_quartiles(summaries: DataFrame) -> DataFrame:
     """Counts and estimated quartiles for each month (``yyyy-MM``), each year (``yyyy``) and ``all``."""
     periods = F.array(F.format_string("%04d-%02d", "year", "month"), F.format_string("%04d", "year"), F.lit("all"))
-    merged = (
-        summaries.withColumn("period", F.explode(periods))
-        .groupBy("period")
-        .agg(F.sum("amount_count").alias("amount_count"), merge_summaries("summary").alias("summary"))
-    )
+    merged = merged_by(summaries.withColumn("period", F.explode(periods)), "period")
     quartiles = (estimate_quantile("summary", fraction).alias(name) for name, fraction in QUARTILES.items())
     return merged.select("period", "amount_count", *quartiles)

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tillflow.operators import behavior, cleaning, feed, outliers, segments, summaries
 from tillflow.operators.clustering import ClusterModel, fit_clusters
 from tillflow.operators.skew import lookup_join
-from tillflow.sources.scratch import materialize, write_parquet
+from tillflow.sources.literals import literal_frame
+from tillflow.sources.scratch import materialize, scratch_scope, write_parquet
+from tillflow.sources.store import Store, Table
+
+MONTHLY_SUMMARIES = Table(
+    "monthly_summaries", "year int, month int, amount_count bigint, summary binary", key=("year", "month")
+)
+SUMMARIZED_LOADS = Table("summarized_loads", "load_id string", key=("load_id",))
 
 
 def write_quarantine(raw: DataFrame, output_path: str) -> DataFrame:
@@ -48,16 +55,25 @@ def customer_scorecard(raw: DataFrame, output_path: str) -> DataFrame:
     return behavior.customer_scorecard(clean, outliers.suspect_threshold(clean))
 
 
-def write_monthly_summaries(rows: DataFrame, path: str) -> None:
-    """Store a summary of the amounts of each month that has rows; those of other months stay as they are."""
-    writer = summaries.monthly_summaries(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("year", "month").parquet(path)
-
+def add_to_monthly_summaries(rows: DataFrame, folder: str, load_id: str) -> None:
+    """Merge the amounts of a load into the stored summary of each month that it has rows for, however late.
 
-def read_period_quartiles(spark: SparkSession, path: str) -> DataFrame:
+    The summaries and the record of ``load_id`` change in one commit, so a load that is run again adds nothing.
+    """
+    store = Store(rows.sparkSession, folder)
+    this_load = literal_frame(store.spark, [(load_id,)], SUMMARIZED_LOADS.schema)
+    if not store.read(SUMMARIZED_LOADS, keys=this_load).isEmpty():
+        return
+    with store.commit() as write, scratch_scope(store.spark):
+        added = materialize(summaries.monthly_summaries(rows), "summaries")
+        both = added.unionByName(store.read(MONTHLY_SUMMARIES, keys=added))
+        write(MONTHLY_SUMMARIES, summaries.merged_by(both, *MONTHLY_SUMMARIES.key))
+        write(SUMMARIZED_LOADS, this_load)
+
+
+def read_period_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles by month, by year and for all time, from the stored summaries alone."""
-    stored = spark.read.schema("amount_count bigint, summary binary, year int, month int").parquet(path)
-    return summaries.period_quartiles(stored)
+    return summaries.period_quartiles(Store(spark, folder).read(MONTHLY_SUMMARIES))
 
 
 def segment_migration(rows: DataFrame, model_path: str, training_year: int, scoring_year: int) -> DataFrame:

@@ -15,22 +15,24 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import net_amount
 from tillflow.operators import cleaning
 from tillflow.operators.feed import DELIVERY_ORDER, latest_deliveries
-from tillflow.operators.skew import lookup_join
+from tillflow.operators.skew import hot_key_condition
 from tillflow.schemas import RAW_TRANSACTIONS, TRANSACTION_FEED
-from tillflow.sources.scratch import cached
+from tillflow.sources.pruning import may_match
+from tillflow.sources.scratch import materialize, scratch_scope
 from tillflow.sources.store import Store, Table, Write
 
-EXPORTED = Table("exported", RAW_TRANSACTIONS)
+EXPORTED = Table("exported", RAW_TRANSACTIONS, bucket_by="transaction_id")
+# The rows of ids that are too frequent for one bucket, and those ids.
+EXPORTED_FLOODS = Table("exported_floods", RAW_TRANSACTIONS)
+FLOODED_IDS = Table("flooded_ids", "transaction_id string")
 DELIVERED = Table("delivered", TRANSACTION_FEED, key=("transaction_id",))
 UNIDENTIFIED = Table("unidentified_deliveries", TRANSACTION_FEED, key=("delivery_id",))
 
-# What a row adds to the weekly report. For an invalid delivery that is nothing, and its customer is null.
-_CONTRIBUTION = "transaction_id string, customer_id string, week int, weekly_spending decimal(30,4)"
-EXPORTED_CONTRIBUTIONS = Table("exported_contributions", _CONTRIBUTION)
+# What a transaction adds to a group of the report. For an invalid delivery that is nothing, and its customer is null.
+_CONTRIBUTION = "transaction_id string, customer_id string, week int, order_count bigint, weekly_spending decimal(38,4)"
+EXPORTED_CONTRIBUTIONS = Table("exported_contributions", _CONTRIBUTION, sort_by=("transaction_id",))
 DELIVERED_CONTRIBUTIONS = Table(
-    "delivered_contributions",
-    f"{_CONTRIBUTION}, arrived_at timestamp_ntz, delivery_id bigint, is_first boolean",
-    key=("transaction_id",),
+    "delivered_contributions", f"{_CONTRIBUTION}, arrived_at timestamp_ntz, delivery_id bigint", key=("transaction_id",)
 )
 WEEKLY_REPORT = Table(
     "weekly_spending",
@@ -45,67 +47,82 @@ REPORT_CHANGES = Table("weekly_spending_changes", WEEKLY_REPORT.schema)
 def start_transactions(raw: DataFrame, folder: str) -> None:
     """Store the raw rows as the first version of the transaction table, unless there already is one."""
     store = Store(raw.sparkSession, folder)
-    if not store.commits():
+    if store.last_commit() is None:
+        is_hot = hot_key_condition(raw, "transaction_id")
         with store.commit() as write:
-            write(EXPORTED, raw)
+            write(EXPORTED, raw if is_hot is None else raw.where(~is_hot))
+            if is_hot is not None:
+                write(EXPORTED_FLOODS, raw.where(is_hot))
+                write(FLOODED_IDS, raw.where(is_hot).select("transaction_id").distinct())
 
 
 def merge_deliveries(load: DataFrame, folder: str) -> None:
     """Let each transaction's latest delivery replace all its stored rows; those without an id are set aside."""
     store = _started(load.sparkSession, folder)
-    with store.commit() as write:
+    with store.commit() as write, scratch_scope(store.spark):
         write_winners(latest_deliveries(load), store, DELIVERED, write)
         write(UNIDENTIFIED, load.where(F.col("transaction_id").isNull()).distinct())
 
 
 def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The current transactions; ``delivery_id`` and ``arrived_at`` are null on the rows that are still as exported."""
+    """The current transactions; ``delivery_id`` and ``arrived_at`` are null on the rows that are still as exported.
+
+    The export is never shuffled: the delivered ids are sent to its buckets.
+    """
     store = Store(spark, folder)
-    delivered = store.read(DELIVERED)
-    untouched = lookup_join(store.read(EXPORTED), delivered.select("transaction_id"), "transaction_id", "left_anti")
-    return untouched.unionByName(delivered, allowMissingColumns=True)
+    delivered_ids = store.written_keys(DELIVERED)
+    untouched = store.read(EXPORTED).join(delivered_ids, "transaction_id", "left_anti")
+    # Hot ids are at most a few per shuffle partition.
+    replaced = delivered_ids.join(F.broadcast(store.read(FLOODED_IDS)), "transaction_id", "left_semi").distinct()
+    floods = store.read(EXPORTED_FLOODS).join(F.broadcast(replaced), "transaction_id", "left_anti")
+    return untouched.unionByName(floods).unionByName(store.read(DELIVERED), allowMissingColumns=True)
 
 
 def start_weekly_report(raw: DataFrame, folder: str) -> None:
     """Store the weekly spending of the valid raw rows, unless there already is a report."""
     store = Store(raw.sparkSession, folder)
-    if not store.commits():
+    if store.last_commit() is None:
+        valid = _contributions(raw).where(F.col("customer_id").isNotNull())
+        sums = F.sum("order_count").alias("order_count"), F.sum("weekly_spending").alias("weekly_spending")
         with store.commit() as write:
-            exported = write(EXPORTED_CONTRIBUTIONS, _contributions(raw))
-            write(WEEKLY_REPORT, _report_changes(added=exported, withdrawn=exported.limit(0)))
+            exported = write(EXPORTED_CONTRIBUTIONS, valid.groupBy("transaction_id", *WEEKLY_REPORT.key).agg(*sums))
+            write(WEEKLY_REPORT, exported.groupBy(*WEEKLY_REPORT.key).agg(*sums))
 
 
 def update_weekly_report(load: DataFrame, folder: str) -> None:
-    """Withdraw what the load's transactions added so far and add what they add now; other groups are untouched."""
+    """Withdraw what the load's transactions added so far and add what they add now; other groups are untouched.
+
+    Each of the three stored tables is read once, through a filter on the load's keys.
+    """
     store = _started(load.sparkSession, folder)
-    with store.commit() as write:
-        new = write_winners(latest_deliveries(_contributions(load)), store, DELIVERED_CONTRIBUTIONS, write)
-        first_delivered = new.where("is_first").select("transaction_id")
-        exported = lookup_join(store.read(EXPORTED_CONTRIBUTIONS), first_delivered, "transaction_id", "left_semi")
-        old = exported.unionByName(store.read(DELIVERED_CONTRIBUTIONS, keys=new), allowMissingColumns=True)
-        changes = write(REPORT_CHANGES, _report_changes(added=new, withdrawn=old))
+    with store.commit() as write, scratch_scope(store.spark):
+        new, old = write_winners(latest_deliveries(_contributions(load)), store, DELIVERED_CONTRIBUTIONS, write)
+        first_delivered = new.select("transaction_id").join(old, "transaction_id", "left_anti")
+        exported = store.read(EXPORTED_CONTRIBUTIONS).where(may_match(new, "transaction_id"))
+        superseded = exported.join(first_delivered, "transaction_id", "left_semi")
+        withdrawn = superseded.unionByName(old, allowMissingColumns=True)
+        changes = write(REPORT_CHANGES, _report_changes(added=new, withdrawn=withdrawn))
         write(WEEKLY_REPORT, store.add_to(WEEKLY_REPORT, changes))
 
 
 def write_winners(
     candidates: DataFrame, store: Store, table: Table, write: Write, beats: Callable[[Column, Column], Column] = gt
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Write the candidates, one per transaction, whose place in the delivery order ``beats`` the stored one's.
 
-    A table with a column ``is_first`` also records which of them had no stored delivery.
+    Returns them, and the stored rows that they replace. The table is read once, into a scratch table.
     """
+    candidates = materialize(candidates, "candidates")
+    stored = materialize(store.read(table, keys=candidates), "stored")
     order = F.struct(*DELIVERY_ORDER)
-    with cached(candidates):
-        # Counting shows the planner their size. If they are few, the stored table is filtered, not shuffled.
-        candidates.count()
-        stored = store.read(table, keys=candidates).select("transaction_id", order.alias("stored"))
-        compared = candidates.join(stored, "transaction_id", "left").withColumn("is_first", F.col("stored").isNull())
-        return write(table, compared.where(F.col("is_first") | beats(order, F.col("stored"))))
+    compared = candidates.join(stored.select("transaction_id", order.alias("stored")), "transaction_id", "left")
+    new = write(table, compared.where(F.col("stored").isNull() | beats(order, F.col("stored"))))
+    return new, stored.join(new, "transaction_id", "left_semi")
 
 
 def _started(spark: SparkSession, folder: str) -> Store:
     store = Store(spark, folder)
-    if not store.commits():
+    if store.last_commit() is None:
         raise ValueError(f"{folder} holds no table to apply the load to; store the raw transactions first.")
     return store
 
@@ -116,20 +133,14 @@ def _contributions(rows: DataFrame) -> DataFrame:
         "transaction_id",
         F.when(is_valid, F.col("customer_id")).alias("customer_id"),
         F.weekofyear("order_date").alias("week"),
+        F.lit(1).alias("order_count"),
         net_amount().alias("weekly_spending"),
         *(name for name in DELIVERY_ORDER if name in rows.columns),
     )
 
 
 def _report_changes(added: DataFrame, withdrawn: DataFrame) -> DataFrame:
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.where(F.col("customer_id").isNotNull()).select(
-            *WEEKLY_REPORT.key, F.lit(sign).alias("rows"), (F.col("weekly_spending") * sign).alias("spent")
-        )
-
-    return (
-        signed(added, 1)
-        .union(signed(withdrawn, -1))
-        .groupBy(*WEEKLY_REPORT.key)
-        .agg(F.sum("rows").alias("order_count"), F.sum("spent").alias("weekly_spending"))
-    )
+    measures = ("order_count", "weekly_spending")
+    taken_back = withdrawn.select(*WEEKLY_REPORT.key, *((-F.col(name)).alias(name) for name in measures))
+    changes = added.select(*WEEKLY_REPORT.key, *measures).union(taken_back).where(F.col("customer_id").isNotNull())
+    return changes.groupBy(*WEEKLY_REPORT.key).agg(*(F.sum(name).alias(name) for name in measures))

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.periods import month_start
 from tillflow.operators import cleaning
-from tillflow.plans.standard import Outputs, write_cleaning
+from tillflow.plans.standard import DEFAULTS, Options, Outputs, write_cleaning
 from tillflow.schemas import RAW_TRANSACTIONS
 from tillflow.sources.delivered_files import content_digest, transaction_lines
-from tillflow.sources.scratch import cached
+from tillflow.sources.pruning import may_match
+from tillflow.sources.scratch import materialize, scratch_scope
 from tillflow.sources.store import Store, Table
 
+# So many ids are a small broadcast.
+FILES_PER_COMMIT = 1_000_000
+
 LOADED_FILES = Table("loaded_files", "file_id bigint, file_name string, digest string, is_copy boolean")
 CLEAN_LINES = Table(
     "clean",
@@ -22,9 +26,9 @@ CLEAN_LINES = Table(
 REJECTED_LINES = Table("quarantine", f"file_id bigint, line_no bigint, {RAW_TRANSACTIONS}, reasons string")
 
 
-def clean_files(files: DataFrame, output_path: str) -> Outputs:
+def clean_files(files: DataFrame, output_path: str, options: Options = DEFAULTS) -> Outputs:
     """The cleaning job on all lines of the files; both outputs also say which file and line a row is from."""
-    return write_cleaning(transaction_lines(files), output_path)
+    return write_cleaning(transaction_lines(files), output_path, options)
 
 
 def load_new_files(files: DataFrame, folder: str) -> None:
@@ -32,25 +36,27 @@ def load_new_files(files: DataFrame, folder: str) -> None:
 
     A file is known by its id, and one that repeats the content of another is recorded but not loaded.
     The record and both tables change in one commit, so each content is loaded exactly once however
-    often the job is stopped and started.
+    often the job is stopped and started. New files are found from the ids alone, ``FILES_PER_COMMIT`` at a
+    time. Only their contents are digested and parsed, from one read, and contents are never shuffled.
     """
-    store = Store(files.sparkSession, folder)
-    loaded = store.read(LOADED_FILES)
-    new_ids = files.select("file_id").join(loaded, "file_id", "left_anti")
-    lowest, highest = new_ids.agg(F.min("file_id"), F.max("file_id")).first()
-    if lowest is None:
-        return
-    # The range reaches the scan, which then skips the contents of earlier deliveries.
-    candidates = files.where(F.col("file_id").between(lowest, highest))
+    store, found = Store(files.sparkSession, folder), FILES_PER_COMMIT
+    while found == FILES_PER_COMMIT:
+        with scratch_scope(store.spark):
+            unseen = files.select("file_id").join(store.read(LOADED_FILES), "file_id", "left_anti")
+            new_ids = materialize(unseen.orderBy("file_id").limit(FILES_PER_COMMIT), "new-ids")
+            if found := new_ids.count():
+                new = files.where(may_match(new_ids, "file_id")).join(F.broadcast(new_ids), "file_id", "left_semi")
+                _load(materialize(new.withColumn("digest", content_digest()), "new-files"), store)
+
 
+def _load(arrivals: DataFrame, store: Store) -> None:
     with store.commit() as write:
-        arrivals = candidates.select("file_id", "file_name", content_digest().alias("digest"))
-        record = write(LOADED_FILES, _mark_copies(arrivals.join(loaded, "file_id", "left_anti"), loaded))
-        originals = candidates.join(record.where(~F.col("is_copy")), "file_id", "left_semi")
-        with cached(transaction_lines(originals)) as lines:
-            clean = cleaning.clean_rows(cleaning.type_strictly(lines))
-            write(CLEAN_LINES, clean.withColumn("order_month", month_start("order_date")))
-            write(REJECTED_LINES, cleaning.quarantine(lines))
+        record = write(LOADED_FILES, _mark_copies(arrivals.drop("content"), store.read(LOADED_FILES)))
+        originals = arrivals.join(F.broadcast(record.where(~F.col("is_copy")).select("file_id")), "file_id", "left_semi")
+        lines = materialize(transaction_lines(originals), "lines")
+        clean = cleaning.clean_rows(cleaning.type_strictly(lines))
+        write(CLEAN_LINES, clean.withColumn("order_month", month_start("order_date")))
+        write(REJECTED_LINES, cleaning.quarantine(lines))
 
 
 def _mark_copies(arrivals: DataFrame, loaded: DataFrame) -> DataFrame:

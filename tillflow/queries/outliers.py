@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import outliers, quantiles
-from tillflow.plans.derived import read_period_quartiles, write_monthly_summaries
+from tillflow.plans.derived import add_to_monthly_summaries, read_period_quartiles
 from tillflow.queries.common import as_doubles, rows_with_amount, typed_rows
 from tillflow.sources.scratch import scratch_folder
 
@@ -77,5 +77,5 @@ def suspect_multiplier_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def mergeable_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles by month, by year and for all time, answered from stored monthly summaries."""
     path = f"{scratch_folder(spark, 'summaries')}/monthly"
-    write_monthly_summaries(_amounts(spark, data_dir), path)
+    add_to_monthly_summaries(_amounts(spark, data_dir), path, load_id="typed_transactions")
     return read_period_quartiles(spark, path)

@@ -12,7 +12,7 @@ from tillflow.operators import cleaning
 from tillflow.operators.feed import WEEK_HOURS, delay_micros, delivery_record, first_deliveries
 from tillflow.plans.feed_loads import write_winners
 from tillflow.schemas import TRANSACTION_FEED
-from tillflow.sources.scratch import cached
+from tillflow.sources.scratch import cached, materialize
 from tillflow.sources.store import Store, Table, Write
 from tillflow.streaming.deduplication import without_redeliveries
 from tillflow.streaming.runner import start_job, start_table
@@ -112,12 +112,10 @@ def start_on_time_daily_spending(
     judged = valid.withColumn("is_late", delay_micros() > late_after_hours * MICROS_PER_HOUR)
 
     def apply(batch: DataFrame, store: Store, write: Write) -> None:
-        new = write_winners(first_deliveries(batch), store, FIRST_DELIVERIES, write, beats=lt)
-        old = store.read(FIRST_DELIVERIES, keys=new)
-
+        new, old = write_winners(first_deliveries(batch), store, FIRST_DELIVERIES, write, beats=lt)
         no_longer_late = new.where(~F.col("is_late")).join(old.where("is_late"), "transaction_id", "left_semi")
         write(LATE_TRANSACTIONS, new.where("is_late").unionByName(no_longer_late))
-        write(DAILY_TOTALS, store.add_to(DAILY_TOTALS, _daily_changes(new, old)))
+        write(DAILY_TOTALS, store.add_to(DAILY_TOTALS, materialize(_daily_changes(new, old), "daily-changes")))
 
     return start_job(judged.select(*FIRST_DELIVERIES.columns), folder, apply, interval)
 
