@@ -1,7 +1,10 @@
 """Streams that are cut anywhere, read out of order and stopped around their commits end like a batch run."""
 
 import math
-from bisect import bisect_left, bisect_right
+import os
+import random
+import shutil
+from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import partial
@@ -15,6 +18,7 @@ from tests.support import arrow_table, assert_same_rows, frame, rows_of, run_sql
 from tillflow.operators.cleaning import with_total_amount
 from tillflow.operators.segments import STARTING_MODEL
 from tillflow.queries import segments_sql, streams, streams_sql
+from tillflow.queries.common import as_doubles
 from tillflow.schemas import DATASET_TABLES, TYPED_TRANSACTIONS
 from tillflow.sources.dataset import stream_folder
 from tillflow.sources.store import Store
@@ -144,59 +148,110 @@ def test_a_transaction_stops_being_late_when_an_earlier_delivery_turns_up(stream
 
 
 def test_the_running_median_follows_a_drift_in_prices(stream):
-    start = datetime(2026, 1, 1)
+    def day(number: int, prices: list[str]) -> list[tuple]:
+        arrived = datetime(2026, 1, 1) + timedelta(number)
+        return [delivery(100 * number + n, arrived, price=price) for n, price in enumerate(prices)]
+
     job = stream(FEED, alerts.start_running_median_alerts)
-    job.deliver([delivery(0, start, price="INVALID")])
-    cheap = [delivery(n, start, price=price) for n, price in enumerate(["10"] * 5 + ["60"], start=1)]
+    job.deliver(day(0, ["INVALID"]))
+    cheap = day(1, ["10"] * 5 + ["60"])
     job.deliver(cheap)
-    dear = [delivery(n, start + timedelta(1), price=price) for n, price in enumerate(["100"] * 9 + ["600"], start=7)]
-    job.drop(dear + cheap * 5)
+    job.drop(day(2, ["60"] + ["40"] * 9) + day(4, ["200", "201"]) + cheap * 5)
     with stopped("before"):
         job.run()
     job.run()
-    assert rows_of(job.store.read(alerts.ALERTS).select("delivery_id", "threshold")) == [(16, 500), (6, 50)]
-    assert job.store.read(alerts.RUNNING_SUMMARY).first().amount_count == 16
+    assert rows_of(job.store.read(alerts.ALERTS).select("delivery_id", "threshold")) == [(200, 50), (401, 200)]
+    job.deliver([delivery(999, datetime(2026, 1, 3, 12), price="51")])
+    assert job.store.read(alerts.ALERTS).where("delivery_id = 999").first().threshold == 50
+    assert sum(row.amount_count for row in job.store.read(alerts.DAILY_AMOUNTS).collect()) == 19
 
 
 def test_running_median_alerts_on_the_whole_feed(spark, awkward_dir):
     amounts = run_sql(streams_sql.DELIVERED_AMOUNTS, awkward_dir).to_pylist()
     found = streams.stream_running_median_alerts(spark, awkward_dir).collect()
-    assert found and len({row.delivery_id for row in found}) == len(found)
-    assert all(row.total_amount > row.threshold for row in found)
+    thresholds = {row.delivery_id: row.threshold for row in found}
+    assert found and len(thresholds) == len(found) and all(row.total_amount > row.threshold for row in found)
+    for row in amounts:
+        earlier = sorted(other["total_amount"] for other in amounts if other["arrived_at"].date() < row["arrived_at"].date())
+        exact = 5 * float(earlier[(len(earlier) - 1) // 2]) if earlier else math.inf
+        if row["delivery_id"] in thresholds:
+            assert thresholds[row["delivery_id"]] == pytest.approx(exact, rel=0.003, abs=0.01)
+        else:
+            assert row["total_amount"] <= exact * 1.003 + 0.01
+
+
+def in_batches(spark, folder, table: str, start, rows: list[tuple], batches: int) -> Store:
+    """Deliver the rows in their order, cut anywhere, to one run of a job that takes a file per batch."""
+    folder.mkdir()
+    job = Stream(spark, folder, table, start)
+    for number in range(batches):
+        job.drop(rows[len(rows) * number // batches : len(rows) * (number + 1) // batches])
+        os.utime(job.inbox / f"{number}.parquet", (number + 1, number + 1))
+    arrivals = spark.readStream.option("maxFilesPerTrigger", 1).schema(job.schema).parquet(str(job.inbox))
+    with settings(spark, spark_sql_shuffle_partitions="2"):
+        start(arrivals, folder=job.store.folder).awaitTermination()
+    assert len(job.store.commits()) == batches
+    return job.store
+
+
+def test_alerts_do_not_depend_on_the_batches(spark, awkward, tmp_path):
+    rows = sorted(awkward[FEED], key=lambda row: row[1])
+    stores = [in_batches(spark, tmp_path / str(n), FEED, alerts.start_running_median_alerts, rows, n) for n in (1, 3, 10)]
+    whole, *others = (rows_of(store.read(alerts.ALERTS)) for store in stores)
+    assert len({row[-1] for row in whole}) > 1 and others == [whole, whole]
+
+
+def nearest(point: tuple, centres) -> int:
+    return min(range(len(centres)), key=lambda cluster: math.dist(map(float, point), centres[cluster]))
 
-    last = max(found, key=lambda row: row.arrived_at)
-    values = sorted(row["total_amount"] for row in amounts)
-    median = round(last.threshold / 5, 4)
-    assert bisect_left(values, median) <= math.ceil(len(values) / 2) <= bisect_right(values, median)
-    same_day = [row for row in amounts if row["arrived_at"].date() == last.arrived_at.date()]
-    alerted = {row.delivery_id for row in found}
-    assert all((row["delivery_id"] in alerted) == (row["total_amount"] > last.threshold) for row in same_day)
 
+def test_online_segments_take_a_step_per_month_whatever_the_batches(spark, tmp_path):
+    draw = random.Random(5)
+    times = [None, *sorted(datetime(2024, 1, 1) + timedelta(draw.randrange(150)) for _ in range(600)), datetime(2034, 1, 1)]
+    prices = [Decimal(draw.randrange(10, 2_000)) for _ in times]
+    rows = [("TXN_1", f"STD_{int(draw.random() ** 3 * 40)}", time, price, 1, 0, "Mug") for time, price in zip(times, prices)]
 
-def assert_centres_are_their_members_means(members: list[tuple], centres: dict) -> None:
-    for cluster, centre in centres.items():
-        points = [(orders, float(spent)) for _, orders, spent, own in members if own == cluster]
-        assert centre == pytest.approx(tuple(map(mean, zip(*points))))
+    centres = list(STARTING_MODEL.centres)
+    for month in range(1, 5):
+        totals = defaultdict(lambda: (0, 0))
+        for _, customer, time, price, *_ in rows:
+            if time is None or time < datetime(2024, month + 1, 1):
+                totals[customer] = (totals[customer][0] + 1, totals[customer][1] + float(price))
+        members = [[point for point in totals.values() if nearest(point, centres) == n] for n in range(3)]
+        centres = [tuple(map(mean, zip(*points))) or centre for points, centre in zip(members, centres)]
 
+    start = partial(segments.start_online_segments, model=STARTING_MODEL)
+    for batches in (1, 3, 10):
+        store = in_batches(spark, tmp_path / str(batches), TYPED, start, rows, batches)
+        assert list(segments.current_model(store, STARTING_MODEL).centres) == [pytest.approx(c) for c in centres]
+        labelled = rows_of(segments.read_online_segments(store, STARTING_MODEL))
+        assert sum(row[1] for row in labelled) == len(rows) and all(row[3] == nearest(row[1:3], centres) for row in labelled)
 
-def test_online_centres_count_each_customer_once(stream, awkward, awkward_dir):
+
+def test_online_segments_count_each_order_once(stream, awkward, awkward_dir):
     job = stream(TYPED, partial(segments.start_online_segments, model=STARTING_MODEL))
     job.deliver_badly(awkward[TYPED])
-    job.assert_holds(segments.SEGMENTS, segments_sql.CUSTOMER_TOTALS, awkward_dir)
-
-    members = rows_of(job.store.read(segments.SEGMENTS))
-    centres = job.store.read(segments.CENTRES).where("points > 0").collect()
-    assert sum(row.points for row in centres) == sum(cluster is not None for *_, cluster in members)
-    coordinates = {row.cluster: (row.centre_orders, row.centre_spent) for row in centres}
-    assert_centres_are_their_members_means(members, coordinates)
-    assert segments.current_model(job.store, STARTING_MODEL) != STARTING_MODEL
+    found = rows_of(as_doubles(segments.read_online_segments(job.store, STARTING_MODEL), "total_spent"))
+    assert_same_rows([row[:3] for row in found], rows_of(run_sql(segments_sql.CUSTOMER_TOTALS, awkward_dir)))
+    steps = job.store.read(segments.CENTRES).where("cluster = 0").collect()
+    assert sorted(row.step for row in steps) == list(range(len({row.month for row in steps}))) != []
 
 
 def test_online_segments_on_the_whole_table(spark, awkward_dir):
     found = rows_of(streams.stream_online_segments(spark, awkward_dir))
     assert_same_rows([row[:3] for row in found], rows_of(run_sql(segments_sql.CUSTOMER_TOTALS, awkward_dir)))
-    coordinates = {row[3]: row[4:] for row in found if row[3] is not None}
-    assert_centres_are_their_members_means([row[:4] for row in found], coordinates)
+    labelled = [row for row in found if row[3] is not None]
+    centres = {row[4:] for row in labelled}
+    assert all(math.dist(row[1:3], row[4:]) == min(math.dist(row[1:3], c) for c in centres) for row in labelled)
+
+
+def test_a_store_is_refused_once_its_checkpoint_is_replaced(spark, stream, awkward, tmp_path):
+    job = stream(TYPED, reports.start_weekly_spending)
+    job.deliver(awkward[TYPED])
+    shutil.copytree(job.store.folder, tmp_path / "restored", ignore=shutil.ignore_patterns("_checkpoint"))
+    job.store = Store(spark, str(tmp_path / "restored"))
+    with pytest.raises(Exception, match="another checkpoint"):
+        job.run()
 
 
 def test_a_job_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, stream, awkward):

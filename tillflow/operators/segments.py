@@ -35,7 +35,8 @@ STARTING_MODEL = ClusterModel(FEATURES, ((5.0, 2_000.0), (35.0, 14_000.0), (150.
 _SCALED_ITERATIONS = 50
 
 
-def _features(names: Sequence[str] = FEATURES, counted: Column | None = None) -> list[Column]:
+def feature_sums(names: Sequence[str] = FEATURES, counted: Column | None = None) -> list[Column]:
+    """Two aggregates over the ``counted`` rows: how many have a transaction id, and the sum of their prices."""
     counted = F.lit(True) if counted is None else counted
     orders, spent = F.count(F.when(counted, F.col("transaction_id"))), F.sum(F.when(counted, F.col("price")))
     return [orders.alias(names[0]), spent.alias(names[1])]
@@ -47,7 +48,7 @@ def _log_scale(name: str) -> Column:
 
 def customer_features(rows: DataFrame) -> DataFrame:
     """Per customer, null being one: ``total_orders`` and ``total_spent``, which is null without any price."""
-    return rows.groupBy("customer_id").agg(*_features())
+    return rows.groupBy("customer_id").agg(*feature_sums())
 
 
 def fit_segments(features: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> ClusterModel:
@@ -120,7 +121,7 @@ def compare_segment_counts(rows: DataFrame, counts: Sequence[int] = range(2, 9),
 def yearly_features(rows: DataFrame, years: Sequence[int]) -> DataFrame:
     """Per known customer with rows in any of the years: the features ``orders_<year>`` and ``spent_<year>``."""
     year = F.year("order_date")
-    measures = [measure for y in years for measure in _features(year_columns(y), year == y)]
+    measures = [measure for y in years for measure in feature_sums(year_columns(y), year == y)]
     return rows.where(F.col("customer_id").isNotNull() & year.isin(*years)).groupBy("customer_id").agg(*measures)
 
 
@@ -137,7 +138,7 @@ def segment_profiles(rows: DataFrame, model: ClusterModel) -> DataFrame:
     """
     complete = all_present(*rows.columns)
     customers = rows.groupBy("customer_id").agg(
-        *_features(),
+        *feature_sums(),
         F.count_if(complete).alias("complete_rows"),
         F.sum(F.when(complete, net_amount()).otherwise(0)).alias("revenue"),
         F.sum(F.when(complete, F.col("discount"))).alias("discounts"),

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.operators.segments import STARTING_MODEL
 from tillflow.queries.common import as_doubles, in_time_order, rows_with_amount
 from tillflow.schemas import DATASET_TABLES, TRANSACTION_COLUMNS
-from tillflow.sources.dataset import read_table, stream_folder, stream_table
+from tillflow.sources.dataset import read_table, stream_table
 from tillflow.sources.scratch import scratch_folder
 from tillflow.sources.store import Store
 from tillflow.streaming import alerts, deliveries, reports, segments
@@ -27,11 +27,15 @@ def _run(job: Job, spark: SparkSession, data_dir: str, table: str) -> Store:
 
 
 def _replay(job: Job, spark: SparkSession, data_dir: str, table: str, time_column: str) -> Store:
-    """For jobs that learn as they go: deliver the table in time order, and resume the job after each part."""
+    """For jobs that learn as they go: deliver the table in time order, and resume the job after each part.
+
+    The files of one part are in no order, so each part is read as a whole, whatever its size.
+    """
     folder = scratch_folder(spark, "replay")
     for part in in_time_order(read_table(spark, data_dir, table), time_column, _REPLAY_PARTS):
         part.write.mode("append").parquet(f"{folder}/inbox")
-        job(stream_folder(spark, f"{folder}/inbox", DATASET_TABLES[table]), f"{folder}/output").awaitTermination()
+        arrivals = spark.readStream.schema(DATASET_TABLES[table]).parquet(f"{folder}/inbox")
+        job(arrivals, f"{folder}/output").awaitTermination()
     return Store(spark, f"{folder}/output")
 
 
@@ -83,7 +87,7 @@ def stream_suspect_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_running_median_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert for each delivery above five times the estimated median of the feed up to its time."""
+    """One alert for each delivery above five times the estimated median of the feed's earlier days."""
     store = _replay(alerts.start_running_median_alerts, spark, data_dir, _FEED, "arrived_at")
     return as_doubles(store.read(alerts.ALERTS), "total_amount", "threshold")
 
@@ -97,7 +101,7 @@ def stream_segment_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_online_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's final totals and segment, with the centre that has adapted from the starting model's."""
+    """Each customer's final totals and nearest centre, the centres having adapted month by month."""
     store = _replay(
         lambda rows, folder: segments.start_online_segments(rows, STARTING_MODEL, folder),
         spark,
@@ -106,6 +110,6 @@ def stream_online_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_date",
     )
     model = segments.current_model(store, STARTING_MODEL)
-    return as_doubles(store.read(segments.SEGMENTS), "total_spent").withColumns(
+    return as_doubles(segments.read_online_segments(store, STARTING_MODEL), "total_spent").withColumns(
         {"centre_orders": model.coordinate("total_orders"), "centre_spent": model.coordinate("total_spent")}
     )

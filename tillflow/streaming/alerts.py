@@ -1,13 +1,14 @@
 """Alerts on unusually large deliveries of the transaction feed. Amounts are read by the lenient rules."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.operators.cleaning import lenient_amount, with_columns_once
 from tillflow.operators.outliers import SUSPECT_MULTIPLIER, above_threshold, suspect_threshold
-from tillflow.operators.quantiles import attach_statistics
-from tillflow.operators.summaries import estimate_quantile, merge_summaries, summarize
+from tillflow.operators.quantiles import value_bin
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Store, Table, Write
 from tillflow.streaming.deduplication import without_redeliveries
@@ -21,7 +22,7 @@ ALERTS = Table(
     "total_amount decimal(30,4), threshold decimal(38,8)",
 )
 BASELINE = Table("threshold", "threshold decimal(38,8)")
-RUNNING_SUMMARY = Table("running_summary", "amounts string, amount_count bigint, summary binary", key=("amounts",))
+DAILY_AMOUNTS = Table("daily_amounts", "day date, bin int, amount_count bigint, largest decimal(30,4)")
 
 
 def _amounts(feed: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def start_suspect_alerts(
     the history again. Only alerts are de-duplicated, which keeps the state small.
     """
     baseline = Store(history.sparkSession, f"{folder}/baseline")
-    if not baseline.commits():
+    if baseline.last_commit() is None:
         with baseline.commit() as write:
             write(BASELINE, suspect_threshold(history, multiplier))
     threshold = F.lit(baseline.read(BASELINE).first().threshold).cast("decimal(38,8)")
@@ -54,25 +55,43 @@ def start_suspect_alerts(
 def start_running_median_alerts(
     feed: DataFrame, folder: str, interval: str | None = None, *, multiplier: float = SUSPECT_MULTIPLIER
 ) -> StreamingQuery:
-    """Append to ``ALERTS`` each delivery above ``multiplier`` times the median of all amounts seen so far.
+    """Append to ``ALERTS`` each delivery above ``multiplier`` times the median amount of all earlier days.
 
-    Every micro-batch is merged into ``RUNNING_SUMMARY``, a quantile sketch of bounded size, and is then
-    judged by it. So the threshold follows prices as they drift, and an alert keeps the one it exceeded.
+    The job learns by day of arrival, not by micro-batch: ``DAILY_AMOUNTS`` counts each day's amounts in bins that
+    are 0.2% wide, and the median is the largest amount in the middle bin. So the threshold follows prices as they
+    drift, never depends on a later arrival, and is the same wherever a feed in time order is cut into batches.
+    The first day has no threshold and raises no alert. A delivery that is read late is judged by the days before
+    its own, and counts for the deliveries judged after it; an alert is never revised.
     """
 
     def apply(batch: DataFrame, store: Store, write: Write) -> None:
-        with cached(batch):
-            seen_now = batch.groupBy(F.lit("all").alias("amounts")).agg(
-                F.count("*").alias("amount_count"), summarize(F.col("total_amount")).alias("summary")
-            )
-            seen = write(
-                RUNNING_SUMMARY,
-                seen_now.unionByName(store.read(RUNNING_SUMMARY))
-                .groupBy("amounts")
-                .agg(F.sum("amount_count").alias("amount_count"), merge_summaries("summary").alias("summary")),
-            )
-            median = estimate_quantile("summary", 0.5).cast(batch.schema["total_amount"].dataType)
-            threshold = seen.select((median * multiplier).cast("decimal(38,8)").alias("threshold"))
-            write(ALERTS, above_threshold(attach_statistics(batch, threshold), F.col("threshold")))
+        with cached(batch.withColumn("day", F.to_date("arrived_at"))) as dated:
+            bins = dated.groupBy("day", value_bin("total_amount").alias("bin"))
+            added = write(DAILY_AMOUNTS, bins.agg(F.count("*").alias("amount_count"), F.max("total_amount").alias("largest")))
+            days = [row.day for row in added.select("day").distinct().dropna().collect()]
+            medians = _medians_before(store.read(DAILY_AMOUNTS).unionByName(added), days)
+            thresholds = medians.select("day", (F.col("median") * multiplier).cast("decimal(38,8)").alias("threshold"))
+            write(ALERTS, above_threshold(dated.join(F.broadcast(thresholds), "day"), F.col("threshold")))
 
     return start_job(without_redeliveries(_amounts(feed)), folder, apply, interval)
+
+
+def _medians_before(daily_amounts: DataFrame, days: list[date]) -> DataFrame:
+    """For each of the ``days`` that has earlier ones, their ``median``. The calendar bounds all that is sorted."""
+    judged = F.lit(sorted(days)).cast("array<date>")
+    so_far = Window.partitionBy("bin").orderBy("first_served")
+    # The counts of a day, or of a long past, serve the judged days from this position on.
+    first_served = F.size(F.filter(judged, lambda day: day <= F.col("day"))).alias("first_served")
+    per_bin = daily_amounts.where(F.col("day").isNotNull()).groupBy("bin", first_served).agg(
+        F.sum("amount_count").alias("amount_count"), F.max("largest").alias("largest")
+    )
+    served = F.lead("first_served", 1, len(days)).over(so_far) - F.col("first_served")
+    histograms = per_bin.select(
+        "bin",
+        F.sum("amount_count").over(so_far).alias("amount_count"),
+        F.max("largest").over(so_far).alias("largest"),
+        F.slice(judged, F.col("first_served") + 1, served).alias("days"),
+    ).withColumn("day", F.explode("days"))
+    of_day = Window.partitionBy("day")
+    reached = 2 * F.sum("amount_count").over(of_day.orderBy("bin")) >= F.sum("amount_count").over(of_day)
+    return histograms.withColumn("reached", reached).where("reached").groupBy("day").agg(F.min("largest").alias("median"))

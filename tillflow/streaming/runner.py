@@ -1,10 +1,13 @@
 """Run a stream into a store, one commit per micro-batch."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.sources.filesystem import read_text
+from tillflow.sources.scratch import scratch_scope
 from tillflow.sources.settings import defaults, is_single_machine
 from tillflow.sources.store import Store, Table, Write
 
@@ -46,15 +49,19 @@ def start_job(
 
     An aggregation hands over only the groups that the batch changed. ``store`` shows the tables as they
     were before the batch. A batch that is replayed after its commit went through is not applied again.
+    A new checkpoint numbers its batches anew, so a store that another one has written is refused.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, folder)
-        if number in store.commits():
+        query_id, last = json.loads(read_text(store.spark, f"{folder}/_checkpoint/metadata"))["id"], store.last_commit()
+        if last is not None and store.owner() != query_id:
+            raise RuntimeError(f"{folder} was written under another checkpoint. Restore it, or start a new store.")
+        if last is not None and number <= last:
             # The batch must still be computed, or its state would be missing from the checkpoint.
             batch.write.format("noop").mode("overwrite").save()
             return
-        with store.commit(number) as write:
+        with store.commit(number, owner=query_id) as write, scratch_scope(store.spark):
             apply(batch, store, write)
 
     return start_batches(stream, folder, on_batch, interval)

@@ -1,27 +1,30 @@
-"""Customer segments, kept current from a stream of typed transactions. The state is two totals per customer."""
+"""Customer segments, kept current from a stream of typed transactions."""
 
+from collections.abc import Iterator
 from dataclasses import replace
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.functions.periods import month_start
 from tillflow.operators.clustering import ClusterModel, cluster_totals, move_to_means
-from tillflow.operators.segments import FEATURES, customer_features
+from tillflow.operators.segments import FEATURES, customer_features, feature_sums
 from tillflow.sources.literals import literal_frame
+from tillflow.sources.scratch import materialize
 from tillflow.sources.store import Store, Table, Write
 from tillflow.streaming.runner import start_job, start_table
 
 SEGMENTS = Table(
     "segments", "customer_id string, total_orders bigint, total_spent decimal(22,2), cluster int", key=("customer_id",)
 )
-# The last three columns are the members' count and sums, from which the centre follows.
-CENTRES = Table(
-    "centres",
-    "cluster int, centre_orders double, centre_spent double, "
-    "points bigint, total_orders bigint, total_spent decimal(38,2)",
-    key=("cluster",),
+MONTHLY_TOTALS = Table(
+    "monthly_totals", "customer_id string, month date, total_orders bigint, total_spent decimal(22,2)"
 )
+MONTHS = Table("months", "month date")
+# The centres after every step, so that their drift can be followed.
+CENTRES = Table("centres", "step int, month date, cluster int, centre_orders double, centre_spent double")
 
 
 def start_segment_assignment(
@@ -34,38 +37,69 @@ def start_segment_assignment(
 def start_online_segments(
     transactions: DataFrame, model: ClusterModel, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Maintain ``SEGMENTS`` together with ``CENTRES``, which begin as those of ``model`` and adapt.
+    """Keep ``CENTRES`` adapting from those of ``model``, by one step of K-Means for each calendar month of orders.
 
-    This is sequential K-Means for points that move. A customer whose totals change is taken out of
-    their cluster's sums and added, with the new totals, to those of the nearest centre. Every centre is
-    thus always the mean of its members, each counted once, and only changed customers are relabelled.
+    A month's step is taken once the following month has an order too, so a stray date years ahead closes nothing.
+    It moves each centre to the mean of the customers nearest to it, by their totals up to that month's end. Orders
+    that come in time order therefore give the same centres however they are cut into batches. A late or undated
+    order counts in its customer's totals and in the steps still to come; no step is taken again.
+
+    A batch only appends its own totals to ``MONTHLY_TOTALS``; they are read when a month closes.
     """
 
     def apply(batch: DataFrame, store: Store, write: Write) -> None:
-        current = current_model(store, model)
-        new = write(SEGMENTS, current.assign(batch))
-        old = store.read(SEGMENTS, keys=new)
-        measures = ("points", *FEATURES)
-        leaving = cluster_totals(old, FEATURES).withColumns({name: -F.col(name) for name in measures})
-        totals = (
-            cluster_totals(new, FEATURES)
-            .unionByName(leaving)
-            .unionByName(store.read(CENTRES).select("cluster", *measures))
-            .groupBy("cluster")
-            .agg(*(F.sum(name).alias(name) for name in measures))
-            .collect()
-        )
-        sums = {row.cluster: [row[name] for name in measures] for row in totals}
-        rows = [
-            (cluster, *centre, *sums.get(cluster, (0, 0, 0)))
-            for cluster, centre in enumerate(move_to_means(current, totals).centres)
-        ]
-        write(CENTRES, literal_frame(store.spark, rows, CENTRES.schema))
-
-    return start_job(customer_features(transactions), folder, apply, interval)
+        totals = batch.groupBy("customer_id", month_start("order_date").alias("month")).agg(*feature_sums())
+        added = write(MONTHLY_TOTALS, totals)
+        known, seen_now = _months(store.read(MONTHS)), _months(added)
+        if seen_now <= known:
+            return
+        write(MONTHS, literal_frame(store.spark, [(month,) for month in seen_now - known], MONTHS.schema))
+        if closing := sorted(_closed(known | seen_now) - _closed(known)):
+            history, first_step = store.read(MONTHLY_TOTALS).unionByName(added), len(_closed(known))
+            models = _step_through(history, closing, current_model(store, model))
+            rows = [
+                (step, month, cluster, *centre)
+                for step, (month, moved) in enumerate(zip(closing, models), first_step)
+                for cluster, centre in enumerate(moved.centres)
+            ]
+            write(CENTRES, literal_frame(store.spark, rows, CENTRES.schema))
+
+    return start_job(transactions, folder, apply, interval)
 
 
 def current_model(store: Store, start: ClusterModel) -> ClusterModel:
-    """The model that ``start_online_segments`` has arrived at; ``start`` before its first batch."""
-    centres = tuple((row.centre_orders, row.centre_spent) for row in sorted(store.read(CENTRES).collect()))
-    return replace(start, centres=centres or start.centres)
+    """The model that ``start_online_segments`` has arrived at; ``start`` before its first step."""
+    newest = store.read(CENTRES).orderBy(F.desc("step"), "cluster").take(len(start.centres))
+    return replace(start, centres=tuple((row.centre_orders, row.centre_spent) for row in newest) or start.centres)
+
+
+def read_online_segments(store: Store, start: ClusterModel) -> DataFrame:
+    """Each customer's totals so far, and the ``cluster`` of the nearest current centre."""
+    return current_model(store, start).assign(_summed(store.read(MONTHLY_TOTALS)))
+
+
+def _months(rows: DataFrame) -> set[date]:
+    return {row.month for row in rows.select("month").distinct().dropna().collect()}
+
+
+def _closed(months: set[date]) -> set[date]:
+    numbers = {12 * month.year + month.month for month in months}
+    return {month for month in months if 12 * month.year + month.month + 1 in numbers}
+
+
+def _summed(monthly_totals: DataFrame) -> DataFrame:
+    orders, spent = F.sum("total_orders"), F.sum("total_spent").cast("decimal(22,2)")
+    return monthly_totals.groupBy("customer_id").agg(orders.alias("total_orders"), spent.alias("total_spent"))
+
+
+def _step_through(monthly_totals: DataFrame, months: list[date], model: ClusterModel) -> Iterator[ClusterModel]:
+    """The model after each month's step. One shuffle finds every customer's totals for all these months."""
+
+    def totals_by(month: date) -> Column:
+        counted = F.col("month").isNull() | (F.col("month") <= month)
+        return F.struct(*(F.sum(F.when(counted, F.col(name))).alias(name) for name in FEATURES)).alias(str(month))
+
+    points = materialize(monthly_totals.groupBy("customer_id").agg(*map(totals_by, months)), "monthly-points")
+    for month in months:
+        model = move_to_means(model, cluster_totals(model.assign(points.select(f"`{month}`.*")), FEATURES).collect())
+        yield model
