@@ -1,11 +1,14 @@
-"""Every query that SQL can state is compared with DuckDB, and every query's plan is checked."""
+"""Every query that SQL can state is compared with DuckDB, and every plan that a query executes is checked."""
 
 import re
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.plans import recorded
 from tests.support import assert_matches_sql, executed_plan, low_thresholds, sample_dataset, settings
+from tillflow.operators import cleaning
 from tillflow.queries.catalog import all_queries, sql_for
 
 QUERIES = all_queries()
@@ -38,12 +41,18 @@ def on_sample_data(request, spark):
 @pytest.fixture(scope="module")
 def on_awkward_rows(request, spark, awkward_dir):
     with low_thresholds(), settings(spark, spark_sql_session_timeZone="America/New_York"):
-        return check_selected(request, spark, awkward_dir)
+        with recorded(spark) as recording:
+            checks = check_selected(request, spark, awkward_dir)
+    assert recording.plans and recording.unwanted_steps() == []
+    return checks
 
 
 @pytest.fixture(scope="module")
 def on_empty_tables(request, spark, empty_dir):
-    return check_selected(request, spark, empty_dir)
+    with recorded(spark) as recording:
+        checks = check_selected(request, spark, empty_dir)
+    assert recording.unwanted_steps() == []
+    return checks
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -61,6 +70,15 @@ def test_empty_tables(on_empty_tables, name):
     on_empty_tables[name].result()
 
 
+@pytest.mark.parametrize("name", ["clean_transactions", "stream_clean_transactions"])
+def test_a_python_function_inside_a_job_is_noticed(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(cleaning, "normalize_product_name", F.udf(lambda text: text, useArrow=False))
+    with recorded(spark) as recording:
+        result = QUERIES[name](spark, awkward_dir)
+    assert not UNWANTED_STEPS.search(executed_plan(result))
+    assert [step.split()[0] for step in recording.unwanted_steps()] == ["BatchEvalPython"]
+
+
 def test_every_query_says_what_it_returns():
     assert all(query.__doc__ for query in QUERIES.values())
 
