@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.sources.scratch import materialize
+from tillflow.sources.scratch import materialize, scratch_folder, scratch_scope, write_parquet
 from tillflow.sources.settings import defaults
 
 TABLES = {
@@ -14,7 +14,10 @@ TABLES = {
     "benchmark": "item_id long, text string",
 }
 
-_DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STAGE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,11 +26,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """``materialize`` one step of a long job, and free the disk of its shuffles, which nothing needs afterwards."""
-    with defaults(rows.sparkSession, _DISCARD_SHUFFLES):
+    """``materialize`` one step of a long job, dividing skewed joins, and then free the disk of its shuffles.
+
+    Spark only divides a join that reads two shuffles directly. So an aggregate that is going to be joined back to
+    rows with hot keys must be a stage of its own.
+    """
+    with defaults(rows.sparkSession, _STAGE_SETTINGS):
         return materialize(rows, label)
 
 
+def last_stage(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """The ``stage`` of what ``build`` returns. The stages that ``build`` made on the way are removed."""
+    path = f"{scratch_folder(spark, label)}/rows"
+    with scratch_scope(spark), defaults(spark, _STAGE_SETTINGS):
+        return write_parquet(build(), path)
+
+
 def text() -> Column:
     """The document's text; empty for null."""
     return F.coalesce(F.col("text"), F.lit(""))
