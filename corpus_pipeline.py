@@ -7,11 +7,12 @@ All but the last return documents with the columns that they were given. Empty i
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.corpus import read_table, stage, update_rows
+from tillflow.llm.corpus import last_stage, read_table, update_rows
 from tillflow.llm.decontamination import find_contamination
 from tillflow.llm.line_quality import fit_line_quality, score_quality
 from tillflow.llm.near_duplicates import drop_near_duplicates
@@ -68,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus. Each one's result is written to the shared folder and read from there."""
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        docs = last_stage(spark, partial(apply, spark, docs, sf_dir), name)
     return docs
 
 
