@@ -113,8 +113,8 @@ def test_reading_the_merged_table_does_not_shuffle_the_export(spark, tmp_path, m
         feed_loads.merge_deliveries(correction(spark, number), str(tmp_path))
     with settings(spark, spark_sql_autoBroadcastJoinThreshold="-1"), recorded(spark) as recording:
         assert len(feed_loads.read_transactions(spark, str(tmp_path)).toArrow()) == 20_000
-    shuffled = [node["metadata"].get("Location", "") for shuffle in recording.nodes("Exchange") for node in below(shuffle)]
-    assert recording.scans_of("/exported/") == 1 and not any("/exported" in location for location in shuffled)
+    shuffled = [node["metadata"] for shuffle in recording.nodes("Exchange") for node in below(shuffle)]
+    assert recording.scans_of("/exported/") == 1 and "/delivered/" in str(shuffled) and "/exported" not in str(shuffled)
 
 
 def test_only_new_files_are_opened_and_their_contents_are_not_shuffled(spark, awkward, tmp_path, monkeypatch):
@@ -133,7 +133,7 @@ def test_only_new_files_are_opened_and_their_contents_are_not_shuffled(spark, aw
     store = Store(spark, folder)
     assert store.commits() == [0, 1, 2] and store.read(file_loads.CLEAN_LINES).count() == 80
     assert len(store.read(file_loads.CLEAN_LINES).inputFiles()) == 3 * 2
-    reads = [node["metadata"] for node in recording.nodes("Scan") if "content" in node["metadata"].get("ReadSchema", "")]
+    reads = [node["metadata"] for node in recording.nodes("Scan parquet") if "content" in node["simpleString"]]
     assert sum(read["Location"].endswith("/files]") for read in reads) == 2
     assert not any("content" in join["simpleString"] for join in recording.nodes("SortMergeJoin"))
 

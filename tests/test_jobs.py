@@ -74,9 +74,10 @@ def test_a_job_parses_its_input_at_most_twice_and_never_caches_it(spark, export,
 
 
 def test_the_options_reach_the_jobs_from_the_command_line(spark, tmp_path):
-    lines = ["T1,C,2024-01-01,1.999,2,0.125,Mug", "T2,C,2024-01-01,1.999,NaN,0,Cup", "T3,C,2024-01-01,1.999,2,0.125,Pot"]
+    endings = ["1.999,2,0.125,Mug", "1.999,NaN,0,Cup", "1.999,2,0.125,Pot", "100,1,0,Pot"]
+    lines = [f"T{number},C,2024-01-01,{ending}" for number, ending in enumerate(endings, 1)]
     export = tmp_path / "export.csv"
-    export.write_text("\n".join([",".join(TRANSACTION_COLUMNS), *lines, "T4,C,2024-01-01,100,1,0,Pot"]))
+    export.write_text("\n".join([",".join(TRANSACTION_COLUMNS), *lines]))
     money = ["--price-type", "12,3", "--discount-type", "5,3", "--preview", "0"]
     choices = ["--nan-quantity", "reject", "--product-column", "product_name", "--relative-error", "0.001"]
     main(["run-all", str(export), str(tmp_path), *money, *choices, "--clusters", "2"])

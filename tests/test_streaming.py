@@ -172,7 +172,8 @@ def test_running_median_alerts_on_the_whole_feed(spark, awkward_dir):
     thresholds = {row.delivery_id: row.threshold for row in found}
     assert found and len(thresholds) == len(found) and all(row.total_amount > row.threshold for row in found)
     for row in amounts:
-        earlier = sorted(other["total_amount"] for other in amounts if other["arrived_at"].date() < row["arrived_at"].date())
+        day = row["arrived_at"].date()
+        earlier = sorted(other["total_amount"] for other in amounts if other["arrived_at"].date() < day)
         exact = 5 * float(earlier[(len(earlier) - 1) // 2]) if earlier else math.inf
         if row["delivery_id"] in thresholds:
             assert thresholds[row["delivery_id"]] == pytest.approx(exact, rel=0.003, abs=0.01)
@@ -195,8 +196,8 @@ def in_batches(spark, folder, table: str, start, rows: list[tuple], batches: int
 
 
 def test_alerts_do_not_depend_on_the_batches(spark, awkward, tmp_path):
-    rows = sorted(awkward[FEED], key=lambda row: row[1])
-    stores = [in_batches(spark, tmp_path / str(n), FEED, alerts.start_running_median_alerts, rows, n) for n in (1, 3, 10)]
+    rows, start = sorted(awkward[FEED], key=lambda row: row[1]), alerts.start_running_median_alerts
+    stores = [in_batches(spark, tmp_path / str(n), FEED, start, rows, n) for n in (1, 3, 10)]
     whole, *others = (rows_of(store.read(alerts.ALERTS)) for store in stores)
     assert len({row[-1] for row in whole}) > 1 and others == [whole, whole]
 
@@ -207,9 +208,11 @@ def nearest(point: tuple, centres) -> int:
 
 def test_online_segments_take_a_step_per_month_whatever_the_batches(spark, tmp_path):
     draw = random.Random(5)
-    times = [None, *sorted(datetime(2024, 1, 1) + timedelta(draw.randrange(150)) for _ in range(600)), datetime(2034, 1, 1)]
-    prices = [Decimal(draw.randrange(10, 2_000)) for _ in times]
-    rows = [("TXN_1", f"STD_{int(draw.random() ** 3 * 40)}", time, price, 1, 0, "Mug") for time, price in zip(times, prices)]
+    times = sorted(datetime(2024, 1, 1) + timedelta(draw.randrange(150)) for _ in range(600))
+    rows = [
+        ("TXN_1", f"STD_{int(draw.random() ** 3 * 40)}", time, Decimal(draw.randrange(10, 2_000)), 1, 0, "Mug")
+        for time in (None, *times, datetime(2034, 1, 1))
+    ]
 
     centres = list(STARTING_MODEL.centres)
     for month in range(1, 5):
@@ -225,7 +228,8 @@ def test_online_segments_take_a_step_per_month_whatever_the_batches(spark, tmp_p
         store = in_batches(spark, tmp_path / str(batches), TYPED, start, rows, batches)
         assert list(segments.current_model(store, STARTING_MODEL).centres) == [pytest.approx(c) for c in centres]
         labelled = rows_of(segments.read_online_segments(store, STARTING_MODEL))
-        assert sum(row[1] for row in labelled) == len(rows) and all(row[3] == nearest(row[1:3], centres) for row in labelled)
+        assert sum(row[1] for row in labelled) == len(rows)
+        assert all(row[3] == nearest(row[1:3], centres) for row in labelled)
 
 
 def test_online_segments_count_each_order_once(stream, awkward, awkward_dir):

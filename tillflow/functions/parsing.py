@@ -61,8 +61,8 @@ def _whole_part(number: Column) -> Column:
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
     places = F.length(digits) - F.length(fraction) + F.when(exponent == "", 0).otherwise(exponent.try_cast("double"))
     sign = F.when(F.regexp_like(number, F.lit(r"\A\s*-")), "-").otherwise("")
-    too_small = (digits == "") | (places <= 0)
-    return F.when(too_small, "0").when(places <= _INTEGER_DIGITS, F.concat(sign, F.rpad(digits, places.cast("int"), "0")))
+    shifted = F.concat(sign, F.rpad(digits, places.cast("int"), "0"))
+    return F.when((digits == "") | (places <= 0), "0").when(places <= _INTEGER_DIGITS, shifted)
 
 
 def utc_timestamp(text: Column) -> Column:

@@ -52,7 +52,8 @@ def load_new_files(files: DataFrame, folder: str) -> None:
 def _load(arrivals: DataFrame, store: Store) -> None:
     with store.commit() as write:
         record = write(LOADED_FILES, _mark_copies(arrivals.drop("content"), store.read(LOADED_FILES)))
-        originals = arrivals.join(F.broadcast(record.where(~F.col("is_copy")).select("file_id")), "file_id", "left_semi")
+        original_ids = record.where(~F.col("is_copy")).select("file_id")
+        originals = arrivals.join(F.broadcast(original_ids), "file_id", "left_semi")
         lines = materialize(transaction_lines(originals), "lines")
         clean = cleaning.clean_rows(cleaning.type_strictly(lines))
         write(CLEAN_LINES, clean.withColumn("order_month", month_start("order_date")))

@@ -66,8 +66,8 @@ def start_running_median_alerts(
 
     def apply(batch: DataFrame, store: Store, write: Write) -> None:
         with cached(batch.withColumn("day", F.to_date("arrived_at"))) as dated:
-            bins = dated.groupBy("day", value_bin("total_amount").alias("bin"))
-            added = write(DAILY_AMOUNTS, bins.agg(F.count("*").alias("amount_count"), F.max("total_amount").alias("largest")))
+            measures = F.count("*").alias("amount_count"), F.max("total_amount").alias("largest")
+            added = write(DAILY_AMOUNTS, dated.groupBy("day", value_bin("total_amount").alias("bin")).agg(*measures))
             days = [row.day for row in added.select("day").distinct().dropna().collect()]
             medians = _medians_before(store.read(DAILY_AMOUNTS).unionByName(added), days)
             thresholds = medians.select("day", (F.col("median") * multiplier).cast("decimal(38,8)").alias("threshold"))
@@ -94,4 +94,5 @@ def _medians_before(daily_amounts: DataFrame, days: list[date]) -> DataFrame:
     ).withColumn("day", F.explode("days"))
     of_day = Window.partitionBy("day")
     reached = 2 * F.sum("amount_count").over(of_day.orderBy("bin")) >= F.sum("amount_count").over(of_day)
-    return histograms.withColumn("reached", reached).where("reached").groupBy("day").agg(F.min("largest").alias("median"))
+    upper_half = histograms.withColumn("reached", reached).where("reached")
+    return upper_half.groupBy("day").agg(F.min("largest").alias("median"))
