@@ -58,7 +58,8 @@ def test_the_sample_is_bounded_repeatable_and_free_of_copies(spark):
     assert labelled_sample(corpus(spark, rows), known, 1_000, 10**6).count() == 49
     few = counted(labelled_sample(corpus(spark, rows), known, 20, 10**6))
     assert 0 < few.total() <= 20 and few == counted(labelled_sample(corpus(spark, rows[::-1], 1), known, 20, 10**6))
-    assert 0 < sum(len(row.text.encode()) for row in labelled_sample(corpus(spark, rows), known, 99, 900).collect()) <= 900
+    short = labelled_sample(corpus(spark, rows), known, 99, 900).collect()
+    assert 0 < sum(len(row.text.encode()) for row in short) <= 900
 
 
 def test_held_out_labels_never_reach_training(spark):
@@ -75,11 +76,8 @@ def test_marginals_and_likelihood_equal_those_of_all_labellings():
 
     def potential(labelling) -> float:
         own, previous, following = (side[chains.values].sum(axis=1) for side in weights)
-        pairs = (
-            labelling[at] * previous[at - 1] + labelling[at - 1] * following[at] + flat[-1] * (labelling[at] == labelling[at - 1])
-            for at in links
-        )
-        return np.exp(own @ labelling + sum(pairs))
+        neighbours = sum(labelling[at] * previous[at - 1] + labelling[at - 1] * following[at] for at in links)
+        return np.exp(own @ labelling + neighbours + flat[-1] * sum(labelling[at] == labelling[at - 1] for at in links))
 
     labellings = np.array(list(product((0, 1), repeat=8)))
     potentials = np.array([potential(labelling) for labelling in labellings])

@@ -77,6 +77,7 @@ def test_the_sample_corpus(spark):
     items, expected = sample_rows("benchmark"), Counter()
     for doc_id, text in sample_rows():
         n_words, n_hit, found, contaminated = brute_force(text, items)
-        expected[doc_id, n_words, n_hit, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), contaminated] += 1
+        digest = hashlib.sha256(",".join(found).encode()).hexdigest()
+        expected[doc_id, n_words, n_hit, len(found), digest, contaminated] += 1
     assert any(row[-1] for row in expected)
     assert counted(queries.benchmark_overlap(spark, sample_dataset("sf0.001"))) == expected

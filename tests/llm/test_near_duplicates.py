@@ -33,8 +33,8 @@ def smallest_reachable(links) -> dict[int, int]:
 def brute_force(rows: list[tuple]) -> Counter:
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     pairs = combinations([(doc_id, own) for doc_id, own in sets if own and doc_id is not None], 2)
-    close = ((i, j, len(a & b), len(a) + len(b)) for (i, a), (j, b) in pairs if 4 * min(len(a), len(b)) >= 3 * max(len(a), len(b)))
-    component = smallest_reachable((i, j) for i, j, common, total in close if 100 * common >= 75 * (total - common))
+    sizes = ((i, j, len(a & b), len(a) + len(b)) for (i, a), (j, b) in pairs if not a.isdisjoint(b))
+    component = smallest_reachable((i, j) for i, j, common, total in sizes if 100 * common >= 75 * (total - common))
     return Counter((i, len(own), component.get(i, i), component.get(i, i) == i) for i, own in sets)
 
 
@@ -114,7 +114,8 @@ def test_the_estimate_is_corrected_for_chance_collisions(bits, common, union):
     for _ in range(200):
         values = draw.integers(0, 1 << 63, union).astype(np.uint64)
         split = (union + common) // 2
-        signatures = scheme.signatures(np.stack([scheme.minima(values[:split]), scheme.minima(values[split - common :])]))
+        minima = np.stack([scheme.minima(values[:split]), scheme.minima(values[split - common :])])
+        signatures = scheme.signatures(minima)
         estimates.append(scheme.similarity(signatures[0], signatures[1:])[0])
     assert signatures.nbytes == 2 * 256 * bits // 8
     assert np.mean(estimates) == pytest.approx(common / union, abs=0.015)

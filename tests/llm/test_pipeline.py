@@ -12,7 +12,7 @@ from tests.support import executed_plan, frame, sample_dataset
 from tillflow.llm import queries
 from tillflow.llm.corpus import TABLES
 
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
+QUERIES = [query for query in vars(queries).values() if inspect.getmodule(query) is queries]
 CLEAN = [(n, prose(n, 120)) for n in range(100, 180)]
 JUNK = [(n, prose(n, 120).replace(" ", "&&& ")) for n in range(200, 230)]
 PLANTED = [
@@ -44,7 +44,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder)
         docs = frame(spark, after, TABLES["documents"])
     assert changes == [{doc_id for doc_id, _ in JUNK}, {300, 301}, {302}, {303}]
     [redacted] = docs.where("doc_id = 303").collect()
-    assert redacted.text == PLANTED[3][1].replace("madeup12345", "<redacted>") and redacted.n_chars == len(redacted.text)
+    assert redacted.text == PLANTED[3][1].replace("madeup12345", "<redacted>")
+    assert redacted.n_chars == len(redacted.text)
 
     pieces = corpus_pipeline.run(spark, folder)
     assert counted(pieces) == counted(corpus_pipeline.pack(spark, docs, folder))

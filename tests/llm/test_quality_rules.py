@@ -7,7 +7,15 @@ from tests.llm.support import ODD_ROWS, corpus, counted, prose, sample_rows
 from tests.support import frame, sample_dataset
 from tillflow.llm import queries
 from tillflow.llm.corpus import TABLES
-from tillflow.llm.quality_rules import RULES, SKETCH_ACCURACY, Rule, _limits, judge_documents, keep_documents, quantile_sketches
+from tillflow.llm.quality_rules import (
+    RULES,
+    SKETCH_ACCURACY,
+    Rule,
+    _limits,
+    judge_documents,
+    keep_documents,
+    quantile_sketches,
+)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BASE = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"

@@ -38,11 +38,12 @@ def padded(content: bytes) -> np.ndarray:
 
 
 PIECES = st.lists(st.sampled_from(b"ab\x00\xff"), max_size=30).map(bytes)
+PERIODIC = st.builds(bytes.__mul__, PIECES, st.integers(1, 8))
 
 
 @settings(max_examples=150, deadline=None, database=None)
 @given(
-    content=st.lists(st.tuples(PIECES, st.integers(1, 8)), max_size=4).map(lambda runs: b"".join(p * n for p, n in runs)),
+    content=st.lists(PERIODIC, max_size=4).map(b"".join),
     depth=st.sampled_from([1, 5, 400]),
     memory_bytes=st.sampled_from([64, 1 << 20]),
     block=st.sampled_from([3, 16, 1 << 16]),
@@ -101,7 +102,8 @@ def test_odd_rows_overlaps_and_borders(spark):
 @pytest.mark.parametrize(("length", "most_variants"), [(4, 4_096), (30, 2)])
 def test_a_passage_that_most_documents_share(spark, length, most_variants):
     draw, passage = random.Random(length), prose(1, 12)
-    rows = [(n, prose(n, 6) + passage[draw.randrange(9) :] + "ab" * draw.randrange(25) + prose(-n, 5)) for n in range(120)]
+    middles = [passage[draw.randrange(9) :] + "ab" * draw.randrange(25) for _ in range(120)]
+    rows = [(n, prose(n, 6) + middle + prose(1_000 + n, 5)) for n, middle in enumerate(middles)]
     result = remove_repeats(corpus(spark, rows), length, most_variants, memory_bytes=2_000)
     assert counted(result, *COLUMNS) == brute_force(rows, length)
 

@@ -20,7 +20,8 @@ ROWS = ODD_ROWS + [
     (20, f"😀 é PassWord = 'abcdefgh' token:short api_key\": \"{HEX}\" APIKEY=AKIA{'A1' * 6}"),
     (21, f"AKIA{'B' * 11} xAKIA{'B' * 12}y {HEX[:31]} {HEX}0g{HEX.upper()}"),
     (22, "token=a=token=abcdefgh secret=token:abcdefgh paſſword=abcdefgh toKen=abcdefgh"),
-    (23, f"ghp_{'x' * 36} xoxb-{'1' * 10} sk_test_{'x' * 16} AIza{'x' * 35} Bearer {'x' * 20} ftp://me:pass@host.example"),
+    (23, f"ghp_{'x' * 36} xoxb-{'1' * 10} sk_test_{'x' * 16} AIza{'x' * 35}"),
+    (27, f"Bearer {'x' * 20} ftp://me:pass@host.example"),
     (24, f"-----BEGIN RSA PRIVATE KEY-----\n{'x' * 40}\n-----END eyJ{'x' * 9}.eyJ{'x' * 9}.x"),
     (25, "é passwd=12345678 " * 3_000),
     (25, "." * 65_533 + "token=12345678"),
@@ -78,7 +79,7 @@ def test_rules_without_trigrams_scan_everything(spark, rules):
 def test_derived_queries():
     assert trigram_query("AKIA[A-Z0-9]+").trigrams() == {"aki", "kia"}
     assert trigram_query("api_?key").trigrams() == {"api", "pi_", "i_k", "_ke", "key", "pik", "ike"}
-    assert {trigram_query(pattern) for pattern in ("[0-9a-f]{32,}", "abc|x", "(abc)*", "ab.cd", "éèê")} == {EVERY_TEXT}
+    assert set(map(trigram_query, ("[0-9a-f]{32,}", "abc|x", "(abc)*", "ab.cd", "éèê"))) == {EVERY_TEXT}
     assert [rule.kind for rule in RULES if trigram_query(rule.pattern) == EVERY_TEXT] == ["hex"]
 
 
@@ -86,7 +87,7 @@ PATTERNS = st.recursive(
     st.sampled_from(["a", "B", "abc", "cab", "[ab]", "[a-d]", "[^a]", ".", "é", r"\d"]),
     lambda inner: st.lists(inner, min_size=2, max_size=5).map("".join)
     | st.lists(inner, min_size=2, max_size=3).map(lambda parts: f"({'|'.join(parts)})")
-    | st.tuples(inner, st.sampled_from(["?", "*", "+", "{2}", "{4}", "{2,3}"])).map(lambda pair: "(?:{}){}".format(*pair)),
+    | st.builds("(?:{}){}".format, inner, st.sampled_from(["?", "*", "+", "{2}", "{4}", "{2,3}"])),
     max_leaves=8,
 )
 

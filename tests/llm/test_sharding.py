@@ -12,7 +12,7 @@ from tillflow.llm.sharding import assign_shards, write_shards
 
 def brute_force(docs, shards: int) -> Counter:
     rows = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))), "doc_id", "text").collect()
-    ordered = sorted((key, doc_id is not None, doc_id or 0, len((text or "").encode()) + 16) for key, doc_id, text in rows)
+    ordered = sorted((key, n is not None, n or 0, len((text or "").encode()) + 16) for key, n, text in rows)
     ends = [sum(row[-1] for row in ordered) * shard // shards for shard in range(1, shards)]
     expected, slots, before = Counter(), Counter(), 0
     for _, has_id, doc_id, size in ordered:
@@ -61,7 +61,8 @@ def test_the_sample_corpus(spark):
     texts, shards = dict(sample_rows(dataset="sf0.01")), defaultdict(list)
     for row in queries.shard_slots(spark, sample_dataset("sf0.01")).collect():
         content = texts.pop(row.doc_id).encode()
-        assert (row.size, row.text_crc32, row.law, row.grown_shard) == (len(content) + 16, zlib.crc32(content), "bytes", None)
+        assert (row.size, row.text_crc32) == (len(content) + 16, zlib.crc32(content))
+        assert (row.law, row.grown_shard) == ("bytes", None)
         shards[row.shard].append(row)
     sizes = [row.size for rows in shards.values() for row in rows]
     assert not texts and sorted(shards) == list(range(40))

@@ -83,12 +83,13 @@ def update_rows(docs: DataFrame, step: Callable[[DataFrame], DataFrame], changin
     The step sees ``doc_id``, ``text`` and those columns. The others ride along in a struct, where no column that
     an operator adds can replace them.
     """
-    names = [name for name in changing if name in docs.columns]
-    exposed = [name if name in docs.columns else F.lit(None).alias(name) for name in {"doc_id", "text", *changing}]
-    hidden = [name for name in docs.columns if name not in ("doc_id", "text", *names)]
+    visible = dict.fromkeys(("doc_id", "text", *changing))
+    exposed = [name if name in docs.columns else F.lit(None).alias(name) for name in visible]
+    hidden = [name for name in docs.columns if name not in visible]
     others = F.struct(F.lit(True), *(F.col("`{}`".format(name.replace("`", "``"))) for name in hidden))
     result = step(docs.select(*exposed, others.alias("other_columns")))
-    return result.select(*(F.col("other_columns")[name].alias(name) if name in hidden else name for name in docs.columns))
+    restored = {name: F.col("other_columns")[name].alias(name) for name in hidden}
+    return result.select(*(restored.get(name, name) for name in docs.columns))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -43,17 +43,18 @@ class ChainModel:
 
     def marginals(self, chains: Chains) -> np.ndarray:
         """Each item's probability of state 1, given its whole chain."""
-        evidence = self._evidence(chains)
-        forward, backward = (self._messages(evidence, chains.steps(way), way) for way in (False, True))
+        evidence = self.evidence(chains)
+        forward, backward = (self.messages(evidence, chains.steps(way), way) for way in (False, True))
         return sigmoid(forward + backward - evidence)
 
-    def _evidence(self, chains: Chains) -> np.ndarray:
+    def evidence(self, chains: Chains) -> np.ndarray:
+        """Each item's log odds from its own and its neighbours' values, apart from their states."""
         own, previous, following = (weights[chains.values].sum(axis=1) for weights in self.weights)
         own[chains.followers] += previous[chains.followers - 1]
         own[chains.followers - 1] += following[chains.followers]
         return own
 
-    def _messages(self, evidence: np.ndarray, steps: list[np.ndarray], backward: bool) -> np.ndarray:
+    def messages(self, evidence: np.ndarray, steps: list[np.ndarray], backward: bool) -> np.ndarray:
         """Each item's log odds given itself and the items on one side of it."""
         log_odds = evidence.copy()
         for items in steps:
@@ -76,15 +77,15 @@ def fit_independent(chains: Chains, states: np.ndarray, penalty: float) -> Chain
 
 def chain_loss(chains: Chains, states: np.ndarray):
     """The negative log-likelihood of the ``states`` and its gradient, as a function of the flattened model."""
-    after, before = chains.followers, chains.followers - 1
+    after, before, last_items = chains.followers, chains.followers - 1, chains.offsets[1:] - 1
     equal_states = int(np.sum(states[after] == states[before]))
     steps = {way: chains.steps(way) for way in (False, True)}
 
     def loss(flat: np.ndarray) -> tuple[float, np.ndarray]:
         model = _unflattened(flat)
-        evidence, stickiness = model._evidence(chains), model.stickiness
-        forward, backward = (model._messages(evidence, steps[way], way) for way in (False, True))
-        log_sum = np.logaddexp(stickiness, forward[before]).sum() + np.logaddexp(0, forward[chains.offsets[1:] - 1]).sum()
+        evidence, stickiness = model.evidence(chains), model.stickiness
+        forward, backward = (model.messages(evidence, steps[way], way) for way in (False, True))
+        log_sum = np.logaddexp(stickiness, forward[before]).sum() + np.logaddexp(0, forward[last_items]).sum()
         residuals = sigmoid(forward + backward - evidence) - states
 
         left, right = forward[before], backward[after]

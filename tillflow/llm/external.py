@@ -121,4 +121,5 @@ class BucketQueue:
 
     def _write(self, runs: list[np.ndarray]) -> Iterable[tuple[int, int]]:
         records = np.concatenate(runs) if runs else ()
-        return [(self._file.tell(), self._file.write(records[part].tobytes())) for part in self._space.blocks(len(records))]
+        blocks = (records[part].tobytes() for part in self._space.blocks(len(records)))
+        return [(self._file.tell(), self._file.write(block)) for block in blocks]

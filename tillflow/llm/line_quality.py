@@ -16,6 +16,7 @@ from tillflow.llm.crf import ChainModel, Chains, fit_chain, fit_independent
 from tillflow.llm.line_features import BIN_EDGES, N_VALUES, Lines, describe_lines
 from tillflow.llm.training import labelled_sample, logistic_loss, minimize, sigmoid
 from tillflow.llm.workers import binary_array, buffers, chunks, map_batches, with_fields
+from tillflow.sources.scratch import scratch_scope
 
 QUALITY = "good_share double, score double, bad_lines array<int>"
 
@@ -45,7 +46,8 @@ def fit_line_quality(
     bad one, a first model of single lines picks the bad lines, and at least its worst. The field is then fitted to
     these states. Without labels every score is 0.5; with labels of one class, every text gets that class.
     """
-    good, lines = _training_lines(labelled_sample(docs, labels, max_documents, max_bytes))
+    with scratch_scope(docs.sparkSession):
+        good, lines = _training_lines(labelled_sample(docs, labels, max_documents, max_bytes))
     chains = lines.chains
     inherited = np.repeat(good, np.diff(chains.offsets)).astype(float)
     single_lines = fit_independent(chains, inherited, penalty)
@@ -100,7 +102,8 @@ def _training_lines(sample: DataFrame) -> tuple[np.ndarray, Lines]:
                 }
 
     texts = sample.select("draw", "label", text_bytes().alias("text"))
-    found = map_batches(texts, describe, "draw long, label int, values binary, lengths binary").toArrow().sort_by("draw")
+    described = map_batches(texts, describe, "draw long, label int, values binary, lengths binary")
+    found = described.toArrow().sort_by("draw")
     values, offsets = buffers(found["values"].combine_chunks())
     lengths = buffers(found["lengths"].combine_chunks())[0].view(np.int32)
     by_feature = np.asfortranarray(values.reshape(-1, len(BIN_EDGES)), np.intp)
@@ -111,7 +114,8 @@ def _training_lines(sample: DataFrame) -> tuple[np.ndarray, Lines]:
 def _joined(parts: list[Lines]) -> Lines:
     counts = np.concatenate([[0], *(np.diff(part.chains.offsets) for part in parts)])
     chains = Chains(np.concatenate([part.chains.values for part in parts]), np.cumsum(counts), N_VALUES)
-    return Lines(chains, np.concatenate([part.numbers for part in parts]), np.concatenate([part.lengths for part in parts]))
+    numbers, lengths = zip(*((part.numbers, part.lengths) for part in parts))
+    return Lines(chains, np.concatenate(numbers), np.concatenate(lengths))
 
 
 def _good_shares(lines: Lines, marginals: np.ndarray) -> np.ndarray:

@@ -134,7 +134,8 @@ class ExactLinks:
             self._marked[own] = True
             in_both = self._marked[self._codes[spans_to_indexes(self._offsets[possible], counts)]]
             self._marked[own] = False
-            linked[linked] = self._enough(member, possible, np.add.reduceat(in_both, np.cumsum(counts) - counts, dtype=int))
+            common = np.add.reduceat(in_both, np.cumsum(counts) - counts, dtype=int)
+            linked[linked] = self._enough(member, possible, common)
         return linked
 
     def _enough(self, member: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:

@@ -147,7 +147,8 @@ def judge_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, least_docume
     names = [F.col(name).cast("string") for name in ("lang", "source")]
     measured = docs.select("doc_id", *names, document_key().alias("key"), F.inline(F.array(text_statistics())))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    statistics = materialize(measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive), "stats")
+    base_failed = (F.col("n_words") < MIN_WORDS) | too_repetitive
+    statistics = materialize(measured.withColumn("base_failed", base_failed), "text-statistics")
     sketches = materialize(quantile_sketches(statistics.where(~F.col("base_failed")), rules), "sketches")
 
     large = F.col("documents") >= least_documents

@@ -120,6 +120,7 @@ def _running(values: Column, combine) -> Column:
 
     def step(partial: Column, power: Column) -> Column:
         distance = F.pow(F.lit(2), power).cast("int")
-        return F.transform(partial, lambda value, at: combine(value, F.coalesce(F.get(partial, at - distance), F.lit(0))))
+        earlier = F.transform(partial, lambda _, at: F.coalesce(F.get(partial, at - distance), F.lit(0)))
+        return F.zip_with(partial, earlier, lambda value, other: combine(value, other))
 
     return let(values, lambda first: F.aggregate(indexes(F.length(F.bin(F.size(first)))), first, step))

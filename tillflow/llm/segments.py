@@ -60,7 +60,8 @@ def _columns(batch: pa.RecordBatch, parts: list[tuple]) -> dict:
 
 def _cut_block(block: np.ndarray, offsets: np.ndarray, length: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
     hashes = _stretch_hashes(block, anchor_bytes)
-    lowest = _sliding_minimum((hashes & ~_POSITION_MASK) | np.arange(len(hashes), dtype=np.uint64), length - anchor_bytes + 1)
+    with_positions = (hashes & ~_POSITION_MASK) | np.arange(len(hashes), dtype=np.uint64)
+    lowest = _sliding_minimum(with_positions, length - anchor_bytes + 1)
 
     # Runs of windows with one minimizer, ended also where a text starts and where windows begin to leave it.
     is_start = np.append(True, lowest[1:] != lowest[:-1])

@@ -74,7 +74,7 @@ def _measured_ranges(records: DataFrame, range_bytes: int, seed: int) -> tuple[l
         inside = _in_ranges(records, splitters).where(_is_one_of(F.col("range"), overfull, len(splitters) + 1))
         splitters = sorted({*splitters, *_sampled_splitters(inside, splitters, target, seed + attempt)})
         rows, sizes, overfull = [0] * (len(splitters) + 1), [0] * (len(splitters) + 1), []
-        measures = F.count("*"), F.sum("size"), F.min("key.major") < F.max("key.major"), F.min("key.minor") < F.max("key.minor")
+        measures = F.count("*"), F.sum("size"), *(F.min(part) < F.max(part) for part in ("key.major", "key.minor"))
         for number, count, size, *varied in _in_ranges(records, splitters).groupBy("range").agg(*measures).collect():
             rows[number], sizes[number] = count, size
             if size > _OVERFULL * target and count > _SAMPLES_PER_RANGE and any(varied):

@@ -55,7 +55,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
     first_drawn = sizes.orderBy("draw").limit(max_documents).collect()
     totals = accumulate(size for _, size in first_drawn)
     within = [draw for (draw, _), total in zip(first_drawn, totals) if total <= max_bytes]
-    return sample.where((F.octet_length("text") <= max_bytes) & (F.col("draw") <= within[-1] if within else F.lit(False)))
+    is_drawn = F.col("draw") <= within[-1] if within else F.lit(False)
+    return sample.where(is_drawn & (F.octet_length("text") <= max_bytes))
 
 
 def _family() -> Column:

@@ -57,7 +57,8 @@ def trigram_index(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(document_key().alias("key"), F.lower(text()).cast("binary").alias("content"))
     last = F.length("content") - 2
-    stretches = texts.withColumn("first", F.explode(F.when(last > 0, F.sequence(F.lit(1), last, F.lit(_POSITIONS_AT_ONCE)))))
+    firsts = F.when(last > 0, F.sequence(F.lit(1), last, F.lit(_POSITIONS_AT_ONCE)))
+    stretches = texts.withColumn("first", F.explode(firsts))
     positions = F.sequence("first", F.least(F.col("first") + (_POSITIONS_AT_ONCE - 1), last))
     trigram = F.substring("content", F.col("position"), F.lit(3)).cast("string")
     return stretches.withColumn("position", F.explode(positions)).select(trigram.alias("trigram"), "key").distinct()
