@@ -26,6 +26,8 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BUCKET_SHIFT = np.uint64(64 - _BUCKET_BITS)
 _SMOOTHING = 1.0
 _BIAS_PENALTY = 1e-2
+# Chance gives this G statistic to one n-gram in a million.
+_BEYOND_CHANCE = 24.0
 
 # In ASCII only letters and digits count; every other character is a word boundary.
 _ASCII_FORM = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
@@ -51,14 +53,16 @@ def fit_toxicity(
     max_documents: int = 20_000,
     max_bytes: int = 96 << 20,
     max_features: int = 8_192,
-    significance: float = 24.0,
+    significance: float = 10.0,
     penalty: float = 10.0,
 ) -> ToxicityModel:
     """Learn from a ``labelled_sample`` of at most ``max_documents`` and ``max_bytes``; label 1 means toxic.
 
     The executors count in how many texts of each class every hashed n-gram occurs. N-grams whose G statistic
     reaches ``significance`` become features, at most ``max_features`` of them, and only their occurrences reach
-    the optimizer. Without labels every score is 0.5; with labels of one class, every text gets that class.
+    the optimizer. Among millions of n-grams many reach it by chance, so the ``penalty`` on a weight rises steeply
+    the further its statistic falls short of what chance does not produce. Without labels every score is 0.5; with
+    labels of one class, every text gets that class.
     """
     sample = labelled_sample(docs, labels, max_documents, max_bytes).select("draw", "label", text_bytes().alias("text"))
     buckets, totals = _telling_buckets(sample, max_features, significance)
@@ -77,7 +81,8 @@ def fit_toxicity(
     grams, features = np.unique(listed.flatten().to_numpy().view(np.uint64), return_inverse=True)
     counts = np.stack([np.bincount(features[toxic[owners] == label], minlength=len(grams)) for label in (0, 1)])
 
-    telling = _g_statistic(counts, totals) >= significance
+    statistic = _g_statistic(counts, totals)
+    telling = statistic >= significance
     shares = (counts[:, telling] + _SMOOTHING) / (totals[:, None] + _SMOOTHING)
     ratios = np.log(shares[1] / shares[0])
     owners, features = owners[telling[features]], (np.cumsum(telling) - 1)[features[telling[features]]]
@@ -87,7 +92,8 @@ def fit_toxicity(
         value, residuals = logistic_loss(log_odds, toxic)
         return value, np.append(ratios * np.bincount(features, residuals[owners], len(ratios)), residuals.sum())
 
-    weights = minimize(loss, np.zeros(len(ratios) + 1), np.append(np.full(len(ratios), penalty), _BIAS_PENALTY))
+    penalties = penalty * np.exp(np.maximum(_BEYOND_CHANCE - statistic[telling], 0) / 2)
+    weights = minimize(loss, np.zeros(len(ratios) + 1), np.append(penalties, _BIAS_PENALTY), iterations=300)
     return ToxicityModel(grams[telling], weights[:-1] * ratios, float(weights[-1]))
 
 
@@ -137,8 +143,8 @@ def _present_grams(texts: pa.Array, table: np.ndarray, only: np.ndarray | None =
     for hashes, starts_in, ends_in in _gram_hashes(texts):
         hits = np.flatnonzero(table[(hashes >> _BUCKET_SHIFT).view(np.int64)])
         hits = hits[starts_in[hits] == ends_in[hits]]
-        if only is not None:
-            hits = hits[only.take(np.searchsorted(only, hashes[hits]), mode="clip") == hashes[hits]] if len(hits) else hits
+        if only is not None and len(hits):
+            hits = hits[only.take(np.searchsorted(only, hashes[hits]), mode="clip") == hashes[hits]]
         owners.append(starts_in[hits])
         grams.append(hashes[hits])
     owners, grams = np.concatenate(owners), np.concatenate(grams)
@@ -171,12 +177,13 @@ def _telling_buckets(sample: DataFrame, most: int, significance: float) -> tuple
                 counts = sum(np.frombuffer(part, np.uint32).reshape(2, -1).astype(np.int64) for part in parts["counts"])
                 totals = sum(parts["clean"]), sum(parts["toxic"])
                 statistic = _g_statistic(counts, np.array(totals))
-                found = np.flatnonzero(statistic >= significance / 2)
+                found = np.flatnonzero(statistic >= significance)
                 clean, toxic = (np.full(len(found), total) for total in totals)
                 buckets = parts["block"][0] * counts.shape[1] + found
                 yield {"bucket": buckets, "statistic": statistic[found], "clean": clean, "toxic": toxic}
 
-    partial = map_batches(sample.coalesce(_COUNTING_TASKS), count_buckets, "block int, counts binary, clean long, toxic long")
+    few_tasks = sample.coalesce(_COUNTING_TASKS)
+    partial = map_batches(few_tasks, count_buckets, "block int, counts binary, clean long, toxic long")
     by_block = partial.repartition("block").sortWithinPartitions("block")
     ranked = map_batches(by_block, rank_buckets, "bucket long, statistic double, clean long, toxic long")
     best = ranked.orderBy(F.desc("statistic"), "bucket").limit(most).collect()
