@@ -13,6 +13,7 @@ from statistics import mean
 import pyarrow.parquet as pq
 import pytest
 
+from tests.plans import recorded
 from tests.stops import stopped
 from tests.support import arrow_table, assert_same_rows, frame, rows_of, run_sql, settings
 from tillflow.operators.cleaning import with_total_amount
@@ -147,6 +148,15 @@ def test_a_transaction_stops_being_late_when_an_earlier_delivery_turns_up(stream
     assert rows_of(job.store.read(deliveries.LATE_TRANSACTIONS)) == []
 
 
+def test_daily_totals_read_no_history_for_new_and_resent_deliveries(spark, stream):
+    job = stream(FEED, deliveries.start_on_time_daily_spending)
+    job.deliver([delivery(n, datetime(2026, 1, 2), f"TXN_{n}") for n in range(3)])
+    with recorded(spark) as recording:
+        job.deliver([delivery(n, datetime(2026, 1, 2), f"TXN_{n % 5}") for n in range(8)])
+    assert recording.scans_of("first_deliveries/commit=0000000000") == 0 < recording.scans_of("daily_totals")
+    assert rows_of(job.store.read(deliveries.DAILY_TOTALS)) == [(datetime(2026, 1, 1).date(), 5, 50, 0)]
+
+
 def test_the_running_median_follows_a_drift_in_prices(stream):
     def day(number: int, prices: list[str]) -> list[tuple]:
         arrived = datetime(2026, 1, 1) + timedelta(number)

@@ -25,16 +25,8 @@ def delivery_record(feed: DataFrame) -> Column:
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:
     """Each identified transaction's last delivery. It is an aggregation, so a much-corrected id is no hot key."""
-    return _one_per_transaction(feed, F.max(delivery_record(feed)))
-
-
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each identified transaction's first delivery."""
-    return _one_per_transaction(feed, F.min(delivery_record(feed)))
-
-
-def _one_per_transaction(feed: DataFrame, choice: Column) -> DataFrame:
-    chosen = feed.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(choice.alias("delivery"))
+    identified = feed.where(F.col("transaction_id").isNotNull())
+    chosen = identified.groupBy("transaction_id").agg(F.max(delivery_record(feed)).alias("delivery"))
     return chosen.select("transaction_id", "delivery.*").select(*feed.columns)
 
 

@@ -6,10 +6,7 @@ by arrival time and then by id, than the stored one, so loads may be cut anywher
 be applied twice. Each load is one commit of changed rows: stopped midway, it changes nothing.
 """
 
-from collections.abc import Callable
-from operator import gt
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import net_amount
@@ -60,7 +57,7 @@ def merge_deliveries(load: DataFrame, folder: str) -> None:
     """Let each transaction's latest delivery replace all its stored rows; those without an id are set aside."""
     store = _started(load.sparkSession, folder)
     with store.commit() as write, scratch_scope(store.spark):
-        write_winners(latest_deliveries(load), store, DELIVERED, write)
+        _write_winners(latest_deliveries(load), store, DELIVERED, write)
         write(UNIDENTIFIED, load.where(F.col("transaction_id").isNull()).distinct())
 
 
@@ -96,7 +93,7 @@ def update_weekly_report(load: DataFrame, folder: str) -> None:
     """
     store = _started(load.sparkSession, folder)
     with store.commit() as write, scratch_scope(store.spark):
-        new, old = write_winners(latest_deliveries(_contributions(load)), store, DELIVERED_CONTRIBUTIONS, write)
+        new, old = _write_winners(latest_deliveries(_contributions(load)), store, DELIVERED_CONTRIBUTIONS, write)
         first_delivered = new.select("transaction_id").join(old, "transaction_id", "left_anti")
         exported = store.read(EXPORTED_CONTRIBUTIONS).where(may_match(new, "transaction_id"))
         superseded = exported.join(first_delivered, "transaction_id", "left_semi")
@@ -105,10 +102,8 @@ def update_weekly_report(load: DataFrame, folder: str) -> None:
         write(WEEKLY_REPORT, store.add_to(WEEKLY_REPORT, changes))
 
 
-def write_winners(
-    candidates: DataFrame, store: Store, table: Table, write: Write, beats: Callable[[Column, Column], Column] = gt
-) -> tuple[DataFrame, DataFrame]:
-    """Write the candidates, one per transaction, whose place in the delivery order ``beats`` the stored one's.
+def _write_winners(candidates: DataFrame, store: Store, table: Table, write: Write) -> tuple[DataFrame, DataFrame]:
+    """Write the candidates, one per transaction, that come later in the delivery order than the stored one.
 
     Returns them, and the stored rows that they replace. The table is read once, into a scratch table.
     """
@@ -116,7 +111,7 @@ def write_winners(
     stored = materialize(store.read(table, keys=candidates), "stored")
     order = F.struct(*DELIVERY_ORDER)
     compared = candidates.join(stored.select("transaction_id", order.alias("stored")), "transaction_id", "left")
-    new = write(table, compared.where(F.col("stored").isNull() | beats(order, F.col("stored"))))
+    new = write(table, compared.where(F.col("stored").isNull() | (order > F.col("stored"))))
     return new, stored.join(new, "transaction_id", "left_semi")
 
 

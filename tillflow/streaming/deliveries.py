@@ -1,7 +1,5 @@
 """Continuous jobs on the transaction feed: validation, current versions, quality and daily totals."""
 
-from operator import lt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.functions.money import ratio
 from tillflow.functions.periods import MICROS_PER_HOUR, hour_start
 from tillflow.operators import cleaning
-from tillflow.operators.feed import WEEK_HOURS, delay_micros, delivery_record, first_deliveries
-from tillflow.plans.feed_loads import write_winners
+from tillflow.operators.feed import WEEK_HOURS, delay_micros, delivery_record
 from tillflow.schemas import TRANSACTION_FEED
 from tillflow.sources.scratch import cached, materialize
 from tillflow.sources.store import Store, Table, Write
@@ -107,17 +104,29 @@ def start_on_time_daily_spending(
     then counted apart, so a day's total stops changing. Lateness is a fact of the delivery itself; a
     watermark would make it depend on when the job happened to read it. Should an earlier delivery be
     read after a later one, what the later one added is withdrawn.
+
+    The stream's state knows each transaction's first delivery, and in which batch it was read. So a batch hands
+    over only those that are new, and the stored ones are looked up only for the few that replace another.
     """
     valid = cleaning.with_total_amount(cleaning.strict_valid(cleaning.type_strictly(feed)))
     judged = valid.withColumn("is_late", delay_micros() > late_after_hours * MICROS_PER_HOUR)
+    # In a stream this is the micro-batch's time, which a replay of the batch keeps.
+    this_batch = F.current_timestamp()
+    seen = judged.select(*FIRST_DELIVERIES.columns, this_batch.alias("read_in")).dropna(subset="transaction_id")
+    state = seen.groupBy("transaction_id").agg(
+        F.min(delivery_record(seen)).alias("first"), (F.min("read_in") != F.max("read_in")).alias("replaces")
+    )
+    changes = state.select("transaction_id", "first.*", "replaces").where(F.col("read_in") == this_batch)
 
     def apply(batch: DataFrame, store: Store, write: Write) -> None:
-        new, old = write_winners(first_deliveries(batch), store, FIRST_DELIVERIES, write, beats=lt)
+        arrived = materialize(batch, "first-deliveries")
+        old = materialize(store.read(FIRST_DELIVERIES, keys=arrived.where("replaces")), "replaced")
+        new = write(FIRST_DELIVERIES, arrived)
         no_longer_late = new.where(~F.col("is_late")).join(old.where("is_late"), "transaction_id", "left_semi")
         write(LATE_TRANSACTIONS, new.where("is_late").unionByName(no_longer_late))
-        write(DAILY_TOTALS, store.add_to(DAILY_TOTALS, materialize(_daily_changes(new, old), "daily-changes")))
+        write(DAILY_TOTALS, store.add_to(DAILY_TOTALS, _daily_changes(new, old)))
 
-    return start_job(judged.select(*FIRST_DELIVERIES.columns), folder, apply, interval)
+    return start_job(changes, folder, apply, interval)
 
 
 def _daily_changes(new: DataFrame, old: DataFrame) -> DataFrame:
