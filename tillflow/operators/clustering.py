@@ -6,6 +6,7 @@ works on streams, and training can resume from any centres, which MLlib's DataFr
 
 import math
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -18,6 +19,7 @@ from tillflow.operators.cleaning import all_present
 from tillflow.sources.filesystem import check_replaceable
 from tillflow.sources.literals import literal_frame
 from tillflow.sources.parallelism import concurrently
+from tillflow.sources.scratch import cached
 
 # The standard segmentation: three clusters, seed 1, at most 20 iterations, settled below a move of 0.0001.
 CLUSTERS = 3
@@ -117,7 +119,9 @@ def fit_clusters(
         centres = sorted((tuple(map(float, centre)) for centre in found), key=lambda centre: (centre[axis], centre))
         return ClusterModel(tuple(features), tuple(centres))
 
-    return concurrently(points.sparkSession, fit, counts)
+    # MLlib caches the points of a single fit itself; several fits would each shuffle and sort them again.
+    with cached(vectors) if len(counts) > 1 else nullcontext():
+        return concurrently(points.sparkSession, fit, counts)
 
 
 def _k_centres(vectors: DataFrame, k: int, seed: int, max_iterations: int) -> list:
