@@ -21,7 +21,7 @@ _SAMPLES_PER_RANGE = 8
 _RANGES_PER_TASK = 4
 _MOST_RANGES = 1 << 16
 _OVERFULL = 2
-_SUBDIVISION_ROUNDS = 4
+_MOST_SUBDIVISIONS = 4
 
 
 def assign_shards(docs: DataFrame, shards: int, range_bytes: int = 128 << 20, seed: int = 0) -> DataFrame:
@@ -70,7 +70,7 @@ def _measured_ranges(records: DataFrame, range_bytes: int, seed: int) -> tuple[l
     tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     target = max(total / min(max(total / range_bytes, _RANGES_PER_TASK * tasks), _MOST_RANGES), 1)
     splitters, overfull = [], [0]
-    for attempt in range(_SUBDIVISION_ROUNDS):
+    for attempt in range(_MOST_SUBDIVISIONS):
         inside = _in_ranges(records, splitters).where(_is_one_of(F.col("range"), overfull, len(splitters) + 1))
         splitters = sorted({*splitters, *_sampled_splitters(inside, splitters, target, seed + attempt)})
         rows, sizes, overfull = [0] * (len(splitters) + 1), [0] * (len(splitters) + 1), []
