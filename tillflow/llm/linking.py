@@ -28,7 +28,8 @@ def link_groups(members: DataFrame, payloads: DataFrame, linker: Linker, block_w
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.sum("weight").alias("total")).where("size > 1")
     blocks = F.least(F.col("size"), F.ceil(F.col("total") / block_weight))
-    placed = members.select("group", "id").join(sizes.select("group", "size", blocks.alias("blocks")), "group")
+    groups = stage(sizes.select("group", "size", blocks.alias("blocks")), "groups")
+    placed = members.select("group", "id").join(groups, "group")
     is_pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("id", "group"), F.ceil(F.col("size") / _PIVOTS)) == 0)
     own_blocks = F.when(is_pivot, _numbers_below(F.col("blocks"))).otherwise(F.array(_block(F.col("blocks"))))
     tiled = placed.select("group", "id", "blocks", is_pivot.alias("leads"), own_blocks.alias("tiles"))
@@ -44,9 +45,9 @@ def link_groups(members: DataFrame, payloads: DataFrame, linker: Linker, block_w
 def _remaining_tiles(divided: DataFrame) -> DataFrame:
     """Tiles in which each member outside its group's core meets all other members."""
     parts = divided.groupBy("group", "root").count()
-    cores = parts.groupBy("group").agg(F.max(F.struct("count", "root")).root.alias("core"))
+    cores = stage(parts.groupBy("group").agg(F.max(F.struct("count", "root")).root.alias("core")), "cores")
     in_core = F.max(F.col("root") == F.col("core")).alias("leads")
-    flagged = stage(divided.join(cores, "group").groupBy("group", "id", "blocks").agg(in_core), "cores")
+    flagged = stage(divided.join(cores, "group").groupBy("group", "id", "blocks").agg(in_core), "members")
 
     def blocks_for(chosen: Column) -> Column:
         return F.ceil(F.max("blocks") * F.count_if(chosen) / F.count("*"))
@@ -58,7 +59,7 @@ def _remaining_tiles(divided: DataFrame) -> DataFrame:
     own = F.when(F.col("leads"), loose + _block(core)).otherwise(_block(loose))
     partners = _numbers_below(F.when(F.col("leads"), loose).otherwise(loose + core))
     tiles = F.transform(partners, lambda other: F.least(own, other) * (loose + core) + F.greatest(own, other))
-    open_groups = flagged.join(counts.where(loose > 0), "group")
+    open_groups = flagged.join(stage(counts.where(loose > 0), "open-groups"), "group")
     return open_groups.select("group", "id", F.lit(1).cast("long").alias("blocks"), "leads", tiles.alias("tiles"))
 
 
@@ -77,8 +78,8 @@ def _link_tiles(tiled: DataFrame, payloads: DataFrame, linker: Linker) -> DataFr
         for batch in runs(batches, "tile"):
             bounds, contents = run_bounds(batch["tile"].to_numpy()).tolist(), batch["payload"].to_pylist()
             roots = [first + _roots(contents[first:last], linker) for first, last in zip(bounds, bounds[1:])]
-            ids = batch["id"]
-            yield {"group": batch["group"], "id": ids, "blocks": batch["blocks"], "root": ids.take(np.concatenate(roots))}
+            root = batch["id"].take(np.concatenate(roots))
+            yield {"group": batch["group"], "id": batch["id"], "blocks": batch["blocks"], "root": root}
 
     loaded = tiled.join(payloads, "id").distinct().withColumn("tile", F.explode("tiles"))
     rows = loaded.select(F.xxhash64("group", "tile").alias("tile"), "group", "id", "blocks", "leads", "payload")
@@ -106,19 +107,22 @@ def _roots(payloads: list[bytes], linker: Linker) -> np.ndarray:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``id`` that links (``id``, ``root``) connect with a smaller one, and the smallest as its ``component``.
 
-    An id's parent is its smallest lower neighbour. In each round, a link to a parent jumps to the grandparent, and
+    An id's parent is its smallest lower neighbour. In each step, a link to a parent jumps to the grandparent, and
     any other link moves to the parents of its ends. Links never multiply, and end as stars after a logarithmic
-    number of rounds. Each round is written to the shared folder.
+    number of steps. Each step is written to the shared folder.
     """
-    ends = links.select(F.greatest("id", "root").alias("high"), F.least("id", "root").alias("low"))
-    edges = stage(ends.where("high != low").distinct(), "links")
+    edges = stage(links.select(*_ends(F.col("id"), F.col("root"))).where("high != low").distinct(), "links")
     while True:
-        parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
+        parents = stage(edges.groupBy("high").agg(F.min("low").alias("parent")), "parents")
         of_low = parents.select(F.col("high").alias("low"), F.col("parent").alias("low_parent"))
         joined = edges.select("high", "low").join(parents, "high").join(of_low, "low", "left")
         to_parent = F.col("low") == F.col("parent")
         one, other = F.when(to_parent, F.col("high")).otherwise(F.col("parent")), F.coalesce("low_parent", "low")
-        moved = joined.where(one != other).groupBy(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-        edges = stage(moved.agg(F.max(~to_parent | F.col("low_parent").isNotNull()).alias("changed")), "links")
+        changed = F.max(~to_parent | F.col("low_parent").isNotNull()).alias("changed")
+        edges = stage(joined.where(one != other).groupBy(*_ends(one, other)).agg(changed), "links")
         if edges.where("changed").isEmpty():
             return edges.select(F.col("high").alias("id"), F.col("low").alias("component"))
+
+
+def _ends(one: Column, other: Column) -> tuple[Column, Column]:
+    return F.greatest(one, other).alias("high"), F.least(one, other).alias("low")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillflow.llm.corpus import stage, text_bytes
+from tillflow.llm.corpus import last_stage, stage, text_bytes
 from tillflow.llm.linking import connected_components, link_groups
 from tillflow.llm.minhash import EstimatedLinks, ExactLinks, MinHash, shingle_set
 from tillflow.llm.workers import with_fields
@@ -35,11 +35,18 @@ def near_duplicate_groups(
     A text without words is linked with nothing. So is a row without id, which is kept with a null component.
     Rows that share an id are one document, with the links of all its texts.
     """
-    sketches = stage(_sketches(docs, width, scheme), "sketches")
-    components = _components(docs, sketches, percent, width, scheme, block_documents)
-    labelled = sketches.select("id", "n_shingles").join(components, "id", "left")
-    component, kept = F.coalesce("component", "id"), F.col("component").isNull()
-    return labelled.select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), kept.alias("kept"))
+
+    def labelled() -> DataFrame:
+        sketches = stage(_sketches(docs, width, scheme), "sketches")
+        components = _components(docs, sketches, percent, width, scheme, block_documents)
+        return sketches.join(components, "id", "left").select(
+            F.col("id").alias("doc_id"),
+            "n_shingles",
+            F.coalesce("component", "id").alias("component_id"),
+            F.col("component").isNull().alias("kept"),
+        )
+
+    return last_stage(docs.sparkSession, labelled, "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -68,7 +75,9 @@ def _sketches(docs: DataFrame, width: int, scheme: MinHash) -> DataFrame:
     return with_fields(texts, sketch_texts, _SKETCH, text_bytes()).drop("text")
 
 
-def _components(docs, sketches: DataFrame, percent: int, width: int, scheme: MinHash, block_documents: int) -> DataFrame:
+def _components(
+    docs: DataFrame, sketches: DataFrame, percent: int, width: int, scheme: MinHash, block_documents: int
+) -> DataFrame:
     linkable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
     first = F.min(F.struct("id", "n_shingles", "signature", "bands")).alias("first")
     sets = linkable.groupBy("digest").agg(first, F.count("*").alias("copies"))
