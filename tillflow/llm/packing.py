@@ -48,7 +48,9 @@ def pack_documents(
     grouped = docs.select(
         F.pmod(document_key(), F.lit(groups)).alias("group"), F.col("doc_id").cast("long"), text_bytes().alias("text")
     )
-    return map_batches(grouped.repartition("group").sortWithinPartitions(*grouped.columns), pack_groups, PIECES)
+    tasks = min(groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = grouped.repartitionById(tasks, F.pmod("group", F.lit(tasks)).cast("int"))
+    return map_batches(dealt.sortWithinPartitions(*grouped.columns), pack_groups, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 1024) -> DataFrame:
@@ -57,7 +59,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 1024) ->
     sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"), F.sum("length").alias("n_tokens"))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda whole, part: F.concat(whole, part))
     padded = F.rpad(joined, capacity * TOKEN.itemsize, F.lit(np.array(pad_id, TOKEN).tobytes()))
-    return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("starts"), padded.alias("token_ids"))
+    starts = F.col("pieces.offset").alias("starts")
+    return sequences.select("sequence_id", "n_tokens", starts, padded.alias("token_ids"))
 
 
 def _bounded_groups(batches: Iterator[pa.RecordBatch], most_rows: int) -> Iterator[tuple[int, pa.RecordBatch]]:
