@@ -46,7 +46,7 @@ def packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
-PARTS = [*" \n\t\r\x1c\x85\xa0 　᠎aZ1.'sΣé́😀日", "<|endoftext|>", "  ", "'ll"]
+PARTS = [*" \n\t\r\x1c\x85\xa0 　᠎aZ1.,\ufdd0'sΣé́😀日", "<|endoftext|>", "  ", "'ll"]
 
 
 @pytest.mark.parametrize("name", [WORDS, BYTES])
@@ -159,7 +159,9 @@ def test_differencing_matches_the_textbook_form(windows):
     assert all(load == sum(sizes[item] for item in items) for load, items in result)
 
 
-@pytest.mark.parametrize(("sizes", "windows"), [([], 0), ([10], 1), ([4] * 5, 3), ([6] * 4, 4), ([5] * 4, 2), ([1] * 99, 10)])
+@pytest.mark.parametrize(
+    ("sizes", "windows"), [([], 0), ([10], 1), ([4] * 5, 3), ([6] * 4, 4), ([5] * 4, 2), ([1] * 99, 10)]
+)
 def test_the_window_count_rises_until_everything_fits(sizes, windows):
     result = fill_windows(sizes, 10)
     assert len(result) == windows and all(load <= 10 for load, _ in result)

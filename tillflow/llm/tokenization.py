@@ -3,23 +3,27 @@
 import hashlib
 import os
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tillflow.llm.workers import binary_array, buffers, chunks
 
 TOKEN = np.dtype("<u4")
 
 _CHUNK_BYTES = 4 << 20
+# About 170 MB per worker.
 _REMEMBERED_WORDS = 1 << 20
 _REMEMBERED_WORD_BYTES = 64
 _WORDS_PER_CALL = 2_000
-_PROBE = "It's  a probe,\n\n é 12 3.\t x\u00a0 y \u0301z\nΟΔΟΣ 日本 語 's \n end ".encode()
+# Unicode reserves this code point for internal use.
+_SEPARATOR = "\ufdd0".encode()
+_PROBE = "It's  a probe.\nU.S.A., too,\n\n é 12 3.\t x\u00a0 y \u0301z\nΟΔΟΣ 日本 語 's \n end ".encode()
 
 _encoders: dict[tuple[str, bool], "Encoder"] = {}
 
@@ -32,19 +36,18 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times as fast.
 
-    Texts are cut before white space, and the ids of the resulting words are remembered. A tokenizer that
-    encodes a probe text differently when it is cut in this way is given whole texts instead.
+    Texts are cut into words, and the words' ids are remembered. A tokenizer that encodes a probe text differently
+    when it is cut in this way is given whole texts instead.
     """
 
     def __init__(self, definition: str, special_as_text: bool = False):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = special_as_text
+        self._definition, self._special_as_text = definition, special_as_text
+        self._separating = self._new_tokenizer()
+        self.vocabulary_size = self._separating.get_vocab_size()
+        self._separating.add_tokens([AddedToken(_SEPARATOR.decode(), normalized=False)])
         self._remembered: dict[bytes, bytes] = {}
-        self.vocabulary_size = self._tokenizer.get_vocab_size()
         probe_words = binary_array(np.frombuffer(_PROBE, np.uint8), _word_bounds(*buffers(pa.array([_PROBE]))))
-        self._by_word = b"".join(self._encode_each(probe_words.to_pylist())) == self._encode_each([_PROBE])[0]
+        self._by_word = b"".join(self._encode_together(probe_words.to_pylist())) == self._encode_together([_PROBE])[0]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets at which the texts start and end."""
@@ -77,21 +80,51 @@ class Encoder:
         return found
 
     def _encode_each(self, words: list[bytes]) -> list[bytes]:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))
-        return binary_array(np.array(encoding.ids, TOKEN), offsets).to_pylist()
+        if self._by_word and len(encoded := self._encode_together(words)) == len(words):
+            return encoded
+        return [_ids(self._unchanged, word).tobytes() for word in words]
+
+    def _encode_together(self, words: list[bytes]) -> list[bytes]:
+        """One call for many words, with a token of our own between them. A word that contains it gives two results."""
+        ids = _ids(self._separating, _SEPARATOR.join([*words, b""]))
+        is_separator = ids == ids[-1]
+        ends = np.flatnonzero(is_separator)
+        return binary_array(ids[~is_separator], np.append(0, ends - np.arange(len(ends)))).to_pylist()
+
+    @cached_property
+    def _unchanged(self) -> Tokenizer:
+        return self._new_tokenizer()
+
+    def _new_tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self._special_as_text
+        return tokenizer
+
+
+def _ids(tokenizer: Tokenizer, content: bytes) -> np.ndarray:
+    [encoding] = tokenizer.encode_batch_fast([content.decode(errors="replace")], add_special_tokens=False)
+    return np.array(encoding.ids, TOKEN)
 
 
 def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The offsets of the texts, and of each space or line feed that follows a character known to be visible.
+    """The offsets of the texts, and of places where a token is sure to end. Leaving out a place changes no id.
 
-    Those are printable ASCII and U+00C0 to U+07FF. Leaving out a cut changes no id.
+    They are before a space or line feed that follows a visible character, after such a line feed if a visible
+    character follows, and between an ASCII letter and a comma or full stop. Characters known to be visible are
+    printable ASCII and U+00C0 to U+07FF.
     """
+    printable, leads = (data > 0x20) & (data < 0x7F), (data >= 0xC3) & (data <= 0xDF)
+    ends_visible = printable.copy()
+    ends_visible[1:] |= leads[:-1]
+    following, is_letter = data[1:], (data[:-1] | 0x20) - ord("a") < 26
+    line_ends = (following == 0x0A) & ends_visible[:-1]
+
     is_bound = np.zeros(len(data) + 1, bool)
-    visible = (data > 0x20) & (data < 0x7F)
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    is_bound[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & visible[:-1]
+    is_bound[1:-1] = line_ends | ((following == 0x20) & ends_visible[:-1])
+    is_bound[1:-1] |= is_letter & ((following == ord(",")) | (following == ord(".")))
+    is_bound[2:-1] |= line_ends[:-1] & (printable | leads)[2:]
     is_bound[offsets] = True
     return np.flatnonzero(is_bound)
 
