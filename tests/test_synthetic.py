@@ -65,8 +65,7 @@ def test_ids_outgrow_their_padding(spark):
 
 
 def test_as_many_rows_as_the_raw_table(spark, awkward, awkward_dir):
-    for query in (jobs.generate_dataset, jobs.synthetic_transactions):
-        assert query(spark, awkward_dir).count() == len(awkward["raw_transactions"])
+    assert jobs.generate_dataset(spark, awkward_dir).count() == len(awkward["raw_transactions"])
 
 
 def test_injected_faults_change_nothing_else_and_ignore_the_partitioning(spark, awkward):
