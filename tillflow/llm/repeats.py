@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.corpus import attach, document_key, stage, text_bytes
+from tillflow.llm.corpus import attach, document_key, last_stage, let, stage, text_bytes
 from tillflow.llm.external import ArrayBuilder, Workspace
 from tillflow.llm.induced_sort import MOST_DEPTH, PADDING, sorted_suffixes
 from tillflow.llm.segments import SEGMENTS, cut_segments
@@ -53,10 +53,14 @@ def remove_repeats(
         raise ValueError(f"The length must lie between 1 and {MOST_DEPTH}.")
     identity = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), document_key().alias("key")
     texts = docs.select(*identity, text_bytes().alias("content"))
-    found = _repeated_windows(texts, max(1, length // 3), _Search(length, most_variants, memory_bytes))
-    covered = F.flatten(F.collect_list(F.array("first", F.col("last") + length))).alias("removed")
-    per_text = stage(found.groupBy(F.struct("id", "key").alias("key")).agg(covered), "repeats")
-    return with_fields(attach(docs, F.struct(*identity), per_text), _cut_out, REMOVAL, text_bytes(), F.col("removed"))
+
+    def covered_spans() -> DataFrame:
+        found = _repeated_windows(texts, max(1, length // 3), _Search(length, most_variants, memory_bytes))
+        bounds = F.flatten(F.collect_list(F.array("first", F.col("last") + length)))
+        return found.groupBy(F.struct("id", "key").alias("key")).agg(bounds.alias("removed"))
+
+    marked = attach(docs, F.struct(*identity), last_stage(docs.sparkSession, covered_spans, "repeats"))
+    return with_fields(marked, _cut_out, REMOVAL, text_bytes(), F.col("removed"))
 
 
 def _repeated_windows(texts: DataFrame, anchor_bytes: int, search: _Search) -> DataFrame:
@@ -68,7 +72,8 @@ def _repeated_windows(texts: DataFrame, anchor_bytes: int, search: _Search) -> D
 
     segments = stage(map_batches(texts, find_segments, SEGMENTS), "segments")
     occurrences = segments.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("occurrences"))
-    shared = stage(segments.join(occurrences.where("occurrences > 1"), "anchor", "left_semi"), "shared-segments")
+    shared_anchors = stage(occurrences.where("occurrences > 1").select("anchor"), "shared-anchors")
+    shared = stage(segments.join(shared_anchors, "anchor", "left_semi"), "shared-segments")
     source = F.min(F.struct("id", "key", "start", "windows", "recurs")).alias("source")
     counted = shared.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), source)
     variants = stage(counted.select("anchor", "digest", "copies", "source.*"), "variants")
@@ -92,11 +97,16 @@ def _repeated_windows(texts: DataFrame, anchor_bytes: int, search: _Search) -> D
 def _contested_contents(texts: DataFrame, variants: DataFrame, search: _Search) -> DataFrame:
     """The bytes of the variants that can share windows with a rival under the same anchor, or with themselves."""
     rivals = variants.groupBy("anchor").agg(F.count("*").alias("rivals"), F.min("copies").alias("fewest"))
-    contested = variants.join(rivals.where("fewest = 1"), "anchor")
+    contested = variants.join(stage(rivals.where("fewest = 1"), "rivals"), "anchor")
     wanted = F.collect_list(F.struct("anchor", "digest", "rivals", "start", "windows")).alias("wanted")
-    fetched = texts.join(contested.groupBy("id", "key").agg(wanted), ["id", "key"]).select("content", F.inline("wanted"))
-    content = F.substring("content", F.col("start") + 1, F.col("windows") + search.length - 1)
-    return fetched.select("anchor", "digest", "rivals", content.alias("content")).distinct()
+    requests = contested.groupBy("id", "key").agg(wanted)
+
+    def fetch(content: Column, variant: Column) -> Column:
+        own = F.substring(content, variant.start + 1, variant.windows + search.length - 1)
+        return variant.withField("content", own).dropFields("start", "windows")
+
+    fetched = let(F.col("content"), lambda content: F.transform("wanted", lambda variant: fetch(content, variant)))
+    return texts.join(requests, ["id", "key"]).select(F.inline(fetched)).distinct()
 
 
 def _sort_shards(contents: DataFrame, search: _Search) -> DataFrame:
@@ -106,7 +116,7 @@ def _sort_shards(contents: DataFrame, search: _Search) -> DataFrame:
             for first, last in _runs(repeated_positions(text, search.length, space), starts, search.length, space):
                 owners = np.searchsorted(starts, first, "right") - 1
                 first, last = ((position - starts[owners]).astype(np.int32) for position in (first, last))
-                yield {"anchor": variants["anchor"][owners], "digest": variants["digest"][owners], "first": first, "last": last}
+                yield {name: variants[name][owners] for name in _VARIANT.names} | {"first": first, "last": last}
 
     shards = contents.select("anchor", "digest", "content").repartition("anchor")
     return map_batches(shards, sort_suffixes, "anchor long, digest long, first int, last int")
