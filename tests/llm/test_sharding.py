@@ -8,6 +8,7 @@ from tests.llm.support import ODD_ROWS, corpus, counted, prose, sample_rows
 from tests.support import sample_dataset
 from tillflow.llm import queries, sharding
 from tillflow.llm.sharding import assign_shards, write_shards
+from tillflow.sources.settings import defaults
 
 
 def brute_force(docs, shards: int) -> Counter:
@@ -37,6 +38,16 @@ def test_a_flood_of_copies_is_divided_whatever_the_sample(spark, seed):
     assert counted(assign_shards(docs, 12, seed=seed), "doc_id", "size", "shard", "slot") == brute_force(docs, 12)
 
 
+@pytest.mark.parametrize("repeated", [(7, prose(0, 30)), (None, None)])
+def test_a_flood_of_one_row_is_divided_among_tasks(spark, repeated):
+    docs = corpus(spark, [(n, prose(n, 3)) if n % 3 else repeated for n in range(100, 3_100)])
+    with defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = assign_shards(docs, 12)
+        placed = result.select("doc_id", "size", "shard", "slot", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row[:4] for row in placed) == brute_force(docs, 12) and result.columns == docs.columns
+    assert len({row.task for row in placed if row.doc_id == repeated[0]}) > 1
+
+
 def test_ranges_that_a_poor_sample_leaves_overfull_are_subdivided(spark, monkeypatch):
     draw = sharding._sampled_splitters
 
@@ -44,7 +55,7 @@ def test_ranges_that_a_poor_sample_leaves_overfull_are_subdivided(spark, monkeyp
         return draw(records, splitters, *others)[:: 1 if splitters else 10]
 
     monkeypatch.setattr(sharding, "_sampled_splitters", poor_at_first)
-    key = F.struct((F.col("id") % 3).alias("major"), F.col("id").alias("minor"))
+    key = F.struct((F.col("id") % 3).alias("major"), F.col("id").alias("minor"), F.lit(0).cast("long").alias("serial"))
     records = spark.range(20_000).select(key.alias("key"), F.lit(100).cast("long").alias("size"))
     _, rows, sizes = sharding._measured_ranges(records, 50_000, 0)
     assert sum(rows) == 20_000 and max(sizes) <= 2 * 50_000

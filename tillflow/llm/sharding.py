@@ -14,9 +14,10 @@ from tillflow.sources.scratch import materialize
 
 RECORD_OVERHEAD_BYTES = 16
 
-Key = tuple[int, int]
+Key = tuple[int, int, int]
 
-_KEY_TYPE = "struct<major: long, minor: long>"
+_KEY_FIELDS = ("major", "minor", "serial")
+_KEY_TYPE = "struct<major: long, minor: long, serial: long>"
 _SAMPLES_PER_RANGE = 8
 _RANGES_PER_TASK = 4
 _MOST_RANGES = 1 << 16
@@ -34,21 +35,27 @@ def assign_shards(docs: DataFrame, shards: int, range_bytes: int = 128 << 20, se
     more than there are shards. The ranges are measured, and the overfull ones are sampled and subdivided. Those
     that reach across a shard's end are divided at the exact record, so a shard is off the mean by no more than the
     largest document, and the result depends neither on the sample nor on the partitioning. Shards stay empty if
-    documents are too few. A task only ever orders single ranges; rows that agree in id and text share one.
+    documents are too few. A task only ever orders single ranges. Rows that agree in id and text get adjacent
+    places in any order; if they are more than a range holds, they are divided among ranges too.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     size = (F.octet_length(text()) + RECORD_OVERHEAD_BYTES).cast("long")
     identity = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    key = F.struct(F.xxhash64(text()).alias("major"), identity.alias("minor"))
-    records = materialize(docs.select(key.alias("key"), size.alias("size")), "shard-keys")
-
-    splitters, rows, sizes = _measured_ranges(records, range_bytes, seed)
+    key = F.struct(F.xxhash64(text()).alias("major"), identity.alias("minor"), F.lit(0).cast("long").alias("serial"))
+    key_name, range_name, rank = (unused_name(docs, name) for name in ("shard_key", "shard_range", "shard_rank"))
+    keyed, record = docs.withColumn(key_name, key), (F.col(key_name).alias("key"), size.alias("size"))
+    records = materialize(keyed.select(*record), "shard-keys")
+    target = _range_size(records, range_bytes)
+    if floods := _floods(records, target):
+        keyed = _with_serials(keyed, key_name, floods)
+        records = materialize(keyed.select(*record), "shard-keys")
+
+    splitters, rows, sizes = _measured_ranges(records, target, seed)
     rows_before, bytes_before = [0, *accumulate(rows)], [0, *accumulate(sizes)]
     first_ranks = _first_ranks(records, splitters, rows_before, bytes_before, shards)
 
-    key_name, range_name, rank = (unused_name(docs, name) for name in ("shard_key", "shard_range", "shard_rank"))
-    ranged = _with_position(docs.withColumn(key_name, key), range_name, F.col(key_name), splitters, _KEY_TYPE)
+    ranged = _with_position(keyed, range_name, F.col(key_name), splitters, _KEY_TYPE)
     number = F.row_number().over(Window.partitionBy(range_name).orderBy(key_name))
     ranked = ranged.withColumn(rank, _array(rows_before)[F.col(range_name)] + number - 1)
     placed = _with_position(ranked, "shard", F.col(rank), first_ranks[1:], "long")
@@ -64,20 +71,39 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _measured_ranges(records: DataFrame, range_bytes: int, seed: int) -> tuple[list[Key], list[int], list[int]]:
-    """Splitters, and the exact rows and bytes of each range around them."""
+def _range_size(records: DataFrame, range_bytes: int) -> float:
+    """``range_bytes``, or the nearest size that gives every task several ranges and the whole a bounded number."""
     total = records.agg(F.sum("size")).first()[0] or 0
     tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    target = max(total / min(max(total / range_bytes, _RANGES_PER_TASK * tasks), _MOST_RANGES), 1)
+    return max(total / min(max(total / range_bytes, _RANGES_PER_TASK * tasks), _MOST_RANGES), 1)
+
+
+def _floods(records: DataFrame, target: float) -> list[int]:
+    """The hashes of the keys whose many rows outweigh a range. They are fewer than the ranges."""
+    by_key = records.groupBy(F.xxhash64("key").alias("hash"))
+    weighed = by_key.agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
+    heavy = weighed.where((F.col("size") > target) & (F.col("rows") > _SAMPLES_PER_RANGE))
+    return [row.hash for row in heavy.collect()]
+
+
+def _with_serials(keyed: DataFrame, key: str, floods: list[int]) -> DataFrame:
+    """Make the keys of the ``floods`` distinct. Their rows are stored, so that a rerun task finds the same serials."""
+    is_flood = F.xxhash64(key).isin(floods)
+    numbered = keyed.where(is_flood).withColumn(key, F.col(key).withField("serial", F.monotonically_increasing_id()))
+    return keyed.where(~is_flood).union(materialize(numbered, "repeated-rows"))
+
+
+def _measured_ranges(records: DataFrame, target: float, seed: int) -> tuple[list[Key], list[int], list[int]]:
+    """Splitters about ``target`` bytes apart, and the exact rows and bytes of each range around them."""
     splitters, overfull = [], [0]
     for attempt in range(_MOST_SUBDIVISIONS):
         inside = _in_ranges(records, splitters).where(_is_one_of(F.col("range"), overfull, len(splitters) + 1))
         splitters = sorted({*splitters, *_sampled_splitters(inside, splitters, target, seed + attempt)})
         rows, sizes, overfull = [0] * (len(splitters) + 1), [0] * (len(splitters) + 1), []
-        measures = F.count("*"), F.sum("size"), *(F.min(part) < F.max(part) for part in ("key.major", "key.minor"))
-        for number, count, size, *varied in _in_ranges(records, splitters).groupBy("range").agg(*measures).collect():
+        measured = _in_ranges(records, splitters).groupBy("range").agg(F.count("*"), F.sum("size"))
+        for number, count, size in measured.collect():
             rows[number], sizes[number] = count, size
-            if size > _OVERFULL * target and count > _SAMPLES_PER_RANGE and any(varied):
+            if size > _OVERFULL * target and count > _SAMPLES_PER_RANGE:
                 overfull.append(number)
         if not overfull:
             break
@@ -88,10 +114,10 @@ def _sampled_splitters(records: DataFrame, splitters: list[Key], target: float,
     """Keys that cut the given ranges into parts of about ``target`` bytes: quantiles of a size-weighted sample."""
     step = target / _SAMPLES_PER_RANGE
     drawn = records.where(F.rand(seed) * step < F.col("size"))
-    sample = drawn.groupBy("key.major", "key.minor").agg(F.sum(F.greatest(F.col("size").cast("double"), F.lit(step))))
+    sample = drawn.groupBy("key").agg(F.sum(F.greatest(F.col("size").cast("double"), F.lit(step))))
     weights = defaultdict(list)
-    for major, minor, weight in sorted(sample.collect()):
-        weights[bisect_right(splitters, (major, minor))].append(((major, minor), weight))
+    for key, weight in sorted(sample.collect()):
+        weights[bisect_right(splitters, key)].append((tuple(key), weight))
     chosen = []
     for keys in weights.values():
         total = sum(weight for _, weight in keys)
@@ -127,7 +153,7 @@ def _in_ranges(records: DataFrame, splitters: list[Key]) -> DataFrame:
 
 def _with_position(rows: DataFrame, name: str, value: Column, bounds: list, kind: str) -> DataFrame:
     """Add how many of the ascending ``bounds`` are at most ``value``, by binary search."""
-    values = _array([dict(zip(("major", "minor"), key)) for key in bounds] if kind == _KEY_TYPE else bounds, kind)
+    values = _array([dict(zip(_KEY_FIELDS, key)) for key in bounds] if kind == _KEY_TYPE else bounds, kind)
     steps = _array([1 << power for power in reversed(range(len(bounds).bit_length()))], "int")
 
     def advance(passed: Column, step: Column) -> Column:
