@@ -10,10 +10,12 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.support import ODD_ROWS, corpus, counted, prose, sample_rows
@@ -24,6 +26,7 @@ from tillflow.llm.packing import assemble_sequences, pack_documents
 from tillflow.llm.seekable import CorruptFileError, TokenFileReader, TokenFileWriter
 from tillflow.llm.token_files import read_token_files, write_token_files
 from tillflow.llm.tokenization import Encoder, SharedTokenizer, tokenizer_path
+from tillflow.sources.settings import defaults
 
 WORDS, BYTES = queries.STORAGE_TOKENIZER, queries.PACKING_TOKENIZER
 
@@ -42,6 +45,12 @@ def ids_of(text: str | None, name: str, end_id: int) -> list[int]:
     return [*library(name).encode(text or "", add_special_tokens=False).ids, end_id]
 
 
+def stored_order(row: tuple) -> tuple:
+    """Null ids first, then by id, then by Spark's signed hash of the text."""
+    digest = xxhash.xxh64((row[1] or "").encode(), seed=42).digest()
+    return row[0] is not None, row[0] or 0, int.from_bytes(digest, signed=True)
+
+
 def packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
@@ -123,7 +132,7 @@ def test_token_files_of_odd_rows(spark, tmp_path):
     assert len(list(files.iterdir())) > 3
     (files / "tokens-000000-0000-lost.zst").write_bytes(b"what a lost executor left")
 
-    ordered = sorted(ODD_ROWS, key=lambda row: (row[0] is not None, row[0] or 0, (row[1] or "").encode()))
+    ordered = sorted(ODD_ROWS, key=stored_order)
     ids = [ids_of(text, WORDS, 2) for _, text in ordered]
     starts = accumulate(map(len, ids), initial=0)
     expected = [(row[0], start, len(own), packed(own)) for row, start, own in zip(ordered, starts, ids)]
@@ -133,6 +142,18 @@ def test_token_files_of_odd_rows(spark, tmp_path):
         write_token_files(corpus(spark, ODD_ROWS), path, tokenizer, end_id=2)
 
 
+@pytest.mark.parametrize("texts", [1, 300])
+def test_a_flood_of_one_id_is_written_by_several_tasks(spark, tmp_path, texts):
+    rows = [(n, prose(n, 5)) for n in range(100)] + [(50, prose(n % texts, 5)) for n in range(300)]
+    path, tokenizer = str(tmp_path / "tokens"), SharedTokenizer.load(spark, tokenizer_path(WORDS))
+    with defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(corpus(spark, rows, 8), path, tokenizer, end_id=2)
+    assert spark.read.parquet(f"{path}/manifest").agg(F.max("n_docs")).first()[0] < 120
+    stored = read_token_files(spark, path).orderBy("start").collect()
+    expected = [(doc_id, packed(ids_of(text, WORDS, 2))) for doc_id, text in sorted(rows, key=stored_order)]
+    assert [(row.doc_id, row.token_ids) for row in stored] == expected
+
+
 def test_token_files_of_the_sample_corpus(spark):
     expected, start = Counter(), 0
     for doc_id, text in sorted(sample_rows()):
@@ -197,6 +218,18 @@ def test_packing_odd_rows_and_a_flood_of_repeats(spark):
         assert whole.token_ids[4 * whole.n_tokens :] == packed([5] * (64 - whole.n_tokens))
 
 
+@pytest.mark.parametrize("repeated", [(7, prose(0, 9)), (None, None)])
+def test_a_flood_of_one_row_is_packed_by_all_tasks(spark, repeated):
+    rows = [(n, prose(n, 9)) if n % 3 else repeated for n in range(100, 1_100)]
+    tokenizer = SharedTokenizer.load(spark, tokenizer_path(BYTES))
+    result = pack_documents(corpus(spark, rows), tokenizer, 0, capacity=256, group_docs=25)
+    pieces = result.withColumn("task", F.spark_partition_id()).collect()
+    expected = Counter((doc_id, packed(ids_of(text, BYTES, 0))) for doc_id, text in rows)
+    assert Counter((piece.doc_id, piece.token_ids) for piece in pieces) == expected and filled_share(pieces, 256) > 0.7
+    copies = Counter(piece.task for piece in pieces if piece.doc_id == repeated[0])
+    assert len(copies) == 8 and max(copies.values()) - min(copies.values()) <= 1
+
+
 def test_packing_the_sample_corpus(spark):
     pieces, ids = queries.packed_pieces(spark, sample_dataset("sf0.001")).collect(), {}
     for doc_id, text in sample_rows():

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.corpus import document_key, text, text_bytes
+from tillflow.llm.corpus import document_key, indexes, text_bytes
 from tillflow.llm.differencing import fill_windows
 from tillflow.llm.tokenization import TOKEN, SharedTokenizer
 from tillflow.llm.workers import binary_array, map_batches, run_bounds, spans_to_indexes
@@ -29,11 +29,10 @@ def pack_documents(
     of other documents by multiway differencing. Within a sequence, pieces lie without gaps from offset 0.
 
     Documents are hashed into groups of about ``group_docs``, or fewer if texts are long, and each group is packed
-    by itself. The result depends on the rows but not on their partitioning. Every row is packed, repeated or not.
-    Sequence ids are unique but not consecutive.
+    by itself. The result depends on the rows but not on their partitioning. Every row is packed, repeated or not;
+    the copies of a row that would fill a task are dealt out to all groups. Sequence ids are unique but not
+    consecutive.
     """
-    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length(text()))).first()
-    groups = max(1, math.ceil(rows / group_docs), math.ceil((size or 0) / _GROUP_BYTES))
 
     def pack_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         current, next_sequence = None, 0
@@ -45,12 +44,7 @@ def pack_documents(
             next_sequence = int(pieces["sequence_id"].max()) + 1
             yield pieces
 
-    grouped = docs.select(
-        F.pmod(document_key(), F.lit(groups)).alias("group"), F.col("doc_id").cast("long"), text_bytes().alias("text")
-    )
-    tasks = min(groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = grouped.repartitionById(tasks, F.pmod("group", F.lit(tasks)).cast("int"))
-    return map_batches(dealt.sortWithinPartitions(*grouped.columns), pack_groups, PIECES)
+    return map_batches(_sorted_groups(docs, group_docs), pack_groups, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 1024) -> DataFrame:
@@ -63,6 +57,32 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 1024) ->
     return sequences.select("sequence_id", "n_tokens", starts, padded.alias("token_ids"))
 
 
+def _sorted_groups(docs: DataFrame, group_docs: int) -> DataFrame:
+    """``group``, ``doc_id`` and ``text`` of every row, in that order within tasks that each hold whole groups."""
+    keyed = docs.select(document_key().alias("key"), F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    counted = keyed.groupBy("key").agg(F.count("*").alias("copies"), F.sum(F.octet_length("text")).alias("size"))
+    totals = counted.agg(F.sum("copies"), F.sum("size"), F.max("copies")).first()
+    rows, size, most_copies = (total or 0 for total in totals)
+    groups = max(1, math.ceil(rows / group_docs), math.ceil(size / _GROUP_BYTES))
+    tasks = min(groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    if most_copies > (share := max(rows / tasks, group_docs)):
+        # Fewer keys than there are tasks can each have more than a task's share of the rows.
+        is_flood = F.col("key").isin([row.key for row in counted.where(F.col("copies") > share).collect()])
+        keyed = keyed.where(~is_flood).union(_numbered_copies(keyed.where(is_flood), tasks))
+    grouped = keyed.select(F.pmod("key", F.lit(groups)).alias("group"), "doc_id", "text")
+    dealt = grouped.repartitionById(tasks, F.pmod("group", F.lit(tasks)).cast("int"))
+    return dealt.sortWithinPartitions(*grouped.columns)
+
+
+def _numbered_copies(rows: DataFrame, tasks: int) -> DataFrame:
+    """The same rows, with the copies of each numbered from 0 as ``key``. They are counted, then made anew."""
+    counted = rows.groupBy("doc_id", "text").count()
+    shares = counted.withColumn("task", F.explode(indexes(F.least("count", F.lit(tasks)).cast("int"))))
+    numbers = F.sequence(F.col("task").cast("long"), F.col("count") - 1, F.lit(tasks).cast("long"))
+    return shares.repartitionById(tasks, "task").select(F.explode(numbers).alias("key"), "doc_id", "text")
+
+
 def _bounded_groups(batches: Iterator[pa.RecordBatch], most_rows: int) -> Iterator[tuple[int, pa.RecordBatch]]:
     """The rows of each group; a group that a much-repeated row has swollen comes in parts of ``most_rows``."""
     current, waiting = None, None

@@ -40,10 +40,11 @@ def write_token_files(
 ) -> None:
     """Encode every text, append ``end_id``, and store the ids in a new token folder at ``path``.
 
-    Documents are stored by ascending ``doc_id``, nulls first and ties by text; a null or empty text is ``end_id``
-    alone. A file is closed once it has ``tokens_per_file`` ids, and no document is divided between files. Ids take
-    two bytes if the vocabulary allows it. A folder that already has a manifest is refused. ``path`` must be on
-    a file system that both Spark and PyArrow can reach from every executor.
+    Documents are stored by ascending ``doc_id``, nulls first and ties by a hash of the text; a null or empty text
+    is ``end_id`` alone. Many rows with one id, or many copies of one row, are divided among tasks like any others.
+    A file is closed once it has ``tokens_per_file`` ids, and no document is divided between files. Ids take two
+    bytes if the vocabulary allows it. A folder that already has a manifest is refused. ``path`` must be on a file
+    system that both Spark and PyArrow can reach from every executor.
     """
     folder = qualified(docs.sparkSession, path)
 
@@ -67,7 +68,10 @@ def write_token_files(
             yield {field.split()[0]: [value] for field, value in zip(MANIFEST.split(","), row, strict=True)}
 
     rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # Copies of a row may come in any order, so where they were read can tell them apart.
+    keyed = rows.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    ranged = keyed.repartitionByRange("doc_id", "digest", "origin")
+    ordered = ranged.sortWithinPartitions("doc_id", "digest").select(*rows.columns)
     map_batches(ordered, write_files, MANIFEST).write.parquet(f"{path}/manifest")
 
 
