@@ -96,6 +96,10 @@ def test_leaders_are_picked_before_the_shuffle(spark, awkward_dir, name):
     assert re.search("WindowGroupLimit .* Partial", executed_plan(QUERIES[name](spark, awkward_dir)))
 
 
+def test_the_rollup_reads_its_input_once(spark, awkward_dir):
+    assert executed_plan(QUERIES["spending_rollup"](spark, awkward_dir)).count("FileScan") == 1
+
+
 def test_a_filter_does_not_parse_fields_a_second_time(spark, awkward_dir):
     assert executed_plan(QUERIES["strict_valid"](spark, awkward_dir)).count("as decimal(12,2)") == 1
 

@@ -3,10 +3,9 @@
 Two distinct counts over six grouping sets would shuffle every row twelve times. Here each transaction
 id and price is instead credited to every month in which it occurs, to its first month of each year and
 to its first month ever. Those credits add up like the spend, so only a table of months is rolled up.
+The input is read once.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +20,8 @@ def spending_rollup(rows: DataFrame) -> DataFrame:
 
     The input is reportable rows. A column that a level does not group by is null.
     """
-    # Every row counts for its customer and for the null customer, who stands for all of them.
-    scoped = rows.select(
-        F.explode(F.array("customer_id", F.lit(None))).alias("customer_id"),
-        month_index("order_date").alias("month_index"),
-        *_DISTINCT_COUNTS.values(),
-        F.col("total_amount").alias("total_spent"),
-    )
-    credits = [_credits(scoped, column, measure) for measure, column in _DISTINCT_COUNTS.items()]
-    spend = scoped.select("customer_id", "month_index", "total_spent")
-    stacked = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), credits, spend)
-    months = stacked.groupBy("customer_id", "month_index").agg(*(F.sum(n).alias(n) for n in stacked.columns[2:]))
+    credits = _credits(_months_of_values(rows))
+    months = credits.groupBy("customer_id", "month_index").agg(*(F.sum(n).alias(n) for n in credits.columns[2:]))
 
     year, month, unused = _year(F.col("month_index")), F.pmod("month_index", 12) + 1, F.lit(None).cast("int")
     shares = F.array(
@@ -50,19 +40,40 @@ def _year(index: Column) -> Column:
     return F.floor(index / 12).cast("int")
 
 
-def _credits(scoped: DataFrame, column: str, measure: str) -> DataFrame:
-    """Per customer, value of ``column`` and month: 1 or 0 for whether it is new to the month, year and total."""
+def _only_for(measure: str, value: Column) -> Column:
+    return F.when(F.col("measure") == measure, value)
+
+
+def _months_of_values(rows: DataFrame) -> DataFrame:
+    """Per customer, ``measure`` and value that it counts: the ascending ``months`` in which the value occurs.
+
+    The spend's values are the months themselves, and they carry their ``total_spent``.
+    """
+    dated = rows.withColumn("month_index", month_index("order_date"))
+    # Every row counts for its customer and for the null customer, who stands for all of them.
+    scoped = dated.withColumn("customer_id", F.explode(F.array("customer_id", F.lit(None))))
+    measured = scoped.withColumn("measure", F.explode(F.lit(list(_MEASURES))))
+    counted = _DISTINCT_COUNTS | {"total_spent": "month_index"}
+    values = (_only_for(measure, F.col(column)).alias(f"{measure}_value") for measure, column in counted.items())
     # The calendar limits a set of months, however many rows share the value.
-    values = scoped.groupBy("customer_id", column).agg(F.sort_array(F.collect_set("month_index")).alias("months"))
+    return measured.groupBy("customer_id", "measure", *values).agg(
+        F.sort_array(F.collect_set("month_index")).alias("months"),
+        F.sum(_only_for("total_spent", F.col("total_amount"))).alias("total_spent"),
+    )
+
+
+def _credits(values: DataFrame) -> DataFrame:
+    """Per value and month: its spend, or 1 or 0 for whether it is new to the month, the year and the total."""
     previous = F.get("months", F.col("position") - 1)
     same_year = _year(previous).eqNullSafe(_year(F.col("month_index")))
-    return values.select("customer_id", "months", F.posexplode("months").alias("position", "month_index")).select(
-        "customer_id",
-        "month_index",
-        F.lit(1).alias(f"{measure}_month"),
-        (~same_year).cast("int").alias(f"{measure}_year"),
-        previous.isNull().cast("int").alias(f"{measure}_total"),
+    is_new = {"month": F.lit(True), "year": ~same_year, "total": previous.isNull()}
+    credits = (
+        _only_for(measure, new.cast("int")).alias(f"{measure}_{period}")
+        for measure in _DISTINCT_COUNTS
+        for period, new in is_new.items()
     )
+    occurrences = values.select("*", F.posexplode("months").alias("position", "month_index"))
+    return occurrences.select("customer_id", "month_index", "total_spent", *credits)
 
 
 def _share(period: str, customer_level: str, year: Column, month: Column) -> Column:
