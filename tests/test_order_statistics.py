@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.plans import recorded
 from tests.support import assert_same_rows, executed_plan, frame, rows_of, settings
 from tillflow.operators import outliers
-from tillflow.operators.quantiles import exact_quantiles, ranked_values, with_group_median
+from tillflow.operators.quantiles import exact_quantiles, ranked_values, value_bin, with_group_median
 from tillflow.operators.running import running_totals
 
 FRACTIONS = {"tiny": Fraction(1, 1000), "fifth": Fraction(1, 5), "median": Fraction(1, 2), "top": Fraction(1)}
@@ -62,6 +62,19 @@ def test_weighted_quantiles_equal_those_of_the_repeated_values(spark, rows):
     assert rows_of(weighted) == [(len(everything), *(quantile(everything, p) for p in FRACTIONS.values()))]
 
 
+def test_a_crowded_bin_is_ranked_in_slices_within_two_passes(spark, tmp_path):
+    values = [Decimal(10**10 + 37 * step).scaleb(-4) for step in range(20_000)]
+    frame(spark, [(value,) for value in values], "value decimal(30,4)").write.parquet(str(tmp_path / "crowded"))
+    crowded = spark.read.parquet(str(tmp_path / "crowded"))
+    assert crowded.select(value_bin("value")).distinct().count() == 1
+    with recorded(spark) as recording:
+        found = rows_of(exact_quantiles(crowded, "value", FRACTIONS))
+    assert found == [(len(values), *(quantile(values, p) for p in FRACTIONS.values()))]
+    assert recording.rows_read == 2 * len(values)
+    by_value = [node["simpleString"] for node in recording.nodes("Window") if "_value#" in node["simpleString"]]
+    assert by_value and all("_block#" in window for window in by_value)
+
+
 def test_ranks(spark, rows):
     ranks = defaultdict(list)
     for rank, value in enumerate(sorted(value for _, value in rows if value is not None), start=1):

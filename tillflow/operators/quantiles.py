@@ -2,8 +2,9 @@
 
 The quantile at fraction p of n values is the value at ascending rank ceil(p * n); it is never
 interpolated. A first pass counts the values in narrow logarithmic bins, which tells the bin that holds
-each wanted rank. A second pass counts the distinct values in those bins alone. Both passes combine
-their rows before the shuffle, and the result is the same under any partitioning.
+each wanted rank. A second pass counts the distinct values in those bins alone, and ranks them in
+slices, so that no task sorts a whole bin. Both passes combine their rows before the shuffle, and the
+result is the same under any partitioning.
 """
 
 import math
@@ -24,12 +25,15 @@ QUARTILES = {"q1": Fraction(1, 4), "median": HALF, "q3": Fraction(3, 4)}
 # Bins are 0.2% wide. Any 38-digit decimal falls into one of 90,000. The distinct values in a bin are limited by
 # the decimal's scale, however many rows there are: at four places, to twenty times the value itself.
 _BINS_PER_E_FOLD = 512
+# A task sorts one slice of a bin, or one row per slice. At four places, a slice holds 5,000 distinct values
+# near a million, and 5 million near a billion.
+_SLICES_PER_BIN = 4096
 
 
-def value_bin(value: str) -> Column:
+def value_bin(value: str, bins_per_e_fold: int = _BINS_PER_E_FOLD) -> Column:
     """The number of the logarithmic bin that a value falls into; it never falls as the value rises."""
     number = F.col(value).cast("double")
-    return (F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_E_FOLD).cast("int")
+    return (F.signum(number) * F.log1p(F.abs(number)) * bins_per_e_fold).cast("int")
 
 
 def exact_quantiles(
@@ -53,13 +57,12 @@ def exact_quantiles(
 
     # Null is equal to null here, so that a null key is a group like any other.
     in_target = reduce(Column.__and__, (F.col(name).eqNullSafe(F.col(f"_target_{name}")) for name in (*by, "_bin")))
-    at_or_above_rank = (
-        values.join(F.broadcast(targets) if few_groups or not by else targets, in_target)
-        .groupBy(*by, "_name", "_count", "_rank", "_value")
-        .agg(_size())
-        .withColumn("_reached", F.sum("_size").over(Window.partitionBy(*by, "_name").orderBy("_value")))
-        .where(F.col("_reached") >= F.col("_rank"))
-    )
+    target = (*by, "_name", "_count", "_rank")
+    candidates = values.join(F.broadcast(targets) if few_groups or not by else targets, in_target)
+    sizes = candidates.groupBy(*target, "_value").agg(_size())
+    bin_slice = value_bin("_value", _BINS_PER_E_FOLD * _SLICES_PER_BIN)
+    reached = running_totals(sizes, "_value", bin_slice, ["_size"], by=target)
+    at_or_above_rank = reached.where(F.col("_size") >= F.col("_rank"))
     return at_or_above_rank.groupBy(*by).agg(
         F.coalesce(F.max("_count"), F.lit(0)).alias("value_count"),
         *(F.min(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in fractions),
