@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm.alignment import align_tokens, with_link_support
 from tillflow.llm.corpus import read_table, text_bytes
 from tillflow.llm.decontamination import find_contamination
+from tillflow.llm.divergence import source_divergence
+from tillflow.llm.licenses import find_licenses
 from tillflow.llm.line_quality import fit_line_quality, score_quality
 from tillflow.llm.near_duplicates import near_duplicate_groups
 from tillflow.llm.packing import pack_documents
@@ -12,6 +15,7 @@ from tillflow.llm.quality_rules import judge_documents
 from tillflow.llm.repeats import remove_repeats
 from tillflow.llm.secret_scan import BASE_RULES, find_secrets
 from tillflow.llm.sharding import assign_shards
+from tillflow.llm.token_bytes import ByteTokenizer
 from tillflow.llm.token_files import read_token_files, write_token_files
 from tillflow.llm.tokenization import SharedTokenizer, tokenizer_path
 from tillflow.llm.toxicity import fit_toxicity, score_toxicity
@@ -20,6 +24,7 @@ from tillflow.sources.scratch import scratch_folder
 
 STORAGE_TOKENIZER, STORAGE_END_ID = "word_bpe_49k.json", 2
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 1024
 SHARDS = 40
 TOXICITY_HOLDOUT = Holdout(folds=5, remainder=0)
@@ -124,3 +129,36 @@ def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where it mentions a license, the labels of all its matches, and the share that they cover."""
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    mentions = F.filter("licenses", lambda match: match.kind == "mention")
+    return find_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(mentions).cast("long").alias("n_base"),
+        F.array_min(mentions["first_word"]).alias("first_word"),
+        F.array_max(mentions["first_word"]).alias("last_word"),
+        labels(mentions).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.col("license_share").alias("score"),
+    )
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its divergence from each other source, and the 200 terms that it favours most."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how its byte-level and SentencePiece tokens group, and how usual their links are in the corpus."""
+    a, b = (ByteTokenizer.load(spark, tokenizer_path(name)) for name in ALIGNED_TOKENIZERS)
+    sizes = "doc_id", "n_a", "n_b", "n_groups", "n_links"
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), a, b).select(*sizes, "links", digest)
+    return with_link_support(aligned).select(*sizes, "n_best", "count_sum", "groups_sha256")
