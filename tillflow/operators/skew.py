@@ -6,6 +6,7 @@ send all rows of a key to one task, so the few keys that are too large for that
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillflow.sources.pruning import PLAIN_TYPES, is_one_of
 
@@ -41,11 +42,26 @@ def hot_key_condition(rows: DataFrame, *key: str) -> Column | None:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, measured by a job, take no more than ``BROADCAST_BYTES`` in memory."""
-    text_bytes = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(text_bytes, F.lit(_FIXED_FIELD_BYTES * len(rows.columns)))
+    row_bytes = sum(_field_bytes(F.col(field.name), field.dataType) for field in rows.schema)
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def _field_bytes(value: Column, kind: DataType) -> Column:
+    content = F.lit(0)
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_field_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, content.cast("long"), lambda size, own: size + _field_bytes(own, kind.elementType))
+    return F.coalesce(content, F.lit(0)).cast("long") + _FIXED_FIELD_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, marked to be broadcast in joins if they are measured to fit, and otherwise left to a shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per ``key``, however large it is and however skewed they are.
 
