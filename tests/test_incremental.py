@@ -105,6 +105,29 @@ def test_a_small_load_reads_a_small_part_of_a_large_store(spark, tmp_path):
     assert tuple(report.agg(F.sum("order_count"), F.sum("weekly_spending")).first()) == (200_001, 199_998 * 10 + 3 * 99)
 
 
+def test_scattered_corrections_do_not_shuffle_the_stored_contributions(spark, tmp_path, monkeypatch):
+    def corrections(day: int, price: str):
+        scattered = large_export(spark, 60_000).where("int(substr(transaction_id, 5)) % 6 = 2")
+        arrival = F.lit(datetime(2026, 1, day)).cast("timestamp_ntz")
+        return scattered.withColumns({"price": F.lit(price), "arrived_at": arrival, "delivery_id": F.xxhash64("*")})
+
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5_000)
+    feed_loads.start_weekly_report(large_export(spark, 60_000), str(tmp_path))
+    with settings(spark, spark_sql_autoBroadcastJoinThreshold="-1"), recorded(spark) as recording:
+        for day, price in ((1, "11"), (3, "13"), (2, "12")):
+            feed_loads.update_weekly_report(corrections(day, price), str(tmp_path))
+    report = Store(spark, str(tmp_path)).read(feed_loads.WEEKLY_REPORT)
+    assert tuple(report.agg(F.sum("order_count"), F.sum("weekly_spending")).first()) == (60_000, 600_000 + 10_000 * 3)
+
+    # What a join has already narrowed down to the load's ids may move.
+    moved = [node["metadata"] for shuffle in recording.nodes("Exchange") for node in below(shuffle, "SortMergeJoin")]
+    assert recording.scans_of("/exported_contributions/") and recording.scans_of("/delivered_contributions/")
+    assert "first-delivered" in str(moved) and "/exported_contributions/" not in str(moved)
+    stored_reads = [node for node in recording.nodes("Scan") if "/delivered_contributions/" in str(node["metadata"])]
+    lookups = [node["metadata"] for node in stored_reads if "arrived_at" in node["metadata"]["ReadSchema"]]
+    assert len(lookups) >= 3 and not any(lookup in moved for lookup in lookups)
+
+
 def test_reading_the_merged_table_does_not_shuffle_the_export(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5_000)
     feed_loads.start_transactions(large_export(spark, 30_000), str(tmp_path))

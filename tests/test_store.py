@@ -58,6 +58,15 @@ def test_a_bucketed_table_leaves_nothing_in_the_catalog(spark, tmp_path):
         write(table, store.read(table))
 
 
+def test_a_keyed_table_stays_bucketed_through_commits_and_compaction(spark, tmp_path):
+    store, table = Store(spark, str(tmp_path), compact_after=2), Table("kept", SCHEMA, ("key",), bucket_by="key")
+    for rows in ([("a", 1), ("b", 1), ("c", 1)], [("b", 2)], [("c", 3), ("d", 3)]):
+        with store.commit() as write:
+            write(table, frame(spark, rows, SCHEMA))
+    assert rows_of(store.read(table)) == [("a", 1), ("b", 2), ("c", 3), ("d", 3)]
+    assert rows_of(store.read(table, keys=frame(spark, [("b", 0), ("c", 0), ("x", 0)], SCHEMA))) == [("b", 2), ("c", 3)]
+
+
 def test_an_unfinished_commit_stays_invisible(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     commit(store, [("a", 1)])

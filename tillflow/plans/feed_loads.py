@@ -27,9 +27,13 @@ UNIDENTIFIED = Table("unidentified_deliveries", TRANSACTION_FEED, key=("delivery
 
 # What a transaction adds to a group of the report. For an invalid delivery that is nothing, and its customer is null.
 _CONTRIBUTION = "transaction_id string, customer_id string, week int, order_count bigint, weekly_spending decimal(38,4)"
-EXPORTED_CONTRIBUTIONS = Table("exported_contributions", _CONTRIBUTION, sort_by=("transaction_id",))
+EXPORTED_CONTRIBUTIONS = Table("exported_contributions", _CONTRIBUTION, bucket_by="transaction_id")
+FLOOD_CONTRIBUTIONS = Table("flood_contributions", _CONTRIBUTION, sort_by=("transaction_id",))
 DELIVERED_CONTRIBUTIONS = Table(
-    "delivered_contributions", f"{_CONTRIBUTION}, arrived_at timestamp_ntz, delivery_id bigint", key=("transaction_id",)
+    "delivered_contributions",
+    f"{_CONTRIBUTION}, arrived_at timestamp_ntz, delivery_id bigint",
+    key=("transaction_id",),
+    bucket_by="transaction_id",
 )
 WEEKLY_REPORT = Table(
     "weekly_spending",
@@ -55,7 +59,7 @@ def start_transactions(raw: DataFrame, folder: str) -> None:
 
 def merge_deliveries(load: DataFrame, folder: str) -> None:
     """Let each transaction's latest delivery replace all its stored rows; those without an id are set aside."""
-    store = _started(load.sparkSession, folder)
+    store = started_store(load.sparkSession, folder)
     with store.commit() as write, scratch_scope(store.spark):
         _write_winners(latest_deliveries(load), store, DELIVERED, write)
         write(UNIDENTIFIED, load.where(F.col("transaction_id").isNull()).distinct())
@@ -67,41 +71,66 @@ def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
     The export is never shuffled: the delivered ids are sent to its buckets.
     """
     store = Store(spark, folder)
-    delivered_ids = store.written_keys(DELIVERED)
-    untouched = store.read(EXPORTED).join(delivered_ids, "transaction_id", "left_anti")
+    untouched = join_export(store, store.written_keys(DELIVERED), "left_anti")
+    return untouched.unionByName(store.read(DELIVERED), allowMissingColumns=True)
+
+
+def join_export(
+    store: Store, delivered: DataFrame, how: str, bucketed: Table = EXPORTED, floods: Table = EXPORTED_FLOODS
+) -> DataFrame:
+    """Join what is stored of the export to rows with a ``transaction_id``, shuffling only the latter.
+
+    Rows of ``delivered`` that share an id must be equal.
+    """
     # Hot ids are at most a few per shuffle partition.
-    replaced = delivered_ids.join(F.broadcast(store.read(FLOODED_IDS)), "transaction_id", "left_semi").distinct()
-    floods = store.read(EXPORTED_FLOODS).join(F.broadcast(replaced), "transaction_id", "left_anti")
-    return untouched.unionByName(floods).unionByName(store.read(DELIVERED), allowMissingColumns=True)
+    flooded = delivered.join(F.broadcast(store.read(FLOODED_IDS)), "transaction_id", "left_semi").distinct()
+    ordinary = store.read(bucketed).join(delivered, "transaction_id", how)
+    return ordinary.unionByName(store.read(floods).join(F.broadcast(flooded), "transaction_id", how))
 
 
 def start_weekly_report(raw: DataFrame, folder: str) -> None:
     """Store the weekly spending of the valid raw rows, unless there already is a report."""
     store = Store(raw.sparkSession, folder)
     if store.last_commit() is None:
+        is_hot = hot_key_condition(raw, "transaction_id")
         valid = _contributions(raw).where(F.col("customer_id").isNotNull())
         sums = F.sum("order_count").alias("order_count"), F.sum("weekly_spending").alias("weekly_spending")
         with store.commit() as write:
-            exported = write(EXPORTED_CONTRIBUTIONS, valid.groupBy("transaction_id", *WEEKLY_REPORT.key).agg(*sums))
+            exported = write(EXPORTED_CONTRIBUTIONS, valid if is_hot is None else valid.where(~is_hot))
+            if is_hot is not None:
+                summed = valid.where(is_hot).groupBy("transaction_id", *WEEKLY_REPORT.key).agg(*sums)
+                floods = write(FLOOD_CONTRIBUTIONS, summed)
+                write(FLOODED_IDS, floods.select("transaction_id").distinct())
+                exported = exported.unionByName(floods)
             write(WEEKLY_REPORT, exported.groupBy(*WEEKLY_REPORT.key).agg(*sums))
 
 
 def update_weekly_report(load: DataFrame, folder: str) -> None:
     """Withdraw what the load's transactions added so far and add what they add now; other groups are untouched.
 
-    Each of the three stored tables is read once, through a filter on the load's keys.
+    Each stored table is read once, through a filter on the load's keys. The stored contributions are never shuffled,
+    however many ids the load corrects and however they are scattered: the ids are sent to their buckets.
     """
-    store = _started(load.sparkSession, folder)
+    store = started_store(load.sparkSession, folder)
     with store.commit() as write, scratch_scope(store.spark):
         new, old = _write_winners(latest_deliveries(_contributions(load)), store, DELIVERED_CONTRIBUTIONS, write)
         first_delivered = new.select("transaction_id").join(old, "transaction_id", "left_anti")
-        exported = store.read(EXPORTED_CONTRIBUTIONS).where(may_match(new, "transaction_id"))
-        superseded = exported.join(first_delivered, "transaction_id", "left_semi")
+        first_delivered = materialize(first_delivered, "first-delivered")
+        superseded = join_export(store, first_delivered, "left_semi", EXPORTED_CONTRIBUTIONS, FLOOD_CONTRIBUTIONS)
+        superseded = superseded.where(may_match(first_delivered, "transaction_id"))
         withdrawn = superseded.unionByName(old, allowMissingColumns=True)
         changes = write(REPORT_CHANGES, _report_changes(added=new, withdrawn=withdrawn))
         write(WEEKLY_REPORT, store.add_to(WEEKLY_REPORT, changes))
 
 
+def started_store(spark: SparkSession, folder: str) -> Store:
+    """The store in ``folder``, which must have its export already."""
+    store = Store(spark, folder)
+    if store.last_commit() is None:
+        raise ValueError(f"{folder} holds no table to apply the load to; store the raw transactions first.")
+    return store
+
+
 def _write_winners(candidates: DataFrame, store: Store, table: Table, write: Write) -> tuple[DataFrame, DataFrame]:
     """Write the candidates, one per transaction, that come later in the delivery order than the stored one.
 
@@ -110,18 +139,12 @@ def _write_winners(candidates: DataFrame, store: Store, table: Table, write: Wri
     candidates = materialize(candidates, "candidates")
     stored = materialize(store.read(table, keys=candidates), "stored")
     order = F.struct(*DELIVERY_ORDER)
-    compared = candidates.join(stored.select("transaction_id", order.alias("stored")), "transaction_id", "left")
-    new = write(table, compared.where(F.col("stored").isNull() | (order > F.col("stored"))))
+    holders = stored.select(F.col("transaction_id").alias("stored_id"), order.alias("stored_order"))
+    is_outdated = (F.col("transaction_id") == F.col("stored_id")) & (order <= F.col("stored_order"))
+    new = write(table, candidates.join(holders, is_outdated, "left_anti"))
     return new, stored.join(new, "transaction_id", "left_semi")
 
 
-def _started(spark: SparkSession, folder: str) -> Store:
-    store = Store(spark, folder)
-    if store.last_commit() is None:
-        raise ValueError(f"{folder} holds no table to apply the load to; store the raw transactions first.")
-    return store
-
-
 def _contributions(rows: DataFrame) -> DataFrame:
     is_valid = cleaning.all_present(*cleaning.CHECKED_FIELDS)
     return cleaning.type_strictly(rows).select(

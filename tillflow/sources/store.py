@@ -31,8 +31,8 @@ class Table:
 
     Without a ``key``, commits append. With one, a commit holds each key at most once: its row replaces
     the earlier one or, if it fails the SQL condition ``live``, deletes it. Files are sorted by the key, or
-    else by ``sort_by``, so that a lookup skips most of them. A table with ``bucket_by`` is written once, and
-    joins on that column do not shuffle it.
+    else by ``sort_by``, so that a lookup skips most of them. Joins on the column ``bucket_by`` do not shuffle
+    the table. It is either the whole key, and then never null, or else the table is written once.
     """
 
     name: str
@@ -91,7 +91,7 @@ class Store:
         runs, written = state["runs"], []
 
         def write(table: Table, rows: DataFrame) -> DataFrame:
-            if table.bucket_by and table.name in runs:
+            if table.bucket_by and not table.key and table.name in runs:
                 raise ValueError(f"The bucketed table {table.name} has been written already.")
             self._write(table, rows, name)
             written.append(table)
@@ -106,7 +106,8 @@ class Store:
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """The table's current rows or, for a keyed table, just those with the key of a row of ``keys``.
 
-        ``keys`` is read twice: a small job first derives a filter from it that reaches the files.
+        ``keys`` may lack the later columns of the key. It is read twice: a small job first derives a filter from
+        it that reaches the files.
         """
         names = self._run_names(table)
         return self._merged(table, names, keys if names else None).where(table.live).drop("commit")
@@ -126,7 +127,12 @@ class Store:
 
         def scan(chosen: list[str]) -> DataFrame:
             rows = self._scan(table, chosen).where(wanted)
-            return rows if keys is None else _match(rows, keys.select(*table.key), "left_semi")
+            if keys is None:
+                return rows
+            if table.bucket_by:
+                # Spark joins each run by itself, but uses its buckets only under plain equality.
+                return rows.join(keys.select(table.bucket_by), table.bucket_by, "left_semi").select(*rows.columns)
+            return _match(rows, keys.select(*(name for name in table.key if name in keys.columns)), "left_semi")
 
         if not table.key or len(names) < 2:
             return scan(names)
@@ -178,7 +184,8 @@ class Store:
         if not names:
             return literal_frame(self.spark, [], schema)
         if table.bucket_by:
-            return read_bucketed(self.spark, f"{root}/commit={names[0]}", table.schema, table.bucket_by)
+            runs = (read_bucketed(self.spark, f"{root}/commit={name}", table.schema, table.bucket_by) for name in names)
+            return reduce(DataFrame.union, (run.withColumn("commit", F.lit(name)) for run, name in zip(runs, names)))
         reader = self.spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*(f"{root}/commit={name}" for name in names)).select(*table.columns, "commit")
 
