@@ -1,15 +1,19 @@
 """The transaction feed: reports on it, and stored tables that take it in two loads, the earlier half first."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import feed
-from tillflow.plans import derived, feed_loads
+from tillflow.operators import feed, history
+from tillflow.plans import derived, feed_loads, history_loads
 from tillflow.queries.common import as_doubles, in_time_order, raw_rows
 from tillflow.schemas import TRANSACTION_COLUMNS
 from tillflow.sources.dataset import read_table
 from tillflow.sources.scratch import scratch_folder
 from tillflow.sources.store import Store
 
+BOOKS_CLOSED, BOOKS_AUDITED = datetime(2026, 2, 1), datetime(2026, 3, 8)
+
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "transaction_feed")
@@ -37,6 +41,33 @@ def incremental_weekly_spending(spark: SparkSession, data_dir: str) -> DataFrame
     return as_doubles(Store(spark, folder).read(feed_loads.WEEKLY_REPORT), "weekly_spending")
 
 
+def _stored_history(spark: SparkSession, data_dir: str) -> str:
+    folder = scratch_folder(spark, "history")
+    history_loads.start_history(raw_rows(spark, data_dir), folder)
+    for load in _loads(spark, data_dir):
+        history_loads.record_deliveries(load, folder)
+    return folder
+
+
+def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored version of every transaction, with the time during which it was current."""
+    return history_loads.read_history(spark, _stored_history(spark, data_dir))
+
+
+def transactions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions as they stood at the start of 8 March 2026, read from the stored history."""
+    return history_loads.read_as_of(spark, _stored_history(spark, data_dir), BOOKS_AUDITED)
+
+
+def monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's valid rows and spend as known on 1 February and on 8 March 2026, and the rows between the two."""
+    return as_doubles(
+        history.monthly_restatement(transaction_history(spark, data_dir), BOOKS_CLOSED, BOOKS_AUDITED),
+        "earlier_spent",
+        "later_spent",
+    )
+
+
 def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarantined transaction as repaired by a later valid delivery, or as still open."""
     folder = scratch_folder(spark, "repairs")

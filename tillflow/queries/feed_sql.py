@@ -1,6 +1,6 @@
 """What the queries in ``feed`` return, in DuckDB's SQL."""
 
-from tillflow.queries.common_sql import IS_VALID, STRICT_ROWS, TRANSACTION, instant, strictly_typed
+from tillflow.queries.common_sql import DELIVERIES, IS_VALID, STRICT_ROWS, TRANSACTION, instant, strictly_typed
 
 IS_LATEST = "row_number() OVER (PARTITION BY transaction_id ORDER BY arrived_at DESC, delivery_id DESC) = 1"
 
@@ -16,6 +16,43 @@ FROM {strictly_typed(f"({UPSERT_TRANSACTIONS})")}
 WHERE {IS_VALID} AND customer_id IS NOT NULL
 GROUP BY ALL"""
 
+_DIFFERS = " OR ".join(f"{name} IS DISTINCT FROM lag({name}) OVER in_order" for name in TRANSACTION.split(", "))
+_IN_ORDER = "in_order AS (PARTITION BY transaction_id ORDER BY arrived_at, delivery_id)"
+
+TRANSACTION_HISTORY = f"""
+WITH versions AS (
+    SELECT {TRANSACTION}, (row_number() OVER in_order)::INT AS version, delivery_id, arrived_at AS valid_from,
+           lead(arrived_at) OVER in_order AS valid_to
+    FROM (SELECT * FROM {DELIVERIES} WHERE transaction_id IS NOT NULL WINDOW {_IN_ORDER} QUALIFY {_DIFFERS})
+    WINDOW {_IN_ORDER})
+SELECT * FROM versions
+UNION ALL
+SELECT {TRANSACTION}, 0, NULL, NULL, valid_from
+FROM raw_transactions
+LEFT JOIN (SELECT transaction_id, valid_from FROM versions WHERE version = 1) USING (transaction_id)"""
+
+
+def _standing_at(moment: str) -> str:
+    """The merge of the deliveries up to a moment, which the history is not needed for."""
+    return UPSERT_TRANSACTIONS.replace("transaction_feed", f"(FROM transaction_feed WHERE arrived_at <= '{moment}')")
+
+
+def _is_current(moment: str) -> str:
+    return f"coalesce(valid_from <= '{moment}', true) AND coalesce(valid_to > '{moment}', true)"
+
+
+TRANSACTIONS_AS_OF = f"SELECT {TRANSACTION} FROM ({_standing_at('2026-03-08')})"
+
+MONTHLY_RESTATEMENT = f"""
+SELECT date_trunc('month', order_date)::DATE AS month, count(*) FILTER (earlier) AS earlier_rows,
+       coalesce(sum(total_amount) FILTER (earlier), 0)::DOUBLE AS earlier_spent,
+       count(*) FILTER (earlier AND NOT later) AS withdrawn_rows, count(*) FILTER (later AND NOT earlier) AS added_rows,
+       count(*) FILTER (later) AS later_rows, coalesce(sum(total_amount) FILTER (later), 0)::DOUBLE AS later_spent
+FROM (SELECT *, {_is_current("2026-02-01")} AS earlier, {_is_current("2026-03-08")} AS later
+      FROM {strictly_typed(f"({TRANSACTION_HISTORY})")} WHERE {IS_VALID})
+WHERE earlier OR later
+GROUP BY 1"""
+
 REPROCESS_QUARANTINE = f"""
 SELECT transaction_id, rejected_rows, CASE WHEN delivery_id IS NULL THEN 'open' ELSE 'repaired' END AS status,
        delivery_id, customer_id, order_date, total_amount::DOUBLE AS total_amount
