@@ -1,11 +1,17 @@
 """Product names and what sells, with spellings merged by the normalizer."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import products
+from tillflow.operators import baskets, misspellings, products
 from tillflow.operators.cleaning import with_normalized_name
+from tillflow.plans import predictions
 from tillflow.queries.common import as_doubles, complete_rows, raw_rows, typed_rows
 from tillflow.sources.dataset import read_table
+from tillflow.sources.scratch import scratch_folder
+
+FORECAST_START = date(2025, 10, 6)
 
 
 def normalize_product_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +43,19 @@ def catalog_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed transaction with the catalog listing that its name leads to, if any."""
     sales = typed_rows(spark, data_dir).select("transaction_id", "product_name")
     return products.match_catalog(sales, read_table(spark, data_dir, "product_catalog"))
+
+
+def catalog_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that are sold but not listed, each with its rows and the nearest listing within four edits."""
+    return misspellings.suggest_listings(typed_rows(spark, data_dir), read_table(spark, data_dir, "product_catalog"))
+
+
+def products_also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the ten others whose buyers overlap most with its own."""
+    return baskets.also_bought(complete_rows(spark, data_dir))
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's forecast units for twelve weeks, beside the last four weeks' mean and what was then sold."""
+    folder = scratch_folder(spark, "forecast")
+    return predictions.forecast_demand(complete_rows(spark, data_dir), folder, FORECAST_START)["forecasts"]

@@ -40,3 +40,43 @@ WITH listings AS (
 SELECT transaction_id, product_name, product_id, category, list_price, coalesce(matches, 0) AS candidates,
        CASE WHEN matches IS NULL THEN 'unmatched' WHEN matches = 1 THEN 'matched' ELSE 'ambiguous' END AS status
 FROM ({NORMALIZE_PRODUCT_NAME}) LEFT JOIN listings USING (normalized_product_name)"""
+
+# DuckDB counts edits in bytes, so each space beyond ASCII is replaced by a capital letter, which no normal form has.
+_WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_IN_ASCII = "translate(normalized_product_name, {}, 'ABCDEFGHIJKLMNOPQRS')".format(
+    " || ".join(f"chr({point})" for point in _WIDE_SPACES)
+)
+
+CATALOG_NAME_SUGGESTIONS = f"""
+WITH listed AS MATERIALIZED (
+    SELECT product_id, product_name AS catalog_name, {_IN_ASCII} AS listed_letters
+    FROM (SELECT *, {_PRODUCT} FROM product_catalog) WHERE normalized_product_name <> ''),
+unlisted AS MATERIALIZED (
+    SELECT * FROM (
+        SELECT normalized_product_name, {_IN_ASCII} AS letters, count(*) AS row_count
+        FROM ({NORMALIZE_PRODUCT_NAME}) WHERE normalized_product_name <> '' GROUP BY ALL)
+    ANTI JOIN listed ON letters = listed_letters),
+nearest AS (
+    SELECT letters, levenshtein(letters, listed_letters)::INT AS distance, count(*) AS listings,
+           min(product_id) AS first_id, arg_min(catalog_name, product_id) AS first_name
+    FROM unlisted JOIN listed ON abs(length(letters) - length(listed_letters)) <= 4
+    WHERE distance <= 4
+    GROUP BY letters, distance
+    QUALIFY distance = min(distance) OVER (PARTITION BY letters))
+SELECT normalized_product_name, row_count, distance, coalesce(listings, 0) AS candidates, first_id AS product_id,
+       first_name AS catalog_name
+FROM unlisted LEFT JOIN nearest USING (letters)"""
+
+PRODUCTS_ALSO_BOUGHT = f"""
+WITH purchases AS MATERIALIZED (
+    SELECT customer_id, normalized_product_name AS product,
+           count(*) OVER (PARTITION BY normalized_product_name) AS buyers
+    FROM (SELECT DISTINCT customer_id, {_PRODUCT} FROM {COMPLETE_ROWS}) WHERE normalized_product_name <> ''),
+pairs AS (
+    SELECT one.product, other.product AS other_product, one.buyers, other.buyers AS other_buyers,
+           count(*) AS shared_buyers, count(*) / (one.buyers + other.buyers - count(*)) AS similarity
+    FROM purchases one JOIN purchases other ON one.customer_id = other.customer_id AND one.product <> other.product
+    GROUP BY 1, 2, 3, 4 HAVING count(*) >= 5)
+SELECT product, (row_number() OVER (PARTITION BY product ORDER BY similarity DESC, other_product))::INT AS position,
+       * EXCLUDE (product)
+FROM pairs QUALIFY position <= 10"""
