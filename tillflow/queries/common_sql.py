@@ -34,11 +34,11 @@ def instant(text: str) -> str:
              THEN {local} - to_minutes(coalesce({minutes}, 0)) END"""
 
 
-def _number(text: str, pattern: str, column: str) -> str:
+def _number(text: str, pattern: str, column: str, places: int = 2) -> str:
     value = {
-        "price": f"try_cast({text} AS DECIMAL(12,2))",
+        "price": f"try_cast({text} AS DECIMAL({10 + places},{places}))",
         "quantity": f"try_cast(trunc(try_cast({text} AS DECIMAL(38,24))) AS INT)",
-        "discount": f"try_cast({text} AS DECIMAL(5,2))",
+        "discount": f"try_cast({text} AS DECIMAL({3 + places},{places}))",
     }[column]
     return f"CASE WHEN regexp_full_match({text}, {pattern}) THEN {value} END"
 
@@ -48,10 +48,10 @@ def strict(column: str) -> str:
     return instant(column) if column == "order_date" else _number(column, PLAIN_NUMBER, column)
 
 
-def lenient(column: str) -> str:
-    """A numeric column of a raw row under the lenient rules."""
-    number = _number(trimmed(column), ANY_NUMBER, column)
-    return f"CASE WHEN {trimmed(column)} = 'NaN' THEN 0 ELSE {number} END" if column == "quantity" else number
+def lenient(column: str, places: int = 2, nan: str = "0") -> str:
+    """A numeric column of a raw row under the lenient rules, with money rounded to ``places``."""
+    number = _number(trimmed(column), ANY_NUMBER, column, places)
+    return f"CASE WHEN {trimmed(column)} = 'NaN' THEN {nan} ELSE {number} END" if column == "quantity" else number
 
 
 def strictly_typed(source: str) -> str:
@@ -65,15 +65,15 @@ def strictly_typed(source: str) -> str:
             FROM {source}))"""
 
 
-def leniently_typed(source: str) -> str:
+def leniently_typed(source: str, places: int = 2, nan: str = "0") -> str:
     """The rows of ``source`` under the lenient rules, with ``order_timestamp`` and ``total_amount``."""
     return f"""(
         SELECT *, {AMOUNT} AS total_amount FROM (
             SELECT * REPLACE (
                        nullif(transaction_id, '') AS transaction_id, nullif(customer_id, '') AS customer_id,
                        nullif(product_name, '') AS product_name, ({instant("order_date")})::DATE AS order_date,
-                       {lenient("price")} AS price, {lenient("quantity")} AS quantity,
-                       {lenient("discount")} AS discount),
+                       {lenient("price", places)} AS price, {lenient("quantity", nan=nan)} AS quantity,
+                       {lenient("discount", places)} AS discount),
                    {instant("order_date")} AS order_timestamp
             FROM {source}))"""
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.plans import derived, standard
+from tillflow.plans import derived, settings_impact, standard
 from tillflow.queries.common import as_doubles, raw_rows, typed_rows
 from tillflow.sources import synthetic
 from tillflow.sources.csv_files import write_csv
@@ -48,6 +48,11 @@ def customer_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(stacked, "weekly_spending", "total_spent")
 
 
+def report_settings_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting job's totals by default, with finer money, with NaN rejected, and with products counted by name."""
+    return as_doubles(_run_on_export(settings_impact.report_settings_impact, spark, data_dir), "total_spent")
+
+
 def suspect_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that the anomaly job writes: those above five times the median amount."""
     outputs = _run_on_export(standard.suspect_transactions, spark, data_dir)

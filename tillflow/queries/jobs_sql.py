@@ -6,6 +6,7 @@ from tillflow.queries.common_sql import (
     LENIENT_ROWS,
     STRICT_ROWS,
     TRANSACTION,
+    leniently_typed,
     monthly_lags,
     normalized,
     strictly_typed,
@@ -32,6 +33,36 @@ SELECT DISTINCT 'decreasing_orders' AS report, customer_id FROM {monthly_lags("k
 UNION ALL BY NAME
 SELECT 'bad_rows' AS report, count(*) AS bad_rows FROM typed WHERE price IS NULL OR quantity IS NULL"""
 
+
+def _impact(setting: str, typed: str = LENIENT_ROWS, product: str = "price") -> str:
+    def behavior(rows: str, counted: str) -> str:
+        return f"""(
+            SELECT customer_id, count(DISTINCT transaction_id) AS orders, sum(total_amount)::DECIMAL(38,12) AS spent,
+                   count(DISTINCT {counted}) AS products
+            FROM {rows} WHERE {IS_COMPLETE} GROUP BY ALL)"""
+
+    declines = monthly_lags(f"(SELECT * FROM typed WHERE {IS_COMPLETE})")
+    return f"""(
+        WITH typed AS MATERIALIZED {typed}
+        SELECT '{setting}' AS setting, (SELECT count(*) FROM typed WHERE price IS NULL OR quantity IS NULL) AS bad_rows,
+               count(own.orders) AS customers, coalesce(sum(own.orders), 0)::BIGINT AS total_orders,
+               coalesce(sum(own.spent), 0)::DOUBLE AS total_spent,
+               coalesce(sum(own.products), 0)::BIGINT AS unique_products,
+               (SELECT count(DISTINCT customer_id) FROM {declines} WHERE is_declining) AS declining_customers,
+               count(*) FILTER ((own.orders = usual.orders AND own.spent = usual.spent
+                                 AND own.products = usual.products) IS NOT TRUE) AS changed_customers
+        FROM {behavior("typed", product)} own FULL JOIN {behavior(LENIENT_ROWS, "price")} usual USING (customer_id))"""
+
+
+REPORT_SETTINGS_IMPACT = " UNION ALL ".join(
+    [
+        _impact("default"),
+        _impact("fine_money", leniently_typed("raw_transactions", places=6)),
+        _impact("nan_rejected", leniently_typed("raw_transactions", nan="NULL")),
+        _impact("named_products", product="product_name"),
+    ]
+)
+
 SUSPECT_TRANSACTIONS = f"""
 WITH typed AS MATERIALIZED {LENIENT_ROWS}
 SELECT transaction_id, customer_id, order_timestamp AS order_date, price, quantity, discount, product_name,
