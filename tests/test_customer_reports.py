@@ -1,11 +1,13 @@
 """The meaning of the customer reports, on rows that can be checked by eye."""
 
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
-from tests.support import frame, rows_of
+from tests.support import assert_matches_sql, frame, rows_of, write_dataset
 from tillflow.operators import behavior, declines, segments, spending
 from tillflow.operators.cleaning import reportable_rows
+from tillflow.queries import customers, customers_sql
 from tillflow.schemas import TYPED_TRANSACTIONS
 
 # Per customer: orders by (year, month).
@@ -83,3 +85,12 @@ def test_declines_by_calendar_month(spark):
 def test_a_recent_decline_includes_those_who_stopped(spark):
     recent = declines.recent_month_decline(monthly_orders(spark), date(2024, 3, 20))
     assert customers(recent) == ["long", "plain", "recovered", "stopped"]
+
+
+def test_a_rollup_over_more_years_than_one_word_of_the_bitmap_holds(spark, tmp_path):
+    draw, years = random.Random(0), [1970, *range(2015, 2027), 9999]
+    times = (datetime(draw.choice(years), draw.choice([1, 2, 11, 12]), 1) for _ in range(400))
+    money = (Decimal(draw.randrange(9)) for _ in range(400))
+    rows = [(f"T{draw.randrange(90)}", draw.choice("abc"), *row, 1, Decimal(0), "Mug") for row in zip(times, money)]
+    data_dir = write_dataset(tmp_path, typed_transactions=rows)
+    assert_matches_sql(customers.spending_rollup(spark, data_dir), customers_sql.SPENDING_ROLLUP, data_dir)

@@ -96,8 +96,11 @@ def test_leaders_are_picked_before_the_shuffle(spark, awkward_dir, name):
     assert re.search("WindowGroupLimit .* Partial", executed_plan(QUERIES[name](spark, awkward_dir)))
 
 
-def test_the_rollup_reads_its_input_once(spark, awkward_dir):
-    assert executed_plan(QUERIES["spending_rollup"](spark, awkward_dir)).count("FileScan") == 1
+def test_the_rollup_reads_its_input_once_after_a_look_at_the_dates(spark, awkward_dir):
+    with recorded(spark) as recording:
+        QUERIES["spending_rollup"](spark, awkward_dir).collect()
+    assert [node["metadata"]["ReadSchema"].count(":") for node in recording.nodes("Scan")] == [1, 7]
+    assert recording.nodes("ObjectHashAggregate") == recording.nodes("Sort") == recording.nodes("Expand") == []
 
 
 def test_a_filter_does_not_parse_fields_a_second_time(spark, awkward_dir):

@@ -1,29 +1,47 @@
 """The behaviour measures at every reporting level at once.
 
-Two distinct counts over six grouping sets would shuffle every row twelve times. Here each transaction
-id and price is instead credited to every month in which it occurs, to its first month of each year and
-to its first month ever. Those credits add up like the spend, so only a table of months is rolled up.
-The input is read once.
+Two distinct counts over six grouping sets would shuffle every row twelve times. Here each customer's transaction
+ids and prices are instead reduced to a bitmap of the months in which they occur, and the bitmaps of all customers
+together are merged from those. A value is then credited to each of its months, to its first month of each year and
+to its first month ever. Those credits add up like the spend, so only a table of months is rolled up. Every
+aggregate has a fixed width, and stays in generated code.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.periods import month_index
-
 _DISTINCT_COUNTS = {"total_orders": "transaction_id", "unique_products": "price"}
 _MEASURES = ("total_orders", "total_spent", "unique_products")
+# A row of values has one of these. The spend's values are the months themselves.
+_VALUES = (*_DISTINCT_COUNTS.values(), "spent_in")
+# Five whole years, so that no year is divided between two words of a bitmap.
+_WORD_MONTHS = 60
+
+
+def order_years(rows: DataFrame) -> list[int]:
+    """The years in which there are orders. On a table that is not filtered, this reads one column."""
+    return [year for (year,) in rows.select(F.year("order_date").alias("year")).dropna().distinct().collect()]
 
 
-def spending_rollup(rows: DataFrame) -> DataFrame:
+def spending_rollup(rows: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
     """Per customer and overall, each by month, by year and for all time; ``level`` says which a row is.
 
-    The input is reportable rows. A column that a level does not group by is null.
+    The input is reportable rows. A column that a level does not group by is null. A bitmap has a bit for each month
+    of the ``years``, which must include the ``order_years`` and are found by a job of their own if not given.
     """
-    credits = _credits(_months_of_values(rows))
-    months = credits.groupBy("customer_id", "month_index").agg(*(F.sum(n).alias(n) for n in credits.columns[2:]))
-
-    year, month, unused = _year(F.col("month_index")), F.pmod("month_index", 12) + 1, F.lit(None).cast("int")
+    years = sorted(set(order_years(rows) if years is None else years))
+    calendar = F.lit(years).cast("array<int>")
+    words = [f"months_{word}" for word in range(max(12 * len(years) - 1, 0) // _WORD_MONTHS + 1)]
+    merged = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("total_spent").alias("total_spent")]
+    merged += [F.bit_or(word).alias(word) for word in words]
+    # Both uses of this shuffle read the same columns, so Spark runs it once. The null customer stands for all.
+    own = _values(rows, calendar, words).groupBy("customer_id", *_VALUES).agg(*merged)
+    credits = _credits(own.unionByName(own.groupBy(*_VALUES).agg(*merged), allowMissingColumns=True), words)
+    months = credits.groupBy("customer_id", "slot").agg(*(F.sum(name).alias(name) for name in credits.columns[2:]))
+
+    year, month, unused = F.get(calendar, _whole("slot", 12)), F.col("slot") % 12 + 1, F.lit(None).cast("int")
     shares = F.array(
         _share("month", "customer_month", year, month),
         _share("year", "customer_year", year, unused),
@@ -36,44 +54,44 @@ def spending_rollup(rows: DataFrame) -> DataFrame:
     )
 
 
-def _year(index: Column) -> Column:
-    return F.floor(index / 12).cast("int")
-
+def _whole(name: str, unit: int) -> Column:
+    return (F.col(name) / unit).cast("int")
 
-def _only_for(measure: str, value: Column) -> Column:
-    return F.when(F.col("measure") == measure, value)
 
+def _bit(slot: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), slot % _WORD_MONTHS)
 
-def _months_of_values(rows: DataFrame) -> DataFrame:
-    """Per customer, ``measure`` and value that it counts: the ascending ``months`` in which the value occurs.
 
-    The spend's values are the months themselves, and they carry their ``total_spent``.
-    """
-    dated = rows.withColumn("month_index", month_index("order_date"))
-    # Every row counts for its customer and for the null customer, who stands for all of them.
-    scoped = dated.withColumn("customer_id", F.explode(F.array("customer_id", F.lit(None))))
-    measured = scoped.withColumn("measure", F.explode(F.lit(list(_MEASURES))))
-    counted = _DISTINCT_COUNTS | {"total_spent": "month_index"}
-    values = (_only_for(measure, F.col(column)).alias(f"{measure}_value") for measure, column in counted.items())
-    # The calendar limits a set of months, however many rows share the value.
-    return measured.groupBy("customer_id", "measure", *values).agg(
-        F.sort_array(F.collect_set("month_index")).alias("months"),
-        F.sum(_only_for("total_spent", F.col("total_amount"))).alias("total_spent"),
+def _values(rows: DataFrame, calendar: Column, words: list[str]) -> DataFrame:
+    """A row's id, price and spend, each with the ``slot`` of its month as first, last and only one in the bitmap."""
+    place, slot = F.array_position(calendar, F.year("order_date")).cast("int"), F.col("slot")
+    unknown = F.raise_error("An order lies outside the given years.")
+    dated = rows.withColumn("slot", F.when(place > 0, 12 * place + F.month("order_date") - 13).otherwise(unknown))
+    bitmap = (F.when(_whole("slot", _WORD_MONTHS) == n, _bit(slot)).otherwise(0).alias(w) for n, w in enumerate(words))
+    kinds = dated.withColumns({"spent_in": slot, "kind": F.explode(F.lit(list(range(len(_VALUES)))))})
+    return kinds.select(
+        "customer_id",
+        *(F.when(F.col("kind") == kind, F.col(name)).alias(name) for kind, name in enumerate(_VALUES)),
+        F.when(F.col("kind") == _VALUES.index("spent_in"), F.col("total_amount")).alias("total_spent"),
+        slot.alias("first"),
+        slot.alias("last"),
+        *bitmap,
     )
 
 
-def _credits(values: DataFrame) -> DataFrame:
+def _credits(values: DataFrame, words: list[str]) -> DataFrame:
     """Per value and month: its spend, or 1 or 0 for whether it is new to the month, the year and the total."""
-    previous = F.get("months", F.col("position") - 1)
-    same_year = _year(previous).eqNullSafe(_year(F.col("month_index")))
-    is_new = {"month": F.lit(True), "year": ~same_year, "total": previous.isNull()}
+    slot = F.col("slot")
+    word = F.coalesce(*(F.when(_whole("slot", _WORD_MONTHS) == n, F.col(name)) for n, name in enumerate(words)))
+    earlier_in_year = word.bitwiseAND(_bit(slot) - _bit(slot - slot % 12))
+    is_new = {"month": F.lit(True), "year": earlier_in_year == 0, "total": slot == F.col("first")}
     credits = (
-        _only_for(measure, new.cast("int")).alias(f"{measure}_{period}")
-        for measure in _DISTINCT_COUNTS
+        (F.col(value).isNotNull() & new).cast("int").alias(f"{measure}_{period}")
+        for measure, value in _DISTINCT_COUNTS.items()
         for period, new in is_new.items()
     )
-    occurrences = values.select("*", F.posexplode("months").alias("position", "month_index"))
-    return occurrences.select("customer_id", "month_index", "total_spent", *credits)
+    spanned = values.withColumn("slot", F.explode(F.sequence("first", "last")))
+    return spanned.where(word.bitwiseAND(_bit(slot)) != 0).select("customer_id", "slot", "total_spent", *credits)
 
 
 def _share(period: str, customer_level: str, year: Column, month: Column) -> Column:

@@ -5,10 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import behavior, declines, rollup, spending, trailing
-from tillflow.queries.common import as_doubles, complete_rows
+from tillflow.plans import predictions
+from tillflow.plans.standard import Outputs
+from tillflow.queries.common import as_doubles, complete_rows, typed_rows
+from tillflow.sources.scratch import scratch_folder
 
 REPORTING_MONTH = date(2025, 12, 1)
 SCORING_DATE = date(2026, 1, 1)
+LAPSE_LEARNING_DATE, LAPSE_SCORING_DATE = date(2025, 7, 1), date(2025, 10, 1)
 
 
 def weekly_spending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +58,8 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spending_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The behaviour measures per customer and overall, by month, by year and for all time."""
-    return as_doubles(rollup.spending_rollup(complete_rows(spark, data_dir)), "total_spent")
+    years = rollup.order_years(typed_rows(spark, data_dir))
+    return as_doubles(rollup.spending_rollup(complete_rows(spark, data_dir), years), "total_spent")
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +100,19 @@ def consecutive_month_declines(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_month_decline(spark: SparkSession, data_dir: str, reporting_month: date = REPORTING_MONTH) -> DataFrame:
     """The customers whose counts fell over the three calendar months up to the reporting month."""
     return declines.recent_month_decline(complete_rows(spark, data_dir), reporting_month)
+
+
+def _lapse_outputs(spark: SparkSession, data_dir: str) -> Outputs:
+    folder = scratch_folder(spark, "lapses")
+    return predictions.predict_lapses(complete_rows(spark, data_dir), folder, LAPSE_LEARNING_DATE, LAPSE_SCORING_DATE)
+
+
+def customer_lapse_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's learned probability of buying nothing in the next quarter, beside what they then did."""
+    scores = _lapse_outputs(spark, data_dir)["scores"]
+    return scores.select("customer_id", "recency_days", "lapse_probability", "lapsed")
+
+
+def lapse_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tenth of the lapse probability: how many customers were expected to lapse, how many did, and their spend."""
+    return as_doubles(_lapse_outputs(spark, data_dir)["calibration"], "expected_lapses", "yearly_spent")
