@@ -2,6 +2,7 @@
 
 import math
 import random
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from decimal import Decimal
 from fractions import Fraction
@@ -11,10 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.plans import recorded
-from tests.support import assert_same_rows, executed_plan, frame, rows_of, settings
+from tests.support import assert_same_rows, executed_plan, frame, rows_of, run_sql, sample_dataset, settings
 from tillflow.operators import outliers
 from tillflow.operators.quantiles import exact_quantiles, ranked_values, value_bin, with_group_median
 from tillflow.operators.running import running_totals
+from tillflow.queries.common_sql import AMOUNT_ROWS
+from tillflow.queries.outliers import amount_quartiles
 
 FRACTIONS = {"tiny": Fraction(1, 1000), "fifth": Fraction(1, 5), "median": Fraction(1, 2), "top": Fraction(1)}
 SCHEMA = "key string, value decimal(30,4)"
@@ -140,3 +143,15 @@ def test_approximate_quartiles_take_one_pass(spark):
     assert count == 100_000 and len(recording.nodes("Range")) == 1
     assert all(abs(found - exact) <= 100 for found, exact in zip(quartiles, (25_000, 50_000, 75_000), strict=True))
     assert rows_of(outliers.amount_quartiles(rows.limit(0), relative_error=0.001)) == [(0, None, None, None)]
+
+
+def test_the_quartile_query_scans_once_and_is_within_a_ten_thousandth_of_the_ranks(spark):
+    with recorded(spark) as recording:
+        [found] = amount_quartiles(spark, sample_dataset("sf0.1")).collect()
+    ordered = f"SELECT total_amount::DOUBLE FROM {AMOUNT_ROWS} WHERE total_amount IS NOT NULL ORDER BY 1"
+    amounts = run_sql(ordered, sample_dataset("sf0.1")).column(0).to_pylist()
+    assert found.amount_count == len(amounts) and recording.scans_of("typed_transactions") == 1
+    slack = len(amounts) / 10_000 + 1
+    for quarter, value in enumerate((found.q1, found.median, found.q3), 1):
+        first, last = bisect_left(amounts, value) + 1, bisect_right(amounts, value)
+        assert first <= last and first - slack <= quarter * len(amounts) / 4 <= last + slack

@@ -28,6 +28,7 @@ _BINS_PER_E_FOLD = 512
 # A task sorts one slice of a bin, or one row per slice. At four places, a slice holds 5,000 distinct values
 # near a million, and 5 million near a billion.
 _SLICES_PER_BIN = 4096
+_SUMMARIES_PER_CORE = 4
 
 
 def value_bin(value: str, bins_per_e_fold: int = _BINS_PER_E_FOLD) -> Column:
@@ -72,12 +73,17 @@ def exact_quantiles(
 def approximate_quantiles(
     rows: DataFrame, value: str, fractions: Mapping[str, Fraction], relative_error: float
 ) -> DataFrame:
-    """``exact_quantiles`` of all rows in one pass, each off by at most ``relative_error`` of the ranks."""
+    """``exact_quantiles`` of all rows in one pass, each off by at most ``relative_error`` of the ranks.
+
+    One task merges the others' summaries, so the rows are read by a few tasks per core, however many they are.
+    """
     if not 0 < relative_error < 1:
         raise ValueError("The relative error must lie between 0 and 1.")
     wanted = [float(fraction) for fraction in fractions.values()]
     found = F.percentile_approx(value, wanted, math.ceil(1 / relative_error))
-    return rows.agg(F.count(value).alias("value_count"), *(found[at].alias(name) for at, name in enumerate(fractions)))
+    few_tasks = rows.coalesce(_SUMMARIES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    quantiles = (found[at].alias(name) for at, name in enumerate(fractions))
+    return few_tasks.agg(F.count(value).alias("value_count"), *quantiles)
 
 
 def _target_bins(values: DataFrame, fractions: Mapping[str, Fraction], by: Sequence[str]) -> DataFrame:

@@ -7,6 +7,9 @@ from tillflow.plans.derived import add_to_monthly_summaries, read_period_quartil
 from tillflow.queries.common import as_doubles, rows_with_amount, typed_rows
 from tillflow.sources.scratch import scratch_folder
 
+# A quartile is to lie within a ten-thousandth of the ranks; the summaries are given half of that.
+QUARTILE_ERROR = 1 / 20_000
+
 _IDENTITY = ("transaction_id", "customer_id", "order_date", "total_amount")
 
 
@@ -15,14 +18,15 @@ def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: the quartiles of the net amount, with the interquartile range and the suspect threshold."""
-    spread = outliers.with_spread(outliers.amount_quartiles(_amounts(spark, data_dir)))
+    """One row: the net amount's quartiles as one pass estimates them, their range and the suspect threshold."""
+    spread = outliers.with_spread(outliers.amount_quartiles(_amounts(spark, data_dir), QUARTILE_ERROR))
     return as_doubles(spread, "q1", "median", "q3", "iqr", "threshold")
 
 
 def amount_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: just the interquartile range and the suspect threshold."""
-    return amount_quartiles(spark, data_dir).select("iqr", "threshold")
+    """One row: the exact interquartile range and suspect threshold."""
+    spread = outliers.with_spread(outliers.amount_quartiles(_amounts(spark, data_dir)))
+    return as_doubles(spread.select("iqr", "threshold"), "iqr", "threshold")
 
 
 def attach_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
