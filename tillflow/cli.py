@@ -3,20 +3,22 @@
 import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
 
-from tillflow.operators.cleaning import with_total_amount
+from tillflow.operators.cleaning import reportable_rows, with_total_amount
 from tillflow.operators.clustering import CLUSTERS, SEED, ClusterModel
+from tillflow.operators.demand import HORIZON_WEEKS
+from tillflow.operators.lapse import LAPSE_MONTHS
 from tillflow.operators.outliers import SUSPECT_MULTIPLIER
 from tillflow.operators.segments import STARTING_MODEL
-from tillflow.plans import derived, feed_loads, file_loads, standard
+from tillflow.plans import derived, feed_loads, file_loads, history_loads, predictions, settings_impact, standard
 from tillflow.plans.standard import Outputs
 from tillflow.queries.catalog import all_queries
 from tillflow.schemas import CENTS, TRANSACTION_FEED, TYPED_TRANSACTIONS, MoneyTypes
-from tillflow.sources.csv_files import read_csv
+from tillflow.sources.csv_files import read_csv, write_csv
 from tillflow.sources.dataset import stream_folder
 from tillflow.sources.delivered_files import read_folder
 from tillflow.sources.scratch import write_parquet
@@ -73,6 +75,11 @@ def _run_all(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     return {"outputs": standard.run_all_jobs(spark, args.input, args.output, _options(args))}
 
 
+def _compare_settings(spark: SparkSession, args: argparse.Namespace) -> Outputs:
+    """Show what finer money, rejecting NaN and counting products by name would change in the reports."""
+    return {"impact": settings_impact.report_settings_impact(spark, args.input, args.output, _options(args))}
+
+
 def _clean_files(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Run the cleaning job on a folder of CSV files whose headers differ."""
     return file_loads.clean_files(read_folder(spark, args.input), args.output, _options(args))
@@ -98,6 +105,34 @@ def _update_weekly(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     return {"weekly_spending": Store(spark, args.output).read(feed_loads.WEEKLY_REPORT)}
 
 
+def _keep_history(spark: SparkSession, args: argparse.Namespace) -> Outputs:
+    """Add a load of the feed to the stored versions of all transactions, which start as the CSV export."""
+    history_loads.start_history(_export(spark, args), args.output)
+    history_loads.record_deliveries(_load(spark, args), args.output)
+    return {"history": history_loads.read_history(spark, args.output)}
+
+
+def _as_of(spark: SparkSession, args: argparse.Namespace) -> Outputs:
+    """Export from a stored history, as CSV, the transactions as they stood at a given time."""
+    return {"transactions": write_csv(history_loads.read_as_of(spark, args.history, args.time), args.output)}
+
+
+def _predict_lapses(spark: SparkSession, args: argparse.Namespace) -> Outputs:
+    """Learn from typed transactions who stops buying; write the model, every customer's score and the errors."""
+    rows = _reportable(spark, args)
+    return predictions.predict_lapses(rows, args.output, args.learning_date, args.scoring_date, args.months)
+
+
+def _score_lapses(spark: SparkSession, args: argparse.Namespace) -> Outputs:
+    """Score every customer of typed transactions with a saved lapse model."""
+    return predictions.score_lapses(_reportable(spark, args), args.model, args.output, args.scoring_date)
+
+
+def _forecast(spark: SparkSession, args: argparse.Namespace) -> Outputs:
+    """Forecast every product's weekly units from typed transactions; write the forecasts and their errors."""
+    return predictions.forecast_demand(_reportable(spark, args), args.output, args.start, args.weeks)
+
+
 def _repair(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Quarantine the CSV export's invalid rows, and repair those that the feed corrects."""
     quarantined = derived.write_quarantine(_export(spark, args), f"{args.output}/quarantine")
@@ -145,6 +180,10 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(TRANSACTION_FEED).parquet(args.feed)
 
 
+def _reportable(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return reportable_rows(spark.read.schema(TYPED_TRANSACTIONS).parquet(args.input))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillflow", description="Analytics jobs for retail transactions.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -172,14 +211,14 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--start", type=datetime.fromisoformat, default=DEFAULT_START, help="earliest order time")
     generate.add_argument("--fault-rate", type=float, default=FAULT_RATE)
 
-    standard_jobs = [export_command(run) for run in (_clean, _reports, _suspects, _segments, _run_all)]
-    _, reporting, suspects, clustering, run_all = standard_jobs
+    standard_jobs = list(map(export_command, (_clean, _reports, _suspects, _segments, _run_all, _compare_settings)))
+    _, reporting, suspects, clustering, run_all, comparison = standard_jobs
     for job in (*standard_jobs, command(_clean_files, "input", "output")):
         job.add_argument("--price-type", type=_decimal_type, default=CENTS.price, metavar="DIGITS,PLACES")
         job.add_argument("--discount-type", type=_decimal_type, default=CENTS.discount, metavar="DIGITS,PLACES")
-    for job in (reporting, suspects, run_all):
+    for job in (reporting, suspects, run_all, comparison):
         job.add_argument("--nan-quantity", type=_quantity, default=0, help='what NaN counts as, or "reject"')
-    for job in (reporting, run_all):
+    for job in (reporting, run_all, comparison):
         job.add_argument("--product-column", default="price", help="its distinct values count as products")
     for job in (suspects, run_all):
         job.add_argument("--multiplier", type=float, default=SUSPECT_MULTIPLIER)
@@ -187,8 +226,19 @@ def _parser() -> argparse.ArgumentParser:
     for job in (clustering, run_all):
         job.add_argument("--clusters", type=int, default=CLUSTERS)
         job.add_argument("--seed", type=int, default=SEED)
-    for run in (_merge_feed, _update_weekly, _repair):
+    for run in (_merge_feed, _update_weekly, _keep_history, _repair):
         export_command(run, "feed")
+    as_of = command(_as_of, "history", "output")
+    as_of.add_argument("--time", type=datetime.fromisoformat, required=True, help="in UTC unless it has an offset")
+
+    a_date = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
+    learning, forecast = (command(run, "input", "output") for run in (_predict_lapses, _forecast))
+    learning.add_argument("--learning-date", **a_date)
+    learning.add_argument("--months", type=int, default=LAPSE_MONTHS, help="this long without an order is a lapse")
+    for job in (learning, command(_score_lapses, "input", "model", "output")):
+        job.add_argument("--scoring-date", **a_date)
+    forecast.add_argument("--start", **a_date)
+    forecast.add_argument("--weeks", type=int, default=HORIZON_WEEKS)
 
     keep_running = {"help": 'keep running, with a micro-batch this often, e.g. "1 minute"'}
     command(_load_files, "input", "output").add_argument("--interval", **keep_running)
