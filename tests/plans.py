@@ -17,10 +17,12 @@ _ALLOWED = re.compile(r"MapInArrow drop_local_copies\(")
 
 @dataclass
 class Recording:
-    """The final plan of each execution, and how many rows all tasks read from files."""
+    """The final plan of each execution, how many rows all tasks read from files, and what they shuffled."""
 
     plans: dict[int, dict] = field(default_factory=dict)
     rows_read: int = 0
+    rows_shuffled: int = 0
+    bytes_shuffled: int = 0
 
     def nodes(self, name: str = "") -> list[dict]:
         """The steps of all plans whose name starts with ``name``. A reused exchange does not repeat its steps."""
@@ -66,3 +68,6 @@ def recorded(spark: SparkSession) -> Iterator[Recording]:
                 if "sparkPlanInfo" in event:
                     recording.plans[event["executionId"]] = event["sparkPlanInfo"]
                 recording.rows_read += event.get("Task Metrics", {}).get("Input Metrics", {}).get("Records Read", 0)
+                shuffled = event.get("Task Metrics", {}).get("Shuffle Write Metrics", {})
+                recording.rows_shuffled += shuffled.get("Shuffle Records Written", 0)
+                recording.bytes_shuffled += shuffled.get("Shuffle Bytes Written", 0)
