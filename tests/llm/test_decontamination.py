@@ -1,15 +1,23 @@
 import hashlib
+import pickle
 import re
 import string
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.support import ODD_ROWS, corpus, counted, prose, sample_rows
+from tests.plans import recorded
 from tests.support import frame, sample_dataset
 from tillflow.llm import queries
 from tillflow.llm.corpus import TABLES
 from tillflow.llm.decontamination import find_contamination
+from tillflow.llm.passages import PassageAutomaton
+from tillflow.llm.words import Words
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -50,9 +58,40 @@ ROWS = ODD_ROWS + [
 ]
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 100])
-def test_odd_rows_with_one_automaton_or_several(spark, automaton_bytes):
-    found = find_contamination(corpus(spark, ROWS), frame(spark, ITEMS, TABLES["benchmark"]), 10, automaton_bytes)
+@settings(max_examples=300, deadline=None, database=None)
+@given(
+    items=st.lists(st.text("abc", max_size=9), max_size=6),
+    text=st.lists(st.text("abcd", max_size=9), max_size=40).map("".join),
+    window=st.integers(1, 5),
+)
+def test_the_automaton_reports_every_occurrence_with_its_items(items, text, window):
+    automaton = PassageAutomaton(pa.array(map(" ".join, items), pa.string()), np.arange(len(items)) // 2, window)
+    words, _ = Words(pa.array([" ".join(text * 3)])).numbered(automaton.vocabulary)
+    found = {(*span, item) for *span, state in zip(*automaton.find(words)) for item in automaton.items_of(state)}
+    windows = {(own[at : at + window], n // 2) for n, own in enumerate(items) for at in range(len(own[window:]) + 1)}
+    places = ((re.finditer(f"(?=({passage}))", text * 3), item) for passage, item in windows if passage)
+    assert found == {(*match.span(1), item) for matches, item in places for match in matches}
+
+
+def test_a_large_benchmark_is_one_compact_automaton_and_one_scan(spark, tmp_path):
+    items = [(number, prose(1_000 + number, 300)) for number in range(2_000)]
+    size = sum(len(text.encode()) for _, text in items)
+    automaton = PassageAutomaton(pa.array(text for _, text in items), np.arange(len(items)), 10)
+    assert size > 3 << 20 and len(pickle.dumps(automaton)) < 5 * size
+
+    rows = [(number, f"{prose(number, 20)} {items[666 * number][1][300:500]}") for number in range(4)]
+    frame(spark, rows, "doc_id long, text string").write.parquet(f"{tmp_path}/corpus")
+    docs, benchmark = spark.read.parquet(f"{tmp_path}/corpus"), frame(spark, items, TABLES["benchmark"])
+    with recorded(spark) as recording:
+        found = counted(find_contamination(docs, benchmark), "doc_id", "n_words", "n_hit", "item_ids", "contaminated")
+    assert found == Counter((doc_id, *brute_force(text, items)) for doc_id, text in rows) and all(r[4] for r in found)
+    assert recording.scans_of("/corpus") == 1 and recording.nodes("WriteFiles") == []
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        find_contamination(docs, benchmark, max_benchmark_bytes=size // 2)
+
+
+def test_odd_rows_and_clashing_columns(spark):
+    found = find_contamination(corpus(spark, ROWS), frame(spark, ITEMS, TABLES["benchmark"]))
     expected = Counter((doc_id, *brute_force(text, ITEMS)) for doc_id, text in ROWS)
     assert counted(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == expected
     assert {doc_id for doc_id, *_, contaminated in expected if contaminated} == {-10, 7, 8, 20}

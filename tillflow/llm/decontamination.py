@@ -1,125 +1,77 @@
 """Find the passages of benchmark items in a corpus, with one Aho-Corasick automaton over all their windows."""
 
-import uuid
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.corpus import text_bytes
-from tillflow.llm.workers import merged_spans, with_fields
-from tillflow.sources.scratch import materialize
+from tillflow.llm.passages import PassageAutomaton
+from tillflow.llm.words import Words
+from tillflow.llm.workers import chunks, merged_spans, with_fields
 
 _SPANS = "array<struct<start: long, end: long>>"
 MATCHES = f"n_words long, n_hit long, item_ids array<string>, word_spans {_SPANS}, spans {_SPANS}"
 
-# Letters in lower case, digits and all bytes beyond ASCII stay; every other byte separates words.
-_NORMAL_FORM = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in bytes(range(256)).lower())
-
-_automata: dict[str, ahocorasick.Automaton] = {}
+_CHUNK_BYTES = 4 << 20
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, automaton_bytes: int = 1 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_benchmark_bytes: int = 256 << 20
 ) -> DataFrame:
     """Add to each document the benchmark items that it quotes, and where.
 
     ``benchmark`` has ``item_id`` and ``text``; a question and its answers may be rows with the same id. Words are
     runs of ASCII letters, digits and non-ASCII characters, compared with A-Z in lower case. Any ``window``
-    consecutive words of an item are a window, and a shorter item is one as a whole. The added columns are
+    consecutive words of an item are a window, and a shorter item is one as a whole. These columns are added, or
+    replace those of their names:
 
     - ``n_words``, and ``n_hit``: the words inside an occurrence of a window; ``contaminated`` if there are any.
     - ``item_ids``: the distinct ids of the items that occur, as sorted strings. A null id is the empty string.
     - ``word_spans`` and ``spans``: the runs of hit words, as word numbers and as code points of the original text.
 
-    Texts and items without words match nothing, and repeated items count once. The corpus is scanned once and is
-    not shuffled. A benchmark of more than ``automaton_bytes`` (an automaton takes some 400 times that in memory)
-    is not sent out whole, but in parts of that size, with one scan for each; the result is the same.
+    Texts and items without words match nothing, repeated items count once, and repeated documents each get their
+    result. The corpus is scanned once, whole, and is neither shuffled nor copied.
+
+    Every worker holds the one automaton, which takes about five times the benchmark's bytes. So the benchmark is
+    measured first, and one of more than ``max_benchmark_bytes`` is refused; raise that if the workers have the memory.
     """
-    no_spans, no_items = F.array().cast(_SPANS), F.array().cast("array<string>")
-    result, earlier = docs, (no_spans, no_items)
-    for number, items in enumerate(_benchmark_parts(benchmark, automaton_bytes)):
-        if number:
-            result, earlier = materialize(result, "contamination"), (F.col("word_spans"), F.col("item_ids"))
-        scan = _scanner(docs.sparkSession.sparkContext.broadcast(items), window)
-        result = with_fields(result, scan, MATCHES, text_bytes(), *earlier)
-    return result.withColumn("contaminated", F.col("n_hit") > 0)
-
-
-def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), text_bytes()).distinct()
-    part, size = [], 0
-    for item_id, content in items.toLocalIterator():
-        if part and size + len(content) > part_bytes:
-            yield part
-            part, size = [], 0
-        part.append((item_id, bytes(content)))
-        size += len(content) + 1
-    yield part
-
-
-def _padded(words: list[bytes]) -> str:
-    """Words with one space around each, so that a match cannot start or end inside a word."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
-
-
-def _build_automaton(items: Iterable[tuple[str, bytes]], window: int) -> ahocorasick.Automaton:
-    owners = defaultdict(set)
-    for item_id, content in items:
-        words = content.translate(_NORMAL_FORM).split()
-        for first in range(max(len(words) - window + 1, 1) if words else 0):
-            owners[_padded(words[first : first + window])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for passage, item_ids in owners.items():
-        automaton.add_word(passage, (passage.count(" ") - 1, frozenset(item_ids)))
-    automaton.make_automaton()
-    return automaton
-
-
-def _worker_automaton(name: str, items, window: int) -> ahocorasick.Automaton:
-    if name not in _automata:
-        _automata.clear()
-        _automata[name] = _build_automaton(items.value, window)
-    return _automata[name]
-
-
-def _scanner(items, window: int):
-    name = uuid.uuid4().hex
-
-    def scan_for_items(texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array) -> dict:
-        automaton = _worker_automaton(name, items, window)
-        rows = zip(texts, earlier_spans.to_pylist(), earlier_items.to_pylist())
-        found = [_scan(automaton, content.as_py(), spans, item_ids) for content, spans, item_ids in rows]
+    if window < 1:
+        raise ValueError("A window has at least one word.")
+    shared = docs.sparkSession.sparkContext.broadcast(_compiled(benchmark, window, max_benchmark_bytes))
+
+    def scan_for_items(texts: pa.Array) -> dict:
+        found = [row for _, chunk in chunks(texts, _CHUNK_BYTES) for row in _scan(Words(chunk), *shared.value)]
         names = "n_words", "n_hit", "item_ids", "word_spans", "spans"
         return {field: [row[index] for row in found] for index, field in enumerate(names)}
 
-    return scan_for_items
-
-
-def _scan(automaton: ahocorasick.Automaton, content: bytes, earlier_spans: list[dict], earlier_items: list[str]):
-    normal = content.translate(_NORMAL_FORM)
-    words = normal.split()
-    padded = _padded(words)
-    matches = list(automaton.iter(padded)) if len(automaton) else []
-    if not matches and not earlier_spans:
-        return len(words), 0, [], [], []
-
-    spaces = np.flatnonzero(np.frombuffer(padded.encode("latin-1"), np.uint8) == 0x20)
-    ends = np.searchsorted(spaces, [end for end, _ in matches]).tolist()
-    starts = [end - length for end, (_, (length, _)) in zip(ends, matches)]
-    starts, ends = merged_spans(
-        np.array(starts + [span["start"] for span in earlier_spans]),
-        np.array(ends + [span["end"] for span in earlier_spans]),
-    )
-    item_ids = set(earlier_items).union(*{owners for _, (_, owners) in matches})
-
-    edges = np.flatnonzero(np.diff(np.frombuffer(normal, np.uint8) != 0x20, prepend=False, append=False))
-    continuation_bytes = np.flatnonzero(np.frombuffer(content, np.uint8) & 0xC0 == 0x80)
-    edges -= np.searchsorted(continuation_bytes, edges)
-    word_spans = list(zip(starts.tolist(), ends.tolist()))
-    spans = list(zip(edges[2 * starts].tolist(), edges[2 * ends - 1].tolist()))
-    return len(words), int((ends - starts).sum()), sorted(item_ids), word_spans, spans
+    return with_fields(docs, scan_for_items, MATCHES, text_bytes()).withColumn("contaminated", F.col("n_hit") > 0)
+
+
+def _compiled(benchmark: DataFrame, window: int, max_bytes: int) -> tuple[PassageAutomaton, pa.Array]:
+    """The automaton, and the sorted ids that its item numbers stand for."""
+    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
+    items = benchmark.select(item_id, text_bytes().alias("text")).distinct()
+    size = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text"))).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"The benchmark has {size} bytes, and max_benchmark_bytes is {max_bytes}.")
+    item_ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
+    names = item_ids.unique().sort()
+    return PassageAutomaton(texts, pc.index_in(item_ids, names).to_numpy(), window), names
+
+
+def _scan(words: Words, automaton: PassageAutomaton, item_ids: pa.Array) -> Iterator[tuple]:
+    numbered, bounds = words.numbered(automaton.vocabulary)
+    all_firsts, all_ends, states = automaton.find(numbered)
+    by_text = np.searchsorted(all_ends, bounds).tolist()
+    for text, (n_words, own) in enumerate(zip(words.counts.tolist(), map(slice, by_text, by_text[1:]))):
+        if own.start == own.stop:
+            yield n_words, 0, [], [], []
+            continue
+        firsts, ends = merged_spans(all_firsts[own] - bounds[text], all_ends[own] - bounds[text])
+        quoted = item_ids.take(automaton.items_of(states[own])).to_pylist()
+        word_spans = list(zip(firsts.tolist(), ends.tolist()))
+        yield n_words, int((ends - firsts).sum()), quoted, word_spans, words.character_spans(text, firsts, ends)
