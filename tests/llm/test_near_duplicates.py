@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_ROWS, corpus, counted, prose, sample_rows
+from tests.plans import recorded
 from tests.support import frame, sample_dataset
 from tillflow.llm import queries
 from tillflow.llm.linking import connected_components, link_groups
 from tillflow.llm.minhash import MinHash
 from tillflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tillflow.llm.prefix_filter import linkable_groups
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -86,6 +88,34 @@ def test_a_loose_cloud_that_fills_many_blocks_loses_no_link(spark):
     assert counted(near_duplicate_groups(corpus(spark, rows), block_documents=30)) == expected
 
 
+def test_work_on_pages_of_one_template_grows_linearly_and_finds_their_near_copies(spark):
+    shuffled = []
+    for pages in (500, 2_000):
+        rows = [(n, f"{numbered(0, 150)} {numbered(0, 40, f'page{n}x')}") for n in range(pages)]
+        copied = range(0, pages, 25)
+        rows += [(pages + n, rows[n][1].replace(" w70 ", " edited ").replace(f"{n}x9 ", " ")) for n in copied]
+        with recorded(spark) as recording:
+            groups = near_duplicate_groups(corpus(spark, rows), block_documents=128)
+        assert counted(groups.where("NOT kept"), "doc_id", "component_id") == Counter((pages + n, n) for n in copied)
+        shuffled.append((recording.rows_shuffled, recording.bytes_shuffled))
+    assert all(large <= 5 * small for small, large in zip(*shuffled))
+
+
+def test_the_prefix_filter_separates_no_linked_pair(spark):
+    draw = random.Random(4)
+    lengths = [draw.randrange(5, 60) for _ in range(300)]
+    rows = [(n, f"{numbered(draw.randrange(6), 100)} {numbered(0, lengths[n], f'p{n % 230}x')}") for n in range(300)]
+    texts = frame(spark, [(n, text.encode()) for n, text in rows], "id long, payload binary")
+    members = frame(spark, [(1, n, n) for n, _ in rows], "group long, id long, root long")
+    groups = defaultdict(set)
+    for group, member in linkable_groups(members, texts, 5, 75).collect():
+        groups[member].add(group)
+    sets = [shingles(text) for _, text in rows]
+    links = [(i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if 4 * len(a & b) >= 3 * len(a | b)]
+    assert len(groups) < 250 and any(lengths[i] > 40 for i, _ in links)
+    assert all(groups[i] & groups[j] for i, j in links)
+
+
 def test_links_within_large_groups_are_complete_but_not_all_pairs(spark):
     def near(payloads: list[bytes]):
         values = np.array([int(payload) for payload in payloads])

@@ -16,7 +16,13 @@ Linker = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 _PIVOTS = 16
 
 
-def link_groups(members: DataFrame, payloads: DataFrame, linker: Linker, block_weight: int) -> DataFrame:
+def link_groups(
+    members: DataFrame,
+    payloads: DataFrame,
+    linker: Linker,
+    block_weight: int,
+    link_scattered: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links (``id``, ``root``) that connect the same ids as all linked pairs within all groups would.
 
     ``members`` has ``group``, ``id`` and ``weight``; ``payloads`` has ``id`` and a binary ``payload``. A task gets
@@ -24,7 +30,8 @@ def link_groups(members: DataFrame, payloads: DataFrame, linker: Linker, block_w
 
     A heavier group is hashed into blocks, and a few pivots join every block. That connects the bulk of a group of
     near copies in linear time. Whoever is left outside the group's largest connected part then meets every other
-    member, block by block, so no link is missed.
+    member, block by block, so no link is missed. That is linear too while these fit in one block. The groups with
+    more are *scattered*: ``link_scattered``, if given, gets their ``group``, ``id`` and ``root``, and returns links.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.sum("weight").alias("total")).where("size > 1")
     blocks = F.least(F.col("size"), F.ceil(F.col("total") / block_weight))
@@ -37,30 +44,45 @@ def link_groups(members: DataFrame, payloads: DataFrame, linker: Linker, block_w
 
     links = first_pass.select("id", "root")
     divided = first_pass.where("blocks > 1")
-    if not divided.isEmpty():
-        links = links.union(_link_tiles(_remaining_tiles(divided), payloads, linker).select("id", "root"))
-    return links.where("id != root")
+    if divided.isEmpty():
+        return links.where("id != root")
+    flagged, open_groups = _cores(divided)
+    if link_scattered and not (scattered := open_groups.where("loose_blocks > 1")).isEmpty():
+        links = links.union(link_scattered(flagged.join(scattered, "group").select("group", "id", "root")))
+        open_groups = open_groups.where("loose_blocks = 1")
+    last_pass = _link_tiles(_remaining_tiles(flagged.join(open_groups, "group")), payloads, linker)
+    return links.union(last_pass.select("id", "root")).where("id != root")
 
 
-def _remaining_tiles(divided: DataFrame) -> DataFrame:
-    """Tiles in which each member outside its group's core meets all other members."""
+def link_all(members: DataFrame) -> DataFrame:
+    """Links that connect all the roots within each ``group``."""
+    firsts = stage(members.groupBy("group").agg(F.min("root").alias("first")), "firsts")
+    return members.join(firsts, "group").select(F.col("root").alias("id"), F.col("first").alias("root"))
+
+
+def _cores(divided: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members, of which those in the core ``leads``; and the blocks that groups with other members need."""
     parts = divided.groupBy("group", "root").count()
     cores = stage(parts.groupBy("group").agg(F.max(F.struct("count", "root")).root.alias("core")), "cores")
-    in_core = F.max(F.col("root") == F.col("core")).alias("leads")
-    flagged = stage(divided.join(cores, "group").groupBy("group", "id", "blocks").agg(in_core), "members")
+    known = F.max(F.col("root") == F.col("core")).alias("leads"), F.min("root").alias("root")
+    flagged = stage(divided.join(cores, "group").groupBy("group", "id", "blocks").agg(*known), "members")
 
     def blocks_for(chosen: Column) -> Column:
         return F.ceil(F.max("blocks") * F.count_if(chosen) / F.count("*"))
 
-    loose, core = F.col("loose_blocks"), F.col("core_blocks")
     counts = flagged.groupBy("group").agg(
         blocks_for(~F.col("leads")).alias("loose_blocks"), blocks_for(F.col("leads")).alias("core_blocks")
     )
+    return flagged, stage(counts.where("loose_blocks > 0"), "open-groups")
+
+
+def _remaining_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which each member outside its group's core meets all other members."""
+    loose, core = F.col("loose_blocks"), F.col("core_blocks")
     own = F.when(F.col("leads"), loose + _block(core)).otherwise(_block(loose))
     partners = _numbers_below(F.when(F.col("leads"), loose).otherwise(loose + core))
     tiles = F.transform(partners, lambda other: F.least(own, other) * (loose + core) + F.greatest(own, other))
-    open_groups = flagged.join(stage(counts.where(loose > 0), "open-groups"), "group")
-    return open_groups.select("group", "id", F.lit(1).cast("long").alias("blocks"), "leads", tiles.alias("tiles"))
+    return members.select("group", "id", F.lit(1).cast("long").alias("blocks"), "leads", tiles.alias("tiles"))
 
 
 def _block(count: Column) -> Column:

@@ -2,7 +2,9 @@
 
 1. Every text is reduced to band keys and a 64-byte signature. Texts with equal shingle sets count once from here.
 2. Within each band bucket, signatures are compared by bit counts. Those that may be similar form clusters.
-3. Only now are texts fetched, once per cluster, and links confirmed on their full shingle sets.
+   A bucket that is too large for one task, and does not hang together by its estimates, goes on as a whole.
+3. Only now are texts fetched, once per cluster, and links confirmed on their full shingle sets. In a large cluster
+   that is not one crowd of near copies, the exact ``prefix_filter`` says who still has to meet.
 """
 
 from functools import partial
@@ -13,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillflow.llm.corpus import last_stage, stage, text_bytes
-from tillflow.llm.linking import connected_components, link_groups
+from tillflow.llm.corpus import last_stage, stage, text_bytes, unused_name
+from tillflow.llm.linking import connected_components, link_all, link_groups
 from tillflow.llm.minhash import EstimatedLinks, ExactLinks, MinHash, shingle_set
+from tillflow.llm.prefix_filter import linkable_groups
 from tillflow.llm.workers import with_fields
+from tillflow.operators.skew import broadcast_if_small
 
 _SKETCH = "n_shingles long, digest binary, signature binary, bands array<long>"
 _SHINGLES_PER_DOCUMENT = 1_000
@@ -50,9 +54,19 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns; a repeated row stays once."""
-    dropped = near_duplicate_groups(docs, **options).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
+    """The rows that ``near_duplicate_groups`` keeps, with all their columns; a repeated row stays once.
+
+    Only the rows of repeated ids are compared by their texts. The others are not shuffled at all while the ids that
+    go are few enough to broadcast.
+    """
+    own_id = unused_name(docs, "own_id")
+    ids = near_duplicate_groups(docs, **options).groupBy(F.col("doc_id").alias(own_id), "kept").count()
+    exceptions, same_id = stage(ids.where("NOT kept OR count > 1"), "exceptions"), docs.doc_id.eqNullSafe(F.col(own_id))
+    plain = docs.join(broadcast_if_small(exceptions.select(own_id)), same_id, "left_anti")
+    repeated = exceptions.where("kept").select(own_id)
+    if repeated.isEmpty():
+        return plain
+    return plain.union(docs.join(broadcast_if_small(repeated), same_id, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _sketches(docs: DataFrame, width: int, scheme: MinHash) -> DataFrame:
@@ -88,7 +102,7 @@ def _components(
     buckets = sets.select(F.explode("bands").alias("group"), "id", F.lit(1).alias("weight"))
     signatures = sets.select("id", F.col("signature").alias("payload"))
     estimated = partial(EstimatedLinks, scheme=scheme, percent=percent)
-    clusters = connected_components(link_groups(buckets, signatures, estimated, block_documents))
+    clusters = connected_components(link_groups(buckets, signatures, estimated, block_documents, link_all))
 
     with_roots = clusters.union(clusters.select("component", "component").distinct()).toDF("id", "group")
     weights = sets.select("id", (F.col("n_shingles") + _SHINGLES_PER_DOCUMENT).alias("weight"))
@@ -96,5 +110,9 @@ def _components(
     all_texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_bytes().alias("payload"))
     texts = stage(all_texts.join(members, "id", "left_semi").distinct(), "candidate-texts")
     exact = partial(ExactLinks, width=width, percent=percent)
-    confirmed = link_groups(members, texts, exact, block_documents * _SHINGLES_PER_DOCUMENT)
-    return connected_components(confirmed.union(copies))
+    confirm = partial(link_groups, payloads=texts, linker=exact, block_weight=block_documents * _SHINGLES_PER_DOCUMENT)
+
+    def confirm_linkable(scattered: DataFrame) -> DataFrame:
+        return confirm(stage(linkable_groups(scattered, texts, width, percent).join(weights, "id"), "linkable"))
+
+    return connected_components(confirm(members, link_scattered=confirm_linkable).union(copies))
