@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillflow.llm.corpus import last_stage, stage
 from tillflow.llm.postings import Indexing, origin, term_index
 from tillflow.llm.workers import map_batches, run_bounds, runs, spans_to_indexes
-from tillflow.operators.skew import fits_broadcast
+from tillflow.operators.skew import broadcast_if_small
 
 SCALE = 1_000_000_000
 
@@ -50,8 +50,7 @@ def source_divergence(
         index = stage(index.withColumn("term_id", F.monotonically_increasing_id()), "terms")
         postings = index.select("*", F.size("postings").alias("sources")).select("*", F.inline("postings"))
         histogram = stage(postings.groupBy(*_GROUP, "count").agg(F.count("*").alias("terms")), "histogram")
-        groups = stage(_groups(docs, index, histogram), "sources")
-        groups = F.broadcast(groups) if fits_broadcast(groups) else groups
+        groups = broadcast_if_small(stage(_groups(docs, index, histogram), "sources"))
 
         shares = _with_shares(postings, groups)
         corrections = _one_sided_corrections(_with_shares(histogram, groups), groups).union(_shared_corrections(shares))
