@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.corpus import attach, document_key, indexes, let, text
+from tillflow.llm.corpus import attach, document_key, indexes, let, stage, text
 from tillflow.llm.trigrams import EVERY_TEXT, matching_keys, trigram_index, trigram_query
+from tillflow.operators.skew import broadcast_if_small
 
 _SECRETS = "array<struct<start: int, rule: int, end: int, kind: string>>"
 
@@ -56,17 +57,19 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
     """Add ``secrets``: the ``start``, ``end`` and ``kind`` of each, by start and then in the order of ``rules``.
 
     Offsets are code points, with the end excluded; ``rule`` is the rule's position in the list. Secrets of
-    different kinds may overlap. The array is empty for a null or empty text.
+    different kinds may overlap. The array is empty for a null or empty text, and replaces a column of its name.
+    Texts of any length are scanned whole, and repeated rows each get their result.
 
     Each pattern is turned into a Boolean query over trigrams, and is tried only on the documents whose postings
     satisfy it. A pattern without mandatory trigrams is tried on all. ``index`` is a stored ``trigram_index`` of the
-    same documents, which pays when a corpus is scanned again for new rules.
+    same documents, which pays when a corpus is scanned again for new rules. The candidates are sent to the texts
+    if they are measured to fit a broadcast; only beyond that are texts shuffled.
     """
     queries = {str(number): trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     indexed = {name: query for name, query in queries.items() if query != EVERY_TEXT}
-    candidates = matching_keys(trigram_index(docs) if index is None else index, indexed)
+    candidates = stage(matching_keys(trigram_index(docs) if index is None else index, indexed), "candidates")
     # Until it is replaced below, the result column holds the rules that a document is a candidate for.
-    marked = attach(docs, document_key(), candidates.withColumnRenamed("names", "secrets"))
+    marked = attach(docs, document_key(), broadcast_if_small(candidates).withColumnRenamed("names", "secrets"))
 
     def verified(number: int, rule: SecretRule) -> Column:
         is_candidate = F.array_contains("secrets", str(number)) if str(number) in indexed else F.lit(True)
