@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_ROWS, corpus, counted, prose, sample_rows
 from tests.support import sample_dataset
-from tillflow.llm import queries
+from tillflow.llm import induced_sort, queries, repeats
 from tillflow.llm.external import BucketQueue, Workspace
 from tillflow.llm.induced_sort import PADDING, sorted_suffixes
 from tillflow.llm.repeats import remove_repeats, repeated_positions
@@ -65,14 +65,29 @@ def test_a_text_far_larger_than_the_memory_budget():
     assert repeated.tolist() == [at for at in range(len(content)) if counts[content[at : at + 50]] > 1]
 
 
+def test_the_text_is_read_region_by_region_and_hardly_at_all_in_the_sweeps(monkeypatch):
+    content, region_bytes, jumps = (prose(1, 10_000) + prose(1, 2_000)).encode(), 8_000, []
+
+    def watched(level, positions, tags):
+        regions = positions * level.text.itemsize // region_bytes
+        jumps.append(np.count_nonzero(np.diff(regions)) + 1)
+        return read_tuples(level, positions, tags)
+
+    read_tuples = induced_sort._Level._tuples
+    monkeypatch.setattr(induced_sort._Level, "_tuples", watched)
+    with Workspace(region_bytes, block=1_024) as space:
+        assert repeated_positions(padded(content), 400, space).any()
+    assert len(content) > 8 * region_bytes and sum(jumps) < len(content) / 20
+
+
 @pytest.mark.parametrize("newest_first", [False, True])
 def test_a_queue_keeps_its_order_on_disk(newest_first):
     priorities = np.random.default_rng(0).integers(0, 5, 1_000)
     with Workspace(memory_bytes=400, block=16) as space:
         queue = BucketQueue(space)
         for part in np.array_split(np.arange(1_000), 77):
-            queue.push(priorities[part], part)
-        drained = [np.concatenate(list(queue.drain(priority, newest_first))).tolist() for priority in range(5)]
+            queue.push(priorities[part], np.column_stack((part, -part)))
+        drained = [np.concatenate(list(queue.drain(number, newest_first)))[:, 0].tolist() for number in range(5)]
         assert space.spilled_bytes > 7_000
     assert drained == [np.flatnonzero(priorities == n)[:: -1 if newest_first else 1].tolist() for n in range(5)]
 
@@ -108,6 +123,26 @@ def test_a_passage_that_most_documents_share(spark, length, most_variants):
     assert counted(result, *COLUMNS) == brute_force(rows, length)
 
 
+def test_only_what_the_suffix_arrays_reveal_is_removed(spark, monkeypatch):
+    sort_shards = repeats._sort_shards
+    monkeypatch.setattr(repeats, "_sort_shards", lambda *given: sort_shards(*given).limit(0))
+    rows = [(n, prose(n % 3, 200)) for n in range(9)]
+    assert counted(remove_repeats(corpus(spark, rows)), "n_removed") == {(0,): len(rows)}
+
+
+def test_a_crowded_anchor_is_divided_without_a_row_for_each_window(spark, monkeypatch):
+    def counting(rows, label):
+        stored = stage(rows, label)
+        segments.extend([stored.count()] * (label == "segments"))
+        return stored
+
+    stage, segments, passage = repeats.stage, [], prose(0, 100)
+    monkeypatch.setattr(repeats, "stage", counting)
+    rows = [(n, f"{prose(n, 60)} {passage} {prose(1_000 + n, 60)}") for n in range(1, 150)]
+    assert counted(remove_repeats(corpus(spark, rows), most_variants=100), *COLUMNS) == brute_force(rows, 400)
+    assert len(segments) > 1 and sum(segments) < sum(len(text.encode()) - 399 for _, text in rows) / 10
+
+
 def test_the_sample_corpus(spark):
     expected = Counter(
         (doc_id, size, removed, len(spans), hashlib.sha256(kept).hexdigest())

@@ -9,7 +9,7 @@ import tempfile
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
@@ -31,7 +31,13 @@ class Workspace(ExitStack):
         if size <= self.memory_bytes:
             return np.zeros(count, dtype)
         self.spilled_bytes += size
-        return np.memmap(self.new_file(), dtype, "w+", shape=count).view(np.ndarray)
+        # The mapping keeps the file for as long as the array lives.
+        with self.new_file() as file:
+            return np.memmap(file, dtype, "w+", shape=count).view(np.ndarray)
+
+    def regions(self, array: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+        """The part of ``array``, as large as the memory budget, that each index lies in."""
+        return indexes // max(self.memory_bytes // array.strides[0], 1)
 
     def blocks(self, count: int) -> list[slice]:
         return [slice(first, min(first + self.block, count)) for first in range(0, count, self.block)]
@@ -64,28 +70,39 @@ class ArrayBuilder:
         self._memory = bytearray()
 
 
+class _Extent(NamedTuple):
+    offset: int
+    size: int
+    rows: int
+
+
 class BucketQueue:
-    """A priority queue of 64-bit records with small whole priorities, for a sweep through the priorities.
+    """A priority queue of rows of 64-bit words, with small whole priorities, for a sweep through the priorities.
 
     Records of equal priority keep their order. Each priority is a row of runs, in memory or in the queue's file.
     """
 
     def __init__(self, space: Workspace):
         self._space, self._file = space, None
-        self._runs: dict[int, deque[np.ndarray | tuple[int, int]]] = defaultdict(deque)
-        self._in_memory = 0
+        self._runs: dict[int, deque[np.ndarray | _Extent]] = defaultdict(deque)
+        self._in_memory = self._on_disk = 0
 
     def has(self, priority: int) -> bool:
         return bool(self._runs.get(priority))
 
+    def drain_all(self) -> Iterator[np.ndarray]:
+        """The records by rising priority; each block has one priority."""
+        for priority in sorted(self._runs):
+            yield from self.drain(priority)
+
     def push(self, priorities: np.ndarray, records: np.ndarray) -> None:
         if len(records) == 0:
             return
         order = np.argsort(priorities, kind="stable")
-        priorities, records = priorities[order], records[order]
+        priorities = priorities[order]
         starts = [0, *(np.flatnonzero(priorities[1:] != priorities[:-1]) + 1).tolist()]
         for priority, start, end in zip(priorities[starts].tolist(), starts, [*starts[1:], len(records)]):
-            self._runs[priority].append(records[start:end].copy())
+            self._runs[priority].append(records.take(order[start:end], axis=0))
         self._in_memory += records.nbytes
         if self._in_memory > self._space.memory_bytes:
             self._spill()
@@ -100,13 +117,16 @@ class BucketQueue:
                 count += len(run)
             yield np.concatenate(parts)
 
-    def _load(self, run: np.ndarray | tuple[int, int]) -> np.ndarray:
+    def _load(self, run: np.ndarray | _Extent) -> np.ndarray:
         if isinstance(run, np.ndarray):
             self._in_memory -= run.nbytes
             return run
-        offset, size = run
-        self._file.seek(offset)
-        return np.frombuffer(self._file.read(size), np.int64)
+        self._file.seek(run.offset)
+        records = np.frombuffer(self._file.read(run.size), np.int64).reshape(run.rows, -1)
+        self._on_disk -= run.size
+        if self._on_disk == 0:
+            self._file.truncate(0)
+        return records
 
     def _spill(self) -> None:
         self._file = self._file or self._space.new_file()
@@ -117,9 +137,25 @@ class BucketQueue:
                 newest.append(waiting.pop())
             waiting.extend(self._write(newest[::-1]))
         self._space.spilled_bytes += self._in_memory
-        self._in_memory = 0
+        self._in_memory, self._on_disk = 0, self._on_disk + self._in_memory
 
-    def _write(self, runs: list[np.ndarray]) -> Iterable[tuple[int, int]]:
+    def _write(self, runs: list[np.ndarray]) -> Iterable[_Extent]:
         records = np.concatenate(runs) if runs else ()
-        blocks = (records[part].tobytes() for part in self._space.blocks(len(records)))
-        return [(self._file.tell(), self._file.write(block)) for block in blocks]
+        blocks = (records[part] for part in self._space.blocks(len(records)))
+        return [_Extent(self._file.tell(), self._file.write(block.tobytes()), len(block)) for block in blocks]
+
+
+def regrouped(space: Workspace, blocks: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """Records that come with a number each, such as the region that they are going to read, by rising number."""
+    queue = BucketQueue(space)
+    for numbers, records in blocks:
+        queue.push(numbers, records)
+    return queue.drain_all()
+
+
+def scattered(space: Workspace, blocks: Iterable[np.ndarray], rows: int, width: int) -> np.ndarray:
+    """An array of ``rows`` by ``width``, from records of a row number and that row. It is written region by region."""
+    target = space.zeros(rows * width, np.int64).reshape(rows, width)
+    for records in regrouped(space, ((space.regions(target, block[:, 0]), block) for block in blocks)):
+        target[records[:, 0]] = records[:, 1:]
+    return target

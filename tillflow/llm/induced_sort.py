@@ -6,22 +6,29 @@ is *rising* if it is smaller than the next one and *falling* otherwise, and a ri
 *valley*. Sorted valleys induce all falling suffixes, and those all rising ones. To sort the valleys, the stretches
 between them are named, and the shorter text of names is sorted recursively.
 
-A queue record is a suffix's position and its common prefix with its neighbour. The valleys' prefixes are found by
-comparison, and all others are induced with the order (Fischer, 2011). Every step handles a block of suffixes.
+At every level, a queued suffix is a *tuple*: its position, its first symbol and the seven before it, and a *tag*.
+The symbols tell a sweep what the suffix induces, so the text is read only where a stretch outlasts them. In the
+last sweeps the tag is the common prefix with the neighbouring suffix (Fischer, 2011), and before them it is the rank
+of the inducing suffix, from which the names come. Between the sweeps, all that reads or writes a large array out of
+order is first regrouped on disk by the region that it touches. That includes the comparisons that give the sorted
+valleys their common prefixes. Every step handles a block of suffixes.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillflow.llm.external import ArrayBuilder, BucketQueue, Workspace
+from tillflow.llm.external import ArrayBuilder, BucketQueue, Workspace, regrouped, scattered
 
 PADDING = 128
 MOST_DEPTH = (1 << 15) - 2
 
-_PREFIX_BITS = 16
-_PREFIX_MASK = (1 << _PREFIX_BITS) - 1
+# A tuple's first word is its position and, in the low bits, how many earlier symbols it still holds.
+_PLACE, _TAG, _SYMBOLS = range(3)
+_HELD_BITS = 3
+_MOST_HELD = (1 << _HELD_BITS) - 1
 
 Block = tuple[np.ndarray, np.ndarray]
 
@@ -37,6 +44,14 @@ def sorted_suffixes(text: np.ndarray, depth: int, space: Workspace) -> Iterator[
         yield from _Level(text, None, space).sort(depth)
 
 
+class _Visit(NamedTuple):
+    """Tuples in the order of a sweep, which of them it was seeded with, and which induce a suffix in it."""
+
+    tuples: np.ndarray
+    is_seed: np.ndarray
+    induces: np.ndarray
+
+
 class _Level:
     """One text of the recursion. Queue priorities are *bands* of symbols that start at ``band_starts``.
 
@@ -46,71 +61,81 @@ class _Level:
 
     def __init__(self, text: np.ndarray, band_starts: np.ndarray | None, space: Workspace):
         self.text, self.size, self.space = text, len(text) - PADDING, space
-        self.band_starts = band_starts
+        self.band_starts, self.width = band_starts, _SYMBOLS + text.itemsize
         self.is_single = [True] * 256 if band_starts is None else [*(np.diff(band_starts) == 1).tolist(), False]
-        self.rising = self._classify()
 
     def sort(self, depth: int) -> Iterator[Block]:
-        seeds, previous = BucketQueue(self.space), self.size
-        for valleys in self._sorted_valleys():
-            prefixes = self._common_prefixes(valleys, np.append(previous, valleys[:-1]), depth)
-            self._push(seeds, valleys, prefixes)
-            previous = valleys[-1]
-        return self._induce(seeds, depth)
-
-    def _classify(self) -> np.ndarray:
-        rising = self.space.zeros(self.size, bool)
+        """Positions in descending order with their tags: common prefixes up to ``depth``, or ranks if that is 0."""
+        for visit in self._induce(self._seeds(self._sorted_valleys(), depth), depth, every_suffix=True):
+            yield _positions(visit.tuples), visit.tuples[:, _TAG]
+
+    def _valleys(self) -> np.ndarray:
+        rising, found = self.space.zeros(self.size, bool), ArrayBuilder(self.space, np.int64)
         for part in reversed(self.space.blocks(self.size - 1)):
             own, following = self.text[part], self.text[part.start + 1 : part.stop + 1]
             decided = np.append(own < following, rising[part.stop])
             deciding = np.where(own != following, np.arange(len(own)), len(own))
             rising[part] = decided[np.minimum.accumulate(deciding[::-1])[::-1]]
-        return rising
-
-    def _valleys_among(self, positions: np.ndarray) -> np.ndarray:
-        # Position 0 looks back at the last suffix, which is always falling.
-        return positions[self.rising[positions] & ~self.rising[positions - 1] & (positions > 0)]
+        for part in self.space.blocks(self.size - 1):
+            found.append(part.start + 1 + np.flatnonzero(rising[part.start + 1 : part.stop + 1] & ~rising[part]))
+        return found.finish()
 
-    def _sorted_valleys(self) -> Iterator[np.ndarray]:
+    def _sorted_valleys(self) -> np.ndarray:
         """The valleys' positions in descending order of their suffixes."""
-        found, unsorted = ArrayBuilder(self.space, np.int64), BucketQueue(self.space)
-        numbers = self.space.zeros(self.size // 2 + 1, np.int64)
-        for part in self.space.blocks(self.size):
-            positions = self._valleys_among(np.arange(part.start, part.stop))
-            numbers[positions // 2] = found.count + np.arange(len(positions))
-            found.append(positions)
-            self._push(unsorted, positions, 0)
-        count = found.count
-        found.append([self.size])
-        valleys = found.finish()
-
-        names, band_starts, all_differ = self._name_stretches(self._induce(unsorted, 0), valleys, numbers)
+        space, valleys = self.space, self._valleys()
+        names, band_starts, all_differ = self._name_stretches(valleys)
         if all_differ:
-            for part in self.space.blocks(count):
-                numbers[count - 1 - names[part]] = valleys[part]
-            yield from (numbers[part] for part in self.space.blocks(count))
+            found = (_rows(len(valleys) - 1 - names[part], valleys[part]) for part in space.blocks(len(valleys)))
         else:
-            del numbers
-            yield from (valleys[order] for order, _ in _Level(names, band_starts, self.space).sort(0))
+            ranked = _ranked(numbers for numbers, _ in _Level(names, band_starts, space).sort(0))
+            by_region = regrouped(space, ((space.regions(valleys, rows[:, 1]), rows) for rows in ranked))
+            found = (_rows(rows[:, 0], valleys[rows[:, 1]]) for rows in by_region)
+        return scattered(space, found, len(valleys), 1).ravel()
 
-    def _name_stretches(self, descending: Iterator[Block], valleys: np.ndarray, numbers: np.ndarray):
+    def _name_stretches(self, valleys: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
         """Name the stretch from each valley to the next by the highest rank among the stretches equal to it."""
-        rank = len(valleys) - 1
-        names = self.space.zeros(rank + PADDING, np.int32 if rank < 1 << 31 else np.int64)
-        band_starts, all_differ = {0}, True
-        last_position, last_length, last_name = self.size, 0, rank
-        for positions in filter(len, (self._valleys_among(block) for block, _ in descending)):
-            number = numbers[positions // 2]
-            lengths = valleys[number + 1] - positions + 1
-            limits = np.where(lengths == np.append(last_length, lengths[:-1]), lengths, 0)
-            repeats = self._common_prefixes(positions, np.append(last_position, positions[:-1]), limits) == lengths
-            ranks = rank - 1 - np.arange(len(positions))
-            names[number] = own = np.minimum.accumulate(np.where(repeats, last_name, ranks))
-            for name in own[ranks % self.space.block == 0].tolist():
-                band_starts |= {name, name + 1}
-            all_differ = all_differ and not repeats.any()
-            rank, last_position, last_length, last_name = ranks[-1], positions[-1], lengths[-1], own[-1]
-        return names, np.array(sorted(band_starts)), all_differ
+        unsorted, band_starts, distinct = BucketQueue(self.space), {0}, 0
+        for part in self.space.blocks(len(valleys)):
+            self._push(unsorted, self._tuples(valleys[part], 0))
+
+        def named() -> Iterator[np.ndarray]:
+            nonlocal distinct
+            rank, last_tag, last_name = len(valleys), 0, len(valleys)
+            for tuples, is_seed, induces in self._induce(unsorted, 0, every_suffix=False):
+                chosen = np.flatnonzero(~is_seed & ~induces & (_positions(tuples) > 0))
+                if len(chosen):
+                    tags, ranks = tuples[chosen, _TAG], rank - 1 - np.arange(len(chosen))
+                    is_new = np.diff(tags, prepend=last_tag) != 0
+                    own = np.minimum.accumulate(np.where(is_new, ranks, last_name))
+                    band_starts.update((own[ranks % self.space.block == 0] + [[0], [1]]).ravel().tolist())
+                    rank, last_tag, last_name, distinct = ranks[-1], tags[-1], own[-1], distinct + is_new.sum()
+                    yield _rows(tuples[chosen, _PLACE] >> _HELD_BITS + 1, own)
+
+        # Valleys are never adjacent, so half a position tells them apart.
+        by_half_position = scattered(self.space, named(), self.size // 2 + 1, 1).ravel()
+        names = self.space.zeros(len(valleys) + PADDING, np.int32 if len(valleys) < 1 << 31 else np.int64)
+        for part in self.space.blocks(len(valleys)):
+            names[part] = by_half_position[valleys[part] >> 1]
+        return names, np.array(sorted(band_starts), names.dtype), distinct == len(valleys)
+
+    def _seeds(self, descending: np.ndarray, depth: int) -> BucketQueue:
+        """The tuples of the sorted valleys. They are made in the order of the two regions of text that each needs."""
+        space, seeds = self.space, BucketQueue(self.space)
+
+        def requests(part: slice) -> tuple[np.ndarray, np.ndarray]:
+            own = descending[part]
+            previous = np.append(descending[part.start - 1] if part.start else self.size, own[:-1]) if depth else own
+            regions = space.regions(self.text, own) << 32 | space.regions(self.text, previous)
+            return regions, _rows(np.arange(part.start, part.stop), own, previous)
+
+        def answers(ranks: np.ndarray, own: np.ndarray, previous: np.ndarray) -> np.ndarray:
+            return _rows(ranks, self._tuples(own, self._common_prefixes(own, previous, depth) if depth else ranks))
+
+        answered = (answers(*rows.T) for rows in regrouped(space, map(requests, space.blocks(len(descending)))))
+        tuples = scattered(space, answered, len(descending), self.width)
+        for part in space.blocks(len(tuples)):
+            self._push(seeds, tuples[part])
+        return seeds
 
     def _common_prefixes(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray | int) -> np.ndarray:
         limits = np.minimum(limit, self.size - np.maximum(left, right))
@@ -124,92 +149,164 @@ class _Level:
             open_pairs, width = open_pairs[agree & (done < limits[open_pairs])], min(4 * width, PADDING)
         return np.minimum(lengths, limits)
 
-    def _bands(self, positions: np.ndarray) -> np.ndarray:
+    def _tuples(self, positions: np.ndarray, tags: np.ndarray | int) -> np.ndarray:
+        tuples = np.empty((len(positions), self.width), np.int64)
+        tuples[:, _PLACE], tuples[:, _TAG] = positions << _HELD_BITS | _MOST_HELD, tags
+        # What lies before the text wraps around into the padding, and is never looked at.
+        for back, symbols in enumerate(self._symbols(tuples)):
+            symbols[:] = self.text[positions - back]
+        return tuples
+
+    def _symbols(self, tuples: np.ndarray) -> np.ndarray:
+        """A view with a row for the tuples' own symbols, one for those before them, and so on."""
+        return tuples[:, _SYMBOLS:].view(self.text.dtype).T
+
+    def _predecessors(self, tuples: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The tuples of the suffixes that start one symbol before the ``chosen`` ones, still without their tags."""
+        earlier = tuples.take(chosen, axis=0)
+        places, items = earlier[:, _PLACE] - (1 << _HELD_BITS) - 1, earlier.ravel().view(self.text.dtype)
+        # Moving all rows as one is much faster, and what it spoils is written anew or lies beyond the held symbols.
+        items[:-1] = items[1:]
+        earlier[:, _PLACE] = places
+        if len(spent := np.flatnonzero(places & _MOST_HELD == 0)):
+            earlier[spent] = self._tuples(places[spent] >> _HELD_BITS, 0)
+        return earlier
+
+    def _bands(self, symbols: np.ndarray) -> np.ndarray:
         if self.band_starts is None:
-            return self.text[positions]
-        bands = np.searchsorted(self.band_starts, self.text[positions], "right") - 1
+            return symbols
+        bands = np.searchsorted(self.band_starts, symbols, "right") - 1
         return bands.astype(np.min_scalar_type(len(self.band_starts)))
 
-    def _push(self, queue: BucketQueue, positions: np.ndarray, prefixes: np.ndarray | int) -> None:
-        queue.push(self._bands(positions), positions << _PREFIX_BITS | prefixes)
+    def _push(self, queue: BucketQueue, tuples: np.ndarray) -> None:
+        queue.push(self._bands(self._symbols(tuples)[0]), tuples)
 
-    def _induce(self, valleys: BucketQueue, depth: int) -> Iterator[Block]:
-        """All suffixes in descending order, from valleys that were queued in descending order."""
+    def _induce(self, valleys: BucketQueue, depth: int, every_suffix: bool) -> Iterator[_Visit]:
+        """The rising suffixes, and falling ones, in descending order, from valleys that were queued in that order."""
         falling = BucketQueue(self.space)
-        for positions, prefixes in self._sweep(valleys, depth, rising=False):
-            is_falling = ~self.rising[positions]
-            self._push(falling, positions[is_falling], prefixes[is_falling])
+        for tuples, is_seed, induces in self._sweep(valleys, depth, rising=False):
+            self._push(falling, tuples.compress(~is_seed & (every_suffix | ~induces), axis=0))
         return self._sweep(falling, depth, rising=True)
 
-    def _sweep(self, seeds: BucketQueue, depth: int, rising: bool) -> Iterator[Block]:
+    def _sweep(self, seeds: BucketQueue, depth: int, rising: bool) -> Iterator[_Visit]:
         """Visit the seeds and all suffixes of one kind: upwards for the falling ones, downwards for the rising.
 
         Visiting a suffix queues the one that starts a symbol earlier, which thereby gets its place in its band.
         """
-        queue, carried = BucketQueue(self.space), _CarriedPrefixes(depth)
+        queue, prefixes, ranks = BucketQueue(self.space), _CarriedPrefixes(depth), _Ranks()
         if not rising:
-            self._push(queue, np.array([self.size - 1]), 0)
-            carried.start(self.text[self.size - 1])
+            self._push(queue, self._tuples(np.array([self.size - 1]), 0))
+            prefixes.start(self.text[self.size - 1])
         bands = range(len(self.is_single))
         for band in reversed(bands) if rising else bands:
             if not (queue.has(band) or seeds.has(band)):
                 continue
             single = self.is_single[band]
             blocks = self._stream(band, queue, seeds, depth) if single else [self._settle(band, queue, seeds, rising)]
-            for positions, prefixes in blocks:
-                inducing = self._inducing(positions, rising)
-                if not single:
-                    inducing = inducing[self._bands(positions[inducing] - 1) != band]
-                earlier = positions[inducing] - 1
-                self._push(queue, earlier, carried.next(prefixes, inducing, self.text[earlier]) if depth else 0)
-                yield positions, prefixes
-
-    def _inducing(self, positions: np.ndarray, rising: bool) -> np.ndarray:
-        return np.flatnonzero((self.rising[positions - 1] == rising) & (positions > 0))
+            for tuples, is_seed in blocks:
+                own, before = self._symbols(tuples)[:2]
+                induces = self._induces(tuples, is_seed, rising)
+                leaving = np.flatnonzero(induces if single else induces & ~self._in_band(before, band))
+                earlier, tags = self._predecessors(tuples, leaving), tuples[:, _TAG]
+                if depth:
+                    earlier[:, _TAG] = prefixes.next(tags, leaving, before[leaving])
+                else:
+                    tags[:] = ranks.next(own, is_seed, tags)
+                    earlier[:, _TAG] = tags[leaving]
+                self._push(queue, earlier)
+                yield _Visit(tuples, is_seed, induces)
+
+    def _induces(self, tuples: np.ndarray, is_seed: np.ndarray, rising: bool) -> np.ndarray:
+        """A seed is not of the kind that its sweep induces, and neither is an equal symbol before it."""
+        own, before = self._symbols(tuples)[:2].copy()
+        fits = (before < own if rising else before > own) | ((before == own) & ~is_seed)
+        return fits & (tuples[:, _PLACE] > _MOST_HELD)
+
+    def _in_band(self, symbols: np.ndarray, band: int) -> np.ndarray:
+        first, *end = self.band_starts[band : band + 2]
+        return (symbols >= first) & (symbols < end[0]) if end else symbols >= first
 
     def _stream(self, band: int, queue: BucketQueue, seeds: BucketQueue, depth: int) -> Iterator[Block]:
-        """The suffixes of a band of one symbol: the induced ones as they arrive, and then the seeds."""
-        last = np.array([self.size])
-        for records in queue.drain(band):
-            last = records[-1:] >> _PREFIX_BITS
-            yield records >> _PREFIX_BITS, records & _PREFIX_MASK
-        for records in seeds.drain(band, newest_first=True):
-            # Seeds were queued in the opposite direction, so each holds the prefix that it shares with the next.
-            positions, seam = records >> _PREFIX_BITS, self._common_prefixes(records[:1] >> _PREFIX_BITS, last, depth)
-            last = positions[-1:]
-            yield positions, np.append(seam, records[:-1] & _PREFIX_MASK)
+        """The tuples of a band of one symbol: the induced ones as they arrive, and then the seeds."""
+        last, seam = np.array([self.size]), None
+        for tuples in queue.drain(band):
+            last = _positions(tuples[-1:])
+            yield tuples, np.zeros(len(tuples), bool)
+        for tuples in seeds.drain(band, newest_first=True):
+            if depth:
+                # Seeds were queued in the opposite direction, so each holds the prefix that it shares with the next.
+                seam = self._common_prefixes(_positions(tuples[:1]), last, depth) if seam is None else seam
+                shifted = np.append(seam, tuples[:, _TAG])
+                tuples[:, _TAG], seam = shifted[:-1], shifted[-1]
+            yield tuples, np.ones(len(tuples), bool)
 
     def _settle(self, band: int, queue: BucketQueue, seeds: BucketQueue, rising: bool) -> Block:
-        """The suffixes of a band of several symbols, in order, including those that it induces within itself.
+        """The tuples of a band of several symbols, in order, including those that it induces within itself.
 
         Under one symbol, the suffixes that arrived come first and the seeds last. Those induced here lie between,
         in the order of the suffixes that induced them; following these pointers in doubling steps settles it.
+        Tuples that nothing tells apart leave with equal tags.
         """
-        arrived = [records >> _PREFIX_BITS for records in queue.drain(band)]
-        known = np.concatenate(arrived + [records >> _PREFIX_BITS for records in seeds.drain(band, newest_first=True)])
-        generations, parents, first = [known], [np.arange(len(known))], 0
-        while len(newest := generations[-1]):
-            inducing = self._inducing(newest, rising)
-            inducing = inducing[self._bands(newest[inducing] - 1) == band]
-            generations.append(newest[inducing] - 1)
+        arrived = list(queue.drain(band))
+        newest = np.concatenate(arrived + list(seeds.drain(band, newest_first=True)))
+        n_arrived, n_known = sum(map(len, arrived)), len(newest)
+        is_seed = np.arange(n_known) >= n_arrived
+        places = np.cumsum(np.diff(newest[:, _TAG], prepend=0) != 0) + is_seed * (n_arrived + 2)
+        generations, parents, first = [newest], [np.arange(n_known)], 0
+        while len(inducing := self._inducing_within(newest, is_seed, band, rising)):
             parents.append(first + inducing)
             first += len(newest)
-        positions, parents = np.concatenate(generations), np.concatenate(parents)
-
-        total, n_arrived = len(positions), sum(map(len, arrived))
-        places = np.arange(total)
-        places[n_arrived:] += 1
-        places[len(known) :] = n_arrived
-        symbols = self.text[positions].astype(np.int64)
-        keys = (-symbols if rising else symbols) * (total + 1) + places
-        while True:
-            order = np.argsort(keys)
-            is_new = np.diff(keys[order]) != 0
-            if is_new.all():
-                return positions[order], np.zeros(total, np.int64)
+            newest, is_seed = self._predecessors(newest, inducing), np.False_
+            generations.append(newest)
+        tuples, parents = np.concatenate(generations), np.concatenate(parents)
+
+        symbols, total = self._symbols(tuples)[0].astype(np.int64), len(tuples)
+        places = np.append(places, np.full(total - n_known, n_arrived + 1))
+        keys, order = (-symbols if rising else symbols) * (2 * total + 3) + places, np.arange(total)
+        for _ in range((len(generations) - 1).bit_length() + 1):
+            order = order[np.argsort(keys[order], kind="stable")]
             ranks = np.zeros(total, np.int64)
-            ranks[order[1:]] = np.cumsum(is_new)
+            ranks[order[1:]] = np.cumsum(np.diff(keys[order]) != 0)
+            if ranks[order[-1]] == total - 1:
+                break
             keys, parents = ranks * total + ranks[parents], parents[parents]
+        tuples[:, _TAG] = ranks
+        return tuples.take(order, axis=0), (order >= n_arrived) & (order < n_known)
+
+    def _inducing_within(self, tuples: np.ndarray, is_seed: np.ndarray, band: int, rising: bool) -> np.ndarray:
+        return np.flatnonzero(self._induces(tuples, is_seed, rising) & self._in_band(self._symbols(tuples)[1], band))
+
+
+def _positions(tuples: np.ndarray) -> np.ndarray:
+    return tuples[:, _PLACE] >> _HELD_BITS
+
+
+def _rows(*columns: np.ndarray) -> np.ndarray:
+    return np.column_stack(columns)
+
+
+def _ranked(blocks: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Each value after its place in the stream."""
+    first = 0
+    for values in blocks:
+        yield _rows(first + np.arange(len(values)), values)
+        first += len(values)
+
+
+class _Ranks:
+    """Numbers visited suffixes from 1. Neighbours tie if they have one symbol and kind, and tied inducers."""
+
+    def __init__(self):
+        self._rank, self._last = 0, None
+
+    def next(self, *traits: np.ndarray) -> np.ndarray:
+        is_new = np.zeros(len(traits[0]), bool)
+        is_new[0] = self._last != [values[0] for values in traits]
+        for values in traits:
+            is_new[1:] |= values[1:] != values[:-1]
+        ranks = self._rank + np.cumsum(is_new)
+        self._rank, self._last = ranks[-1], [values[-1] for values in traits]
+        return ranks
 
 
 class _CarriedPrefixes:

@@ -1,32 +1,43 @@
 """Remove every passage that occurs twice in a corpus, with suffix arrays over shards of it.
 
 1. Texts are cut into ``segments``. Equal windows have equal anchors, so only segments that share theirs matter.
-2. Identical segments are counted and go on as one *variant*, which keeps floods of copies out of any single task.
-3. The variants are fetched and shuffled by anchor. Each task sorts the suffixes of its shard by external induced
-   sorting, and the common prefixes of neighbours reveal the repeated windows.
-4. An anchor with too many variants, such as the edge of a boilerplate passage, is not given to one task. Its
-   variants go through these steps again with whole windows as anchors, which spreads them evenly.
+2. Identical segments are one *variant*. At most two of its occurrences go on, and all others take their result,
+   which keeps floods of copies out of any single task.
+3. The variants of an anchor meet in one shard, named after the first text that has the anchor. So neighbouring
+   segments mostly go the same way, and are fetched as one *stretch* instead of with their overlaps.
+4. Tasks sort the suffixes of their shards by external induced sorting. The common prefixes of neighbours reveal the
+   repeated windows; nothing is removed that they have not revealed.
+5. An anchor with too many variants, such as the edge of a boilerplate passage, is not given to one task. Its
+   variants go through these steps again with longer anchors, which divide them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.corpus import attach, document_key, last_stage, let, stage, text_bytes
-from tillflow.llm.external import ArrayBuilder, Workspace
+from tillflow.llm.external import ArrayBuilder, Workspace, regrouped
 from tillflow.llm.induced_sort import MOST_DEPTH, PADDING, sorted_suffixes
 from tillflow.llm.segments import SEGMENTS, cut_segments
-from tillflow.llm.workers import buffers, map_batches, merged_spans, with_fields
+from tillflow.llm.workers import buffers, map_batches, merged_spans, run_bounds, with_fields
+from tillflow.operators.skew import broadcast_if_small, fits_broadcast
 
 REMOVAL = "n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept_bytes binary"
 
-# No UTF-8 text contains this byte, so no window that lies within a variant can equal one that crosses it.
+# No UTF-8 text contains this byte, so no window that lies within a stretch can equal one that crosses it.
 _SEPARATOR = 0xFF
-_VARIANT = np.dtype([("anchor", np.int64), ("digest", np.int64)])
+_VARIANT = ["anchor", "digest"]
+# A shard is named after so many bytes of a text; an anchor with more than a few variants is a shard by itself.
+_SOURCE_BYTES_PER_SHARD = 1 << 15
+_FEW_VARIANTS = 32
+# The largest queue takes about this many bytes for each byte that is sorted.
+_QUEUE_BYTES = 16
+_ANCHOR_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -42,9 +53,9 @@ def remove_repeats(
     """Add what remains of each text without the bytes of any ``length`` bytes that also start anywhere else.
 
     Texts are UTF-8. All occurrences go, also within one document and when they overlap; none crosses documents,
-    and all are judged on the input. A repeated row is a second occurrence. The added columns are ``n_bytes``,
-    ``n_removed``, the maximal ``removed`` byte spans, and ``kept_bytes``, in which a cut may have divided a
-    character. Null, empty and short texts lose nothing.
+    and all are judged on the input. A repeated row is a second occurrence. The added columns, which replace those of
+    their names, are ``n_bytes``, ``n_removed``, the maximal ``removed`` byte spans, and ``kept_bytes``, in which a
+    cut may have divided a character. Null, empty and short texts lose nothing, and long ones are searched whole.
 
     The other parameters do not change the result. A task takes at most ``most_variants`` of one anchor, and any of
     its arrays and queues moves to disk beyond ``memory_bytes``.
@@ -56,10 +67,12 @@ def remove_repeats(
 
     def covered_spans() -> DataFrame:
         found = _repeated_windows(texts, max(1, length // 3), _Search(length, most_variants, memory_bytes))
+        joined = _joined(found.repartition("id", "key"), ["id", "key"])
         bounds = F.flatten(F.collect_list(F.array("first", F.col("last") + length)))
-        return found.groupBy(F.struct("id", "key").alias("key")).agg(bounds.alias("removed"))
+        return joined.groupBy("id", "key").agg(bounds.alias("removed"))
 
-    marked = attach(docs, F.struct(*identity), last_stage(docs.sparkSession, covered_spans, "repeats"))
+    spans = broadcast_if_small(last_stage(docs.sparkSession, covered_spans, "repeats"))
+    marked = attach(docs, F.struct(*identity), spans.select(F.struct("id", "key").alias("key"), "removed"))
     return with_fields(marked, _cut_out, REMOVAL, text_bytes(), F.col("removed"))
 
 
@@ -73,87 +86,136 @@ def _repeated_windows(texts: DataFrame, anchor_bytes: int, search: _Search) -> D
     segments = stage(map_batches(texts, find_segments, SEGMENTS), "segments")
     occurrences = segments.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("occurrences"))
     shared_anchors = stage(occurrences.where("occurrences > 1").select("anchor"), "shared-anchors")
-    shared = stage(segments.join(shared_anchors, "anchor", "left_semi"), "shared-segments")
-    source = F.min(F.struct("id", "key", "start", "windows", "recurs")).alias("source")
-    counted = shared.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), source)
-    variants = stage(counted.select("anchor", "digest", "copies", "source.*"), "variants")
-
-    contents = stage(_contested_contents(texts, variants, search), "contested")
-    is_crowded = (F.col("rivals") > search.most_variants) & F.lit(anchor_bytes < search.length)
-    found = _sort_shards(contents.where(~is_crowded), search)
-    crowded = contents.where(is_crowded).select(F.col("anchor").alias("id"), F.col("digest").alias("key"), "content")
+    shared = segments.join(shared_anchors, "anchor", "left_semi").drop("recurs")
+    shared = stage(shared.groupBy(*shared.columns).agg(F.count("*").alias("rows")), "shared-segments")
+    stretches = stage(_stretches(texts, _chosen_occurrences(shared, anchor_bytes, search), search.length), "stretches")
+
+    found, crowded = _sort_shards(stretches.where("shard IS NOT NULL"), search), stretches.where("shard IS NULL")
     if not crowded.isEmpty():
-        found = found.union(_repeated_windows(crowded, search.length, search))
+        longer = search.length - (search.length - anchor_bytes) // _ANCHOR_GROWTH
+        found = found.union(_repeated_windows(_variant_texts(crowded, search.length), longer, search))
+    placed = stage(found, "repeated-windows").join(shared, _VARIANT)
+    return placed.select("id", "key", *((F.col("start") + F.col(name)).alias(name) for name in ("first", "last")))
+
+
+def _chosen_occurrences(shared: DataFrame, anchor_bytes: int, search: _Search) -> DataFrame:
+    """Each variant's first occurrence and, if there is one, another as its ``witness``; null is a crowd's ``shard``."""
+    place = F.struct("id", "key", F.col("start").alias("first"), (F.col("start") + F.col("windows") - 1).alias("last"))
+    ends = F.min(place).alias("one"), F.when(F.sum("rows") > 1, F.max(place)).alias("other")
+    variants = stage(shared.groupBy(*_VARIANT).agg(*ends), "variants")
+
+    rivals, source = F.count("*"), F.min("one")
+    by_source = F.xxhash64(source["id"], source["key"], F.floor(source["first"] / _SOURCE_BYTES_PER_SHARD))
+    fits = (rivals <= search.most_variants) | F.lit(anchor_bytes == search.length)
+    shard = F.when(fits, F.when(rivals <= _FEW_VARIANTS, by_source).otherwise(F.col("anchor"))).alias("shard")
+    sharded = variants.join(stage(variants.groupBy("anchor").agg(shard), "shards"), "anchor")
+    chosen = sharded.select("shard", *_VARIANT, F.posexplode(F.array("one", "other")).alias("witness", "place"))
+    return chosen.where("place IS NOT NULL").select("shard", *_VARIANT, "witness", "place.*")
+
+
+def _stretches(texts: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
+    """The ``content`` of each run of adjacent segments that go to one ``shard``, and the ``variants`` in it."""
+    variants = F.sort_array(F.collect_list(F.struct("first", "last", *_VARIANT))).alias("variants")
+    runs = _joined(chosen.repartition("id", "key"), ["id", "key", "shard", "witness"], variants)
+    requests = runs.groupBy("id", "key").agg(F.collect_list(F.struct(*runs.columns[2:])).alias("wanted"))
+    requests = stage(requests, "requests")
+    if fits_broadcast(needed := requests.select("key")):
+        texts = texts.join(F.broadcast(needed), "key", "left_semi")
+
+    def fetch(content: Column, run: Column) -> Column:
+        return run.withField("content", F.substring(content, run["first"] + 1, run["last"] - run["first"] + length))
+
+    fetched = let(F.col("content"), lambda content: F.transform("wanted", lambda run: fetch(content, run)))
+    return texts.join(requests, ["id", "key"]).select(F.inline(fetched)).distinct()
 
-    def placed(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-        return rows.select("id", "key", (F.col("start") + first).alias("first"), (F.col("start") + last).alias("last"))
 
-    variant = ["anchor", "digest"]
-    partly = found.toDF(*variant, "first", "last").join(variants.where("copies = 1"), variant)
-    wholly = shared.join(variants.where("copies > 1"), variant, "left_semi")
-    return placed(partly, F.col("first"), F.col("last")).union(placed(wholly, F.lit(0), F.col("windows") - 1))
+def _joined(runs: DataFrame, by: list[str], *aggregates: Column) -> DataFrame:
+    """Disjoint runs of windows, from ``first`` to ``last``, with those that follow each other directly made one."""
+    in_order = Window.partitionBy(*by).orderBy("first")
+    opens = ~(F.lag("last").over(in_order) + 1).eqNullSafe(F.col("first"))
+    numbered = runs.withColumn("opens", opens).withColumn("run", F.count_if("opens").over(in_order))
+    bounds = F.min("first").alias("first"), F.max("last").alias("last")
+    return numbered.groupBy(*by, "run").agg(*bounds, *aggregates).drop("run")
 
 
-def _contested_contents(texts: DataFrame, variants: DataFrame, search: _Search) -> DataFrame:
-    """The bytes of the variants that can share windows with a rival under the same anchor, or with themselves."""
-    rivals = variants.groupBy("anchor").agg(F.count("*").alias("rivals"), F.min("copies").alias("fewest"))
-    contested = variants.join(stage(rivals.where("fewest = 1"), "rivals"), "anchor")
-    wanted = F.collect_list(F.struct("anchor", "digest", "rivals", "start", "windows")).alias("wanted")
-    requests = contested.groupBy("id", "key").agg(wanted)
+def _variant_texts(stretches: DataFrame, length: int) -> DataFrame:
+    """Each chosen occurrence as a text of its own, named after its variant."""
+    own = F.col("variant")
+    content = F.substring("content", own["first"] - F.col("first") + 1, own["last"] - own["first"] + length)
+    variants = stretches.withColumn("variant", F.explode("variants"))
+    return variants.select(own["anchor"].alias("id"), own["digest"].alias("key"), content.alias("content"))
 
-    def fetch(content: Column, variant: Column) -> Column:
-        own = F.substring(content, variant.start + 1, variant.windows + search.length - 1)
-        return variant.withField("content", own).dropFields("start", "windows")
 
-    fetched = let(F.col("content"), lambda content: F.transform("wanted", lambda variant: fetch(content, variant)))
-    return texts.join(requests, ["id", "key"]).select(F.inline(fetched)).distinct()
+def _sort_shards(stretches: DataFrame, search: _Search) -> DataFrame:
+    """Per variant, its runs of repeated windows. Small shards are sorted together, up to what fits in memory."""
 
-
-def _sort_shards(contents: DataFrame, search: _Search) -> DataFrame:
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        with Workspace(search.memory_bytes) as space:
-            text, starts, variants = _shard(batches, space)
-            for first, last in _runs(repeated_positions(text, search.length, space), starts, search.length, space):
-                owners = np.searchsorted(starts, first, "right") - 1
-                first, last = ((position - starts[owners]).astype(np.int32) for position in (first, last))
-                yield {name: variants[name][owners] for name in _VARIANT.names} | {"first": first, "last": last}
-
-    shards = contents.select("anchor", "digest", "content").repartition("anchor")
+        for _, parts in groupby(_bundled(batches, search.memory_bytes // _QUEUE_BYTES), lambda part: part[0]):
+            with Workspace(search.memory_bytes) as space:
+                text, variants = _laid_out((rows for _, rows in parts), space)
+                yield from _runs(repeated_positions(text, search.length, space), variants, space)
+
+    shards = stretches.repartition("shard").sortWithinPartitions("shard")
     return map_batches(shards, sort_suffixes, "anchor long, digest long, first int, last int")
 
 
-def _shard(batches: Iterator[pa.RecordBatch], space: Workspace) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A task's variants as one padded text, the offsets at which they start and the text ends, and their names."""
-    text, starts, variants = (ArrayBuilder(space, kind) for kind in (np.uint8, np.int64, _VARIANT))
+def _bundled(batches: Iterator[pa.RecordBatch], bundle_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Rows in order of their shards, each under the number of the ``bundle_bytes`` in which its shard starts."""
+    total, last_shard, last_bundle = 0, None, 0
+    for batch in filter(len, batches):
+        shards, (_, offsets) = batch["shard"].to_numpy(), buffers(batch["content"])
+        bundles = (total + offsets[np.searchsorted(shards, shards)]) // max(bundle_bytes, 1)
+        bundles[shards == last_shard] = last_bundle
+        bounds = run_bounds(bundles)
+        yield from ((bundles[first], batch[first:end]) for first, end in zip(bounds, bounds[1:]))
+        total, last_shard, last_bundle = total + offsets[-1], shards[-1], bundles[-1]
+
+
+def _laid_out(batches: Iterable[pa.RecordBatch], space: Workspace) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Stretches as one padded text; and each variant with the ``first`` and ``last`` window of one occurrence there."""
+    text = ArrayBuilder(space, np.uint8)
+    columns = {name: ArrayBuilder(space, np.int64) for name in ("first", "last", *_VARIANT)}
     for batch in batches:
         data, offsets = buffers(batch["content"])
-        starts.append(text.count + offsets[:-1] + np.arange(len(batch)))
+        shifts = text.count + offsets[:-1] + np.arange(len(batch)) - batch["first"].to_numpy()
         text.append(np.insert(data, offsets[1:], _SEPARATOR))
-        variants.append(np.rec.fromarrays([batch[name].to_numpy() for name in _VARIANT.names], _VARIANT))
-    starts.append([text.count])
+        reporting = np.flatnonzero(batch["witness"].to_numpy() == 0)
+        listed = batch["variants"].take(reporting)
+        variants, shifts = listed.flatten(), shifts[reporting][listed.value_parent_indices()]
+        for name, values in columns.items():
+            values.append(variants.field(name).to_numpy() + (0 if name in _VARIANT else shifts))
     text.append(np.zeros(PADDING))
-    return text.finish(), starts.finish(), variants.finish()
+    return text.finish(), {name: values.finish() for name, values in columns.items()}
 
 
 def repeated_positions(text: np.ndarray, length: int, space: Workspace) -> np.ndarray:
     """For each position of a padded text, whether the ``length`` bytes from there also start elsewhere."""
-    repeated, previous = space.zeros(len(text) - PADDING, bool), 0
-    for positions, prefixes in sorted_suffixes(text, length, space):
-        long_enough = prefixes == length
-        repeated[positions[long_enough]] = True
-        repeated[np.append(previous, positions[:-1])[long_enough]] = True
-        previous = positions[-1]
+    repeated = space.zeros(len(text) - PADDING, bool)
+
+    def neighbours() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        previous = 0
+        for positions, prefixes in sorted_suffixes(text, length, space):
+            long_enough = np.append(prefixes == length, False)
+            found, previous = np.append(previous, positions)[long_enough | np.roll(long_enough, 1)], positions[-1]
+            yield space.regions(repeated, found), found[:, None]
+
+    for positions in regrouped(space, neighbours()):
+        repeated[positions] = True
     return repeated
 
 
-def _runs(repeated: np.ndarray, starts: np.ndarray, length: int, space: Workspace) -> Iterator[tuple[np.ndarray, ...]]:
-    """The first and last positions of runs of repeated windows that lie within one variant."""
+def _runs(repeated: np.ndarray, variants: dict[str, np.ndarray], space: Workspace) -> Iterator[dict]:
+    """The runs of repeated windows within each variant, counted from its start."""
     for part in space.blocks(len(repeated)):
         positions = part.start + np.flatnonzero(repeated[part])
-        positions = positions[positions + length < starts[np.searchsorted(starts, positions, "right")]]
+        owners = np.searchsorted(variants["first"], positions, "right") - 1
+        inside = (owners >= 0) & (positions <= variants["last"][owners])
+        positions, owners = positions[inside], owners[inside]
         if len(positions):
-            gaps = np.flatnonzero(np.diff(positions) > 1)
-            yield positions[np.append(0, gaps + 1)], positions[np.append(gaps, -1)]
+            gaps = np.flatnonzero((np.diff(positions) > 1) | (np.diff(owners) > 0))
+            ends, owners = {"first": np.append(0, gaps + 1), "last": np.append(gaps, -1)}, owners[np.append(gaps, -1)]
+            runs = {name: (positions[at] - variants["first"][owners]).astype(np.int32) for name, at in ends.items()}
+            yield {name: variants[name][owners] for name in _VARIANT} | runs
 
 
 def _cut_out(texts: pa.Array, covered: pa.Array) -> dict:
