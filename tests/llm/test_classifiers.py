@@ -13,7 +13,7 @@ from tillflow.llm.corpus import TABLES
 from tillflow.llm.crf import ChainModel, Chains, chain_loss
 from tillflow.llm.line_quality import fit_line_quality, score_quality
 from tillflow.llm.toxicity import fit_toxicity, score_toxicity
-from tillflow.llm.training import Holdout, labelled_sample, minimize
+from tillflow.llm.training import Holdout, labelled_sample, minimize, with_copy_weights
 
 CLASSIFIERS = [(fit_toxicity, score_toxicity), (fit_line_quality, score_quality)]
 
@@ -52,16 +52,31 @@ def test_training_on_odd_rows_with_one_class_or_none(spark, fit, score, label):
     assert label is not None or counted(scored, "score") == {(0.5,): len(ODD_ROWS)}
 
 
-def test_the_sample_is_bounded_repeatable_and_free_of_copies(spark):
+def test_the_sample_is_bounded_repeatable_and_otherwise_whole(spark):
     rows = [(n, prose(n if n < 50 else 0, 30)) for n in range(100)]
     known = labels(spark, [(n, 1) for n in range(100)] + [(1, 0), (2, 1), (3, 7), (None, 1)])
-    assert labelled_sample(corpus(spark, rows), known, 1_000, 10**6).count() == 49
+    assert labelled_sample(corpus(spark, rows + rows), known, 1_000, 10**6).count() == 99
     few = counted(labelled_sample(corpus(spark, rows), known, 20, 10**6))
     assert 0 < few.total() <= 20 and few == counted(labelled_sample(corpus(spark, rows[::-1], 1), known, 20, 10**6))
     short = labelled_sample(corpus(spark, rows), known, 99, 900).collect()
     assert 0 < sum(len(row.text.encode()) for row in short) <= 900
 
 
+def test_only_copies_with_one_label_share_their_weight(spark):
+    template, original = prose(1, 150), prose(2, 400)
+    rows = [(n, f"{template} {prose(n, 150)}") for n in range(100, 200)]
+    rows += [(n, f"{original} edit{n % 10}") for n in range(200, 241)] + [(1, None)]
+    sample = labelled_sample(corpus(spark, rows), labels(spark, [(n, int(n != 240)) for n, _ in rows]), 1_000, 10**7)
+    assert counted(with_copy_weights(sample), "label", "weight") == {(1, 1.0): 101, (1, 1 / 40): 40, (0, 1.0): 1}
+
+
+def test_every_significant_gram_is_a_feature(spark):
+    insults = prose(1, 1_500)
+    rows = [(n, f"{prose(n, 1_500)} {insults * (n % 2)}") for n in range(100, 160)]
+    model = fit_toxicity(corpus(spark, rows), labels(spark, [(n, n % 2) for n, _ in rows]), penalties=[10])
+    assert len(model.grams) > 10_000
+
+
 def test_held_out_labels_never_reach_training(spark):
     known = frame(spark, [(n, 1, 0) for n in range(-20, 50)], TABLES["labels"])
     training = {row.doc_id for row in Holdout(5, 0).training_labels(known, "toxic").collect()}
@@ -96,7 +111,7 @@ def test_the_optimizer_finds_a_known_minimum():
 
 @pytest.mark.parametrize(
     ("query", "column", "folds", "remainder", "least_recall"),
-    [(queries.toxicity_scores, 2, 5, 0, 0.85), (queries.quality_scores, 1, 3, 1, 0.98)],
+    [(queries.toxicity_scores, 2, 5, 0, 0.9), (queries.quality_scores, 1, 3, 1, 0.98)],
 )
 def test_held_out_accuracy_on_the_sample_corpus(spark, query, column, folds, remainder, least_recall):
     truth = {row[0]: row[column] for row in sample_rows("labels", "sf0.1")}

@@ -69,7 +69,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     ``good_share`` is the lines' probability of being good, weighted by their lengths, and ``bad_lines`` numbers
     (from 0) those more likely bad. ``score`` is the probability of a good document, and ``predicted`` is 1 from 0.5
-    up. A null or blank text is judged as one empty line.
+    up. These columns replace those of their names. A null or blank text is judged as one empty line, and repeated
+    rows get equal verdicts. A very long text is judged whole, in one step per line: some seconds for 100,000 lines.
     """
 
     def judge_lines(texts: pa.Array) -> dict:

@@ -4,17 +4,20 @@ This is the model of Wang and Manning, "Baselines and Bigrams" (2012). A few wor
 chance ratios of its other n-grams would drown them, so only n-grams with a significant ratio are features.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.corpus import text_bytes
-from tillflow.llm.training import labelled_sample, logistic_loss, minimize, sigmoid
+from tillflow.llm.ratio_regression import Examples, fit_weights, g_statistic
+from tillflow.llm.training import labelled_sample, sigmoid, with_copy_weights
 from tillflow.llm.workers import chunks, map_batches, run_bounds, runs, with_fields
+from tillflow.sources.scratch import scratch_scope
 
 GRAM_SIZES = range(3, 9)
 
@@ -24,10 +27,7 @@ _COUNTING_TASKS = 8
 _CHARACTERS_AT_ONCE = 1 << 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BUCKET_SHIFT = np.uint64(64 - _BUCKET_BITS)
-_SMOOTHING = 1.0
-_BIAS_PENALTY = 1e-2
-# Chance gives this G statistic to one n-gram in a million.
-_BEYOND_CHANCE = 24.0
+_EXAMPLE_BYTES_AT_ONCE = 1 << 20
 
 # In ASCII only letters and digits count; every other character is a word boundary.
 _ASCII_FORM = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
@@ -52,55 +52,30 @@ def fit_toxicity(
     labels: DataFrame,
     max_documents: int = 20_000,
     max_bytes: int = 96 << 20,
-    max_features: int = 8_192,
     significance: float = 10.0,
-    penalty: float = 10.0,
+    penalties: Sequence[float] = (100.0, 10.0, 1.0),
 ) -> ToxicityModel:
     """Learn from a ``labelled_sample`` of at most ``max_documents`` and ``max_bytes``; label 1 means toxic.
 
-    The executors count in how many texts of each class every hashed n-gram occurs. N-grams whose G statistic
-    reaches ``significance`` become features, at most ``max_features`` of them, and only their occurrences reach
-    the optimizer. Among millions of n-grams many reach it by chance, so the ``penalty`` on a weight rises steeply
-    the further its statistic falls short of what chance does not produce. Without labels every score is 0.5; with
-    labels of one class, every text gets that class.
+    The executors count in how many texts of each class every hashed n-gram occurs. All n-grams whose G statistic
+    reaches ``significance`` become features, and only their occurrences reach the optimizer. Among millions of
+    n-grams many reach it by chance, so the penalty on a weight rises steeply the further its statistic falls short
+    of what chance does not produce. Its base is one of ``penalties``, chosen by cross-validation on the sample.
+    Without labels every score is 0.5; with labels of one class, every text gets that class.
     """
-    sample = labelled_sample(docs, labels, max_documents, max_bytes).select("draw", "label", text_bytes().alias("text"))
-    buckets, totals = _telling_buckets(sample, max_features, significance)
-
-    def find_features(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        table = _bucket_table(buckets)
-        for batch in batches:
-            owners, grams = _present_grams(batch["text"], table)
-            offsets = np.searchsorted(owners, np.arange(len(batch) + 1)).astype(np.int32)
-            found = pa.ListArray.from_arrays(offsets, grams.view(np.int64))
-            yield {"draw": batch["draw"], "label": batch["label"], "grams": found}
-
-    examples = map_batches(sample, find_features, "draw long, label int, grams array<long>").toArrow().sort_by("draw")
-    toxic, listed = examples["label"].to_numpy(), examples["grams"].combine_chunks()
-    owners = listed.value_parent_indices().to_numpy()
-    grams, features = np.unique(listed.flatten().to_numpy().view(np.uint64), return_inverse=True)
-    counts = np.stack([np.bincount(features[toxic[owners] == label], minlength=len(grams)) for label in (0, 1)])
-
-    statistic = _g_statistic(counts, totals)
-    telling = statistic >= significance
-    shares = (counts[:, telling] + _SMOOTHING) / (totals[:, None] + _SMOOTHING)
-    ratios = np.log(shares[1] / shares[0])
-    owners, features = owners[telling[features]], (np.cumsum(telling) - 1)[features[telling[features]]]
-
-    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds = weights[-1] + np.bincount(owners, (weights[:-1] * ratios)[features], len(toxic))
-        value, residuals = logistic_loss(log_odds, toxic)
-        return value, np.append(ratios * np.bincount(features, residuals[owners], len(ratios)), residuals.sum())
-
-    penalties = penalty * np.exp(np.maximum(_BEYOND_CHANCE - statistic[telling], 0) / 2)
-    weights = minimize(loss, np.zeros(len(ratios) + 1), np.append(penalties, _BIAS_PENALTY), iterations=300)
-    return ToxicityModel(grams[telling], weights[:-1] * ratios, float(weights[-1]))
+    with scratch_scope(docs.sparkSession):
+        sample = with_copy_weights(labelled_sample(docs, labels, max_documents, max_bytes))
+        grams, examples = _examples(sample.withColumn("text", text_bytes()), significance)
+    weights, bias = fit_weights(examples, significance, penalties)
+    return ToxicityModel(grams[weights != 0], weights[weights != 0], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic, and ``predicted``, 1 from 0.5 up.
 
-    Nothing but the text is an input. A null or empty text scores like one without any telling n-gram.
+    It is the probability for a corpus in which both classes are equally common. The two columns replace those of
+    their names. Nothing but the text is an input, so repeated rows get equal scores. A null or empty text scores
+    like one without any telling n-gram, and a very long one is read to its end, a stretch at a time.
     """
 
     def toxicity_scores(texts: pa.Array) -> dict:
@@ -155,43 +130,58 @@ def _present_grams(texts: pa.Array, table: np.ndarray, only: np.ndarray | None =
     return owners[is_new], grams[is_new]
 
 
-def _telling_buckets(sample: DataFrame, most: int, significance: float) -> tuple[np.ndarray, np.ndarray]:
-    """The hash buckets whose counts differ most between the classes, and each class's count over all buckets."""
+def _examples(sample: DataFrame, significance: float) -> tuple[np.ndarray, Examples]:
+    """The ascending hashes of the n-grams in telling buckets, and the sample in terms of them, in order of its draws."""
+    buckets, totals = _telling_buckets(sample, significance)
+
+    def find_features(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        table = _bucket_table(buckets)
+        for batch in batches:
+            for first, texts in chunks(batch["text"], _EXAMPLE_BYTES_AT_ONCE):
+                owners, grams = _present_grams(texts, table)
+                offsets = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
+                columns = {name: batch[name].slice(first, len(texts)) for name in ("draw", "label", "weight")}
+                yield columns | {"grams": pa.ListArray.from_arrays(offsets, grams.view(np.int64))}
+
+    found = map_batches(sample, find_features, "draw long, label int, weight double, grams array<long>").toArrow()
+    grams = np.sort(pc.unique(pc.list_flatten(found["grams"])).to_numpy().view(np.uint64))
+    draws, labels, weights = (column.to_numpy() for column in found.drop_columns("grams").sort_by("draw").columns)
+    blocks = []
+    for batch in found.to_batches():
+        texts = np.searchsorted(draws, batch["draw"])[batch["grams"].value_parent_indices()]
+        features = np.searchsorted(grams, batch["grams"].flatten().to_numpy().view(np.uint64))
+        blocks.append((texts, features))
+    return grams, Examples(labels, weights, totals, blocks, len(grams))
+
+
+def _telling_buckets(sample: DataFrame, significance: float) -> tuple[np.ndarray, np.ndarray]:
+    """The hash buckets whose counts differ significantly between the classes, and each class's count over all.
+
+    The 22 bits of a bucket bound what is collected.
+    """
 
     def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        counts = np.zeros((2, 1 << _BUCKET_BITS), np.uint32)
+        counts = np.zeros((2, 1 << _BUCKET_BITS), np.float32)
         for batch in batches:
-            for index, label in enumerate(batch["label"].to_pylist()):
+            for index, (label, weight) in enumerate(zip(batch["label"].to_pylist(), batch["weight"].to_pylist())):
                 hashes = [part for part, _, _ in _gram_hashes(batch["text"].slice(index, 1))]
                 if hashes:
                     # An index that occurs twice adds only once, so this counts texts and not occurrences.
-                    counts[label][(np.concatenate(hashes) >> _BUCKET_SHIFT).view(np.int64)] += 1
+                    counts[label][(np.concatenate(hashes) >> _BUCKET_SHIFT).view(np.int64)] += weight
         blocks = [block.tobytes() for block in np.split(counts, _BLOCKS, axis=1)]
-        clean, toxic = counts.sum(axis=1, dtype=np.int64).tolist()
-        yield {"block": range(_BLOCKS), "counts": blocks, "clean": [clean] * _BLOCKS, "toxic": [toxic] * _BLOCKS}
+        yield {"block": range(_BLOCKS), "counts": blocks, "totals": [counts.sum(axis=1, dtype=float)] * _BLOCKS}
 
-    def rank_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def test_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in runs(batches, "block"):
             bounds = run_bounds(batch["block"].to_numpy())
             for parts in (batch.slice(first, last - first).to_pydict() for first, last in zip(bounds, bounds[1:])):
-                counts = sum(np.frombuffer(part, np.uint32).reshape(2, -1).astype(np.int64) for part in parts["counts"])
-                totals = sum(parts["clean"]), sum(parts["toxic"])
-                statistic = _g_statistic(counts, np.array(totals))
-                found = np.flatnonzero(statistic >= significance)
-                clean, toxic = (np.full(len(found), total) for total in totals)
-                buckets = parts["block"][0] * counts.shape[1] + found
-                yield {"bucket": buckets, "statistic": statistic[found], "clean": clean, "toxic": toxic}
+                counts = sum(np.frombuffer(part, np.float32).reshape(2, -1).astype(float) for part in parts["counts"])
+                totals = np.sum(parts["totals"], axis=0)
+                found = np.flatnonzero(g_statistic(counts, totals) >= significance)
+                yield {"buckets": [parts["block"][0] * counts.shape[1] + found], "totals": [totals]}
 
     few_tasks = sample.coalesce(_COUNTING_TASKS)
-    partial = map_batches(few_tasks, count_buckets, "block int, counts binary, clean long, toxic long")
+    partial = map_batches(few_tasks, count_buckets, "block int, counts binary, totals array<double>")
     by_block = partial.repartition("block").sortWithinPartitions("block")
-    ranked = map_batches(by_block, rank_buckets, "bucket long, statistic double, clean long, toxic long")
-    best = ranked.orderBy(F.desc("statistic"), "bucket").limit(most).collect()
-    totals = (best[0].clean, best[0].toxic) if best else (0, 0)
-    return np.array([row.bucket for row in best], np.int64), np.array(totals)
-
-
-def _g_statistic(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """How far each column of per-class ``counts`` is from being divided like the ``totals``."""
-    expected = counts.sum(axis=0) * (totals / max(totals.sum(), 1))[:, None]
-    return 2 * np.sum(counts * np.log(np.maximum(counts, 1) / np.maximum(expected, 1e-12)), axis=0)
+    tested = map_batches(by_block, test_buckets, "buckets array<long>, totals array<double>").toArrow()
+    return pc.list_flatten(tested["buckets"]).to_numpy(), np.array(tested["totals"][0].as_py() if tested else (0, 0))

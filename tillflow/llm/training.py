@@ -6,14 +6,18 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.corpus import indexes, let, stage, text
+from tillflow.llm.corpus import stage, text, text_bytes
+from tillflow.llm.minhash import shingle_set
+from tillflow.llm.workers import with_fields
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _SHINGLE_WORDS = 5
+_SKETCH_SHINGLES = 64
 _HISTORY = 10
 _SUFFICIENT_DECREASE = 1e-4
 _SMALLEST_STEP = 1e-12
@@ -39,17 +43,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
 
     ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. Other labels, null ids, and documents with contradicting
     labels are ignored. Documents are drawn by a hash, so the same rows always give the same sample, and texts are
-    taken whole or not at all. Of copies and near copies with one label only a few are kept, lest they outvote the
-    rest. Only the ids of the corpus are shuffled.
+    taken whole or not at all. A repeated row is one document. Only the ids of the corpus are shuffled.
     """
     known = labels.where(F.col("label").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
     agreed = known.groupBy("doc_id").agg(F.min("label").cast("int").alias("label"), F.max("label").alias("highest"))
     chosen = agreed.where("label = highest").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     texts = docs.select("doc_id", text().alias("text")).join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
 
-    drawn = texts.select("label", _family().alias("family"), F.xxhash64("doc_id", "text").alias("draw"), "text")
-    one_per_family = drawn.groupBy("label", "family").agg(F.min(F.struct("draw", "text")).alias("first"))
-    sample = stage(one_per_family.select("first.draw", "label", "first.text"), "training-sample")
+    drawn = texts.select(F.xxhash64("doc_id", "text").alias("draw"), "label", "text")
+    sample = stage(drawn.distinct(), "training-sample")
 
     sizes = sample.select("draw", F.octet_length("text")).where(F.octet_length("text") <= max_bytes)
     first_drawn = sizes.orderBy("draw").limit(max_documents).collect()
@@ -59,14 +61,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
     return sample.where(is_drawn & (F.octet_length("text") <= max_bytes))
 
 
-def _family() -> Column:
-    """The smallest hash of a text's word shingles, which its near copies are likely to share."""
+def with_copy_weights(sample: DataFrame) -> DataFrame:
+    """Give each text of a ``labelled_sample`` a ``weight``, so that copies and near copies cannot outvote the rest.
 
-    def smallest(words: Column) -> Column:
-        starts = indexes(F.greatest(F.size(words) - (_SHINGLE_WORDS - 1), F.lit(1)))
-        return F.array_min(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start + 1, _SHINGLE_WORDS))))
+    It is 1 / n if three quarters of the text's word shingles each occur in n texts of its label, judged by the
+    shingles with the smallest hashes. So texts that merely share a passage, or have no words, keep a weight of 1.
+    """
+
+    def sketch_texts(texts: pa.Array) -> dict:
+        sets = (shingle_set(content.as_py(), _SHINGLE_WORDS) for content in texts)
+        return {"sketch": [shingles[:_SKETCH_SHINGLES].view(np.int64).copy() for shingles in sets]}
 
-    return let(F.split("text", " "), smallest)
+    sketches = with_fields(sample, sketch_texts, "sketch array<long>", text_bytes())
+    shingles = sketches.select("draw", "label", F.explode("sketch").alias("shingle"))
+    counted = shingles.withColumn("texts", F.count("*").over(Window.partitionBy("label", "shingle")))
+    weight = 1 / F.expr("percentile_disc(0.25) WITHIN GROUP (ORDER BY texts)")
+    weights = stage(counted.groupBy("draw").agg(weight.alias("weight")), "copy-weights")
+    return sample.join(F.broadcast(weights), "draw", "left").fillna(1.0, ["weight"])
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
