@@ -1,14 +1,14 @@
 """The pipeline stage by stage, and all queries on empty and odd corpus folders. The credential is made up."""
 
 import inspect
-import re
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.support import ODD_ROWS, corpus, counted, prose, write_corpus
-from tests.support import executed_plan, frame, sample_dataset
+from tests.plans import recorded
+from tests.support import frame, sample_dataset, settings
 from tillflow.llm import queries
 from tillflow.llm.corpus import TABLES
 
@@ -64,6 +64,28 @@ def test_a_stage_on_odd_rows_with_clashing_columns(spark, tmp_path, name, apply)
         assert result.dtypes == docs.dtypes and counted(result) == counted(docs)
 
 
+def test_the_filters_decide_on_odd_rows(spark, tmp_path):
+    labels = [(doc_id, int(doc_id < 200), 0) for doc_id, _ in CLEAN + JUNK] + [(None, 0, 0), (1, 0, 0), (5, None, None)]
+    folder = write_corpus(tmp_path, labels=labels, benchmark=[(None, prose(7, 25)), (1, None), (2, prose(4, 25))])
+    docs = corpus(spark, CLEAN + JUNK + ODD_ROWS + [(None, JUNK[0][1])] * 2)
+
+    def dropped(apply) -> Counter:
+        return Counter(row[0] for row in (counted(docs) - counted(apply(spark, docs, folder))).elements())
+
+    assert dropped(corpus_pipeline.drop_contaminated) == {None: 1, 7: 2, 8: 1}
+    poor = dropped(corpus_pipeline.keep_good_quality)
+    assert poor[None] == 3 and {1, 2, 3, *dict(JUNK)} <= set(poor) and {5, 7, 8, *dict(CLEAN)}.isdisjoint(poor)
+
+
+@pytest.mark.parametrize("apply", [corpus_pipeline.keep_one_per_group, corpus_pipeline.redact])
+def test_texts_stay_in_place_while_a_stage_applies_its_decisions(spark, folder, apply):
+    with settings(spark, spark_sql_autoBroadcastJoinThreshold="-1"):
+        decided = apply(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+        with recorded(spark) as recording:
+            decided.collect()
+    assert recording.scans_of("documents") == 1 and recording.nodes("Exchange") == []
+
+
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
 def test_an_empty_corpus(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
@@ -71,4 +93,6 @@ def test_an_empty_corpus(spark, tmp_path, query):
 
 @pytest.mark.parametrize("query", [queries.quality_verdicts, queries.secret_spans, queries.shard_slots])
 def test_native_operators_run_no_python(spark, query):
-    assert not re.search("Python|Pandas|Arrow|Cartesian", executed_plan(query(spark, sample_dataset("sf0.001"))))
+    with recorded(spark) as recording:
+        query(spark, sample_dataset("sf0.001")).collect()
+    assert recording.scans_of("documents") and recording.unwanted_steps() == []

@@ -1,6 +1,8 @@
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, corpus, counted, prose, sample_rows
@@ -31,6 +33,32 @@ def brute_force(doc_id: int | None, text: str | None) -> tuple:
     return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def plainly_kept(docs: list[dict]) -> set[int]:
+    """The ids within the fences of the narrowest group of 50, from sorted values that are rounded as a sketch does."""
+
+    def quartile(values: list[float], share: float) -> float:
+        value, growth = max(sorted(values)[math.ceil(share * len(values)) - 1], 1e-4), 1.01 / 0.99
+        return 2 * growth ** math.ceil(math.log(value) / math.log(growth)) / (growth + 1)
+
+    def passes(rule: Rule, value: float, values: list[float]) -> bool:
+        first, third = quartile(values, 0.25), quartile(values, 0.75)
+        margin = rule.reach * max(third - first, rule.least_spread)
+        return not ((rule.lower and value < first - margin) or (rule.upper and value > third + margin))
+
+    groups, measured = defaultdict(list), []
+    for doc in docs:
+        _, words, characters, symbols, repeated_lines, _, failed = brute_force(doc["doc_id"], doc["text"])
+        if not failed:
+            lines = sum(bool(WORD.search(line)) for line in doc["text"].split("\n"))
+            metrics = characters / words, symbols / words, repeated_lines / lines, math.log(words)
+            own = [groups[name] for name in ((doc["lang"], doc["source"]), (doc["lang"],), ())]
+            measured.append((doc["doc_id"], metrics, own))
+            for group in own:
+                group.append(metrics)
+    judged = ((doc_id, metrics, next(group for group in own if len(group) >= 50)) for doc_id, metrics, own in measured)
+    return {doc_id for doc_id, metrics, group in judged if all(map(passes, RULES, metrics, zip(*group)))}
+
+
 def test_statistics_of_odd_rows(spark):
     rows = ODD_ROWS + [
         (20, "a " * 20_000),
@@ -77,6 +105,8 @@ def test_sketches_merge_and_keep_their_accuracy(spark):
 def test_the_sample_corpus(spark):
     verdicts = queries.quality_verdicts(spark, sample_dataset("sf0.01"))
     assert counted(verdicts, *BASE) == Counter(brute_force(*row) for row in sample_rows(dataset="sf0.01"))
+    docs = pq.read_table(f"{sample_dataset('sf0.01')}/documents.parquet").to_pylist()
+    assert {row.doc_id for row in verdicts.where("kept").collect()} == plainly_kept(docs)
     good = {doc_id: quality for doc_id, quality, _ in sample_rows("labels", "sf0.01")}
     judged = [row for row in verdicts.collect() if row.doc_id in good and not row.base_failed]
     assert sum(row.kept == good[row.doc_id] for row in judged) > 0.98 * len(judged)

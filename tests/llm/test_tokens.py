@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.support import ODD_ROWS, corpus, counted, prose, sample_rows
-from tests.support import sample_dataset
-from tillflow.llm import queries
+from tests.plans import recorded
+from tests.support import frame, sample_dataset
+from tillflow.llm import queries, token_files
 from tillflow.llm.differencing import balance, fill_windows
 from tillflow.llm.packing import assemble_sequences, pack_documents
 from tillflow.llm.seekable import CorruptFileError, TokenFileReader, TokenFileWriter
@@ -215,7 +216,28 @@ def test_packing_odd_rows_and_a_flood_of_repeats(spark):
     for piece in pieces:
         whole = sequences[piece.sequence_id]
         assert whole.token_ids[4 * piece.offset :].startswith(piece.token_ids) and piece.offset in whole.starts
-        assert whole.token_ids[4 * whole.n_tokens :] == packed([5] * (64 - whole.n_tokens))
+        padding = 0 if whole.n_tokens.bit_count() == 1 else 64 - whole.n_tokens
+        assert whole.token_ids[4 * whole.n_tokens :] == packed([5] * padding)
+
+
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
+    rows = [(length, 0, length, packed([7] * length)) for length in (1, 3, 4, 5, 8)]
+    pieces = frame(spark, rows, "sequence_id long, offset long, length long, token_ids binary")
+    sizes = {row.n_tokens: len(row.token_ids) // 4 for row in assemble_sequences(pieces, 0, capacity=8).collect()}
+    assert sizes == {1: 1, 3: 8, 4: 4, 5: 8, 8: 8}
+
+
+def test_equal_sizes_are_balanced_the_same_way_every_time():
+    assert balance([4] * 7, 3) == balance([4] * 7, 3)
+    assert sorted(load for load, _ in balance([4] * 7, 3)) == [8, 8, 12]
+
+
+def test_a_folder_that_pyarrow_cannot_open_is_refused_before_any_work(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "qualified", lambda _, path: path)
+    tokenizer = SharedTokenizer.load(spark, tokenizer_path(WORDS))
+    with recorded(spark) as recording, pytest.raises(ValueError, match="cannot open"):
+        write_token_files(corpus(spark, ODD_ROWS), "unknown://host/tokens", tokenizer, 2)
+    assert recording.plans == {}
 
 
 @pytest.mark.parametrize("repeated", [(7, prose(0, 9)), (None, None)])

@@ -12,6 +12,7 @@ def balance(sizes: Sequence[int], windows: int) -> list[Window]:
     Each item starts as a partial partition of its own. The two partitions with the widest spread between their
     fullest and emptiest window are merged, the fullest of one with the emptiest of the other, until one is left.
     A partition is a heap of its non-empty windows, so a merge costs time only for the smaller of the two.
+    Ties, between equal spreads or equal loads, are broken by the items' indexes, so the result is repeatable.
     """
     partitions = [(-size, index, size, [(size, [index])]) for index, size in enumerate(sizes)]
     heapq.heapify(partitions)

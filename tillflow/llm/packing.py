@@ -48,11 +48,15 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 1024) -> DataFrame:
-    """One row per sequence: its ids padded to ``capacity``, how many are real, and where each piece starts."""
+    """One row per sequence: its ids padded to ``capacity``, how many are real, and where each piece starts.
+
+    A sequence whose length is a power of two is not padded, since it can be batched with others of that length.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "token_ids")))
     sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"), F.sum("length").alias("n_tokens"))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda whole, part: F.concat(whole, part))
-    padded = F.rpad(joined, capacity * TOKEN.itemsize, F.lit(np.array(pad_id, TOKEN).tobytes()))
+    length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity).cast("int")
+    padded = F.rpad(joined, length * TOKEN.itemsize, F.lit(np.array(pad_id, TOKEN).tobytes()))
     starts = F.col("pieces.offset").alias("starts")
     return sequences.select("sequence_id", "n_tokens", starts, padded.alias("token_ids"))
 

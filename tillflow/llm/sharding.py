@@ -28,8 +28,9 @@ _MOST_SUBDIVISIONS = 4
 def assign_shards(docs: DataFrame, shards: int, range_bytes: int = 128 << 20, seed: int = 0) -> DataFrame:
     """Add each document's ``size``, its ``shard`` (0 to ``shards - 1``) and its ``slot`` there (gapless from 0).
 
-    The size is the text's UTF-8 bytes plus 16. Documents are ordered by a hash of the text and then by id. That
-    shuffles the corpus and keeps equal texts side by side, yet lets a large group of copies span several shards.
+    The three replace columns of their names. The size is the text's UTF-8 bytes plus 16, and 16 for a null text.
+    Documents are ordered by a hash of the text and then by id. That shuffles the corpus and keeps equal texts side
+    by side, yet lets a large group of copies span several shards.
 
     Splitters drawn from a size-weighted sample of keys cut this order into ranges of about ``range_bytes``, many
     more than there are shards. The ranges are measured, and the overfull ones are sampled and subdivided. Those

@@ -44,9 +44,14 @@ def write_token_files(
     is ``end_id`` alone. Many rows with one id, or many copies of one row, are divided among tasks like any others.
     A file is closed once it has ``tokens_per_file`` ids, and no document is divided between files. Ids take two
     bytes if the vocabulary allows it. A folder that already has a manifest is refused. ``path`` must be on a file
-    system that both Spark and PyArrow can reach from every executor.
+    system that both Spark and PyArrow can reach from every executor; one that PyArrow cannot open is refused before
+    any text is read.
     """
     folder = qualified(docs.sparkSession, path)
+    try:
+        _locate(folder)
+    except (OSError, pa.ArrowException) as error:
+        raise ValueError(f"Token files are written through PyArrow, which cannot open {folder}.") from error
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         encoder, part = tokenizer.encoder(), TaskContext.get().partitionId()
