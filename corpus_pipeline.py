@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///pieces
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with ``labels`` and ``benchmark``.
-All but the last return documents with the columns that they were given. Empty input gives empty output.
+All but the last return documents with the columns that they were given, whatever their names. Every stage reads
+even a very long text to its end, and empty input gives empty output.
 """
 
 import argparse
@@ -23,24 +24,36 @@ from tillflow.llm.tokenization import SharedTokenizer, tokenizer_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the line classifier rejects. A null text is judged as empty; without labels, everything stays."""
+    """Drop what the line classifier rejects, judging all lines of a text; without labels, everything stays.
+
+    A null text is judged as empty, a score of exactly 0.5 passes, and repeated rows stay or go together.
+    """
     model = fit_line_quality(docs, QUALITY_HOLDOUT.training_labels(read_table(spark, sf_dir, "labels"), "quality"))
     return update_rows(docs, lambda rows: score_quality(rows, model).where("predicted = 1"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, and one of any repeated rows. Blank texts stay."""
+    """Keep the smallest id of each group of near duplicates, comparing whole texts, and one of any repeated rows.
+
+    Null and blank texts, and rows without an id, are near duplicates of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark. Null and blank texts quote nothing."""
+    """Drop the documents that quote the benchmark anywhere in their text.
+
+    Null and blank texts quote nothing, and repeated rows stay or go together.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return update_rows(docs, lambda rows: find_contamination(rows, benchmark).where("NOT contaminated"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder, and bring ``n_chars`` up to date. Other rows pass unchanged."""
+    """Replace the secrets anywhere in a text by a placeholder, and bring ``n_chars`` up to date.
+
+    Other rows pass unchanged, null texts included, and each of some repeated rows is redacted.
+    """
 
     def redacted(rows: DataFrame) -> DataFrame:
         clean = redact_secrets(find_secrets(rows))
@@ -50,7 +63,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces with their token ids, placed in sequences. A null text is the end id alone."""
+    """The documents' pieces with their token ids, placed in sequences.
+
+    A null text is the end id alone, a very long one fills several sequences, and repeated rows are each packed.
+    """
     tokenizer = SharedTokenizer.load(spark, tokenizer_path(PACKING_TOKENIZER))
     pieces = pack_documents(docs, tokenizer, PACKING_END_ID, SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
