@@ -80,7 +80,7 @@ def plain_quality(text: str | None, model: QualityModel) -> tuple[float, float]:
     """The good share and the score, by the textbook forward and backward passes over probabilities."""
     (values, lengths), (own, previous, following) = line_values(text), model.lines.weights
     around = zip([[], *values], values, [*values[1:], []])
-    odds = [np.exp([0, previous[left].sum() + own[line].sum() + following[right].sum()]) for left, line, right in around]
+    odds = [np.exp([0, sum(previous[left]) + sum(own[line]) + sum(following[right])]) for left, line, right in around]
     transitions = np.exp(model.lines.stickiness * np.eye(2))
 
     def passed_on(message: np.ndarray, line: np.ndarray) -> np.ndarray:

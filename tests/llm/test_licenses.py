@@ -80,7 +80,7 @@ def test_an_automaton_accepts_what_a_backtracking_search_does(first, rest, texts
 
 @pytest.mark.parametrize(
     "markup",
-    ["", "<<beginOptional>>a<<endOptional>>", '<<var;match=".+">>', "a <<beginOptional>> b", "a <<endOptional>>", "<<a"],
+    ["", "<<beginOptional>>a<<endOptional>>", '<<var;match=".+">>', "a <<beginOptional>>", "a <<endOptional>>", "<<a"],
 )
 def test_a_malformed_template_is_refused(markup):
     with pytest.raises(ValueError, match="template"):

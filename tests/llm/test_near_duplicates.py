@@ -9,8 +9,9 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, corpus, counted, prose, sample_rows
 from tests.plans import recorded
-from tests.support import frame, sample_dataset
+from tests.support import frame, sample_dataset, settings
 from tillflow.llm import queries
+from tillflow.llm.corpus import joinable, stage
 from tillflow.llm.linking import connected_components, link_groups
 from tillflow.llm.minhash import MinHash
 from tillflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -129,6 +130,15 @@ def test_links_within_large_groups_are_complete_but_not_all_pairs(spark):
     assert len(links) < 6 * len(values)
 
 
+def test_a_hot_key_is_divided_when_an_aggregate_is_joined_back(spark):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, id, 0) AS group")
+    small = {"skewJoin_skewedPartitionThresholdInBytes": "1k", "advisoryPartitionSizeInBytes": "1k"}
+    small = {f"spark_sql_adaptive_{name}": size for name, size in small.items()}
+    with settings(spark, spark_sql_autoBroadcastJoinThreshold="-1", **small), recorded(spark) as recording:
+        stage(rows.join(joinable(rows.groupBy("group").count(), "group"), "group"), "joined")
+    assert recording.nodes("SortMergeJoin(skew=true)")
+
+
 def test_components_of_a_long_path_and_a_random_graph(spark):
     draw = random.Random(1)
     path = draw.sample(range(1_000, 1_300), 300)

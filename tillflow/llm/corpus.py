@@ -26,15 +26,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """``materialize`` one step of a long job, dividing skewed joins, and then free the disk of its shuffles.
-
-    Spark only divides a join that reads two shuffles directly. So an aggregate that is going to be joined back to
-    rows with hot keys must be a stage of its own.
-    """
+    """``materialize`` one step of a long job, dividing skewed joins, and then free the disk of its shuffles."""
     with defaults(rows.sparkSession, _STAGE_SETTINGS):
         return materialize(rows, label)
 
 
+def joinable(aggregate: DataFrame, key: str) -> DataFrame:
+    """An aggregate by the long column ``key``, ready to be joined back to rows with hot keys in the same ``stage``.
+
+    Spark only divides a join that reads two shuffles directly, and it would not shuffle an aggregate by its own key
+    again. So the key passes through an operation that changes no value, but hides how the rows are partitioned.
+    """
+    return aggregate.withColumn(key, F.col(key).bitwiseXOR(0))
+
+
 def last_stage(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
     """The ``stage`` of what ``build`` returns. The stages that ``build`` made on the way are removed."""
     path = f"{scratch_folder(spark, label)}/rows"

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.corpus import attach, document_key, last_stage, let, stage, text_bytes
+from tillflow.llm.corpus import attach, document_key, joinable, last_stage, let, stage, text_bytes
 from tillflow.llm.external import ArrayBuilder, Workspace, regrouped
 from tillflow.llm.induced_sort import MOST_DEPTH, PADDING, sorted_suffixes
 from tillflow.llm.segments import SEGMENTS, cut_segments
@@ -85,32 +85,37 @@ def _repeated_windows(texts: DataFrame, anchor_bytes: int, search: _Search) -> D
 
     segments = stage(map_batches(texts, find_segments, SEGMENTS), "segments")
     occurrences = segments.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("occurrences"))
-    shared_anchors = stage(occurrences.where("occurrences > 1").select("anchor"), "shared-anchors")
-    shared = segments.join(shared_anchors, "anchor", "left_semi").drop("recurs")
-    shared = stage(shared.groupBy(*shared.columns).agg(F.count("*").alias("rows")), "shared-segments")
-    stretches = stage(_stretches(texts, _chosen_occurrences(shared, anchor_bytes, search), search.length), "stretches")
+    shared = segments.join(joinable(occurrences.where("occurrences > 1"), "anchor"), "anchor", "left_semi")
+    shared = stage(shared.groupBy(*shared.drop("recurs").columns).agg(F.count("*").alias("rows")), "shared-segments")
+    variants = stage(_variants(shared), "variants")
+    if fits_broadcast(needed := variants.select(F.explode("occurrences.key").alias("key")).distinct()):
+        texts = texts.join(F.broadcast(needed), "key", "left_semi")
+    stretches = stage(_stretches(texts, _sharded(variants, anchor_bytes, search), search.length), "stretches")
 
     found, crowded = _sort_shards(stretches.where("shard IS NOT NULL"), search), stretches.where("shard IS NULL")
     if not crowded.isEmpty():
         longer = search.length - (search.length - anchor_bytes) // _ANCHOR_GROWTH
         found = found.union(_repeated_windows(_variant_texts(crowded, search.length), longer, search))
-    placed = stage(found, "repeated-windows").join(shared, _VARIANT)
+    placed = found.join(shared, _VARIANT)
     return placed.select("id", "key", *((F.col("start") + F.col(name)).alias(name) for name in ("first", "last")))
 
 
-def _chosen_occurrences(shared: DataFrame, anchor_bytes: int, search: _Search) -> DataFrame:
-    """Each variant's first occurrence and, if there is one, another as its ``witness``; null is a crowd's ``shard``."""
+def _variants(shared: DataFrame) -> DataFrame:
+    """Each variant with its ``occurrences``: the first and, if there is one, another."""
     place = F.struct("id", "key", F.col("start").alias("first"), (F.col("start") + F.col("windows") - 1).alias("last"))
-    ends = F.min(place).alias("one"), F.when(F.sum("rows") > 1, F.max(place)).alias("other")
-    variants = stage(shared.groupBy(*_VARIANT).agg(*ends), "variants")
+    occurrences = F.slice(F.array(F.min(place), F.max(place)), 1, F.least(F.sum("rows"), F.lit(2)).cast("int"))
+    return shared.groupBy(*_VARIANT).agg(occurrences.alias("occurrences"))
+
 
-    rivals, source = F.count("*"), F.min("one")
+def _sharded(variants: DataFrame, anchor_bytes: int, search: _Search) -> DataFrame:
+    """The occurrences, the second as a ``witness``, with their anchor's ``shard``; null if the anchor is crowded."""
+    rivals, source = F.count("*"), F.min(F.col("occurrences")[0])
     by_source = F.xxhash64(source["id"], source["key"], F.floor(source["first"] / _SOURCE_BYTES_PER_SHARD))
     fits = (rivals <= search.most_variants) | F.lit(anchor_bytes == search.length)
     shard = F.when(fits, F.when(rivals <= _FEW_VARIANTS, by_source).otherwise(F.col("anchor"))).alias("shard")
-    sharded = variants.join(stage(variants.groupBy("anchor").agg(shard), "shards"), "anchor")
-    chosen = sharded.select("shard", *_VARIANT, F.posexplode(F.array("one", "other")).alias("witness", "place"))
-    return chosen.where("place IS NOT NULL").select("shard", *_VARIANT, "witness", "place.*")
+    sharded = variants.join(joinable(variants.groupBy("anchor").agg(shard), "anchor"), "anchor")
+    chosen = sharded.select("shard", *_VARIANT, F.posexplode("occurrences").alias("witness", "place"))
+    return chosen.select("shard", *_VARIANT, "witness", "place.*")
 
 
 def _stretches(texts: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
@@ -118,9 +123,6 @@ def _stretches(texts: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
     variants = F.sort_array(F.collect_list(F.struct("first", "last", *_VARIANT))).alias("variants")
     runs = _joined(chosen.repartition("id", "key"), ["id", "key", "shard", "witness"], variants)
     requests = runs.groupBy("id", "key").agg(F.collect_list(F.struct(*runs.columns[2:])).alias("wanted"))
-    requests = stage(requests, "requests")
-    if fits_broadcast(needed := requests.select("key")):
-        texts = texts.join(F.broadcast(needed), "key", "left_semi")
 
     def fetch(content: Column, run: Column) -> Column:
         return run.withField("content", F.substring(content, run["first"] + 1, run["last"] - run["first"] + length))

@@ -131,7 +131,7 @@ def _present_grams(texts: pa.Array, table: np.ndarray, only: np.ndarray | None =
 
 
 def _examples(sample: DataFrame, significance: float) -> tuple[np.ndarray, Examples]:
-    """The ascending hashes of the n-grams in telling buckets, and the sample in terms of them, in order of its draws."""
+    """The ascending hashes of the n-grams in telling buckets, and the sample in terms of them, ordered by draw."""
     buckets, totals = _telling_buckets(sample, significance)
 
     def find_features(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
