@@ -123,7 +123,8 @@ def test_both_jobs_on_awkward_rows(spark, awkward_dir, tmp_path):
     source, quiet = f"{awkward_dir}/typed_transactions.parquet", ["--preview", "0"]
     main(["predict-lapses", source, f"{tmp_path}/a", f"--learning-date={JULY}", f"--scoring-date={OCTOBER}", *quiet])
     scores = spark.read.parquet(f"{tmp_path}/a/scores").where("lapse_probability BETWEEN 0 AND 1").collect()
-    assert {row.customer_id: (row.recency_days, row.lapsed) for row in scores} == outcomes(awkward_dir, OCTOBER, JANUARY)
+    found = {row.customer_id: (row.recency_days, row.lapsed) for row in scores}
+    assert found == outcomes(awkward_dir, OCTOBER, JANUARY)
 
     main(["forecast", source, f"{tmp_path}/b", f"--start={START}", *quiet])
     forecasts = spark.read.parquet(f"{tmp_path}/b/forecasts").where("forecast_units BETWEEN 0 AND 1e6")

@@ -29,7 +29,8 @@ def also_bought(
     """Per ``product``, the ``top`` others with at least ``min_shared`` of its buyers, by falling ``similarity``.
 
     That is the share of the two products' buyers who bought both; ties go to the smaller name. Every customer with an
-    id counts once, however often they bought. A task pairs blocks of about ``block_products``.
+    id counts once, however often they bought. A task pairs blocks of about ``block_products``. The rows are read
+    once, into scratch tables of purchases and products.
     """
     if min_shared < 1:
         raise ValueError("A pair needs at least one shared buyer.")

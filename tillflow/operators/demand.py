@@ -6,7 +6,7 @@ order of the shop. That rate is a blend of its past rates over short and long wi
 bulk orders disturb less. One ridge regression over all products and several past dates learns the blend.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import combinations_with_replacement
@@ -145,7 +145,7 @@ def _learn_blend(past: DataFrame, traffic: Mapping[int, int], horizon: int) -> t
     return tuple((prior + change).round(_WEIGHT_PLACES).tolist())
 
 
-def _past_rates(origin: Column, traffic_before) -> list[Column]:
+def _past_rates(origin: Column, traffic_before: Callable[[int], Column]) -> list[Column]:
     """Aggregates: a product's units and rows per order of the shop, in each window of weeks before ``origin``."""
     sums = (_sum_if(F.col("week").between(origin - weeks, origin - 1), F.col(name)) for name, weeks in _PRIOR_BLEND)
     return [own / F.greatest(traffic_before(weeks), F.lit(1)) for own, (_, weeks) in zip(sums, _PRIOR_BLEND)]

@@ -166,7 +166,7 @@ def score_errors(scored: DataFrame) -> DataFrame:
 
 
 def calibration(scored: DataFrame) -> DataFrame:
-    """Per ``tenth`` of the probability, 0 to 9: its customers, their expected and true lapses, and their year's spend."""
+    """Per ``tenth`` of the probability, 0 to 9: its customers, expected and true lapses, and yearly spend."""
     probability = F.col("lapse_probability").cast(f"decimal({_PROBABILITY_PLACES + 1},{_PROBABILITY_PLACES})")
     tenth = F.least(F.floor(10 * probability), F.lit(9)).cast("int").alias("tenth")
     return scored.where(probability.isNotNull()).groupBy(tenth).agg(

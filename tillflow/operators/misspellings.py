@@ -23,7 +23,8 @@ def suggest_listings(rows: DataFrame, catalog: DataFrame, max_distance: int = MA
     ``distance`` is the fewest insertions, deletions and substitutions that lead to a normalized catalog name, and
     ``candidates`` counts the catalog rows that near. ``product_id`` is the smallest of these and ``catalog_name`` its
     name as listed. Beyond ``max_distance`` there are 0 candidates and the rest is null. Names that are null, or empty
-    once normalized, take no part; all others count whole, however long.
+    once normalized, take no part; all others count whole, however long. Both tables are first reduced to
+    scratch tables of their distinct names.
     """
     if max_distance < 0:
         raise ValueError("A distance cannot be negative.")

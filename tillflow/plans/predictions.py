@@ -37,7 +37,7 @@ def score_lapses(rows: DataFrame, model_path: str, output_path: str, scoring_dat
 
 
 def forecast_demand(rows: DataFrame, output_path: str, start: date, horizon: int = demand.HORIZON_WEEKS) -> Outputs:
-    """Write every product's ``forecasts`` for ``horizon`` weeks from ``start``, and their and a baseline's ``errors``."""
+    """Write every product's ``forecasts`` for ``horizon`` weeks from ``start``, and their ``errors`` per week."""
     with scratch_scope(rows.sparkSession):
         sales = materialize(demand.weekly_sales(rows, start, horizon), "weekly-sales")
         forecasts = write_parquet(demand.fit_demand(sales, start, horizon).forecast(sales), f"{output_path}/forecasts")
@@ -47,7 +47,7 @@ def forecast_demand(rows: DataFrame, output_path: str, start: date, horizon: int
 def _check_dates(rows: DataFrame, learning_date: date, scoring_date: date, months: int) -> None:
     [outcomes_end] = rows.sparkSession.range(1).select(F.add_months(F.lit(learning_date), months)).first()
     if not learning_date < outcomes_end <= scoring_date:
-        raise ValueError(f"The outcomes for {learning_date} are known on {outcomes_end}; scoring must not precede that.")
+        raise ValueError(f"The outcomes for {learning_date} are known on {outcomes_end}; scoring cannot precede that.")
 
 
 def _write_scores(scored: DataFrame, output_path: str) -> Outputs:

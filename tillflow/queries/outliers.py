@@ -7,8 +7,8 @@ from tillflow.plans.derived import add_to_monthly_summaries, read_period_quartil
 from tillflow.queries.common import as_doubles, rows_with_amount, typed_rows
 from tillflow.sources.scratch import scratch_folder
 
-# A quartile is to lie within a ten-thousandth of the ranks; the summaries are given half of that.
-QUARTILE_ERROR = 1 / 20_000
+# A quartile is to lie within a ten-thousandth of the ranks; the summaries are given a quarter of that.
+QUARTILE_ERROR = 1 / 40_000
 
 _IDENTITY = ("transaction_id", "customer_id", "order_date", "total_amount")
 

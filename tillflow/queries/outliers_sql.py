@@ -9,7 +9,7 @@ _QUARTILES = f"""(
            quantile_disc(total_amount, 0.5) AS middle, quantile_disc(total_amount, 0.75) AS upper
     FROM {AMOUNT_ROWS})"""
 
-# The exact quartiles. The query's estimates equal them while its error is less than one rank.
+# The exact quartiles. The query's estimates equal them while its error is less than half a rank.
 AMOUNT_QUARTILES = f"""
 SELECT amount_count, lower::DOUBLE AS q1, middle::DOUBLE AS median, upper::DOUBLE AS q3,
        (upper - lower)::DOUBLE AS iqr, (5 * middle)::DOUBLE AS threshold
