@@ -32,7 +32,7 @@ _POSTINGS = pa.schema({"key": _BYTES, "source": _BYTES, "count": pa.int64(), "do
 _PAGES = "shard int, run long, first binary, page binary"
 _ENTRIES = "lang binary, term binary, count long, documents long, postings array<struct<source: binary, count: long>>"
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 _INPUT_BYTES_PER_SHARD = 8 << 20
 _MOST_SHARDS = 1_024
 _PAGES_AT_ONCE = 64
@@ -45,7 +45,7 @@ class Indexing:
     A block is spilled beyond ``block_bytes``, a page holds ``page_postings``, and a task merges about ``fan_in`` runs.
     """
 
-    block_bytes: int = 48 << 20
+    block_bytes: int = 32 << 20
     page_postings: int = 4_096
     fan_in: int = 256
 
@@ -86,8 +86,8 @@ def term_index(docs: DataFrame, min_documents: int = 1, indexing: Indexing = Ind
     runs = pages.select("run").distinct().count()
     while runs > indexing.fan_in:
         runs = -(-runs // indexing.fan_in)
-        pages = stage(map_batches(_in_merge_order(pages, runs), merge_into_runs, _PAGES), "runs")
-    return map_batches(_in_merge_order(pages, 1), merge_into_entries, _ENTRIES).select(
+        pages = stage(map_batches(_in_merge_order(pages, shards, runs), merge_into_runs, _PAGES), "runs")
+    return map_batches(_in_merge_order(pages, shards, 1), merge_into_entries, _ENTRIES).select(
         F.col("lang").cast("string"),
         F.col("term").cast("string"),
         "count",
@@ -96,10 +96,13 @@ def term_index(docs: DataFrame, min_documents: int = 1, indexing: Indexing = Ind
     )
 
 
-def _in_merge_order(pages: DataFrame, merged_runs: int) -> DataFrame:
-    """The pages, each under the ``run`` that it is going to be merged into."""
+def _in_merge_order(pages: DataFrame, shards: int, merged_runs: int) -> DataFrame:
+    """The pages, each under the ``run`` that it is going to be merged into. The merges are dealt out evenly."""
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(shards * merged_runs, max(shards, partitions))
     renumbered = pages.withColumn("run", F.pmod(F.xxhash64("run"), F.lit(merged_runs)))
-    return renumbered.repartition("shard", "run").sortWithinPartitions("shard", "run", "first")
+    dealt = renumbered.repartitionById(tasks, ((F.col("run") * shards + F.col("shard")) % tasks).cast("int"))
+    return dealt.sortWithinPartitions("shard", "run", "first")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -109,52 +112,63 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         for first, texts in chunks(batch["text"], min(_CHUNK_BYTES, block_bytes)):
             parts.append(_invert(batch.slice(first, len(texts))))
             if sum(part.nbytes for part in parts) > block_bytes:
-                parts = [_summed(parts, "key")]
+                parts = [_summed(pa.concat_batches(parts))]
                 if 2 * parts[0].nbytes > block_bytes:
                     yield parts.pop()
     if parts:
-        yield _summed(parts, "key")
+        yield _summed(pa.concat_batches(parts))
 
 
 def _invert(docs: pa.RecordBatch) -> pa.RecordBatch:
-    """The postings of a few documents."""
+    """The postings of a few documents, with their keys and sources in dictionaries."""
     docs = docs.sort_by([("lang", "ascending"), ("source", "ascending")])
     words = Words(docs["text"], LETTERS)
     terms = words.values.dictionary_encode()
-    langs, sources = (docs[name].dictionary_encode().indices.to_numpy() for name in ("lang", "source"))
-    group_bounds = run_bounds(langs.astype(np.int64) << 32 | sources)
-    first_of_group = np.repeat(group_bounds[:-1], np.diff(group_bounds))
-
+    langs, sources = (docs[name].cast(_BYTES).dictionary_encode() for name in ("lang", "source"))
     owners = np.repeat(np.arange(len(docs)), words.counts)
-    in_documents, counts = np.unique(terms.indices.to_numpy().astype(np.int64) << 32 | owners, return_counts=True)
-    term, group = in_documents >> 32, first_of_group[in_documents & 0xFFFFFFFF]
-    bounds = run_bounds(term << 32 | group)
-    term, group = term[bounds[:-1]], group[bounds[:-1]]
-    lang, source = (docs[name].cast(_BYTES).take(group) for name in ("lang", "source"))
-    key = pc.binary_join_element_wise(terms.dictionary.take(term), lang, pa.scalar(b" ", _BYTES))
-    return pa.record_batch([key, source, _run_sums(counts, bounds), np.diff(bounds)], _POSTINGS)
+    in_documents, counts = np.unique(_codes(terms) << 32 | owners, return_counts=True)
 
+    term, doc = in_documents >> 32, in_documents & 0xFFFFFFFF
+    is_new_key = np.diff(term << 32 | _codes(langs)[doc], prepend=-1) != 0
+    key = np.cumsum(is_new_key) - 1
+    parts = terms.dictionary.take(term[is_new_key]), langs.take(doc[is_new_key]).dictionary_decode()
+    bounds = run_bounds(key << 32 | _codes(sources)[doc])
+    keys = _in_dictionary(key[bounds[:-1]], pc.binary_join_element_wise(*parts, pa.scalar(b" ", _BYTES)))
+    columns = [keys, sources.take(doc[bounds[:-1]]), _run_sums(counts, bounds), np.diff(bounds)]
+    return pa.record_batch(columns, _POSTINGS.names)
+
+
+def _summed(postings: pa.RecordBatch) -> pa.RecordBatch:
+    """One posting per key and source, in the order of the keys' dictionary."""
+    codes = _codes(postings["key"]) << 32 | _codes(postings["source"])
+    order = np.argsort(codes, kind="stable")
+    bounds = run_bounds(codes[order])
+    sums = [_run_sums(postings[name].to_numpy()[order], bounds) for name in ("count", "documents")]
+    names = postings.select(["key", "source"]).take(order[bounds[:-1]])
+    return pa.record_batch(names.columns + sums, _POSTINGS.names)
 
-def _run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return np.diff(np.append(0, np.cumsum(values))[bounds])
 
+def _codes(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
 
-def _summed(parts: list[pa.RecordBatch], term: str) -> pa.RecordBatch:
-    grouped = pa.Table.from_batches(parts).group_by([term, "source"], use_threads=False)
-    sums = grouped.aggregate([("count", "sum"), ("documents", "sum")])
-    columns = {term: term, "source": "source", "count": "count_sum", "documents": "documents_sum"}
-    return pa.record_batch({name: sums[found].combine_chunks() for name, found in columns.items()})
+
+def _in_dictionary(codes: np.ndarray, dictionary: pa.Array) -> pa.Array:
+    return pa.DictionaryArray.from_arrays(codes.astype(np.int32), dictionary)
+
+
+def _run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.diff(np.append(0, np.cumsum(values))[bounds])
 
 
 def _sorted_shards(block: pa.RecordBatch, shards: int) -> Iterator[tuple[int, pa.RecordBatch]]:
     """A block's postings by shard and in term order. Only its dictionary is hashed and compared."""
-    keys = block["key"].dictionary_encode()
+    keys = block["key"]
     shard = np.fromiter(map(xxh32_intdigest, keys.dictionary.to_pylist()), np.int64) % shards
     places = (shard << 32 | pc.rank(keys.dictionary).to_numpy().astype(np.int64))[keys.indices.to_numpy()]
-    order = np.argsort(places)
+    order = np.argsort(places, kind="stable")
     bounds = run_bounds(places[order] >> 32)
     for first, end in zip(bounds, bounds[1:]):
-        yield int(places[order[first]] >> 32), block.take(order[first:end])
+        yield int(places[order[first]] >> 32), block.take(order[first:end]).cast(_POSTINGS)
 
 
 def _pages(shard: int, run: int, postings: pa.RecordBatch, size: int) -> dict:
@@ -197,11 +211,11 @@ def _heap_merge(pages: Iterable[tuple[bytes, bytes]]) -> Iterator[pa.RecordBatch
 
     def take_merged() -> pa.RecordBatch:
         cursors = finished + [cursor for *_, cursor in heap if cursor.numbers]
-        postings = _summed([cursor.take_passed() for cursor in cursors], "number").sort_by("number")
-        postings = postings.set_column(0, "key", pa.array(keys, _BYTES).take(postings["number"]))
+        passed = pa.concat_batches([cursor.take_passed() for cursor in cursors])
+        key = _in_dictionary(passed["number"].to_numpy(), pa.array(keys, _BYTES))
         keys.clear()
         finished.clear()
-        return postings
+        return _summed(passed.append_column("key", key)).cast(_POSTINGS)
 
     for serial, (first, page) in enumerate(chain(pages, [(None, None)])):
         # No page that is still to come has a key below the next one's first.
