@@ -7,7 +7,8 @@ from decimal import Decimal
 from tests.support import assert_matches_sql, frame, rows_of, write_dataset
 from tillflow.operators import behavior, declines, segments, spending
 from tillflow.operators.cleaning import reportable_rows
-from tillflow.queries import customers, customers_sql
+from tillflow.queries.customers import spending_rollup
+from tillflow.queries.customers_sql import SPENDING_ROLLUP
 from tillflow.schemas import TYPED_TRANSACTIONS
 
 # Per customer: orders by (year, month).
@@ -93,4 +94,4 @@ def test_a_rollup_over_more_years_than_one_word_of_the_bitmap_holds(spark, tmp_p
     money = (Decimal(draw.randrange(9)) for _ in range(400))
     rows = [(f"T{draw.randrange(90)}", draw.choice("abc"), *row, 1, Decimal(0), "Mug") for row in zip(times, money)]
     data_dir = write_dataset(tmp_path, typed_transactions=rows)
-    assert_matches_sql(customers.spending_rollup(spark, data_dir), customers_sql.SPENDING_ROLLUP, data_dir)
+    assert_matches_sql(spending_rollup(spark, data_dir), SPENDING_ROLLUP, data_dir)
