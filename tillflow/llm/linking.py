@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.corpus import stage
+from tillflow.llm.corpus import joinable, stage
 from tillflow.llm.workers import map_batches, run_bounds, runs
 
 # Made from the payloads of some members; given one member and others, by position, says which it is linked with.
@@ -35,7 +35,7 @@ def link_groups(
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.sum("weight").alias("total")).where("size > 1")
     blocks = F.least(F.col("size"), F.ceil(F.col("total") / block_weight))
-    groups = stage(sizes.select("group", "size", blocks.alias("blocks")), "groups")
+    groups = joinable(sizes.select("group", "size", blocks.alias("blocks")), "group")
     placed = members.select("group", "id").join(groups, "group")
     is_pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("id", "group"), F.ceil(F.col("size") / _PIVOTS)) == 0)
     own_blocks = F.when(is_pivot, _numbers_below(F.col("blocks"))).otherwise(F.array(_block(F.col("blocks"))))
@@ -56,14 +56,14 @@ def link_groups(
 
 def link_all(members: DataFrame) -> DataFrame:
     """Links that connect all the roots within each ``group``."""
-    firsts = stage(members.groupBy("group").agg(F.min("root").alias("first")), "firsts")
+    firsts = joinable(members.groupBy("group").agg(F.min("root").alias("first")), "group")
     return members.join(firsts, "group").select(F.col("root").alias("id"), F.col("first").alias("root"))
 
 
 def _cores(divided: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The members, of which those in the core ``leads``; and the blocks that groups with other members need."""
     parts = divided.groupBy("group", "root").count()
-    cores = stage(parts.groupBy("group").agg(F.max(F.struct("count", "root")).root.alias("core")), "cores")
+    cores = joinable(parts.groupBy("group").agg(F.max(F.struct("count", "root")).root.alias("core")), "group")
     known = F.max(F.col("root") == F.col("core")).alias("leads"), F.min("root").alias("root")
     flagged = stage(divided.join(cores, "group").groupBy("group", "id", "blocks").agg(*known), "members")
 
@@ -135,7 +135,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = stage(links.select(*_ends(F.col("id"), F.col("root"))).where("high != low").distinct(), "links")
     while True:
-        parents = stage(edges.groupBy("high").agg(F.min("low").alias("parent")), "parents")
+        parents = joinable(edges.groupBy("high").agg(F.min("low").alias("parent")), "high")
         of_low = parents.select(F.col("high").alias("low"), F.col("parent").alias("low_parent"))
         joined = edges.select("high", "low").join(parents, "high").join(of_low, "low", "left")
         to_parent = F.col("low") == F.col("parent")

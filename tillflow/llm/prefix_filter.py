@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.corpus import stage
+from tillflow.llm.corpus import joinable, stage
 from tillflow.llm.minhash import shingle_set
 from tillflow.llm.workers import chunks, map_batches
 
@@ -25,9 +25,9 @@ _RARE_MEMBERS = 32
 def linkable_groups(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Rows of ``group`` and ``id``, such that any two linked members with different roots share a group.
 
-    ``members`` has each cluster as ``group``, an ``id``, and a ``root`` that it is known to be connected with; ``texts``
-    has ``id`` and ``payload``. The few members that a rare shingle brings together are a group, however many such
-    shingles they share. Those of all commoner shingles are one group per cluster, so that no crowd meets twice.
+    ``members`` has each cluster as ``group``, an ``id``, and a ``root`` that it is known to be connected with;
+    ``texts`` has ``id`` and ``payload``. The few members that a rare shingle brings together are a group, however
+    many such shingles they share. Those of all commoner shingles are one group per cluster, so no crowd meets twice.
     """
     named = members.join(texts, "id").withColumn("text", F.xxhash64("group", "id", "payload"))
     sets = stage(_shingle_sets(named, width), "shingle-sets")
@@ -35,13 +35,13 @@ def linkable_groups(members: DataFrame, texts: DataFrame, width: int, percent: i
     prefixes = stage(_reaching_shingles(sets, sizes, percent), "prefixes")
 
     extremes = prefixes.groupBy("shingle").agg(F.min("size").alias("smallest"), F.max("reach").alias("farthest"))
-    reachable = prefixes.join(stage(extremes.where("smallest <= farthest"), "extremes"), "shingle")
+    reachable = prefixes.join(joinable(extremes.where("smallest <= farthest"), "shingle"), "shingle")
     reachable = stage(reachable.where("smallest <= reach AND size <= farthest"), "reachable")
     meetings = reachable.groupBy("shingle").agg(
         F.when(F.count("*") <= _RARE_MEMBERS, F.bit_xor("text")).alias("few"),
         (F.min("root") < F.max("root")).alias("is_open"),
     )
-    met = reachable.join(stage(meetings.where("is_open"), "meetings"), "shingle")
+    met = reachable.join(joinable(meetings.where("is_open"), "shingle"), "shingle")
     return met.select(F.coalesce("few", "group").alias("group"), "id").distinct()
 
 
