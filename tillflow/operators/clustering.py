@@ -28,7 +28,7 @@ MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 
 _MIN_PARTITIONS = 8
-_POINTS_PER_PARTITION = 2_000_000
+_POINTS_PER_PARTITION = 100_000
 _SEEDING_STEPS = (2, 8, 32)
 # Distances that differ only by floating-point rounding are a tie.
 _TIE = 1 + 1e-14
