@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillflow.llm.corpus import stage, text_bytes, unused_name
 from tillflow.llm.diagonals import group_ends
 from tillflow.llm.token_bytes import ByteTokenizer, Tokens
-from tillflow.llm.workers import binary_array, buffers, chunks, map_batches, spans_to_indexes, with_fields
+from tillflow.llm.workers import buffers, chunks, map_batches, spans_to_indexes, with_fields
 
 ALIGNMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups binary, ends array<int>, links binary"
 
