@@ -1,7 +1,7 @@
 """Logistic regression on binary features that are scaled by their naive Bayes log-count ratios."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -28,6 +28,9 @@ class Examples:
     blocks: list[tuple[np.ndarray, np.ndarray]]
     n_features: int
 
+    def only(self, used: np.ndarray) -> "Examples":
+        return replace(self, blocks=[(texts[used[own]], own[used[own]]) for texts, own in self.blocks])
+
     def sums_by_text(self, values: np.ndarray) -> np.ndarray:
         size = len(self.labels)
         return sum((np.bincount(texts, values[features], size) for texts, features in self.blocks), np.zeros(size))
@@ -70,6 +73,7 @@ def _fits(
     # Shrinking a feature raises the penalty on its weight by the square.
     doubt = np.exp(np.maximum(_BEYOND_CHANCE - statistic, 0) / 4)
     scales = np.log(shares[1] / shares[0]) / doubt * (statistic >= significance)
+    examples = examples.only(scales != 0)
 
     def loss(fitted: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds = fitted[-1] + examples.sums_by_text(fitted[:-1] * scales)

@@ -27,7 +27,9 @@ _COUNTING_TASKS = 8
 _CHARACTERS_AT_ONCE = 1 << 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BUCKET_SHIFT = np.uint64(64 - _BUCKET_BITS)
-_EXAMPLE_BYTES_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 1 << 20
+# An n-gram is known by the high bits of its hash, which leaves these for the number of a text.
+_TEXT_MASK = np.uint64((1 << 24) - 1)
 
 # In ASCII only letters and digits count; every other character is a word boundary.
 _ASCII_FORM = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
@@ -42,9 +44,13 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        owners, grams = _present_grams(texts, _bucket_table(self.grams >> _BUCKET_SHIFT), self.grams)
-        added = np.bincount(owners, self.weights[np.searchsorted(self.grams, grams)], len(texts))
-        return sigmoid(self.bias + added)
+        table, log_odds = _bucket_table(self.grams >> _BUCKET_SHIFT), np.full(len(texts), self.bias)
+        for first, chunk in chunks(texts, _BYTES_AT_ONCE):
+            owners, grams = _present_grams(chunk, table)
+            at = np.searchsorted(self.grams[:-1], grams)
+            added = np.bincount(owners, self.weights[at] * (self.grams[at] == grams))
+            log_odds[first : first + len(added)] += added
+        return sigmoid(log_odds)
 
 
 def fit_toxicity(
@@ -112,22 +118,16 @@ def _bucket_table(buckets: np.ndarray) -> np.ndarray:
     return table
 
 
-def _present_grams(texts: pa.Array, table: np.ndarray, only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and n-gram, by text, for the n-grams in the buckets that ``table`` marks."""
-    owners, grams = [np.empty(0, np.int32)], [np.empty(0, np.uint64)]
+def _present_grams(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of text and n-gram, by n-gram, for the n-grams in the buckets that ``table`` marks."""
+    found = [np.empty(0, np.uint64)]
     for hashes, starts_in, ends_in in _gram_hashes(texts):
-        hits = np.flatnonzero(table[(hashes >> _BUCKET_SHIFT).view(np.int64)])
+        hits = np.flatnonzero(table.take((hashes >> _BUCKET_SHIFT).view(np.int64)))
         hits = hits[starts_in[hits] == ends_in[hits]]
-        if only is not None and len(hits):
-            hits = hits[only.take(np.searchsorted(only, hashes[hits]), mode="clip") == hashes[hits]]
-        owners.append(starts_in[hits])
-        grams.append(hashes[hits])
-    owners, grams = np.concatenate(owners), np.concatenate(grams)
-    order = np.lexsort((grams, owners))
-    owners, grams = owners[order], grams[order]
-    is_new = np.ones(len(order), bool)
-    is_new[1:] = (owners[1:] != owners[:-1]) | (grams[1:] != grams[:-1])
-    return owners[is_new], grams[is_new]
+        found.append(hashes[hits] & ~_TEXT_MASK | starts_in[hits].astype(np.uint64))
+    pairs = np.sort(np.concatenate(found))
+    pairs = pairs[run_bounds(pairs)[:-1]]
+    return (pairs & _TEXT_MASK).astype(np.int32), pairs & ~_TEXT_MASK
 
 
 def _examples(sample: DataFrame, significance: float) -> tuple[np.ndarray, Examples]:
@@ -137,11 +137,12 @@ def _examples(sample: DataFrame, significance: float) -> tuple[np.ndarray, Examp
     def find_features(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         table = _bucket_table(buckets)
         for batch in batches:
-            for first, texts in chunks(batch["text"], _EXAMPLE_BYTES_AT_ONCE):
+            for first, texts in chunks(batch["text"], _BYTES_AT_ONCE):
                 owners, grams = _present_grams(texts, table)
-                offsets = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
+                by_text = np.argsort(owners)
+                offsets = np.searchsorted(owners[by_text], np.arange(len(texts) + 1)).astype(np.int32)
                 columns = {name: batch[name].slice(first, len(texts)) for name in ("draw", "label", "weight")}
-                yield columns | {"grams": pa.ListArray.from_arrays(offsets, grams.view(np.int64))}
+                yield columns | {"grams": pa.ListArray.from_arrays(offsets, grams[by_text].view(np.int64))}
 
     found = map_batches(sample, find_features, "draw long, label int, weight double, grams array<long>").toArrow()
     grams = np.sort(pc.unique(pc.list_flatten(found["grams"])).to_numpy().view(np.uint64))
