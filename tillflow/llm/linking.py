@@ -134,16 +134,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     number of steps. Each step is written to the shared folder.
     """
     edges = stage(links.select(*_ends(F.col("id"), F.col("root"))).where("high != low").distinct(), "links")
-    while True:
+    while not _are_stars(edges):
         parents = joinable(edges.groupBy("high").agg(F.min("low").alias("parent")), "high")
         of_low = parents.select(F.col("high").alias("low"), F.col("parent").alias("low_parent"))
         joined = edges.select("high", "low").join(parents, "high").join(of_low, "low", "left")
         to_parent = F.col("low") == F.col("parent")
         one, other = F.when(to_parent, F.col("high")).otherwise(F.col("parent")), F.coalesce("low_parent", "low")
-        changed = F.max(~to_parent | F.col("low_parent").isNotNull()).alias("changed")
-        edges = stage(joined.where(one != other).groupBy(*_ends(one, other)).agg(changed), "links")
-        if edges.where("changed").isEmpty():
-            return edges.select(F.col("high").alias("id"), F.col("low").alias("component"))
+        edges = stage(joined.where(one != other).select(*_ends(one, other)).distinct(), "links")
+    return edges.select(F.col("high").alias("id"), F.col("low").alias("component"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no id that has a lower neighbour has any other."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "id")).groupBy("id")
+    return ends.agg(((F.max("is_high") == 1) & (F.count("*") > 1)).alias("is_inner")).where("is_inner").isEmpty()
 
 
 def _ends(one: Column, other: Column) -> tuple[Column, Column]:

@@ -104,9 +104,9 @@ def _components(
     estimated = partial(EstimatedLinks, scheme=scheme, percent=percent)
     clusters = connected_components(link_groups(buckets, signatures, estimated, block_documents, link_all))
 
-    with_roots = clusters.union(clusters.select("component", "component").distinct()).toDF("id", "group")
+    with_roots = clusters.select(F.explode(F.array("id", "component")), "component").toDF("id", "group")
     weights = sets.select("id", (F.col("n_shingles") + _SHINGLES_PER_DOCUMENT).alias("weight"))
-    members = stage(with_roots.join(weights, "id"), "clusters")
+    members = stage(with_roots.dropDuplicates(["id"]).join(weights, "id"), "clusters")
     all_texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_bytes().alias("payload"))
     texts = stage(all_texts.join(members, "id", "left_semi").distinct(), "candidate-texts")
     exact = partial(ExactLinks, width=width, percent=percent)
