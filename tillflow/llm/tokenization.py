@@ -25,7 +25,7 @@ _WORDS_PER_CALL = 2_000
 _SEPARATOR = "\ufdd0".encode()
 _PROBE = "It's  a probe.\nU.S.A., too,\n\n é 12 3.\t x\u00a0 y \u0301z\nΟΔΟΣ 日本 語 's \n end ".encode()
 
-_encoders: dict[tuple[str, bool], "Encoder"] = {}
+_encoders: dict[tuple[str, bool, int], "Encoder"] = {}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -40,8 +40,8 @@ class Encoder:
     when it is cut in this way is given whole texts instead.
     """
 
-    def __init__(self, definition: str, special_as_text: bool = False):
-        self._definition, self._special_as_text = definition, special_as_text
+    def __init__(self, definition: str, special_as_text: bool = False, remembered_words: int = _REMEMBERED_WORDS):
+        self._definition, self._special_as_text, self._most_words = definition, special_as_text, remembered_words
         self._separating = self._new_tokenizer()
         self.vocabulary_size = self._separating.get_vocab_size()
         self._separating.add_tokens([AddedToken(_SEPARATOR.decode(), normalized=False)])
@@ -67,7 +67,7 @@ class Encoder:
         return ids.view(TOKEN), word_offsets[np.searchsorted(bounds, offsets)] // TOKEN.itemsize
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._remembered) > _REMEMBERED_WORDS:
+        if len(self._remembered) > self._most_words:
             self._remembered.clear()
         found = list(map(self._remembered.get, words))
         missing = [index for index, ids in enumerate(found) if ids is None]
@@ -136,17 +136,24 @@ class SharedTokenizer:
     definition: Broadcast
     digest: str
     special_as_text: bool
+    remembered_words: int = _REMEMBERED_WORDS
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, special_as_text: bool = False) -> "SharedTokenizer":
-        """With ``special_as_text``, the spelling of a special token in a text is encoded as ordinary text."""
+    def load(
+        cls, spark: SparkSession, path: str, special_as_text: bool = False, remembered_words: int = _REMEMBERED_WORDS
+    ) -> "SharedTokenizer":
+        """With ``special_as_text``, the spelling of a special token in a text is encoded as ordinary text.
+
+        Fewer ``remembered_words`` save memory in each worker and cost time; they change no id.
+        """
         content = Path(path).read_bytes()
-        return cls(spark.sparkContext.broadcast(content.decode()), hashlib.sha256(content).hexdigest(), special_as_text)
+        definition, digest = spark.sparkContext.broadcast(content.decode()), hashlib.sha256(content).hexdigest()
+        return cls(definition, digest, special_as_text, remembered_words)
 
     def encoder(self) -> Encoder:
         """This worker's encoder. It lasts from task to task, until another tokenizer is asked for."""
-        key = self.digest, self.special_as_text
+        key = self.digest, self.special_as_text, self.remembered_words
         if key not in _encoders:
             _encoders.clear()
-            _encoders[key] = Encoder(self.definition.value, self.special_as_text)
+            _encoders[key] = Encoder(self.definition.value, self.special_as_text, self.remembered_words)
         return _encoders[key]
