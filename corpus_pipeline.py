@@ -22,6 +22,9 @@ from tillflow.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, QUALITY_HOLD
 from tillflow.llm.secret_scan import find_secrets, redact_secrets
 from tillflow.llm.tokenization import SharedTokenizer, tokenizer_path
 
+# Fewer than usual, because the workers still hold memory from the earlier stages.
+REMEMBERED_WORDS = 1 << 18
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the line classifier rejects, judging all lines of a text; without labels, everything stays.
@@ -67,7 +70,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is the end id alone, a very long one fills several sequences, and repeated rows are each packed.
     """
-    tokenizer = SharedTokenizer.load(spark, tokenizer_path(PACKING_TOKENIZER))
+    tokenizer = SharedTokenizer.load(spark, tokenizer_path(PACKING_TOKENIZER), remembered_words=REMEMBERED_WORDS)
     pieces = pack_documents(docs, tokenizer, PACKING_END_ID, SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
