@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, frame, rows_of, run_sql, sample_dataset, settings
-from tillflow.operators.clustering import ClusterModel, refine_clusters, with_feature_vector
+from tillflow.operators.clustering import ClusterModel, fit_clusters, refine_clusters, with_feature_vector
 from tillflow.operators.segments import FEATURES, STARTING_MODEL, fit_segments
 from tillflow.queries import customers_sql, jobs, segments, segments_sql
 from tillflow.queries.common_sql import LENIENT_ROWS
@@ -89,6 +89,21 @@ def test_a_fit_does_not_depend_on_the_partitioning(spark):
         assert fit_segments(points.repartition(11)) == first
 
 
+def test_fractional_features_give_the_same_bits_in_any_layout(spark):
+    cloud = np.random.default_rng(2).normal(size=(600, 2)).tolist()
+    points = frame(spark, [(n or None, *point) for n, point in enumerate(cloud)], "id bigint, x double, y double")
+    layouts = points.coalesce(1), points.repartition(13).sortWithinPartitions("y", ascending=False)
+    options = {"number_by": "y", "key": "id", "max_iterations": 4}
+    one, other = (fit_clusters(rows, ("x", "y"), [2, 5], **options) for rows in layouts)
+    assert one == other and [len(model.centres) for model in one] == [2, 5]
+
+
+def test_lone_customers_beside_crowds_of_equal_ones_get_their_centres(spark):
+    crowds = [(1, 10**power) for power in (0, 3, 6, 9)]
+    points = customers(spark, crowds * 150 + [(2, 1), (3, 1)])
+    assert sorted(fit_segments(points, k=6).centres) == sorted([*crowds, (2, 1), (3, 1)])
+
+
 def test_a_tie_goes_to_the_lower_number(spark):
     on_the_borders = [(20, 8_000), (24, 7_999.99), (16, 8_000.01), (28, 7_999.98), (20, 8_000.01)]
     assert labels(STARTING_MODEL, customers(spark, on_the_borders)) == [0, 0, 0, 0, 1]

@@ -1,25 +1,21 @@
 """K-Means models whose cluster numbers mean something and survive a rerun.
 
-Fitting is MLlib's. A fitted model is just its centres, so labelling is a plain expression that also
-works on streams, and training can resume from any centres, which MLlib's DataFrame API cannot do.
+A fitted model is just its centres, so labelling is a plain expression that also works on streams, and
+training can resume from any centres, which MLlib's DataFrame API cannot do.
 """
 
-import math
 from collections.abc import Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.cleaning import all_present
+from tillflow.operators.kmeans import TIE, seed_centres, settle_centres
 from tillflow.sources.filesystem import check_replaceable
 from tillflow.sources.literals import literal_frame
-from tillflow.sources.parallelism import concurrently
-from tillflow.sources.scratch import cached
 
 # The standard segmentation: three clusters, seed 1, at most 20 iterations, settled below a move of 0.0001.
 CLUSTERS = 3
@@ -27,11 +23,6 @@ SEED = 1
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 
-_MIN_PARTITIONS = 8
-_POINTS_PER_PARTITION = 100_000
-_SEEDING_STEPS = (2, 8, 32)
-# Distances that differ only by floating-point rounding are a tie.
-_TIE = 1 + 1e-14
 _SAVED_MODEL = "cluster int, features array<string>, centre array<double>"
 
 
@@ -52,7 +43,7 @@ class ClusterModel:
             " + ".join(f"(`{name}` - {c}D) * (`{name}` - {c}D)" for name, c in zip(self.features, centre))
             for centre in self.centres
         )
-        nearest = (f"if(_distances[{n}] <= _smallest * {_TIE}D, {n}, NULL), " for n in range(len(self.centres)))
+        nearest = (f"if(_distances[{n}] <= _smallest * {TIE}D, {n}, NULL), " for n in range(len(self.centres)))
         assigned = (
             points.withColumn("_distances", F.expr(f"CAST(array({distances}) AS array<double>)"))
             .withColumn("_smallest", F.array_min("_distances"))
@@ -101,37 +92,17 @@ def fit_clusters(
     """Fit K-Means for each of the ``counts`` of clusters to the points that have all ``features``.
 
     Clusters are numbered by ascending feature ``number_by``. If there are no more distinct points than
-    clusters, each is a centre. MLlib's seeding depends on the partitioning, so the points are laid out by
-    their unique ``key`` in a number of partitions that depends only on their count: the same data gives
-    the same models on any cluster. ``points`` is read more than once and should be materialized.
+    clusters, each is a centre. Random draws are hashes of the points' unique ``key``, so the same data gives
+    the same models under any partitioning. Floating-point features are summed to 15 decimals, and must be
+    finite and total less than 1e23. ``points`` is read once per iteration and should be materialized.
     """
-    usable = points.where(all_present(*features)).select(key, *(F.col(name).cast("double") for name in features))
-    size, roughly_distinct = usable.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*features))).first()
-    few = roughly_distinct <= 2 * max(counts)
-    distinct = usable.select(*features).distinct().take(max(counts) + 1) if few else None
-
-    partitions = max(_MIN_PARTITIONS, size // _POINTS_PER_PARTITION)
-    vectors = with_feature_vector(usable.repartition(partitions, key).sortWithinPartitions(key), features)
+    usable = points.where(all_present(*features)).select(key, *features)
+    starts = seed_centres(usable, features, key, counts, seed)
     axis = list(features).index(number_by)
-
-    def fit(k: int) -> ClusterModel:
-        found = distinct if few and len(distinct) <= k else _k_centres(vectors, k, seed, max_iterations)
-        centres = sorted((tuple(map(float, centre)) for centre in found), key=lambda centre: (centre[axis], centre))
-        return ClusterModel(tuple(features), tuple(centres))
-
-    # MLlib caches the points of a single fit itself; several fits would each shuffle and sort them again.
-    with cached(vectors) if len(counts) > 1 else nullcontext():
-        return concurrently(points.sparkSession, fit, counts)
-
-
-def _k_centres(vectors: DataFrame, k: int, seed: int, max_iterations: int) -> list:
-    # The seeding can come up with fewer than k centres when few points differ; more steps find the rest.
-    for steps in _SEEDING_STEPS:
-        trainer = KMeans(k=k, seed=seed, maxIter=max_iterations, tol=TOLERANCE, initSteps=steps, solver="row")
-        centres = trainer.fit(vectors).clusterCenters()
-        if len(centres) == k:
-            break
-    return centres
+    return [
+        ClusterModel(tuple(features), tuple(sorted(centres, key=lambda centre: (centre[axis], centre))))
+        for centres in settle_centres(usable, features, starts, max_iterations, TOLERANCE)
+    ]
 
 
 def refine_clusters(points: DataFrame, start: ClusterModel, max_iterations: int = MAX_ITERATIONS) -> ClusterModel:
@@ -140,14 +111,9 @@ def refine_clusters(points: DataFrame, start: ClusterModel, max_iterations: int
     Each iteration is one aggregation that returns a row per cluster. A centre without points stays
     where it is. ``points`` is read once per iteration and should be materialized.
     """
-    model = start
-    for _ in range(max_iterations):
-        moved = move_to_means(model, cluster_totals(model.assign(points), model.features).collect())
-        largest_move = max(map(math.dist, model.centres, moved.centres), default=0)
-        model = moved
-        if largest_move <= TOLERANCE:
-            break
-    return model
+    usable = points.where(all_present(*start.features)).select(*start.features)
+    [centres] = settle_centres(usable, start.features, [start.centres], max_iterations, TOLERANCE)
+    return replace(start, centres=centres)
 
 
 def cluster_totals(assigned: DataFrame, features: Sequence[str]) -> DataFrame:
