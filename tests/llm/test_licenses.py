@@ -3,6 +3,7 @@
 import re
 import string
 from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -16,6 +17,7 @@ from tillflow.llm import queries
 from tillflow.llm.license_templates import LicenseTemplate
 from tillflow.llm.licenses import find_licenses
 from tillflow.llm.markup import TokenAutomaton
+from tillflow.llm.wordings import listed_wordings
 from tillflow.llm.words import Words
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -55,6 +57,8 @@ FIELDS = st.sampled_from(
         ('<<var;original="x";match=".{0,20}">>', ".{0,3}?"),
         ('<<var;match="a|b c|">>', "(?:bc|a|)"),
         ('<<var;match="c|c-c">>', "(?:cc|c)"),
+        ('<<var;match="(A,? +)?[bc]">>', "a?[bc]"),
+        ('<<var;match=".{1,3}">>', ".{1,2}?"),
     ]
 )
 REGIONS = st.recursive(
@@ -87,6 +91,39 @@ def test_a_malformed_template_is_refused(markup):
         TokenAutomaton(markup, {}, 3)
 
 
+def test_a_malformed_pattern_is_refused():
+    with pytest.raises(ValueError, match="malformed pattern"):
+        TokenAutomaton('a <<var;match="b)">>', {}, 3)
+
+
+PATTERNS = st.recursive(
+    st.sampled_from(["a", "b", "a?", " ", r"\s+", " *", "[a-b]", "[b ]?"]),
+    lambda inner: st.builds(str.format, st.sampled_from(["{}{}", "{}|{}", "({}|{})", "(?:{}{})?"]), inner, inner),
+    max_leaves=5,
+)
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(pattern=PATTERNS)
+def test_a_patterns_wordings_are_those_of_all_texts_that_it_matches(pattern):
+    texts = ("".join(letters) for length in range(6) for letters in product("ab ", repeat=length))
+    expected = {tuple(text.encode().split()) for text in texts if re.fullmatch(pattern, text)}
+    assert sorted(listed_wordings(pattern)) == sorted(expected)
+
+
+@pytest.mark.parametrize("pattern", [".", "a+", "(a )*", "[^a]", "a{2}", "(?i)a", "(?=a)a", r"(a)\1", r"\d\d\d\d"])
+def test_an_open_pattern_stands_for_free_text(pattern):
+    assert listed_wordings(pattern) is None
+
+
+def test_a_region_refuses_what_its_pattern_does_not_allow(spark):
+    markup = r'Without <<var;name="kind";match="(any\s+)?EXPRESS(ED)?|garanti[eé]">> warranty'
+    kinds = ["express", "Any\n * expressed", "garantié", "limiting the", "any", "expresses"]
+    docs = corpus(spark, [(n, f"without {kind} warranty") for n, kind in enumerate(kinds)])
+    found = find_licenses(docs, [LicenseTemplate("own", markup)]).sort("doc_id").collect()
+    assert [match.fields["kind"] for row in found for match in row.licenses] == kinds[:3]
+
+
 def test_regions_may_vary_but_mandatory_wording_may_not(spark):
     rows = [
         (1, ISC),

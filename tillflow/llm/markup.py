@@ -3,8 +3,9 @@
 The markup is that of SPDX license templates:
 
 - ``<<beginOptional>> ... <<endOptional>>`` encloses wording that may be left out as a whole. Regions may nest.
-- ``<<var;name="holder";match="...">>`` is a replaceable region. If ``match`` lists plain wordings, divided by ``|``,
-  one of them must stand there. Any other pattern stands for free text, which may be empty if the pattern can be.
+- ``<<var;name="holder";match="...">>`` is a replaceable region. If the wordings that ``match`` allows can be
+  listed, as for ``(the )?authors?``, one of them must stand there. Any other pattern stands for free text, which may
+  be empty if the pattern can be.
 
 All other wording is mandatory. Only words count: not the case of A-Z, punctuation, comment signs or line breaks.
 """
@@ -15,12 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillflow.llm.words import LETTERS_AND_DIGITS
+from tillflow.llm.wordings import Wording, free_words, listed_wordings, split_words
 from tillflow.llm.workers import merged_spans, spans_to_indexes
 
 _TAG = re.compile(r'<<(\w+)((?:\s*;\s*\w+="(?:[^"\\]|\\.)*")*)\s*>>')
 _ATTRIBUTE = re.compile(r'(\w+)="((?:[^"\\]|\\.)*)"')
-_PLAIN_WORDINGS = re.compile(r"(?:[^\\.*+?()\[\]{}^$]|\\\W)*")
 _NOWHERE = np.empty(0, np.int64)
 
 
@@ -130,20 +130,27 @@ class TokenAutomaton:
     def _add_wording(self, wording: str, vocabulary: dict[bytes, int]) -> None:
         if "<<" in wording:
             raise ValueError(f"A template has a malformed tag in {wording!r}.")
-        for word in _split(wording):
+        self._add_words(split_words(wording), vocabulary)
+
+    def _add_words(self, wording: Wording, vocabulary: dict[bytes, int]) -> None:
+        for word in wording:
             self._add_state([self._last], vocabulary.setdefault(word, len(vocabulary)), 1, 1)
 
     def _add_field(self, attributes: dict[str, str], vocabulary: dict[bytes, int], field_words: int) -> None:
         entry, pattern = self._last, attributes.get("match", ".+")
-        if _PLAIN_WORDINGS.fullmatch(pattern):
+        try:
+            re.compile(pattern)
+        except re.error as error:
+            raise ValueError(f"A template has the malformed pattern {pattern!r}.") from error
+        if wordings := listed_wordings(pattern):
             ends = []
-            for wording in sorted(pattern.split("|"), key=lambda choice: -len(_split(choice))):
+            for wording in wordings:
                 self._add_state([entry])
-                self._add_wording(wording, vocabulary)
+                self._add_words(wording, vocabulary)
                 ends.append(self._last)
             self._add_state(ends)
         else:
-            self._add_state([entry], least=0 if re.fullmatch(pattern, "") else 1, most=field_words)
+            self._add_state([entry], None, *free_words(pattern, field_words))
         if "name" in attributes:
             self._fields.append((attributes["name"], entry, self._last))
 
@@ -164,7 +171,3 @@ class TokenAutomaton:
             if any(edge.least == 0 and edge.target in final for edge in self._edges[state]):
                 final.add(state)
         return final
-
-
-def _split(wording: str) -> list[bytes]:
-    return wording.encode().translate(LETTERS_AND_DIGITS).split()
