@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_ROWS, corpus, counted, prose, sample_rows
-from tests.plans import recorded
+from tests.plans import below, recorded
 from tests.support import frame, sample_dataset, settings
 from tillflow.llm import queries
 from tillflow.llm.corpus import joinable, stage
@@ -102,6 +102,16 @@ def test_work_on_pages_of_one_template_grows_linearly_and_finds_their_near_copie
     assert all(large <= 5 * small for small, large in zip(*shuffled))
 
 
+def test_bands_shingles_and_texts_are_not_broadcast_because_their_files_are_small(spark):
+    rows = [(n, f"{numbered(0, 150)} {numbered(0, 40, f'page{n}x')}") for n in range(60)]
+    with recorded(spark) as recording:
+        near_duplicate_groups(corpus(spark, rows), block_documents=16)
+    assert recording.scans_of("shingle-sets")
+    sent = [node for broadcast in recording.nodes("BroadcastExchange") for node in below(broadcast, "Exchange")]
+    read = " ".join(node["metadata"].get("ReadSchema", "") for node in sent)
+    assert re.findall(r"\b(bands|shingles|payload):", read) == []
+
+
 def test_the_prefix_filter_separates_no_linked_pair(spark):
     draw = random.Random(4)
     lengths = [draw.randrange(5, 60) for _ in range(300)]
