@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_ROWS, corpus, counted, sample_rows
+from tests.llm.support import ODD_ROWS, corpus, counted, sample_rows, write_corpus
 from tests.support import executed_plan, sample_dataset
 from tillflow.llm import queries
 from tillflow.llm.secret_scan import BASE_RULES, RULES, SecretRule, find_secrets, redact_secrets
@@ -30,13 +30,14 @@ ROWS = ODD_ROWS + [
 ]
 
 
-def brute_force(text: str | None, rules=PLAIN_RULES) -> tuple:
+def brute_force(text: str | None, rules=PLAIN_RULES, whole_kinds=()) -> tuple:
     spans = [
-        (match.start(rule.group), number, match.end(rule.group), rule.kind)
+        (match.start(0 if rule.kind in whole_kinds else rule.group), number, match.end(rule.group), rule.kind)
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
+        if len(match[rule.group]) >= rule.min_length
     ]
-    return tuple(sorted(span for span in spans if span[2] - span[0] >= rules[span[1]].min_length))
+    return tuple(sorted(spans))
 
 
 def satisfies(query: Query, text: str) -> bool:
@@ -99,13 +100,21 @@ def test_a_query_never_rules_out_a_match(data):
     assert satisfies(trigram_query(pattern), data.draw(st.from_regex(pattern, fullmatch=True, alphabet="abcdBé1")))
 
 
+def test_a_reported_assignment_starts_at_its_name_and_is_judged_by_its_value(spark, tmp_path):
+    content = f'😀 password=1234567 Token = "{HEX}"'
+    folder = write_corpus(tmp_path, documents=[(1, content, None, None, None)])
+    spans = "assign:19:60,hex:28:60"
+    expected = (1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert counted(queries.secret_spans(spark, folder)) == {expected: 1}
+
+
 def test_the_sample_corpus(spark):
     def listed(spans) -> str:
         return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
 
     expected = Counter()
     for doc_id, text in sample_rows(dataset="sf0.01"):
-        spans = brute_force(text)
+        spans = brute_force(text, whole_kinds=["assign"])
         digest = hashlib.sha256(listed(span for span in spans if span[1] < 3).encode()).hexdigest()
         expected[doc_id, *(sum(span[1] == rule for span in spans) for rule in range(3)), digest, listed(spans)] += 1
     assert any(row[-1] for row in expected)
