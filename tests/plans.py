@@ -23,6 +23,7 @@ class Recording:
     rows_read: int = 0
     rows_shuffled: int = 0
     bytes_shuffled: int = 0
+    most_rows_shuffled_by_a_task: int = 0
 
     def nodes(self, name: str = "") -> list[dict]:
         """The steps of all plans whose name starts with ``name``. A reused exchange does not repeat its steps."""
@@ -71,3 +72,6 @@ def recorded(spark: SparkSession) -> Iterator[Recording]:
                 shuffled = event.get("Task Metrics", {}).get("Shuffle Write Metrics", {})
                 recording.rows_shuffled += shuffled.get("Shuffle Records Written", 0)
                 recording.bytes_shuffled += shuffled.get("Shuffle Bytes Written", 0)
+                fetched = event.get("Task Metrics", {}).get("Shuffle Read Metrics", {}).get("Total Records Read", 0)
+                moved = max(fetched, shuffled.get("Shuffle Records Written", 0))
+                recording.most_rows_shuffled_by_a_task = max(recording.most_rows_shuffled_by_a_task, moved)

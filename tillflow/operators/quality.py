@@ -10,13 +10,15 @@ from tillflow.functions.money import ratio
 from tillflow.operators.cleaning import strict_values
 from tillflow.operators.skew import lookup_join
 from tillflow.sources.literals import literal_frame
+from tillflow.sources.parallelism import in_small_tasks
 from tillflow.sources.scratch import materialize
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per text column: rows, nulls, distinct values, the longest value and the most frequent one.
 
-    All columns share one scan and one count per value; ties go to the smallest value.
+    All columns share one scan and one count per value; ties go to the smallest value. A large table is
+    profiled at once, ``in_small_tasks``.
     """
     value, count = F.col("value"), F.col("count")
     counts = raw.unpivot([], raw.columns, "column_name", "value").groupBy("column_name", value).count()
@@ -25,7 +27,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
         raw.sparkSession, [(name, None, 0) for name in raw.columns], "column_name string, value string, count bigint"
     )
     commonest = F.min(F.when(value.isNotNull(), F.struct(-count, value, count)))
-    return (
+    profile = (
         counts.unionByName(placeholders)
         .groupBy("column_name")
         .agg(
@@ -37,6 +39,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
             commonest["count"].alias("top_count"),
         )
     )
+    return in_small_tasks(profile, raw, "profile")
 
 
 def top_junk_values(raw: DataFrame, top: int = 10) -> DataFrame:
