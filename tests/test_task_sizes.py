@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 
 from tests.plans import recorded
 from tests.support import arrow_table, assert_matches_sql, settings
+from tillflow.queries.customers import spending_rollup
+from tillflow.queries.customers_sql import SPENDING_ROLLUP
 from tillflow.queries.quality import column_profile
 from tillflow.queries.quality_sql import COLUMN_PROFILE
 from tillflow.schemas import DATASET_TABLES
@@ -49,3 +51,11 @@ def test_the_profile_of_a_larger_table_takes_no_larger_tasks(spark, tmp_path):
         return largest_task(spark, tmp_path / str(count), column_profile, COLUMN_PROFILE, "raw_transactions", rows)
 
     assert largest(16_000) < 1.5 * largest(4_000)
+
+
+def test_the_rollup_of_a_larger_table_takes_no_larger_tasks(spark, tmp_path):
+    def largest(count: int) -> int:
+        rows = transactions(count)
+        return largest_task(spark, tmp_path / str(count), spending_rollup, SPENDING_ROLLUP, "typed_transactions", rows)
+
+    assert largest(16_000) < 1.5 * largest(4_000)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.sources.parallelism import in_small_tasks
+
 _DISTINCT_COUNTS = {"total_orders": "transaction_id", "unique_products": "price"}
 _MEASURES = ("total_orders", "total_spent", "unique_products")
 # A row of values has one of these. The spend's values are the months themselves.
@@ -30,6 +32,7 @@ def spending_rollup(rows: DataFrame, years: Sequence[int] | None = None) -> Data
 
     The input is reportable rows. A column that a level does not group by is null. A bitmap has a bit for each month
     of the ``years``, which must include the ``order_years`` and are found by a job of their own if not given.
+    A large input is rolled up at once, ``in_small_tasks``.
     """
     years = sorted(set(order_years(rows) if years is None else years))
     calendar = F.lit(years).cast("array<int>")
@@ -47,11 +50,12 @@ def spending_rollup(rows: DataFrame, years: Sequence[int] | None = None) -> Data
         _share("year", "customer_year", year, unused),
         _share("total", "customer", unused, unused),
     )
-    return (
+    levels = (
         months.select(F.inline(shares))
         .groupBy("level", "customer_id", "year", "month")
         .agg(*(F.sum(measure).alias(measure) for measure in _MEASURES))
     )
+    return in_small_tasks(levels, rows, "rollup")
 
 
 def _whole(name: str, unit: int) -> Column:
