@@ -4,12 +4,14 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import DecimalType
 
 from tests.plans import recorded
-from tests.support import rows_of
+from tests.support import frame, rows_of
 from tillflow.cli import main
 from tillflow.plans import standard
-from tillflow.plans.settings_impact import USUAL_CHANGES, report_settings_impact
+from tillflow.plans.settings_impact import USUAL_CHANGES, compare_settings, report_settings_impact
+from tillflow.schemas import RAW_TRANSACTIONS, MoneyTypes
 
 # Made up, and partly corrupted on purpose.
 EXPORT = """transaction_id,customer_id,order_date,price,quantity,discount,product_name
@@ -52,6 +54,46 @@ def test_each_setting_by_hand_from_one_pass(spark, export, tmp_path):
     assert (*counts[:2], *map(sum, measures), counts[2]) == found[1][1:7]
 
 
+def test_settings_share_their_passes_for_bad_rows_and_declines(spark, export, tmp_path):
+    with recorded(spark) as recording:
+        report_settings_impact(spark, export, f"{tmp_path}/impact")
+    rows, reports = len(EXPORT.splitlines()) - 1, 1 + len(USUAL_CHANGES)
+    header, parse, bad_rows_and_declines = 1, rows, 2 * rows
+    assert recording.rows_read <= header + parse + reports * rows + bad_rows_and_declines
+    assert len(recording.nodes("Window")) == 1 and len(recording.nodes("Expand")) == reports - 1
+
+
+def test_nulls_and_repeats_under_settings_that_share_some_rules(spark):
+    # Made up, and partly corrupted on purpose.
+    rows = [
+        *[("T1", "twice", "2024-01-05", "2.5", "2", "0", "Mug")] * 2,
+        ("T1", "twice", "2024-01-06", "2.4", "NaN", "0", "Mug"),
+        ("T2", "vast", "2024-01-05", "1e20", "1", "0", "Mug"),
+        (None, "no id", "2024-01-05", "1", "1", "0", "Mug"),
+        ("T3", None, "2024-01-05", "1", "NaN", "0", "Mug"),
+        ("T4", "", "2024-01-05", "1", "1", "0", "Mug"),
+        ("T5", "undated", None, "1", "1", "0", "Mug"),
+        (None,) * 7,
+    ]
+    whole = replace(standard.DEFAULTS, money=MoneyTypes(DecimalType(22, 0), DecimalType(5, 2)))
+    settings = {
+        "default": standard.DEFAULTS,
+        "whole": whole,
+        "whole by name": replace(whole, product_column="product_name"),
+        "whole, nan as one": replace(whole, nan_quantity=1),
+        "nan rejected": replace(standard.DEFAULTS, nan_quantity=None),
+        "default again": standard.DEFAULTS,
+    }
+    assert [tuple(row) for row in compare_settings(frame(spark, rows, RAW_TRANSACTIONS), settings).collect()] == [
+        ("default", 2, 1, 1, 10, 2, 0, 0),
+        ("whole", 1, 2, 2, 10**20 + 12, 3, 0, 2),
+        ("whole by name", 1, 2, 2, 10**20 + 12, 2, 0, 2),
+        ("whole, nan as one", 1, 2, 2, 10**20 + 14, 3, 0, 2),
+        ("nan rejected", 4, 1, 1, 10, 1, 0, 1),
+        ("default again", 2, 1, 1, 10, 2, 0, 0),
+    ]
+
+
 def test_the_command_on_an_empty_export_without_product_names(spark, tmp_path):
     (tmp_path / "export.csv").write_text(EXPORT[: EXPORT.index(",product_name")])
     main(["compare-settings", f"{tmp_path}/export.csv", f"{tmp_path}/impact", "--preview", "0"])

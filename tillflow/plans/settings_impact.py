Compute what settings share only once in report_settings_impact

Symptom: Comparing four settings went over the parsed rows eleven times and parsed some numbers again under unchanged rules.
Evidence: On 2 million raw rows it read 26.0 million rows, with 36 exchanges and 4 sort-merge joins in its plans: bad rows, declines and the whole behaviour report were planned per setting, and the default report was joined to itself.
Fix: Bad rows and declines take one pass each for all settings, a field is parsed once per distinct rule, a setting that only changes the product column counts only products, and one grouping by customer replaces the joins. Each behaviour report keeps its own pass so that tasks do not grow.
Effect: at 1 GB of input CPU 1501 -> 1151 s, shuffle 4.87 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 4.92 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 570 -> 554 MB; at 6 GB of input CPU 8651 -> 6904 s, shuffle 33.43 -> 23.17 GB, spill 7.73 -> 8.64 GB, read 38.13 -> 29.84 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 1040 -> 940 MB; with hot keys, at 1 GB of input CPU 1383 -> 1127 s, shuffle 4.37 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 4.88 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 537 -> 520 MB.

@@ -13,6 +13,7 @@ from tillflow.plans.standard import DEFAULTS, Options
 from tillflow.schemas import MoneyTypes
 from tillflow.sources.csv_files import read_csv, write_csv
 from tillflow.sources.scratch import materialize, scratch_scope
+from tillflow.sources.settings import overridden
 
 # The settings that are most often questioned, each as the options that it changes.
 USUAL_CHANGES = {
@@ -22,6 +23,10 @@ USUAL_CHANGES = {
 }
 
 _MEASURES = ("total_orders", "total_spent", "unique_products")
+_READING = "_reading"
+
+# Spark would otherwise finish every setting's report in the same tasks, with a hash table for each.
+_ONE_REPORT_PER_TASK = {"spark.sql.unionOutputPartitioning": "false"}
 
 
 def report_settings_impact(
@@ -38,7 +43,7 @@ def report_settings_impact(
     raw = read_csv(spark, input_path, multiline=options.multiline)
     changed = {name: replace(options, **change) for name, change in changes.items()}
     settings = {"default": options} | {name: own for name, own in changed.items() if own.product_column in raw.columns}
-    with scratch_scope(spark):
+    with scratch_scope(spark), overridden(spark, _ONE_REPORT_PER_TASK):
         return write_csv(compare_settings(raw, settings), output_path)
 
 
@@ -47,48 +52,92 @@ def compare_settings(raw: DataFrame, settings: Mapping[str, Options]) -> DataFra
 
     ``changed_customers`` have a behaviour row that differs from the first setting's, however slightly, or that only
     one of the two has. Counts and sums over no rows are 0. The raw rows are parsed once, into a scratch table that
-    holds their numbers as each setting reads them.
+    holds their numbers as each setting reads them. What several settings have in common is computed once.
     """
     readings = list(dict.fromkeys((options.nan_quantity, options.money) for options in settings.values()))
-    numbers = {f"_numbers_{index}": _numbers(*reading) for index, reading in enumerate(readings) if index}
+    reading_of = [readings.index((options.nan_quantity, options.money)) for options in settings.values()]
+    columns, numbers = _numbers(readings)
     first = next(iter(settings.values()))
     parsed = cleaning.type_leniently(raw.withColumns(numbers), nan_quantity=first.nan_quantity, money=first.money)
     parsed = materialize(parsed, "parsed")
     # Spark would compare decimals of 38 digits at the smaller of their scales.
     amount_type = DecimalType(38, max(money.price.scale + money.discount.scale for _, money in readings))
 
-    def typed(options: Options) -> DataFrame:
-        index = readings.index((options.nan_quantity, options.money))
-        own = {name: F.col(f"_numbers_{index}.{name}") for name in cleaning.NUMERIC_FIELDS} if index else {}
-        return parsed.withColumns(own).drop(*numbers)
-
-    def customers(options: Options, name: str) -> DataFrame:
-        report = behavior.customer_behavior(cleaning.reportable_rows(typed(options)), options.product_column)
+    def customers(position: int, options: Options) -> DataFrame:
+        own = {name: F.col(column) for name, column in columns[reading_of[position]].items()}
+        rows = cleaning.reportable_rows(parsed.withColumns(own).drop(*numbers))
+        report = behavior.customer_behavior(rows, options.product_column)
         exact = report.withColumn("total_spent", F.col("total_spent").cast(amount_type))
-        return exact.select("customer_id", F.struct(*_MEASURES).alias(name))
-
-    def impact(setting: str, options: Options) -> DataFrame:
-        rejects = cleaning.lenient_rejects(typed(options))
-        declining = declines.declining_customers(cleaning.reportable_rows(typed(options)))
-        return (
-            customers(options, "own")
-            .join(customers(first, "first"), "customer_id", "full")
-            .agg(
-                F.lit(setting).alias("setting"),
-                _row_count(rejects).alias("bad_rows"),
-                F.count("own").alias("customers"),
-                *(F.coalesce(F.sum(f"own.{name}"), F.lit(0)).alias(name) for name in _MEASURES),
-                _row_count(declining).alias("declining_customers"),
-                F.count_if(~F.col("own").eqNullSafe(F.col("first"))).alias("changed_customers"),
-            )
+        needed = (name for name in _MEASURES if source(position, name) == position)
+        return exact.select("customer_id", *(F.col(name).alias(f"{name}_{position}") for name in needed))
+
+    def source(position: int, name: str) -> int:
+        """The setting that computes a measure. Orders and spend are those of the first that reads numbers alike."""
+        return position if name == "unique_products" else reading_of.index(reading_of[position])
+
+    def measures(position: int) -> Column:
+        return F.struct(*(F.col(f"{name}_{source(position, name)}").alias(name) for name in _MEASURES))
+
+    # A report is a pass of its own: its distinct counts would fill a task several times over if settings shared one.
+    reports = (customers(*setting) for setting in enumerate(settings.values()))
+    stacked = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), reports)
+    side_by_side = stacked.groupBy("customer_id").agg(*(F.max(name).alias(name) for name in stacked.columns[1:]))
+
+    by_reading = _under_each_reading(parsed, columns).drop(*numbers)
+    rejects = cleaning.lenient_rejects(by_reading)
+    reportable = cleaning.reportable_rows(by_reading).withColumn("customer_id", F.struct(_READING, "customer_id"))
+    declining = declines.declining_customers(reportable).select(f"customer_id.{_READING}")
+    counts = {"bad_rows": rejects, "declining_customers": declining}
+
+    def impact(position: int, setting: str) -> Column:
+        own = measures(position)
+        return F.struct(
+            F.lit(setting).alias("setting"),
+            F.lit(reading_of[position]).alias(_READING),
+            F.count(own["total_orders"]).alias("customers"),
+            *(F.coalesce(F.sum(own[name]), F.lit(0)).alias(name) for name in _MEASURES),
+            F.count_if(~own.eqNullSafe(measures(0))).alias("changed_customers"),
         )
 
-    return reduce(DataFrame.union, (impact(*setting) for setting in settings.items()))
+    totals = side_by_side.agg(
+        F.array(*(impact(*setting) for setting in enumerate(settings))).alias("impacts"),
+        *(_row_count(rows, len(readings)).alias(name) for name, rows in counts.items()),
+    )
+    return (
+        totals.select(F.inline("impacts"), *counts)
+        .withColumns({name: F.get(name, _READING) for name in counts})
+        .select("setting", "bad_rows", "customers", *_MEASURES, "declining_customers", "changed_customers")
+    )
+
+
+def _numbers(readings: list[tuple[int | None, MoneyTypes]]) -> tuple[list[dict[str, str]], dict[str, Column]]:
+    """Per reading, the column of each numeric field; and the columns to add to those of the first reading.
+
+    Readings that have the same rule for a field share its column.
+    """
+    columns, added, known = [], {}, {}
+    for index, (nan_quantity, money) in enumerate(readings):
+        rules = {"price": money.price, "quantity": nan_quantity, "discount": money.discount}
+        for name, value in cleaning.lenient_numbers(nan_quantity, money).items():
+            column = known.setdefault((name, rules[name]), f"_{name}_{index}" if index else name)
+            if column != name:
+                added[column] = value
+        columns.append({name: known[name, rule] for name, rule in rules.items()})
+    return columns, added
+
+
+def _under_each_reading(parsed: DataFrame, columns: list[dict[str, str]]) -> DataFrame:
+    """Each row once per reading, to be counted. The numbers are doubles, as no one decimal type need hold them all."""
 
+    def version(index: int, own: dict[str, str]) -> Column:
+        values = (F.col(column).cast("double").alias(name) for name, column in own.items())
+        return F.struct(F.lit(index).alias(_READING), *values)
 
-def _numbers(nan_quantity: int | None, money: MoneyTypes) -> Column:
-    return F.struct(*(value.alias(name) for name, value in cleaning.lenient_numbers(nan_quantity, money).items()))
+    versions = parsed.withColumn("_version", F.explode(F.array(*(version(*own) for own in enumerate(columns)))))
+    fields = {name: F.col("_version")[name] for name in (_READING, *cleaning.NUMERIC_FIELDS)}
+    return versions.withColumns(fields).drop("_version")
 
 
-def _row_count(rows: DataFrame) -> Column:
-    return rows.agg(F.count("*")).scalar()
+def _row_count(rows: DataFrame, readings: int) -> Column:
+    """An array with the number of rows under each reading."""
+    return rows.agg(F.array(*(F.count_if(F.col(_READING) == index) for index in range(readings)))).scalar()
