@@ -1,6 +1,7 @@
 """Products with the same buyers, and names near listed ones, against comparing everything with everything."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -52,6 +53,27 @@ def test_the_largest_baskets_are_never_paired_up(spark):
     assert paired == [3_000]
 
 
+def test_pairs_are_not_shuffled_one_by_one(spark):
+    draw, names = random.Random(7), [f"item {number}" for number in range(400)]
+    purchases = [(f"C{customer}", name) for customer in range(40) for name in draw.sample(names, 100)]
+    with recorded(spark) as recording:
+        found = rows_of(baskets.also_bought(frame(spark, purchases, PURCHASES), top=1))
+    assert_same_rows(found, plain_also_bought(purchases, 1, baskets.MIN_SHARED_BUYERS))
+    assert recording.rows_shuffled < 6 * len(purchases)
+
+
+@pytest.mark.parametrize("block_products", [256, 2])
+def test_hot_products_among_null_and_repeated_rows(spark, large_data_routes, block_products):
+    draw, staples, names = random.Random(9), ["bag", "milk"], [f"item {number}" for number in range(60)]
+    purchases = [(f"C{customer}", name) for customer in range(150) for name in [*staples, *draw.sample(names, 3)]]
+    others = [*purchases[::2], (None, "bag"), ("C1", None), ("C2", ""), (None, None)]
+    with recorded(spark) as recording:
+        found = rows_of(baskets.also_bought(frame(spark, purchases + others, PURCHASES), 5, 2, block_products))
+    assert_same_rows(found, plain_also_bought(purchases, 5, 2))
+    by_product = [node for node in recording.nodes("Exchange") if re.search(r"\(number#\w+, \d+\), REP", str(node))]
+    assert any(re.search(r"NOT number#\w+ IN", str(node)) for node in by_product)
+
+
 def edit_distance(one: str, other: str) -> int:
     costs = list(range(len(other) + 1))
     for row, own in enumerate(one, 1):

Shuffle partner lists instead of single pairs in products_also_bought

Symptom: The cross-selling table shuffled 186 MB for about 0.03 GB of transactions.
Evidence: On 1.5 million rows, 110 MB of that was one exchange of 12.1 million pair counts made from 0.9 million basket items; a task's baskets share too few pairs for counting before the shuffle to help much.
Fix: A product's partners in a basket travel as one list to the task that counts all pairs of that product, so the counts need no shuffle. Hot products, found by the usual sample, are still counted in place and summed afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 694 -> 565 s, shuffle 2.35 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.65 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 274 -> 168 MB; at 6 GB of input CPU 2622 -> 2031 s, shuffle 11.21 -> 8.99 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 4.42 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 630 -> 678 s, shuffle 2.05 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.60 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 341 -> 168 MB.

@@ -8,14 +8,17 @@ work therefore lies in the largest baskets, and three things keep it in bounds w
   up at all; each is a bit on its products, and counts only for the pairs that the other baskets bring up.
 - Any other large basket is cut into blocks, and each task pairs two blocks.
 
-Pairs are counted as they are formed, so only a task's distinct pairs are shuffled.
+Pairs are far more numerous than purchases, so they are not shuffled one by one. A product's partners in a basket travel
+as one list to the task that counts all pairs of that product. Only a hot product, which would swamp that task, has its
+pairs counted where they are formed and summed afterwards.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.operators.cleaning import with_columns_once
 from tillflow.operators.products import PRODUCT, named_products
-from tillflow.operators.skew import broadcast_if_small, lookup_join
+from tillflow.operators.skew import broadcast_if_small, hot_key_condition, lookup_join
 from tillflow.sources.scratch import materialize
 
 MIN_SHARED_BUYERS = 5
@@ -56,6 +59,25 @@ def also_bought(
 
 def _pair_counts(items: DataFrame, block_products: int) -> DataFrame:
     """Per ``number`` and larger ``other_number``, the ``count`` of baskets that hold both."""
+    # A fixed number of tasks, because adaptive execution would size them by the items and not by their pairs.
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = _partner_lists(items, block_products, tasks)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("other_number", F.explode("partners")).groupBy("number", "other_number").count()
+
+    def by_product(rows: DataFrame) -> DataFrame:
+        # Twice the tasks, because each holds its pairs in both the partial and the final aggregate.
+        return rows.repartition(2 * tasks, "number")
+
+    is_hot = hot_key_condition(items, "number")
+    if is_hot is None:
+        return counted(by_product(lists))
+    return counted(by_product(lists.where(~is_hot))).union(counted(lists.where(is_hot)))
+
+
+def _partner_lists(items: DataFrame, block_products: int, tasks: int) -> DataFrame:
+    """Per item and block of its basket: its ``number``, and the larger numbers in that block as ``partners``."""
     sizes = items.groupBy("customer_id").agg(F.ceil(F.count("*") / block_products).cast("int").alias("blocks"))
     sized = lookup_join(items, materialize(sizes.where("blocks > 1"), "large-baskets"), "customer_id", "left")
     blocks, number, partner = F.coalesce("blocks", F.lit(1)), F.col("number"), F.col("partner")
@@ -67,13 +89,14 @@ def _pair_counts(items: DataFrame, block_products: int) -> DataFrame:
         F.when(block <= partner, number).alias("one"),
         F.when(block >= partner, number).alias("other"),
     )
-    # A fixed number of tasks, because adaptive execution would size them by the items and not by their pairs.
-    tile, tasks = ("customer_id", "low", "high"), int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sides = (F.collect_list(side).alias(side) for side in ("one", "other"))
+    # Sorted, so that the lists of a basket end alike and compress well.
+    sides = (F.sort_array(F.collect_list(side)).alias(side) for side in ("one", "other"))
+    tile = "customer_id", "low", "high"
     tiles = tiled.repartition(tasks, *tile).groupBy(*tile).agg(*sides)
-    pairs = tiles.withColumn("one", F.explode("one")).withColumn("other", F.explode("other"))
-    ordered = F.least("one", "other").alias("number"), F.greatest("one", "other").alias("other_number")
-    return pairs.where("low < high OR one < other").groupBy(*ordered).count()
+    opposite = F.when(F.array_contains("one", number), F.col("other")).otherwise(F.col("one"))
+    members = tiles.withColumn("number", F.explode(F.array_union("one", "other")))
+    lists = with_columns_once(members, {"partners": F.filter(opposite, lambda other: other > number)})
+    return lists.where(F.size("partners") > 0).select("number", "partners")
 
 
 def _leaders(pairs: DataFrame, top: int) -> DataFrame:
